@@ -1,0 +1,33 @@
+"""Backfill a streaming job from a stored table."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factloom.storage import SharedPath
+from factloom.streaming.job import StreamJob
+
+
+def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, batches_per_run: int = 2) -> None:
+    """Feed every row of `table` to a job with a new folder, in about `n_batches` batches.
+
+    The rows are dealt into parts, which arrive in the job's `inbox` folder a few at a time. After each arrival the
+    job is started, drains the inbox and stops, as it would under a scheduler, so every later run resumes from
+    saved progress alone. Files that are put in the inbox afterwards can be streamed into the same job.
+    """
+    spark = table.sparkSession
+    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
+    dealt = table.withColumn("part", F.pmod(F.monotonically_increasing_id(), n_batches))
+    dealt.write.partitionBy("part").parquet(waiting)
+    parts = [name for name in SharedPath(spark, waiting).names() if name.startswith("part=")]
+    if not parts:
+        parts = ["part=0"]
+        table.write.parquet(f"{waiting}/{parts[0]}")
+
+    files_per_batch = math.ceil(SharedPath(spark, f"{waiting}/*/*.parquet").count_matches() / len(parts))
+    for first in range(0, len(parts), batches_per_run):
+        for part in parts[first : first + batches_per_run]:
+            SharedPath(spark, f"{waiting}/{part}").move_to(f"{inbox}/{part.replace('=', '-')}")
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox}/*")
+        job.start(stream, availableNow=True).awaitTermination()

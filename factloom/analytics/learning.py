@@ -83,7 +83,7 @@ def peer_groups(model: Model, features: Sequence[str], n_groups: int) -> DataFra
     latest = latest_by_entity(model, dict.fromkeys(features, value_number()))
     figures = stage(_with_point(latest, features).select("entity_uuid", "point"))
     overall = _moments(figures, F.col("point"), len(features)).get(None)
-    if overall is None:
+    if overall is None or not overall.covariance.any():
         return figures.selectExpr("entity_uuid", "0 AS peer_group", "0D AS distance")
 
     axes = range(len(features))

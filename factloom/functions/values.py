@@ -78,8 +78,7 @@ def value_from(kind: Column, content: Column) -> Column:
 
 def _value(kind: Column, fields: Mapping[str, Column]) -> Column:
     unset = F.lit(None)
-    typed = (fields.get(name, unset).cast(t.simpleString()).alias(f"v_{name}") for name, t in KIND_TYPES.items())
-    return F.struct(kind.alias("kind"), *typed)
+    return F.struct(kind, *(fields.get(name, unset) for name in KINDS)).cast(VALUE_TYPE.simpleString())
 
 
 def value_is_missing() -> Column:

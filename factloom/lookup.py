@@ -53,8 +53,9 @@ def _python_name(term: Any, name_type: T.DataType) -> Any:
         name = convert(term)
     except (TypeError, ValueError, ArithmeticError):
         return None
-    was_truncated = convert is int and not isinstance(term, str) and name != term
-    return None if was_truncated else name
+    if convert is int and not (-(2**63) <= name < 2**63 and (isinstance(term, str) or name == term)):
+        return None
+    return name
 
 
 def resolve_terms(terms: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

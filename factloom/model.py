@@ -9,6 +9,7 @@ from uuid import UUID
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.functions.ids import canonical_id
 from factloom.lookup import find_ids
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
 from factloom.session import concurrently
@@ -146,10 +147,10 @@ class Model:
         return sorted({*given, *find_ids(self.dimension(dimension), dimension, names)})
 
     def _describe(self, dimension: Dimension, spelling: str | UUID, by: Dimension) -> DataFrame:
-        try:
-            canonical = str(UUID(str(spelling)))
-        except ValueError:
-            raise ValueError(f"{spelling!r} is not a well-formed {dimension.table} id") from None
+        given = self.record.sparkSession.sql("VALUES (?)", [str(spelling)])
+        canonical = given.select(canonical_id(given[0])).first()[0]
+        if canonical is None:
+            raise ValueError(f"{spelling!r} is not a well-formed {dimension.table} id")
         records = self.record.where(F.col(dimension.uuid) == canonical)
         return records.join(self._names(by), by.uuid).select(by.name, "record_value")
 

@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = rows.join(moves.toDF(column, "_moved_to"), column, "left")
-    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
+    return moved.withColumn(column, F.coalesce("_moved_to", column)).select(rows.columns)
 
 
 def _stage_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

@@ -13,7 +13,7 @@ from factloom.operators.frames import union_all
 from factloom.operators.groups import join_summary
 from factloom.quality.checks import passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, judge_dimension
-from factloom.quality.records import flag_as_delivered, flag_unused, judge_records
+from factloom.quality.records import INCOMPLETE, flag_rows, flag_unused, judge_records
 from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, KINDS, RECORD_KEY, SERIES_KEY, Dimension, Tables
 
 
@@ -56,7 +56,7 @@ def dropped_repeats(rows: DataFrame, dimension: Dimension) -> DataFrame:
 def repeated_record_keys(records: DataFrame) -> DataFrame:
     """One row per delivered key that several complete records share."""
     return (
-        passing(flag_as_delivered(records))
+        passing(flag_rows(records, INCOMPLETE))
         .groupBy(*RECORD_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -70,7 +70,7 @@ def repeated_record_keys(records: DataFrame) -> DataFrame:
 
 def malformed_datetimes(records: DataFrame) -> DataFrame:
     """The complete records whose time has none of the accepted shapes."""
-    complete = passing(flag_as_delivered(records))
+    complete = passing(flag_rows(records, INCOMPLETE))
     return complete.where(~is_well_formed(F.col("datetime"))).select("record_pos", "source_id", "datetime")
 
 

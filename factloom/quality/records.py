@@ -19,21 +19,16 @@ INCOMPLETE = ("record_key_null", "record_value_missing")
 INCOMPLETE_OR_UNFIT = (*INCOMPLETE, "record_datetime_malformed", "record_value_type")
 
 
-def _row_faults() -> dict[str, Column]:
-    """The checks that need only the record itself, in order. The one on ids expects them to be canonical."""
+def flag_rows(records: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """Run the named checks, which need only the record itself. The one on malformed ids expects canonical ids."""
     lacks_id = F.isnull("entity_uuid") | F.isnull("attribute_uuid")
-    return {
+    faults = {
         "record_key_null": F.isnull("datetime") | lacks_id,
         "record_value_missing": value_is_missing(),
         "record_datetime_malformed": ~is_well_formed(F.col("datetime")),
         "record_uuid_malformed": lacks_id,
         "record_value_type": ~value_is_allowed(),
     }
-
-
-def flag_as_delivered(records: DataFrame, checks: Sequence[str] = INCOMPLETE) -> DataFrame:
-    """Run the named row checks while the ids still have their delivered spelling."""
-    faults = _row_faults()
     return flag(records, {name: faults[name] for name in checks})
 
 
@@ -43,7 +38,7 @@ def judge_rows(records: DataFrame) -> DataFrame:
     The ids that came in remain in the struct `as_delivered`. Nothing is shuffled, so this also works on streams.
     """
     records = with_costly_columns(
-        flag_as_delivered(records),
+        flag_rows(records, INCOMPLETE),
         _entity=canonical_id(F.col("entity_uuid")),
         _attribute=canonical_id(F.col("attribute_uuid")),
     )
@@ -55,7 +50,8 @@ def judge_rows(records: DataFrame) -> DataFrame:
             "attribute_uuid": F.col("_attribute"),
         }
     )
-    return flag(records.drop("_entity", "_attribute"), _row_faults())
+    remaining = ("record_datetime_malformed", "record_uuid_malformed", "record_value_type")
+    return flag_rows(records.drop("_entity", "_attribute"), remaining)
 
 
 def judge_records(
@@ -67,12 +63,10 @@ def judge_records(
     records without shuffling any value.
     """
     key = [*scope, *RECORD_KEY]
-    records = flag_as_delivered(records, before_repeats)
+    records = flag_rows(records, before_repeats)
     repeated = stage(passing(records).groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1"))
-    records = flag(records.join(repeated, key, "left"), {"record_key_repeated": F.isnotnull("_copies")}).select(
-        records.columns
-    )
-    return judge_rows(records)
+    flagged = flag(records.join(repeated, key, "left"), {"record_key_repeated": F.isnotnull("_copies")})
+    return judge_rows(flagged.select(records.columns))
 
 
 def flag_orphans(judged: DataFrame, entity: DataFrame, attribute: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -128,21 +128,23 @@ def validate_sources(tables: Tables) -> tuple[DataFrame, Tables]:
     that passed.
     """
     inspection = inspect_tables(tables, scope=["source_id"])
-    errors = F.lit(list(ERRORS))
     counts = {
         "n_entities": f"table_name = 'entity' AND ({_IS_KEPT})",
         "n_attributes": f"table_name = 'attribute' AND ({_IS_KEPT})",
         "n_records": f"table_name = 'record' AND ({_IS_KEPT})",
         "n_unused_attributes": "verdict = 'unused_attribute'",
     }
-    first_error_no = F.min(F.nullifzero(F.array_position(errors, F.col("verdict")))).cast("int")
+    error_no = F.nullifzero(F.array_position(F.lit(list(ERRORS)), F.col("verdict")))
     outcomes = stage(
         inspection.verdicts("source_id")
+        .groupBy("source_id", "table_name", "verdict")
+        .count()
         .groupBy("source_id")
         .agg(
-            F.element_at(errors, first_error_no).alias("first_error"),
-            *(F.when(first_error_no.isNull(), F.count_if(F.expr(rule))).alias(name) for name, rule in counts.items()),
+            F.min_by("verdict", error_no).alias("first_error"),
+            *(F.expr(f"sum(if({rule}, count, 0))").alias(name) for name, rule in counts.items()),
         )
+        .withColumns({name: F.when(F.isnull("first_error"), F.col(name)) for name in counts})
     )
     passed = outcomes.where("first_error IS NULL").select("source_id")
     return outcomes, Tables(*(rows.join(passed, "source_id", "left_semi") for rows in inspection.clean()))

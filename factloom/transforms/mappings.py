@@ -161,7 +161,7 @@ def dimension_table(
         .groupBy("name")
         .agg(first.alias("first"))
         .select(
-            "first.origin",
+            F.zeroifnull("first.origin"),
             mint_id(dimension, F.col("name")),
             "name",
             F.col("first.description") if description else described.cast("string"),

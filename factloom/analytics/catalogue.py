@@ -44,10 +44,11 @@ def attribute_profiles(model: Model) -> DataFrame:
         )
     )
     defaults = {"n_records": 0, "n_entities": 0, "n_values": 0, "kinds": ""}
+    ranges = ("first_datetime", "last_datetime", "min_number", "max_number")
     return (
         model.attribute.join(reach.join(content, "attribute_uuid"), "attribute_uuid", "left")
         .fillna(defaults)
-        .select("attribute_pos", "attribute_name", *defaults, "first_datetime", "last_datetime", "min_number", "max_number")
+        .select("attribute_pos", "attribute_name", *defaults, *ranges)
     )
 
 
@@ -104,7 +105,8 @@ def list_elements(records: DataFrame) -> DataFrame:
     return (
         lists.select(*SERIES_KEY, strings.cast("array<string>").alias("uses"))
         .withColumn("held", F.array_distinct("uses"))
-        .select(*SERIES_KEY, F.size("held").alias("n_held"), F.posexplode(F.concat("held", "uses")).alias("place", "element"))
+        .withColumn("n_held", F.size("held"))
+        .select(*SERIES_KEY, "n_held", F.posexplode(F.concat("held", "uses")).alias("place", "element"))
         .groupBy(*SERIES_KEY, "element")
         .agg(F.expr("count_if(place >= n_held) AS n_occurrences"), F.expr("count_if(place < n_held) AS n_records"))
         .groupBy("attribute_uuid", "element")

@@ -93,7 +93,8 @@ def peer_groups(model: Model, features: Sequence[str], n_groups: int) -> DataFra
     points = figures.withColumn("point", F.array(*standardised)).withColumn("features", array_to_vector("point"))
 
     grouped = KMeans(k=n_groups, predictionCol="peer_group", maxIter=50, tol=0.02, seed=0).fit(points).transform(points)
-    centres = grouped.groupBy("peer_group").agg(F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre"))
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    centres = grouped.groupBy("peer_group").agg(centre.alias("centre"))
     distance = F.sqrt(reduce(add, ((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes)))
     return join_summary(grouped, F.broadcast(centres), ["peer_group"]).select(
         "entity_uuid", "peer_group", distance.alias("distance")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.values import value_number
+from factloom.operators.groups import join_summary
 from factloom.operators.medians import middle_values
 from factloom.schema import SERIES_KEY
 from factloom.storage import stage
@@ -23,8 +24,8 @@ def outliers(records: DataFrame, factor: float = 10, min_values: int = 5, long_a
     if long_series.isEmpty():
         measured = _measure_short(numbers, min_values)
     else:
-        short = _measure_short(numbers.join(long_series, keys, "left_anti"), min_values)
-        measured = short.unionByName(_measure_long(numbers.join(long_series, keys, "left_semi")))
+        short = _measure_short(join_summary(numbers, long_series, keys, "left_anti"), min_values)
+        measured = short.unionByName(_measure_long(join_summary(numbers, long_series, keys, "left_semi")))
     is_far = (F.col("series_mad") > 0) & (F.col("distance") > F.col("series_mad") * factor)
     return measured.where(is_far).select(*numbers.columns, "series_median", "series_mad")
 

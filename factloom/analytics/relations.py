@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from factloom.analytics.current import latest_by_entity
 from factloom.lookup import resolve_terms
 from factloom.model import Model
+from factloom.operators.frames import spread
 from factloom.operators.graphs import find_roots
 from factloom.operators.similarity import similar_pairs
 from factloom.schema import ENTITY
@@ -30,7 +31,7 @@ def hierarchy_roots(model: Model, attribute: str) -> DataFrame:
 def similar_names(entity: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of entities whose names share at least `threshold` of their trigrams, ignoring case and extra spaces."""
     folded = F.trim(F.regexp_replace(F.lower("entity_name"), " +", " "))
-    items = entity.select(
+    items = spread(entity, 32 << 10).select(
         F.struct("entity_pos", "entity_name").alias("item"),
         F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1).alias("tokens"),
     )

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 from factloom.functions.datetimes import datetime_text
 from factloom.functions.values import value_number
 
-# 2^14 HyperLogLog registers: about 16 KB and a standard error of 0.8%.
-_REGISTER_BITS = 14
+# A sketch keeps the 2^13 smallest hashes: 64 KB at most, exact up to that many entities, and within about 1% beyond.
+_SKETCH_BITS = 13
 
 
 def entity_sketches(records: DataFrame) -> DataFrame:
-    """For each attribute and year, the number of records and a HyperLogLog `sketch` of their entities."""
+    """For each attribute and year, the number of records and a theta `sketch` of their entities.
+
+    Its estimate depends on the set of entities alone, not on repeats, row order or partitioning.
+    """
     return records.groupBy("attribute_uuid", datetime_text(F.col("datetime"), "year").alias("period")).agg(
-        F.count("*").alias("n_records"), F.hll_sketch_agg("entity_uuid", _REGISTER_BITS).alias("sketch")
+        F.count("*").alias("n_records"), F.theta_sketch_agg("entity_uuid", _SKETCH_BITS).alias("sketch")
     )
 
 
 def entity_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct entities per attribute and year, and over `all years`. Sketches of several loads may be mixed."""
     periods = sketches.withColumn("period", F.explode(F.array("period", F.lit("all years"))))
-    estimate = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(1))
+    estimate = F.greatest(F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)), F.lit(1))
     return periods.groupBy("attribute_uuid", "period").agg(
         F.sum("n_records").alias("n_records"), estimate.alias("approx_entities")
     )
@@ -48,10 +51,11 @@ def frequent_texts(records: DataFrame, share: float = 0.02) -> DataFrame:
     The sketch overcounts by less than 4 / `tracked` of the records, which is a tenth of `share`.
     """
     n_reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    top = F.expr(f"approx_top_k(record_value.v_str, {n_reported}, {tracked})")
     return (
         records.where("record_value.kind = 'str' AND record_value.v_str IS NOT NULL")
         .groupBy("attribute_uuid")
-        .agg(F.count("*").alias("n_values"), F.expr(f"approx_top_k(record_value.v_str, {n_reported}, {tracked}) AS top"))
+        .agg(F.count("*").alias("n_values"), top.alias("top"))
         .select("attribute_uuid", "n_values", F.inline("top").alias("value", "approx_count"))
         .where(F.col("approx_count") >= F.col("n_values") * share * 0.75)
         .select("attribute_uuid", "value", "n_values", "approx_count")

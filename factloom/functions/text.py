@@ -46,7 +46,7 @@ def without_null_words(text: Column) -> Column:
 
 
 def parse_text(text: Column, kind: str) -> Column:
-    """The text as a `str`, `int`, `float` or `bool`. Unlike a cast, this neither trims nor rounds."""
+    """The text as a `str`, `int`, `float` or `bool`. Unlike a cast, this neither trims nor truncates."""
     if kind == "int":
         return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
     if kind == "float":

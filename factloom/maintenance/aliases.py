@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.frames import union_all
+from factloom.operators.frames import spread, union_all
 from factloom.operators.graphs import connected_components
 from factloom.operators.groups import join_summary
 from factloom.quality.checks import flag, passing
@@ -30,9 +30,9 @@ class Aliases(NamedTuple):
 
     def moves(self) -> DataFrame:
         """One row per id, with the position, id and name of its group's survivor."""
-        survivors = self.survivors.select(ENTITY.pos, ENTITY.uuid, ENTITY.name)
+        survivors = self.survivors.drop(ENTITY.description).toDF("survivor_pos", "survivor_uuid", "survivor_name")
         ids = self.members.where("is_first_of_id").select(ENTITY.uuid, "survivor_pos")
-        return ids.join(survivors.toDF("survivor_pos", "survivor_uuid", "survivor_name"), "survivor_pos")
+        return join_summary(ids, survivors, ["survivor_pos"])
 
     def summary(self) -> DataFrame:
         """One row per id, with its survivor and the number of ids and names in its group."""
@@ -76,11 +76,13 @@ def repoint_records(records: DataFrame, aliases: Aliases) -> DataFrame:
     Every row comes back with a verdict. Where records meet on one key, the first passes and the others are
     `displaced`; `n_rows` counts them all.
     """
-    moves = aliases.moves().select(ENTITY.uuid, "survivor_uuid")
-    moved = flag(judge_rows(records).join(moves, ENTITY.uuid, "left"), {"orphan_entity": F.isnull("survivor_uuid")})
+    moves = stage(aliases.moves().select(ENTITY.uuid, "survivor_uuid"))
+    moved = judge_rows(spread(records)).join(moves, ENTITY.uuid, "left")
+    moved = flag(moved, {"orphan_entity": F.isnull("survivor_uuid")})
     ids = {"original_uuid": F.col(ENTITY.uuid), ENTITY.uuid: F.coalesce("survivor_uuid", ENTITY.uuid)}
     moved = stage(moved.withColumns(ids).drop("survivor_uuid"))
 
-    merges = passing(moved).groupBy(*RECORD_KEY).agg(F.min("record_pos").alias("kept_pos"), F.count("*").alias("n_rows"))
+    by_key = passing(moved).groupBy(*RECORD_KEY)
+    merges = by_key.agg(F.min("record_pos").alias("kept_pos"), F.count("*").alias("n_rows"))
     merged = join_summary(moved, stage(merges.where("n_rows > 1")), RECORD_KEY).fillna(1, "n_rows")
     return flag(merged, {"displaced": F.col("record_pos") != F.col("kept_pos")})

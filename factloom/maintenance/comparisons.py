@@ -4,34 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.analytics.current import current_records
-from factloom.operators.groups import join_summary
+from factloom.operators.groups import join_summary, rows_matching
 from factloom.quality.checks import passing
 from factloom.quality.records import judge_rows
 from factloom.schema import RECORD_KEY
 
 
 def delivery_diff(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each source, how many of its rows are unusable, new, the same as stored, or restate a stored value."""
-    current = current_records(stored).select(*RECORD_KEY, F.col("record_value").alias("stored_value"))
+    """For each source, how many of its rows are unusable, new, the same as stored, or restate a stored value.
+
+    The stored records are first narrowed to the delivered keys, so a small delivery does not shuffle a large model.
+    """
+    judged = judge_rows(delivery)
+    current = current_records(rows_matching(stored, passing(judged), RECORD_KEY))
     outcome = (
         F.when(F.isnotnull("verdict"), "unusable")
         .when(F.isnull("stored_value"), "new")
         .when(F.equal_null("record_value", "stored_value"), "same")
         .otherwise("restated")
     )
-    counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("unusable", "new", "same", "restated")]
-    oldest = F.min(F.when(F.col("outcome") == "restated", F.col("datetime"))).alias("oldest_restated")
-    compared = join_summary(judge_rows(delivery), current, RECORD_KEY).withColumn("outcome", outcome)
-    return compared.groupBy("source_id").agg(*counts, oldest)
+    counts = [F.expr(f"sum(if(outcome = '{o}', count, 0)) AS n_{o}") for o in ("unusable", "new", "same", "restated")]
+    return (
+        join_summary(judged, current.select(*RECORD_KEY, F.col("record_value").alias("stored_value")), RECORD_KEY)
+        .withColumn("outcome", outcome)
+        .groupBy("source_id", "outcome", F.expr("if(outcome = 'restated', datetime, NULL) AS restated"))
+        .count()
+        .groupBy("source_id")
+        .agg(*counts, F.min("restated").alias("oldest_restated"))
+    )
 
 
 def conflicts(delivery: DataFrame) -> DataFrame:
     """The keys for which usable rows come from several sources and hold several values.
 
-    Both counts are taken by aggregating down to distinct rows, so a key with very many rows collects nothing.
+    Values are shuffled only for keys with several sources. Both counts are taken by aggregating down to distinct
+    rows, so a key with very many rows collects nothing.
     """
+    usable = passing(judge_rows(delivery))
+    shared = usable.groupBy(*RECORD_KEY).agg(F.expr("min(source_id) < max(source_id) AS is_shared")).where("is_shared")
     return (
-        passing(judge_rows(delivery))
+        rows_matching(usable, shared, RECORD_KEY)
         .groupBy(*RECORD_KEY)
         .agg(
             F.count("*").alias("n_rows"),

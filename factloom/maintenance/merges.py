@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.model import Model
-from factloom.operators.frames import union_all
+from factloom.operators.frames import spread, union_all
 from factloom.operators.groups import with_membership
 from factloom.quality.checks import failing, flag, passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, normalise
@@ -59,7 +59,7 @@ def upsert_records(spark: SparkSession, folder: str, delivery: DataFrame) -> Mod
     Faulty rows, rows without a value and rows with unknown ids go to the model's quarantine; none deletes anything.
     """
     model = Model.open(spark, folder)
-    judged = stage(flag_orphans(judge_rows(delivery), model.entity, model.attribute))
+    judged = stage(flag_orphans(judge_rows(spread(delivery)), model.entity, model.attribute))
     merged = merge_records(model.record, passing(judged))
     TableFolder(spark, folder).replace({"record": merged, "quarantine": quarantined(failing(judged), "record")})
     return Model.open(spark, folder)

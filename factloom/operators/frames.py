@@ -1,11 +1,14 @@
 """Small DataFrame helpers."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def column_named(name: str) -> Column:
     """The top-level column with exactly this name, even if it contains dots or backticks."""
@@ -27,7 +30,17 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumn("_bundle", bundle).select("*", F.inline(F.array("_bundle"))).drop("_bundle")
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of work that is heavy for each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size; for a scan, that of its files. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
+    """Deal a small input out to the cores ahead of work that is heavy for each row.
+
+    Spark gives each task at least 4 MB of input. A table that fills every core that way is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    n_tasks = min(cores, size // bytes_per_task)
+    return rows.repartition(n_tasks) if n_tasks > math.ceil(size / _MIN_SPLIT_BYTES) else rows

@@ -8,33 +8,31 @@ from pyspark.sql import functions as F
 
 from factloom.storage import stage
 
+_JUMPS_PER_STEP = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (`node`, `parent`; one row per node that has a parent) to the top.
 
     Returns `node`, `root` and `depth` for each of those nodes. Root and depth are null for a node that lies on
-    a cycle or leads into one. Each step lets a node jump to its ancestor's ancestor, doubling its reach; a step
-    in which no node arrives shows that the rest never will.
+    a cycle or leads into one. In each step a node takes over the paths of its next few ancestors, which multiplies
+    its reach; a step in which no node arrives shows that the rest never will.
     """
-    paths = links.select(
-        "node", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
-    )
+    paths = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done")
     paths, n_open = _stage_and_count(paths, ~F.col("done"))
     n_open_before = None
     while n_open and n_open != n_open_before:
         above = paths.toDF("ancestor", "next_ancestor", "next_depth", "next_done")
-        jumped = (
-            paths.where("NOT done")
-            .join(above, "ancestor", "left")
-            .selectExpr(
+        climbing = paths.where("NOT done")
+        for _ in range(_JUMPS_PER_STEP):
+            climbing = climbing.join(above, "ancestor", "left").selectExpr(
                 "node",
                 "coalesce(next_ancestor, ancestor) AS ancestor",
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_done, true) AS done",
             )
-        )
         n_open_before = n_open
-        paths, n_open = _stage_and_count(jumped.union(paths.where("done")), ~F.col("done"))
+        paths, n_open = _stage_and_count(climbing.union(paths.where("done")), ~F.col("done"))
     return paths.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factloom.storage import stage
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in the column `rank`.
@@ -36,3 +38,13 @@ def with_membership(rows: DataFrame, others: DataFrame, keys: Sequence[str], nam
     """Add the boolean column `name`: whether any row of `others` has the row's keys."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
     return join_summary(rows, present, keys).withColumn(name, F.isnotnull(name))
+
+
+def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in `others`, and on rare occasions a row more, to thin a table before exact work.
+
+    Only 64-bit hashes of the keys are compared. They are staged, so Spark broadcasts them if they measure small.
+    """
+    digest = F.xxhash64(*keys)
+    digests = stage(others.select(digest.alias("_digest")).distinct())
+    return rows.join(digests, digest == F.col("_digest"), "left_semi")

@@ -71,6 +71,7 @@ def join_as_of(left: DataFrame, right: DataFrame, keys: Sequence[str], payload:
     offers = right.select(*keys, "datetime", F.struct("datetime", *payload).alias("_offer"))
     timeline = (
         offers.unionByName(left.select(*keys, "datetime"), allowMissingColumns=True)
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "datetime")))
         .groupBy(*keys, "datetime")
         .agg(F.max("_offer").alias("_offer"))
         .withColumn("_day", _day("datetime"))
@@ -86,7 +87,7 @@ def join_as_of(left: DataFrame, right: DataFrame, keys: Sequence[str], payload:
         .select(*keys, "_day", F.last("_closing", ignorenulls=True).over(earlier).alias("_earlier"))
     )
 
-    matches = within_day.join(carried_in, [*keys, "_day"]).select(
+    matches = within_day.join(carried_in, [*keys, "_day"], "left").select(
         *keys, "datetime", F.coalesce("_today", "_earlier").alias("match")
     )
     return join_summary(left, matches, [*keys, "datetime"])

@@ -15,7 +15,7 @@ from factloom.plans.warehouse import output_path, publish, read_table, read_tabl
 from factloom.quality.checks import failing, passing
 from factloom.quality.validation import quarantined
 from factloom.schema import DIMENSIONS, RECORD_KEY
-from factloom.storage import TableFolder, stage
+from factloom.storage import TableFolder
 
 
 def diff_delivery_against_model(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -61,8 +61,9 @@ def repoint_alias_records(spark: SparkSession, warehouse: str, output: str | Non
     """Move records to their entity's surviving id, so that de-duplication orphans none, and write the result."""
     entities, records = read_tables(spark, warehouse, "raw_entities", "raw_records")
     aliases = find_aliases(entities)
-    judged = stage(repoint_records(records, aliases))
-    tables = {"entity": aliases.survivors, "record": passing(judged), "quarantine": quarantined(failing(judged), "record")}
+    judged = repoint_records(records, aliases)
+    quarantine = quarantined(failing(judged), "record")
+    tables = {"entity": aliases.survivors, "record": passing(judged), "quarantine": quarantine}
     written = publish(spark, output, "re-pointed records", **tables)
     return written.read("record").select(*RECORD_KEY, "record_pos", "original_uuid", "n_rows")
 

@@ -37,7 +37,7 @@ _KEYS_AND_NAMES = ("datetime", "entity_uuid", "entity_name", "attribute_uuid", "
 def site_tables(sites: DataFrame) -> Tables:
     """A hand-written transformation: each site's area, position and gauge readings, named by the site's number."""
     figures = {"area": "area", "lat": "place.lat", "lon": "place.lon"}
-    fixed = [F.struct(F.lit(name).alias("name"), F.col(path).cast("double").alias("reading")) for name, path in figures.items()]
+    fixed = [F.expr(f"struct('{name}' AS name, double({path}) AS reading)") for name, path in figures.items()]
     measures = F.concat(F.array(*fixed), F.coalesce("gauges", F.array()))
     return LongMapping("site_no", "name", "surveyed_on", "reading")(sites.select("*", F.inline(measures)))
 

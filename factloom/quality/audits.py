@@ -40,6 +40,7 @@ def null_keys(tables: Tables) -> DataFrame:
 def dropped_repeats(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per dimension row that de-duplication drops, with the repeated text and the row that won."""
     by_id = F.col("verdict") == f"{dimension.uuid}_repeated"
+    name = F.col(dimension.name).cast("string")
     return (
         flag_repeats(flag_nulls(rows, dimension), dimension)
         .where(F.isnotnull("kept_pos"))
@@ -47,7 +48,7 @@ def dropped_repeats(rows: DataFrame, dimension: Dimension) -> DataFrame:
             F.lit(dimension.table).alias("table_name"),
             F.col(dimension.pos).alias("pos"),
             F.when(by_id, "uuid").otherwise("name").alias("reason"),
-            F.when(by_id, F.col(dimension.uuid)).otherwise(F.col(dimension.name).cast("string")).alias("repeated_value"),
+            F.when(by_id, F.col(dimension.uuid)).otherwise(name).alias("repeated_value"),
             "kept_pos",
         )
     )

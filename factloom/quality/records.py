@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.datetimes import is_well_formed
 from factloom.functions.ids import canonical_id
 from factloom.functions.values import value_is_allowed, value_is_missing
-from factloom.operators.frames import with_costly_columns
+from factloom.operators.frames import spread, with_costly_columns
 from factloom.operators.groups import with_membership
 from factloom.quality.checks import flag, passing
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, SERIES_KEY, Dimension
@@ -63,8 +63,9 @@ def judge_records(
     records without shuffling any value.
     """
     key = [*scope, *RECORD_KEY]
-    records = flag_rows(records, before_repeats)
-    repeated = stage(passing(records).groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    copies = passing(flag_rows(records, before_repeats)).groupBy(*key).agg(F.count("*").alias("_copies"))
+    repeated = stage(copies.where("_copies > 1"))
+    records = flag_rows(spread(records), before_repeats)
     flagged = flag(records.join(repeated, key, "left"), {"record_key_repeated": F.isnotnull("_copies")})
     return judge_rows(flagged.select(records.columns))
 

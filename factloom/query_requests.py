@@ -22,7 +22,7 @@ _NO_YEAR_BUCKET = 0
 
 
 class Answers(NamedTuple):
-    """The matching records by `request_id`, and the requests that were refused for an unknown term."""
+    """The matching records by `request_id`, and each refused request with a `term` that its table lacks."""
 
     answers: DataFrame
     refused: DataFrame
@@ -59,7 +59,8 @@ def answer_requests(model: Model, requests: DataFrame) -> Answers:
     matches = union_all(
         pairs.where(in_range).select("request_id", *records.columns) for pairs in (by_entity, by_attribute, by_year)
     )
-    return Answers(model.with_names(matches).select("request_id", *ANSWER_COLUMNS), refusals(resolved))
+    refused = resolved.where("unknown IS NOT NULL").select("request_id", "unknown.*")
+    return Answers(model.with_names(matches).select("request_id", *ANSWER_COLUMNS), refused)
 
 
 def resolve_requests(model: Model, requests: DataFrame) -> DataFrame:
@@ -87,11 +88,6 @@ def resolve_requests(model: Model, requests: DataFrame) -> DataFrame:
     )
 
 
-def refusals(resolved: DataFrame) -> DataFrame:
-    """One row per refused request, with a `term` that was not found and the `table_name` it was sought in."""
-    return resolved.where("unknown IS NOT NULL").select("request_id", "unknown.*")
-
-
 def _one_row_per(requests: DataFrame, array: str, element: str) -> DataFrame:
     return requests.withColumn(element, F.explode(array)).drop(array)
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from factloom.operators.frames import spread, union_all
 from factloom.sources import csv_files, json_files, parquet_files, xlsx_files
+from factloom.sources.payloads import BYTES_PER_TASK
 from factloom.storage import stage
 
 # The reader for each supported file extension.
@@ -50,7 +51,7 @@ def extension() -> Column:
 
 def of_format(files: DataFrame, file_format: str) -> DataFrame:
     """The files that exist and have the format's extension, spread out for parsing."""
-    return spread(files, "file_id").where((extension() == f".{file_format}") & F.isnotnull("content"))
+    return spread(files, BYTES_PER_TASK).where((extension() == f".{file_format}") & F.isnotnull("content"))
 
 
 def read_delivery(

@@ -21,39 +21,63 @@ def read_cells(files: DataFrame) -> DataFrame:
 
 
 def read_members(files: DataFrame) -> DataFrame:
-    """Each row of either layout with its `row_label` and `members`."""
-    return _records(files.where(~has_column_layout())).unionByName(_columns(files.where(has_column_layout())))
+    """Each row of either layout with its `row_label` and `members`, and at least one row per file."""
+    text, records, columns = F.col("text"), F.col("records"), F.col("columns")
+    documents = with_costly_columns(
+        files.select("file_id", utf8_text(F.col("content")).alias("text")),
+        records=F.when(~_opens_object(text), parse_json(text, "array<map<string,variant>>")),
+        columns=F.when(_opens_object(text), parse_json(text, "map<string,map<string,variant>>")),
+    )
+    holds_only_objects = F.forall(F.coalesce(records, F.map_values(columns)), F.isnotnull)
+    checked = documents.withColumns(
+        {"problem": F.when(holds_only_objects, None).otherwise("unreadable"), "cells": _cells_by_label(columns)}
+    )
+    rows = F.when(F.isnull("problem"), F.coalesce(_record_rows(records), _column_rows("cells", "starts")))
+    return checked.withColumn("starts", _row_starts("cells")).select("file_id", "problem", F.inline_outer(rows))
 
 
 def has_column_layout() -> Column:
     """Whether a file's `content` opens a JSON object. All other content is tried as an array of records."""
-    return F.coalesce(trim_json(utf8_text(F.col("content"))).startswith("{"), F.lit(False))
+    return F.coalesce(_opens_object(utf8_text(F.col("content"))), F.lit(False))
 
 
-def _documents(files: DataFrame, schema: str) -> DataFrame:
-    texts = files.select("file_id", utf8_text(F.col("content")).alias("text"))
-    return with_costly_columns(texts, document=parse_json(F.col("text"), schema))
+def _opens_object(text: Column) -> Column:
+    return trim_json(text).startswith("{")
 
 
-def _with_problem(documents: DataFrame, objects: Column) -> DataFrame:
-    """Mark documents as unreadable, and empty them, unless they parsed and none of their `objects` is null."""
-    is_complete = F.coalesce(F.forall(objects, F.isnotnull), F.lit(False))
-    marked = documents.withColumn("problem", F.when(~is_complete, "unreadable"))
-    return marked.select("file_id", "problem", F.when(F.isnull("problem"), F.col("document")).alias("document"))
+def _row(label: Column, entries: Column) -> Column:
+    return F.struct(label.cast("string").alias("row_label"), entries.alias("members"))
 
 
-def _records(files: DataFrame) -> DataFrame:
-    documents = _with_problem(_documents(files, "array<map<string,variant>>"), F.col("document"))
-    return documents.select("file_id", "problem", F.posexplode_outer("document")).select(
-        "file_id", "problem", F.col("pos").cast("string").alias("row_label"), F.map_entries("col").alias("members")
-    )
+def _record_rows(records: Column) -> Column:
+    return F.transform(records, lambda record, place: _row(place, F.map_entries(record)))
+
+
+def _cells_by_label(columns: Column) -> Column:
+    """All cells of a column-oriented document, sorted so that each row's cells are adjacent and in column order.
+
+    Sorting transposes a document without a shuffle. Looking each label up would scan a whole column every time.
+    """
+
+    def cells_of(column: Column) -> Column:
+        return F.transform(
+            F.map_entries(column.value),
+            lambda cell: F.struct(cell.key.alias("label"), F.struct(column.key, cell.value).alias("member")),
+        )
+
+    cells = F.flatten(F.transform(F.map_entries(columns), cells_of))
+    return F.array_sort(cells, lambda a, b: F.when(a.label < b.label, -1).when(a.label > b.label, 1).otherwise(0))
+
+
+def _row_starts(cells: str) -> Column:
+    """The places in the sorted cells at which a new label begins."""
+    begins = F.transform(cells, lambda cell, at: F.when(~cell.label.eqNullSafe(F.get(cells, at - 1).label), at))
+    return F.array_compact(begins)
+
 
+def _column_rows(cells: str, starts: str) -> Column:
+    def row(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(cells))
+        return _row(F.get(cells, start).label, F.slice(cells, start + 1, end - start).member)
 
-def _columns(files: DataFrame) -> DataFrame:
-    """Transpose by grouping the cells on their row label. A group is one row of the source, however long the file."""
-    documents = _with_problem(_documents(files, "map<string,map<string,variant>>"), F.map_values("document"))
-    cells = documents.select("file_id", "problem", F.posexplode_outer("document").alias("place", "key", "labelled"))
-    cells = cells.select("*", F.explode_outer("labelled").alias("row_label", "value"))
-    in_column_order = F.array_sort(F.collect_list(F.struct("place", "key", "value")), lambda a, b: a.place - b.place)
-    row = F.transform(in_column_order, lambda cell: cell.dropFields("place"))
-    return cells.groupBy("file_id", "problem", "row_label").agg(F.when(F.isnotnull("row_label"), row).alias("members"))
+    return F.transform(starts, row)

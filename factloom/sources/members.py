@@ -62,7 +62,7 @@ def inferred_table(rows: DataFrame) -> DataFrame:
     )
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The source has more than {MAX_COLUMNS} columns")
-    return rows.select([_member(key).try_cast(_column_type(variant_type)).alias(key) for key, variant_type, _ in columns])
+    return rows.select([_member(key).try_cast(_column_type(found)).alias(key) for key, found, _ in columns])
 
 
 def _member(key: str) -> Column:

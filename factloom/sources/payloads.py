@@ -9,6 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 Columns = Mapping[str, pa.Array | pa.ChunkedArray]
 
+# Decoding takes long for each byte, so even a little of it is worth a task.
+BYTES_PER_TASK = 16 << 10
+
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 65_536
 

@@ -19,7 +19,7 @@ from factloom.operators.groups import join_summary
 from factloom.quality.columns import match_columns
 from factloom.schema import REQUIRED_COLUMNS, VALUE_TYPE, Tables
 from factloom.sources import arrow_columns
-from factloom.sources.payloads import Columns, decode_payloads, unless_damaged
+from factloom.sources.payloads import BYTES_PER_TASK, Columns, decode_payloads, unless_damaged
 from factloom.storage import stage
 
 SUCCESS = 200
@@ -67,9 +67,10 @@ def assemble_replies(replies: DataFrame, tables: Sequence[str] = Tables._fields)
     first_success = F.min(F.when(F.col("status") == SUCCESS, F.col("output_id")))
     chunks = replies.groupBy(*CHUNK_KEY).agg(first_success.alias("output_id"))
     restarts = chunks.where("output_id IS NULL").groupBy("source_id").agg(F.min("chunk_no").alias("restart_at"))
-    chosen = join_summary(chunks, restarts, ["source_id"]).where("restart_at IS NULL OR chunk_no < restart_at")
+    before_stop = join_summary(chunks, restarts, ["source_id"]).where("restart_at IS NULL OR chunk_no < restart_at")
+    chosen = stage(before_stop.select("output_id"))
 
-    payloads = _successes(replies).join(chosen.select("output_id"), "output_id").select(*CHUNK_KEY, *_FILES)
+    payloads = _successes(replies).join(chosen, "output_id").select(*CHUNK_KEY, *_FILES)
     decoded = stage(decode_payloads(payloads, CHUNK_KEY, partial(_decode_reply, tables), _decoded_schema()))
 
     rows = decoded.where("reason IS NULL")
@@ -79,7 +80,7 @@ def assemble_replies(replies: DataFrame, tables: Sequence[str] = Tables._fields)
 
 
 def _successes(replies: DataFrame) -> DataFrame:
-    return spread(replies, "output_id").where(F.col("status") == SUCCESS)
+    return spread(replies, BYTES_PER_TASK).where(F.col("status") == SUCCESS)
 
 
 def _read_file(content: bytes | None) -> pa.Table | None:

@@ -103,7 +103,8 @@ def _from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
         column = column_named(name)
         if series.dtype == object and series.dropna().map(type).nunique() > 1:
             arrays[name] = pa.array(map(_mixed_cell, series, series.isna()), _MIXED_CELL)
-            column = F.coalesce(F.try_parse_json(column["json"]), *(column[f].cast("variant") for f in ("float", "bytes")))
+            others = (column[field].cast("variant") for field in ("float", "bytes"))
+            column = F.coalesce(F.try_parse_json(column["json"]), *others)
         else:
             array = pa.array(series, from_pandas=True)
             arrays[name] = array.cast(pa.string()) if pa.types.is_null(array.type) else array

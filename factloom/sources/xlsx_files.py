@@ -42,7 +42,8 @@ def read_cells(files: DataFrame) -> DataFrame:
 def read_members(files: DataFrame) -> DataFrame:
     """Each sheet row below the header with its `row_label` and `members`."""
     objects = decode_files(files, _decode, T.StructType.fromDDL("row_label string, object string"))
-    return with_costly_columns(objects, members=F.map_entries(F.from_json("object", "map<string,variant>"))).drop("object")
+    entries = F.map_entries(F.from_json("object", "map<string,variant>"))
+    return with_costly_columns(objects, members=entries).drop("object")
 
 
 def _decode(content: bytes) -> Iterator[Columns]:
@@ -52,10 +53,8 @@ def _decode(content: bytes) -> Iterator[Columns]:
         for place, name in next(rows, {}).items():
             if name is not None:
                 places.setdefault(str(name), place)
-        objects = [
-            json.dumps({name: None if row.get(place) in NULL_WORDS else row.get(place) for name, place in places.items()})
-            for row in rows
-        ]
+        filled = ({place: cell for place, cell in row.items() if cell not in NULL_WORDS} for row in rows)
+        objects = [json.dumps({name: row.get(place) for name, place in places.items()}) for row in filled]
     yield {"row_label": pa.array(map(str, range(len(objects))), pa.string()), "object": pa.array(objects, pa.string())}
 
 

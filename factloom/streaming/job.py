@@ -5,6 +5,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +33,19 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start on `stream`, or resume from saved progress. `trigger` is that of `DataStreamWriter.trigger`."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start on `stream`, or resume from saved progress. `trigger` is that of `DataStreamWriter.trigger`.
+
+        The first start fixes the number of `state_partitions`; by default it is the session's shuffle partitions.
+        """
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.write_batch)
         )
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, _STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -97,6 +103,19 @@ class AggregateJob(StreamJob):
         return self._table.read().drop("batch_no")
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of the stream once, however often and however late its integer `key` comes again.
+
+    Spark's streaming de-duplication shuffles every copy to the task that owns the key. Dropping the copies within
+    each Arrow batch first keeps a flood of one row from piling up there.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of one batch, and no longer."""

@@ -13,7 +13,7 @@ from factloom.functions.json_text import json_kind, json_number
 from factloom.functions.values import finite, value_is_allowed
 from factloom.quality.checks import failing, flag, passing
 from factloom.schema import ENTITY, KINDS
-from factloom.streaming.job import AggregateJob, KeyedTable, StreamJob, cached
+from factloom.streaming.job import AggregateJob, KeyedTable, StreamJob, cached, without_copies
 from factloom.transforms.mappings import LongMapping
 
 READINGS = LongMapping(
@@ -92,11 +92,10 @@ class EntityRegister(AggregateJob):
         self._known = known
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        readings = stream.selectExpr("reading_id", "entity AS entity_name", "received_at").dropna(subset="entity_name")
+        of_strangers = readings.join(self._known.select("entity_name"), "entity_name", "left_anti")
         return (
-            stream.select("reading_id", F.col("entity").alias("entity_name"), "received_at")
-            .dropna(subset="entity_name")
-            .join(self._known.select("entity_name"), "entity_name", "left_anti")
-            .dropDuplicates(["reading_id"])
+            without_copies(of_strangers, "reading_id")
             .groupBy("entity_name")
             .agg(
                 mint_id(ENTITY, F.col("entity_name")).alias("entity_uuid"),
@@ -123,7 +122,7 @@ class DailyStats(AggregateJob):
             finite(json_number(F.col("value_json"))).alias("number"),
         )
         return (
-            readings.dropDuplicates(["reading_id"])
+            without_copies(readings, "reading_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_readings"),

@@ -5,9 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factloom.operators.frames import estimated_bytes
 from factloom.storage import SharedPath
 from factloom.streaming.job import StreamJob
 
+_BYTES_PER_PARTITION = 1 << 30
+
 
 def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, batches_per_run: int = 2) -> None:
     """Feed every row of `table` to a job with a new folder, in about `n_batches` batches.
@@ -18,16 +21,18 @@ def replay(table: DataFrame, job: StreamJob, n_batches: int = 3, batches_per_run
     """
     spark = table.sparkSession
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
-    dealt = table.withColumn("part", F.pmod(F.monotonically_increasing_id(), n_batches))
-    dealt.write.partitionBy("part").parquet(waiting)
+    in_turn = F.pmod(F.monotonically_increasing_id(), n_batches)
+    table.withColumn("part", in_turn).write.partitionBy("part").parquet(waiting)
     parts = [name for name in SharedPath(spark, waiting).names() if name.startswith("part=")]
     if not parts:
         parts = ["part=0"]
         table.write.parquet(f"{waiting}/{parts[0]}")
 
+    dealt = spark.read.schema(table.schema).parquet(waiting)
     files_per_batch = math.ceil(SharedPath(spark, f"{waiting}/*/*.parquet").count_matches() / len(parts))
+    state_partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(dealt) // _BYTES_PER_PARTITION)
     for first in range(0, len(parts), batches_per_run):
         for part in parts[first : first + batches_per_run]:
             SharedPath(spark, f"{waiting}/{part}").move_to(f"{inbox}/{part.replace('=', '-')}")
-        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox}/*")
-        job.start(stream, availableNow=True).awaitTermination()
+        stream = spark.readStream.schema(table.schema).load(f"{inbox}/*", "parquet", maxFilesPerTrigger=files_per_batch)
+        job.start(stream, state_partitions, availableNow=True).awaitTermination()

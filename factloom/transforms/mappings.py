@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.functions.datetimes import datetime_text
-from factloom.functions.ids import mint_id
+from factloom.functions.ids import id_of, mint_id
 from factloom.functions.json_text import json_content, json_kind
 from factloom.functions.values import tag_value, value_from
-from factloom.operators.frames import column_named, with_costly_columns
+from factloom.operators.frames import column_named, spread, with_costly_columns
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension, Tables
 
 
@@ -44,7 +44,7 @@ class WideMapping:
         return Tables(
             dimension_table(source, ENTITY, _name(source, self.entity), self.description, self.position),
             dimension_table(names, ATTRIBUTE, F.lower("col")),
-            self.records(source),
+            self.records(spread(source)),
         )
 
     def value_columns(self, source: DataFrame) -> list[str]:
@@ -61,7 +61,7 @@ class WideMapping:
         """
         cells = [
             F.struct(
-                mint_id(ATTRIBUTE, F.lit(name.lower())).alias("attribute_uuid"),
+                F.lit(id_of(ATTRIBUTE, name.lower())).alias("attribute_uuid"),
                 F.lit(name.lower()).alias("attribute_name"),
                 tag_value(column_named(name), source.schema[name].dataType).alias("record_value"),
             )
@@ -140,7 +140,7 @@ class LongMapping:
 
     def _without_copies(self, source: DataFrame) -> DataFrame:
         if not self.redelivered:
-            return source
+            return spread(source)
         used = dict.fromkeys(filter(None, (self.position, self.entity, self.attribute, self.datetime, self.value)))
         return source.select([column_named(name) for name in used]).distinct()
 

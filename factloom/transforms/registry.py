@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from factloom.schema import Tables
+from factloom.transforms.unmapped import infer_mapping
 
 Transformation = Callable[[DataFrame], Sequence[DataFrame]]
 
-_TRANSFORMATIONS: dict[str, Transformation] = {}
+# The key `auto` is built in: it takes a wide table and finds its entity and time columns by their values.
+_TRANSFORMATIONS: dict[str, Transformation] = {"auto": lambda source: infer_mapping(source)(source)}
 
 
 def register_transformation(key: str, transformation: Transformation) -> None:

@@ -1,4 +1,4 @@
-"""Transform files of unknown layout, with no mapping from the user.
+"""Transform files and tables of unknown layout, with no mapping from the user.
 
 Every file's columns are profiled by their values, in the same jobs for all files. The column that best reads as
 times becomes the time, the one that best reads as names the entity, and the rest become attributes. Headers only
@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.functions.datetimes import is_well_formed
-from factloom.functions.values import value_from
+from factloom.functions.values import tag_value, value_from
+from factloom.operators.frames import column_named
 from factloom.schema import Tables
-from factloom.transforms.mappings import LongMapping
+from factloom.storage import stage
+from factloom.transforms.mappings import LongMapping, WideMapping
 
 # Words in a header that speak for a role.
 TIME_WORDS = ("date", "datetime", "day", "month", "period", "time", "timestamp", "year")
@@ -46,13 +48,14 @@ def choose_roles(cells: DataFrame) -> DataFrame:
         return F.isnotnull(score) & (F.row_number().over(ranking) == 1)
 
     time_score = F.col("n_times") / n_rows + _header_weight(TIME_WORDS)
+    could_be_names = F.expr("2 * (n_texts + n_integers) > n_values")
     # Names are filled in nearly every row, are text rather than numbers, and vary more than categories do.
     likeness = (F.col("n_texts") + F.col("n_integers") / 3) / n_rows
     entity_score = likeness * (1 + F.col("n_distinct") / F.col("n_values")) / 2 + _header_weight(ENTITY_WORDS)
     return (
         profiles.withColumn("time_score", F.when(F.expr("2 * n_times >= n_values"), time_score))
         .withColumn("is_time", is_best("time_score"))
-        .withColumn("entity_score", F.when(F.expr("NOT is_time AND 2 * (n_texts + n_integers) > n_values"), entity_score))
+        .withColumn("entity_score", F.when(~F.col("is_time") & could_be_names, entity_score))
         .withColumn("role", F.when(F.col("is_time"), "time").when(is_best("entity_score"), "entity").otherwise("value"))
         .select("file_id", "column_no", "column_name", "role", "n_values", "has_floats")
     )
@@ -70,16 +73,35 @@ def tables_by_roles(cells: DataFrame, roles: DataFrame) -> Tables:
         return F.min(F.when(F.col("role") == role, F.col("text"))).over(source_row).alias(role)
 
     kind = F.when(F.col("has_floats") & (F.col("kind") == "int"), "float").otherwise(F.col("kind"))
-    facts = (
+    facts = stage(
         cells.join(roles.select("file_id", "column_name", "role", "has_floats"), ["file_id", "column_name"])
         .select("*", text_with_role("entity"), text_with_role("time"))
         .where("role = 'value'")
         .withColumn("kind", kind)
-        .withColumn("value", value_from(F.col("kind"), F.col("text")))
+        .select("file_id", "entity", "column_name", "time", value_from(F.col("kind"), F.col("text")).alias("value"))
     )
     return LongMapping("entity", "column_name", "time", "value", position="file_id")(facts)
 
 
+def infer_mapping(source: DataFrame) -> WideMapping:
+    """Choose the roles of one table's columns in the same way. Raises `ValueError` if a role stays vacant."""
+    cells = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(field.name).alias("column_name"),
+            tag_value(column_named(field.name), field.dataType)["kind"].alias("kind"),
+            column_named(field.name).cast("string").alias("text"),
+        )
+        for number, field in enumerate(source.schema)
+    ]
+    filled = source.select(F.lit(0).alias("file_id"), F.inline(F.array(*cells))).dropna(subset="kind")
+    chosen = dict(choose_roles(filled).where("role != 'value'").select("role", "column_name").collect())
+    for role in ("entity", "time"):
+        if role not in chosen:
+            raise ValueError(f"No column of {source.columns} reads as the {role}; register a mapping for this source")
+    return WideMapping(chosen["entity"], chosen["time"])
+
+
 def _header_weight(words: tuple[str, ...]) -> Column:
     has_word = F.lower("column_name").rlike(rf"(?<![a-z])({'|'.join(words)})(?![a-z])")
     return has_word.cast("int")

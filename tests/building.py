@@ -92,6 +92,7 @@ def workbook(*rows: str, strings: str = "", properties: str = "") -> bytes:
     Cell style 1 is a built-in date, style 2 a custom date and time, and style 3 a number with a quoted unit.
     """
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
@@ -99,10 +100,11 @@ def workbook(*rows: str, strings: str = "", properties: str = "") -> bytes:
             f'<Relationship Id="rId{number}" Type="{office}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets, 1)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{package}">{listed}</Relationships>'
 
     def sheet(sheet_rows: Sequence[str]) -> str:
-        return f"<worksheet {main}><sheetData>{''.join(f'<row>{row}</row>' for row in sheet_rows)}</sheetData></worksheet>"
+        listed = "".join(f"<row>{row}</row>" for row in sheet_rows)
+        return f"<worksheet {main}><sheetData>{listed}</sheetData></worksheet>"
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),

@@ -1,6 +1,7 @@
 """Compare results as bags of rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -13,6 +14,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """The plan has no join without keys, no row-at-a-time Python, and no window over a whole table."""
+    found = re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition", plan_of(frame))
+    assert not found, found[0]
+
+
 def stored_rows(warehouse: str, table: str) -> list[dict]:
     return pq.read_table(f"{warehouse}/{table}.parquet").to_pylist()
 
@@ -39,6 +50,7 @@ def assert_matches_sql(frame: DataFrame, warehouse: str, sql: str) -> None:
     with duckdb_over(warehouse) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
+        assert_scalable(frame)
         assert_same_rows(frame, expected.fetchall())
 
 

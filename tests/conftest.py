@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from factloom import build_session
+from tests.comparing import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,15 @@ def warehouse(request) -> str:
 @pytest.fixture(scope="session")
 def small_warehouse() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture
+def scalable_writes(monkeypatch) -> None:
+    """Check the plan of every table that is staged or published during the test."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **kwargs):
+        assert_scalable(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)

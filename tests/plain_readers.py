@@ -65,7 +65,7 @@ def from_cell(cell: object, wanted: type) -> object:
 def read_csv(content: bytes) -> list[tuple]:
     header, lines = csv_table(content)
     return [
-        tuple(from_text(line[header.index(name)], wanted) if name in header else None for name, wanted in COLUMNS.items())
+        tuple(from_text(line[header.index(name)], kind) if name in header else None for name, kind in COLUMNS.items())
         for line in lines
     ]
 
@@ -104,7 +104,8 @@ def read_xlsx(content: bytes) -> list[tuple]:
     def text(node, tag: str) -> str:
         return "".join(child.data for found in node.getElementsByTagName(tag) for child in found.childNodes)
 
-    targets = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")}
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     strings = [text(item, "t") for item in elements("sharedStrings.xml", "si")]
     formats = [style.getAttribute("numFmtId") for style in elements("styles.xml", "xf")]
 

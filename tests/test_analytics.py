@@ -21,7 +21,7 @@ def test_long_series_give_the_same_outliers_as_short_ones(spark, warehouse):
 
 
 def test_growth_bridges_no_gap_and_divides_by_no_zero(spark):
-    cells = [("2018", -2), ("2019", 0), ("2020", 3.0), ("2021", 4), ("2021", "restated"), ("2022", 5), ("2023", math.inf)]
+    cells = [("2018", -2), ("2019", 0), ("2020", 3.0), ("2021", 4), ("2021", "n/a"), ("2022", 5), ("2023", math.inf)]
     found = series.year_on_year(one_series(spark, *((time, value(cell)) for time, cell in cells)))
     expected = [(2018, -2.0, None, None), (2019, 0.0, -2.0, 1.0), (2020, 3.0, 0.0, None), (2022, 5.0, None, None)]
     assert_same_rows(found.drop("entity_uuid", "attribute_uuid"), expected)

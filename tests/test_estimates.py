@@ -19,6 +19,8 @@ from factloom.storage import TableFolder
 from tests.building import a, e, tables, value
 from tests.comparing import assert_same_rows, duckdb_over, rows_of, stored_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 def exact(warehouse: str, sql: str) -> list[tuple]:
     with duckdb_over(warehouse) as connection:
@@ -45,11 +47,14 @@ def test_distinct_entities(spark, warehouse):
 
 def test_sketches_of_overlapping_loads_merge(spark):
     def load(first: int, last: int):
-        rows = spark.range(first, last).selectExpr("'a' AS attribute_uuid", "'2024' AS datetime", "hex(id) AS entity_uuid")
+        columns = ("'a' AS attribute_uuid", "'2024' AS datetime", "hex(id) AS entity_uuid")
+        rows = spark.range(first, last).selectExpr(*columns)
         return entity_sketches(rows)
 
-    for _, _, n_records, estimate in rows_of(entity_estimates(load(0, 150_000).union(load(50_000, 200_000)))):
-        assert n_records == 300_000 and estimate == pytest.approx(200_000, rel=0.03)
+    at_once = entity_estimates(load(0, 200_000)).first().approx_entities
+    assert at_once == pytest.approx(200_000, rel=0.03)
+    merged = entity_estimates(load(0, 150_000).union(load(50_000, 200_000)))
+    assert_same_rows(merged, [("a", "2024", 300_000, at_once), ("a", "all years", 300_000, at_once)])
 
 
 def test_quantiles(spark, warehouse):
@@ -73,7 +78,8 @@ def assert_frequent_within_bounds(found: list[tuple], texts: list[tuple]) -> Non
 
 
 def test_frequent_values(spark, warehouse):
-    texts = exact(warehouse, "SELECT attribute_uuid, record_value.v_str FROM model_records WHERE record_value.kind = 'str'")
+    sql = "SELECT attribute_uuid, record_value.v_str FROM model_records WHERE record_value.kind = 'str'"
+    texts = exact(warehouse, sql)
     found = rows_of(analysing.approx_frequent_values(spark, warehouse))
     assert_frequent_within_bounds(found, [row for row in texts if row[1] is not None])
 
@@ -92,8 +98,8 @@ def test_similar_names(spark, warehouse):
     folded = {pos: re.sub(" +", " ", name.lower()).strip(" ") for pos, name in names.items()}
     trigrams = {pos: {text[i : i + 3] for i in range(len(text) - 2)} for pos, text in folded.items() if len(text) > 2}
     pairs = (
-        (one, other, names[one], names[other], len(trigrams[one] & trigrams[other]) / len(trigrams[one] | trigrams[other]))
-        for one, other in combinations(sorted(trigrams), 2)
+        (one, other, names[one], names[other], len(its & others) / len(its | others))
+        for (one, its), (other, others) in combinations(sorted(trigrams.items()), 2)
     )
     assert_same_rows(analysing.similar_entity_names(spark, warehouse), [pair for pair in pairs if pair[4] >= 0.8])
 
@@ -134,7 +140,8 @@ def test_held_out_values_never_affect_a_prediction(spark, small_warehouse):
     def with_held_out_changed(attribute: str, field: str, replacement: object) -> Model:
         is_held_out = (F.col("attribute_uuid") == model.get_attribute_id(attribute)) & (F.col("entity_uuid") < "4")
         changed = F.when(is_held_out, F.col("record_value").withField(field, F.lit(replacement)))
-        return Model(model.entity, model.attribute, model.record.withColumn("record_value", F.coalesce(changed, "record_value")))
+        records = model.record.withColumn("record_value", F.coalesce(changed, "record_value"))
+        return Model(model.entity, model.attribute, records)
 
     for predict, target, features, other in [
         (predict_label, "sector", estimating.FIGURES, with_held_out_changed("sector", "v_str", "changed")),
@@ -163,7 +170,8 @@ def test_learning_copes_with_few_and_constant_figures(spark, n_entities):
     cells = {a(1): value(8.0), a(2): value(2), a(3): value("retail")}
     rows = [("2024", e(number), attribute, cell) for number in range(n_entities) for attribute, cell in cells.items()]
     model = Model(*tables(spark, record=rows))
-    assert rows_of(predict_label(model, "Status", ["Revenue", "Staff"]).rows.select("predicted")) == [("retail",)] * n_entities
+    labels = rows_of(predict_label(model, "Status", ["Revenue", "Staff"]).rows.select("predicted"))
+    assert labels == [("retail",)] * n_entities
     predicted = rows_of(predict_figure(model, "Revenue", ["Staff"]).rows.select("predicted"))
     assert predicted == [(pytest.approx(8.0),)] * n_entities
     assert rows_of(peer_groups(model, ["Revenue", "Staff"], 6).drop("entity_uuid")) == [(0, 0.0)] * n_entities

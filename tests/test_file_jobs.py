@@ -12,6 +12,8 @@ from factloom.storage import TableFolder
 from tests import plain_readers
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 @pytest.fixture(scope="session")
 def files(warehouse) -> list[dict]:

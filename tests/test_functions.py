@@ -21,6 +21,7 @@ from factloom.session import session_settings
 from tests.building import frame, value
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+json_tokens = st.sampled_from([*'[]{}",:-.e 1\\', "0", '"a"', "true", "null"])
 
 
 def evaluate(spark, expression, cells, cell_type="string") -> list:
@@ -54,12 +55,14 @@ def test_minted_ids_are_version_5_uuids(spark, names):
 
 def test_only_the_shape_of_a_time_counts(spark):
     good = ["2024", "2024-03", "2024-13-45", "2024-03-15 09:30", "0000-00-00 99:99:99"]
-    bad = ["", "24", "2024-3", "20240315", "2024-03-15 09", "2024-03-15T09:30", "2024-03-15 09:30:45.1", "2024\n", "２０２４"]
+    bad = ["", "24", "2024-3", "20240315", "2024\n", "２０２４"]
+    bad += ["2024-03-15 09", "2024-03-15T09:30", "2024-03-15 09:30:45.1"]
     assert evaluate(spark, datetimes.is_well_formed, good + bad) == [True] * len(good) + [False] * len(bad)
 
 
 def test_real_times_and_their_periods(spark):
-    days = [f"{year:04d}-{month:02d}-{day:02d}" for year in (0, 1, 1582, 1900, 2000, 2023, 9999) for month in range(14) for day in (0, 10, 29, 31)]
+    years = (0, 1, 1582, 1900, 2000, 2023, 9999)
+    days = [f"{year:04d}-{month:02d}-{day:02d}" for year in years for month in range(14) for day in (0, 10, 29, 31)]
     times = [*days, *{day[:7] for day in days}, *{day[:4] for day in days}]
     times += [f"2024-03-10 {clock}" for clock in ("02:30", "23:59:59", "24:00", "10:60", "10:00:60", "10")]
 
@@ -115,7 +118,7 @@ def test_json_values_are_read_strictly(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from([*'[]{}",:-.e 1\\', "0", '"a"', "true", "null"]), max_size=7), min_size=200, max_size=300))
+@given(st.lists(st.lists(json_tokens, max_size=7), min_size=200, max_size=300))
 def test_any_soup_of_json_tokens_is_judged_as_python_does(spark, soups):
     texts = ["".join(tokens) for tokens in soups]
     assert evaluate(spark, json_value, texts) == [plain_json_value(text) for text in texts]

@@ -19,6 +19,7 @@ def statements() -> dict[str, str]:
     return found
 
 
+@pytest.mark.usefixtures("scalable_writes")
 @pytest.mark.parametrize("name", statements())
 def test_job_matches_its_sql(spark, warehouse, name):
     assert_matches_sql(jobs()[name](spark, warehouse), warehouse, statements()[name])

@@ -27,8 +27,9 @@ def test_new_dimension_rows_go_after_the_stored_ones_and_only_once(spark, folder
     ]
     entity, attribute, _ = tables(spark, entities, [(a(8), "REVENUE", None), (a(9), "Depth", None)])
     merged = merge_dimensions(spark, folder, entity, attribute)
-    in_order = rows_of(merged.read("entity").orderBy("entity_pos").select("entity_uuid", "entity_name", "delivered_pos"))
-    assert in_order == [(e(1), "Acme", None), (e(2), "Birch", None), (e(3), "Cedar", None), (e(5), "Dune", 4), (e(7), "Elm", 7)]
+    in_order = merged.read("entity").orderBy("entity_pos").select("entity_uuid", "entity_name", "delivered_pos")
+    stored = [(e(1), "Acme", None), (e(2), "Birch", None), (e(3), "Cedar", None)]
+    assert rows_of(in_order) == [*stored, (e(5), "Dune", 4), (e(7), "Elm", 7)]
     assert_same_rows(
         merged.read("not_inserted").select("pos", "check_name"),
         [
@@ -73,7 +74,8 @@ def test_an_upsert_inserts_restates_never_deletes_and_can_be_repeated(spark, fol
 
 
 def test_records_follow_a_chain_of_renamings_to_the_first_id(spark):
-    chain = [(e(3), "Old", "first"), (e(1), "Newer", None), (e(2), "New", None), (e(3).upper(), "New", None), (e(2), "Newer", None)]
+    chain = [(e(3), "Old", "first"), (e(1), "Newer", None), (e(2), "New", None)]
+    chain += [(e(3).upper(), "New", None), (e(2), "Newer", None)]
     others = [(e(4), "old", None), ("bad", "Old", None), (e(5), None, None), (e(3), "Old", "copy")]
     delivered = [("2024", e(number), a(1), value(number)) for number in (1, 3, 4, 5)] + [("2025", e(2), a(1), None)]
     entity, _, record = tables(spark, entity=chain + others, record=delivered)

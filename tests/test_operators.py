@@ -108,7 +108,8 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, crowded_above):
         for one, other in combinations(sets, 2)
         if sets[one] and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
     }
-    items = frame(spark, "item int, tokens array<string>", [(item, [*tokens, *tokens]) for item, tokens in sets.items()])
+    with_repeats = [(item, [*tokens, *tokens]) for item, tokens in sets.items()]
+    items = frame(spark, "item int, tokens array<string>", with_repeats)
     found = rows_of(similar_pairs(items, 0.8, crowded_above=crowded_above))
     assert len(found) == len(set(found)) >= 0.99 * len(truth)
     assert {pair for pair in truth if pair[2] == 1} <= set(found) <= truth

@@ -3,12 +3,16 @@
 import datetime
 import json
 import math
+import re
 import uuid
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from factloom import flatten_value
 from factloom.plans import chunking
@@ -17,7 +21,10 @@ from factloom.sources.replies import assemble_replies
 from tests.building import numbered, parquet_bytes
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 
-REPLY_COLUMNS = "source_id bigint, chunk_no int, status int, entity_file binary, attribute_file binary, record_file binary"
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
+REPLY_COLUMNS = """source_id bigint, chunk_no int, status int,
+    entity_file binary, attribute_file binary, record_file binary"""
 
 
 def open_file(reply: dict, table: str) -> tuple[tuple, list[dict]]:
@@ -35,9 +42,9 @@ def open_file(reply: dict, table: str) -> tuple[tuple, list[dict]]:
 
 def usable_chunks(warehouse: str):
     """Source, chunk and the rows of its three files, for each usable chunk in order."""
-    replies = sorted(stored_rows(warehouse, "chunk_outputs"), key=lambda r: (r["source_id"], r["chunk_no"], r["output_id"]))
+    replies = sorted(stored_rows(warehouse, "chunk_outputs"), key=itemgetter("source_id", "chunk_no", "output_id"))
     stopped = set()
-    for (source, chunk), attempts in groupby(replies, lambda reply: (reply["source_id"], reply["chunk_no"])):
+    for (source, chunk), attempts in groupby(replies, itemgetter("source_id", "chunk_no")):
         successes = [reply for reply in attempts if reply["status"] == 200]
         if not successes:
             stopped.add(source)
@@ -84,8 +91,15 @@ def test_assembled_records(spark, warehouse):
     assert_same_rows(chunking.assemble_chunk_outputs(spark, warehouse), expected)
 
 
-def test_assembled_dimensions(spark, warehouse):
-    expected, seen_ids, seen_names = [], set(), set()
+def canonical(spelling: str) -> str | None:
+    try:
+        return str(uuid.UUID(spelling))
+    except ValueError:
+        return None
+
+
+def first_dimension_rows(warehouse: str):
+    seen_ids, seen_names = set(), set()
     for source, chunk, files in usable_chunks(warehouse):
         for table in ("entity", "attribute"):
             for row in files[table]:
@@ -93,16 +107,36 @@ def test_assembled_dimensions(spark, warehouse):
                 if spelling is None or name is None or (table, spelling) in seen_ids:
                     continue
                 seen_ids.add((table, spelling))
-                if (table, name) in seen_names:
-                    continue
+                if (table, name) not in seen_names and canonical(spelling):
+                    shown = name.lower() if table == "attribute" else name
+                    yield table, canonical(spelling), shown, description or "", source, chunk
                 seen_names.add((table, name))
-                try:
-                    canonical = str(uuid.UUID(spelling))
-                except ValueError:
-                    continue
-                name = name.lower() if table == "attribute" else name
-                expected.append((table, canonical, name, description or "", source, chunk))
-    assert_same_rows(chunking.assemble_chunk_dimensions(spark, warehouse), expected)
+
+
+def test_assembled_dimensions(spark, warehouse):
+    assert_same_rows(chunking.assemble_chunk_dimensions(spark, warehouse), first_dimension_rows(warehouse))
+
+
+def test_replies_become_a_model(spark, warehouse):
+    names = defaultdict(list)
+    for table, dimension_id, name, *_ in first_dimension_rows(warehouse):
+        names[table, dimension_id].append(name)
+    cells = [
+        ((as_text(row["datetime"]), row["entity_uuid"], row["attribute_uuid"]), flat_value(row["record_value"]))
+        for _, _, files in usable_chunks(warehouse)
+        for row in files["record"]
+    ]
+    copies = Counter(key for key, cell in cells if None not in key and cell[0] is not None)
+    expected = [
+        (time, entity_name, attribute_name, *cell)
+        for (time, entity, attribute), cell in cells
+        if copies[time, entity, attribute] == 1 and cell[0] in KINDS
+        if re.fullmatch(r"\d{4}(-\d\d(-\d\d( \d\d:\d\d(:\d\d)?)?)?)?", time, re.ASCII)
+        for entity_name in names["entity", canonical(entity)]
+        for attribute_name in names["attribute", canonical(attribute)]
+    ]
+    assert expected
+    assert_same_rows(chunking.publish_chunk_replies(spark, warehouse), expected)
 
 
 def reply_files(times, values, **extra) -> tuple[bytes, bytes, bytes]:

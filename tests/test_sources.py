@@ -13,10 +13,20 @@ from factloom.sources.chunks import read_chunks
 from tests.building import frame, parquet_bytes, text_cells, value, workbook
 from tests.comparing import assert_same_rows, rows_of
 
-COLUMNS = {"name": ['a "b",\nc', "d"], "a.period": ["2024-03", "2024-04"], "n": [2**53 + 1, None], "x": [1.5, 2.0], "ok": [True, None]}
+COLUMNS = {
+    "name": ['a "b",\nc', "d"],
+    "a.period": ["2024-03", "2024-04"],
+    "n": [2**53 + 1, None],
+    "x": [1.5, 2.0],
+    "ok": [True, None],
+}
 ROWS = list(zip(*COLUMNS.values()))
 FILES = {
-    "f.CSV": b'\xef\xbb\xbfname,a.period,n,x,ok\r\n"a ""b"",\nc",2024-03,9007199254740993,1.5,True\r\nd,2024-04,NA,2\r\n',
+    "f.CSV": (
+        b"\xef\xbb\xbfname,a.period,n,x,ok\r\n"
+        b'"a ""b"",\nc",2024-03,9007199254740993,1.5,True\r\n'
+        b"d,2024-04,NA,2\r\n"
+    ),
     "f.parquet": parquet_bytes(COLUMNS),
     "records.json": json.dumps([dict(zip(COLUMNS, row)) for row in ROWS], indent=1).encode(),
     "columns.json": json.dumps({name: dict(enumerate(cells)) for name, cells in COLUMNS.items()}).encode(),
@@ -72,7 +82,8 @@ def test_a_spark_table_is_taken_as_it_is(spark):
 
 def test_a_pandas_column_keeps_the_type_of_each_cell(spark):
     cells = [1, math.inf, "1", True, b"\xff", ["a", 1], None, math.nan]
-    table = pd.DataFrame({"name": "x", "time": [2020, "2021-01", datetime.date(2022, 1, 2), *range(2023, 2028)], 7: cells, "none": None})
+    times = [2020, "2021-01", datetime.date(2022, 1, 2), *range(2023, 2028)]
+    table = pd.DataFrame({"name": "x", "time": times, 7: cells, "none": None})
     found = WideMapping("name", "time").records(Source("any", table).data_frame).select("datetime", "record_value")
     expected = [*map(value, cells[:5]), value('["a",1]', "list")]
     assert_same_rows(found, zip(["2020", "2021-01", "2022-01-02", "2023", "2024", "2025"], expected))

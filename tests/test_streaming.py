@@ -24,7 +24,12 @@ def at(day: int, microsecond: int = 0) -> datetime.datetime:
 # A made-up feed. The correction arrives before the reading that it corrects, and then once more.
 CORRECTION = (1, "Acme", "Power", at(5), "2.5", at(20))
 EARLY = [CORRECTION, (9, "Acme", "power", at(6), "{}", at(6)), (8, "Known", "power", None, "1", at(6))]
-LATE = [(2, "Acme", "POWER", at(5, 1), " 1 ", at(6, 1)), CORRECTION, (3, "Acme", "power", at(1), '"7"', at(25)), EARLY[1]]
+LATE = [
+    (2, "Acme", "POWER", at(5, 1), " 1 ", at(6, 1)),
+    CORRECTION,
+    (3, "Acme", "power", at(1), '"7"', at(25)),
+    EARLY[1],
+]
 
 
 def deliver(spark, job, rows) -> None:
@@ -36,9 +41,13 @@ def deliver(spark, job, rows) -> None:
 def test_the_reading_received_last_wins_in_any_order(spark, tmp_path, batches):
     for rows in batches:
         deliver(spark, job := ReadingUpsert(spark, tmp_path), rows)
-    expected = [("2024-10-05 12:00:00", "Acme", "power", 1, value(2.5)), ("2024-10-01 12:00:00", "Acme", "power", 3, value("7"))]
+    expected = [
+        ("2024-10-05 12:00:00", "Acme", "power", 1, value(2.5)),
+        ("2024-10-01 12:00:00", "Acme", "power", 3, value("7")),
+    ]
     assert_same_rows(job.records(), expected)
-    assert_same_rows(job.quarantine().select("reading_id", "verdict"), [(9, "record_value_type"), (8, "record_key_null")])
+    rejected = [(9, "record_value_type"), (8, "record_key_null")]
+    assert_same_rows(job.quarantine().select("reading_id", "verdict"), rejected)
 
 
 def test_latest_values_are_readable_between_batches(spark, tmp_path):

@@ -20,6 +20,7 @@ register_transformation("test long", LongMapping("site", "measure", "day", "amou
 
 @pytest.fixture
 def two_sources(spark) -> list[Source]:
+    wide_columns = "name string, about string, year int, Staff bigint, share double"
     wide = [
         ("7", None, 2023, 2**53 + 1, math.nan),
         ("7", "later", 2024, 5, 0.5),
@@ -31,7 +32,7 @@ def two_sources(spark) -> list[Source]:
     day = datetime.date(2024, 5, 1)
     long = [(7, "STAFF", day, 5.0), (7, "Depth", day, 2.5), (8, "depth", None, 1.0)]
     return [
-        Source("test wide", numbered(spark, "pos", "name string, about string, year int, Staff bigint, share double", wide)),
+        Source("test wide", numbered(spark, "pos", wide_columns, wide)),
         Source("test long", numbered(spark, "pos", "site int, measure string, day date, amount double", long)),
     ]
 
@@ -70,8 +71,9 @@ def test_a_strict_transform_stops_at_the_first_fault(two_sources):
 def test_an_unfit_reading_displaces_no_good_one_and_copies_count_once(spark):
     mapping = LongMapping("name", "measure", "time", "json", value_is_json=True, position="id", redelivered=True)
     register_transformation("test feed", mapping)
-    readings = [(1, "a", "1"), (1, "a", "1"), (2, "a", "{}"), (3, "a", "oops"), (4, "a", "null"), (5, "b", "1"), (6, "B", "1")]
-    feed = frame(spark, "id bigint, measure string, json string", readings).withColumns({"name": F.lit("x"), "time": F.lit("2024")})
+    readings = [(1, "a", "1"), (1, "a", "1"), (2, "a", "{}"), (3, "a", "oops"), (4, "a", "null")]
+    readings += [(5, "b", "1"), (6, "B", "1")]
+    feed = frame(spark, "id bigint, measure string, json string", readings).selectExpr("*", "'x' name", "'2024' time")
     assert_same_rows(transform([Source("test feed", feed)]).query(), [("2024", "x", "a", value(1))])
 
 
@@ -104,7 +106,9 @@ def test_a_users_transformation_is_checked_and_validated(spark):
 def test_roles_are_found_without_helpful_headers(spark):
     # The files are made up for the test.
     files = {
-        "german.csv": "Zustand,Menge,Betrieb,Stichtag,Preis\noffen,5000,Adler,2024-01,2\noffen,1999,Birke,2024-02,2.5\n",
+        "german.csv": (
+            "Zustand,Menge,Betrieb,Stichtag,Preis\noffen,5000,Adler,2024-01,2\noffen,1999,Birke,2024-02,2.5\n"
+        ),
         "sites.json": '[{"depth": 1.5, "x1": 2023, "x2": 70}, {"depth": 2.5, "x1": 2024, "x2": 71}]',
         "codes.csv": "remark,code,when\nfine,007,2024\n",
         "timeless.csv": "name,size\nAcme,3\n",
@@ -125,7 +129,18 @@ def test_roles_are_found_without_helpful_headers(spark):
             ("2024", "007", "remark", value("fine")),
         ],
     )
-    assert rows_of(model.quarantine.where("table_name = 'record'").select("origin", "check_name")) == [(4, "record_key_null")]
+    rejected = model.quarantine.where("table_name = 'record'").select("origin", "check_name")
+    assert rows_of(rejected) == [(4, "record_key_null")]
+
+
+def test_the_built_in_key_needs_no_mapping(spark):
+    day = datetime.date(2024, 5, 1)
+    rows = [("open", 1.5, day, "A"), ("open", None, day, "B")]
+    table = frame(spark, "c1 string, c2 double, c3 date, c4 string", rows)
+    expected = [("A", "c1", value("open")), ("A", "c2", value(1.5)), ("B", "c1", value("open"))]
+    assert_same_rows(transform([Source("auto", table)]).query(), [("2024-05-01", *row) for row in expected])
+    with pytest.raises(ValueError, match="reads as the time"):
+        transform([Source("auto", table.drop("c3"))])
 
 
 def test_a_run_that_fails_midway_is_finished_without_loss_or_repeats(spark, tmp_path):

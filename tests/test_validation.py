@@ -20,7 +20,8 @@ def with_added(spark, entity=(), attribute=(), record=()) -> Tables:
 
 def test_a_valid_model_is_normalised(spark):
     model = validate(*with_added(spark, record=[("2025", f"{{{e(2).upper()}}}", a(2).replace("-", ""), value(0))]))
-    assert_same_rows(model.entity, [(1, e(1), "Acme", "Manufacturer"), (2, e(2), "Birch", ""), (3, e(3), "Cedar", "Retailer")])
+    entities = [(1, e(1), "Acme", "Manufacturer"), (2, e(2), "Birch", ""), (3, e(3), "Cedar", "Retailer")]
+    assert_same_rows(model.entity, entities)
     assert_same_rows(model.attribute.select("attribute_name"), [(name.lower(),) for _, name, _ in ATTRIBUTES])
     assert_same_rows(model.record.drop("record_pos"), [*RECORDS[:8], ("2025", e(2), a(2), value(0))])
     assert model.warnings == {"record_value_missing": 1, "unused_attribute": 1}
@@ -54,7 +55,7 @@ FAULTS = {
 def test_each_row_is_counted_by_the_first_check_that_it_fails(spark):
     added = {table: [row for fault in FAULTS.values() for row in fault.get(table, [])] for table in Tables._fields}
     inspection = inspect_tables(with_added(spark, **added))
-    counts = dict.fromkeys(FAULTS, 1) | dict.fromkeys(["record_value_missing", "record_key_repeated", "unused_attribute"], 2)
+    counts = dict.fromkeys(FAULTS, 1) | {"record_value_missing": 2, "record_key_repeated": 2, "unused_attribute": 2}
     expected = [(step, name, name in ERRORS, n, step == 1) for step, (name, n) in enumerate(counts.items(), 1)]
     assert_same_rows(inspection.report(), expected)
 
@@ -107,7 +108,8 @@ def test_missing_and_ambiguous_columns_are_refused(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [validating.validate_output, validating.clean_entities, validating.clean_attributes, validating.clean_records]
+    "job",
+    [validating.validate_output, validating.clean_entities, validating.clean_attributes, validating.clean_records],
 )
 def test_strict_jobs_fail_on_faulty_tables_and_pass_on_valid_ones(spark, tmp_path, job):
     faulty = with_added(spark, [(None, "x", None)], [(None, "x", None)], [(None, None, None, None)])

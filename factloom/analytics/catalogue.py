@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factloom.analytics.current import latest_by_entity
 from factloom.analytics.series import yearly_numbers
-from factloom.functions.json_text import parse_json, trim_json
+from factloom.functions.json_text import opens_with, parse_json
 from factloom.functions.values import value_number
 from factloom.model import Model
 from factloom.operators.frames import column_named
@@ -99,7 +99,7 @@ def category_totals(model: Model, measure: str, category: str) -> DataFrame:
 def list_elements(records: DataFrame) -> DataFrame:
     """For each attribute and text element of its lists: how often, in how many records and for how many entities."""
     text = F.col("record_value.v_list")
-    lists = records.where((F.col("record_value.kind") == "list") & trim_json(text).startswith("["))
+    lists = records.where((F.col("record_value.kind") == "list") & opens_with(text, "["))
     strings = F.filter(parse_json(text, "array<variant>"), lambda element: F.schema_of_variant(element) == "STRING")
     # A record's distinct elements go before all its elements, so that one explode counts both records and uses.
     return (

@@ -1,6 +1,6 @@
 """How entities relate to each other: by an attribute that names a parent, and by nearly equal names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.analytics.current import latest_by_entity
@@ -31,10 +31,15 @@ def hierarchy_roots(model: Model, attribute: str) -> DataFrame:
 def similar_names(entity: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of entities whose names share at least `threshold` of their trigrams, ignoring case and extra spaces."""
     folded = F.trim(F.regexp_replace(F.lower("entity_name"), " +", " "))
-    items = spread(entity, 32 << 10).select(
-        F.struct("entity_pos", "entity_name").alias("item"),
-        F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1).alias("tokens"),
-    )
+    coded = spread(entity, bytes_per_task=32 << 10).withColumn("points", F.transform(F.split(folded, ""), F.ascii))
+
+    def trigram_at(point: Column, place: Column) -> Column:
+        """Three code points of 21 bits each fill one integer exactly; null past the end of the name."""
+        second, third = F.get("points", place + 1), F.get("points", place + 2)
+        return F.shiftleft(F.shiftleft(point.cast("bigint"), 21) + second, 21) + third
+
+    trigrams = F.array_compact(F.transform("points", trigram_at))
+    items = coded.select(F.struct("entity_pos", "entity_name").alias("item"), trigrams.alias("tokens"))
     return similar_pairs(items, threshold).selectExpr(
         "item_a.entity_pos AS pos_a",
         "item_b.entity_pos AS pos_b",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"\A-?(0|[1-9][0-9]*+)\z"
 _NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
@@ -11,7 +12,12 @@ _STRING = r'\A"([^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
 def trim_json(text: Column) -> Column:
     """The text without the outer white space that JSON allows."""
-    return F.btrim(text, F.lit(" \t\r\n"))
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether the text's first character after white space is `bracket`."""
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(bracket)
 
 
 def is_json(text: Column) -> Column:

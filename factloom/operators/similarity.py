@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factloom.operators.frames import with_costly_columns
 from factloom.operators.groups import join_summary
 from factloom.storage import stage
 
 # The chance that a pair exactly at the threshold shares no band. It falls quickly for more similar pairs.
 _MISS_CHANCE = 0.002
 _SLACK = 1e-9
+# Added to tokens before hashing, because zero hashes to zero and would be the least in every ordering.
+_SEED = 0x5DEECE66D << 24
 
 
 def similar_pairs(
@@ -26,39 +29,38 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs of `items` (`item`, `tokens`) whose token sets have a Jaccard similarity of at least `threshold`.
 
-    `item` is unique and of any orderable type, and `tokens` is an array of text. Returns `item_a` < `item_b` and
+    `item` is unique and of any orderable type, and `tokens` is an `array<bigint>`. Returns `item_a` < `item_b` and
     their exact `similarity`. Every pair of equal sets is found, and any other with a chance of at least 99.8%.
     More `hashes_per_band` mean fewer false proposals and more bands; raise it as the number of items grows.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    members = stage(
-        items.where(F.size("tokens") > 0)
-        .withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
-        .withColumn("set_id", F.unhex(F.sha1(F.to_json("tokens"))))
-    )
+    as_sets = items.select("item", F.sort_array(F.array_distinct("tokens")).alias("tokens"))
+    members = stage(as_sets).where(F.size("tokens") > 0)
     n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**hashes_per_band))
     sets = stage(
-        members.groupBy("set_id", "tokens")
+        members.groupBy("tokens")
         .agg(F.count("*").alias("n_members"))
         .withColumns({"size": F.size("tokens"), "buckets": _band_buckets("tokens", n_bands, hashes_per_band)})
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
 
-    n_shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similar = (
+    proposals = (
         _proposals(sets, threshold, crowded_above)
         .join(sets.selectExpr("set_id AS set_a", "tokens AS tokens_a"), "set_a")
         .join(sets.selectExpr("set_id AS set_b", "tokens AS tokens_b"), "set_b")
-        .withColumn("similarity", n_shared / (F.size("tokens_a") + F.size("tokens_b") - n_shared))
+    )
+    similar = (
+        with_costly_columns(proposals, n_shared=F.size(F.array_intersect("tokens_a", "tokens_b")))
+        .selectExpr("tokens_a", "tokens_b", "n_shared / (size(tokens_a) + size(tokens_b) - n_shared) AS similarity")
         .where(F.col("similarity") >= threshold)
-        .select("set_a", "set_b", "similarity")
     )
-    equal = sets.where("n_members > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1.0D AS similarity")
+    equal = sets.where("n_members > 1").selectExpr("tokens AS tokens_a", "tokens AS tokens_b", "1.0D AS similarity")
     return (
         similar.union(equal)
-        .join(members.selectExpr("set_id AS set_a", "item AS one"), "set_a")
-        .join(members.selectExpr("set_id AS set_b", "item AS other"), "set_b")
-        .where("set_a != set_b OR one < other")
+        .join(members.toDF("one", "tokens_a"), "tokens_a")
+        .join(members.toDF("other", "tokens_b"), "tokens_b")
+        .where("similarity < 1 OR one < other")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "similarity")
     )
 
@@ -72,7 +74,7 @@ def _band_buckets(tokens: str, n_bands: int, hashes_per_band: int) -> Column:
     def buckets(token_sets: pa.Array) -> pa.Array:
         sizes = token_sets.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
-        hashes = pd.util.hash_array(token_sets.flatten().to_numpy(zero_copy_only=False))
+        hashes = pd.util.hash_array(token_sets.flatten().to_numpy() + _SEED)
         numbers = np.empty((len(sizes), n_bands), dtype=np.uint64)
         for band, orderings in enumerate(multipliers):
             numbers[:, band] = np.minimum.reduceat(orderings[:, None] * hashes, starts, axis=1).sum(axis=0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factloom.functions.json_text import parse_json, trim_json
+from factloom.functions.json_text import opens_with, parse_json
 from factloom.functions.text import utf8_text
 from factloom.operators.frames import with_costly_columns
 from factloom.sources import members
@@ -25,8 +25,8 @@ def read_members(files: DataFrame) -> DataFrame:
     text, records, columns = F.col("text"), F.col("records"), F.col("columns")
     documents = with_costly_columns(
         files.select("file_id", utf8_text(F.col("content")).alias("text")),
-        records=F.when(~_opens_object(text), parse_json(text, "array<map<string,variant>>")),
-        columns=F.when(_opens_object(text), parse_json(text, "map<string,map<string,variant>>")),
+        records=F.when(~opens_with(text, "{"), parse_json(text, "array<map<string,variant>>")),
+        columns=F.when(opens_with(text, "{"), parse_json(text, "map<string,map<string,variant>>")),
     )
     holds_only_objects = F.forall(F.coalesce(records, F.map_values(columns)), F.isnotnull)
     checked = documents.withColumns(
@@ -38,11 +38,7 @@ def read_members(files: DataFrame) -> DataFrame:
 
 def has_column_layout() -> Column:
     """Whether a file's `content` opens a JSON object. All other content is tried as an array of records."""
-    return F.coalesce(_opens_object(utf8_text(F.col("content"))), F.lit(False))
-
-
-def _opens_object(text: Column) -> Column:
-    return trim_json(text).startswith("{")
+    return F.coalesce(opens_with(utf8_text(F.col("content")), "{"), F.lit(False))
 
 
 def _row(label: Column, entries: Column) -> Column:

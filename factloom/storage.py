@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from factloom.session import concurrently
 
+# Small row groups let the next step split even a table that a single task wrote.
+_SCRATCH_ROW_GROUP_BYTES = 16 << 20
+
 
 class SharedPath:
     """A path on the cluster's file system, with the few operations that Spark has no public call for."""
@@ -84,7 +87,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

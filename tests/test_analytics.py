@@ -5,6 +5,7 @@ import math
 from factloom import Model
 from factloom.analytics import catalogue, series
 from factloom.analytics.outliers import outliers
+from factloom.analytics.relations import similar_names
 from factloom.plans import analysing_sql
 from factloom.plans.warehouse import read_table
 from tests.building import a, e, records, tables, value
@@ -38,3 +39,9 @@ def test_only_top_level_strings_of_valid_lists_are_elements(spark):
     texts = ['["7", 7, "7", "", null, ["x"], {"k": "v"}]', r' ["7"] ', '["cut"', '["more"] x', '"text"', "[]", "{}"]
     found = catalogue.list_elements(one_series(spark, *(("2024", value(text, "list")) for text in texts)))
     assert_same_rows(found.drop("attribute_uuid"), [("7", 3, 2, 1), ("", 1, 1, 1)])
+
+
+def test_trigrams_are_of_code_points_and_only_spaces_are_folded(spark):
+    names = ["😀😁😂😃😄😅", "😀😁😂😃😄😅😆", " ÉCOLE   Nord ", "école nord", "école\tnord", "ab", "AB ", ""]
+    found = similar_names(tables(spark, entity=[(e(1), name, "") for name in names]).entity)
+    assert_same_rows(found.drop("name_a", "name_b"), [(1, 2, 0.8), (3, 4, 1.0)])

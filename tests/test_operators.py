@@ -98,18 +98,17 @@ def test_components_of_shuffled_chains_and_stars(spark):
 @pytest.mark.parametrize("crowded_above", [1, 4, 10_000])
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, crowded_above):
     generator = random.Random(5)
-    common = [f"common {number}" for number in range(16)]
     sets = defaultdict(set)
     for item in range(150):
-        sets[item] = {*generator.sample(common, 15), *(f"own {generator.randrange(30)}" for _ in range(item % 5))}
-    sets.update({150: sets[3], 151: sets[3], 152: {"x"}, 153: {"x"}, 154: set(), 155: set()})
+        sets[item] = {*generator.sample(range(16), 15), *(100 + generator.randrange(30) for _ in range(item % 5))}
+    sets.update({150: sets[3], 151: sets[3], 152: {-1}, 153: {-1}, 154: set(), 155: set()})
     truth = {
         (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
         for one, other in combinations(sets, 2)
         if sets[one] and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
     }
     with_repeats = [(item, [*tokens, *tokens]) for item, tokens in sets.items()]
-    items = frame(spark, "item int, tokens array<string>", with_repeats)
+    items = frame(spark, "item int, tokens array<bigint>", with_repeats)
     found = rows_of(similar_pairs(items, 0.8, crowded_above=crowded_above))
     assert len(found) == len(set(found)) >= 0.99 * len(truth)
     assert {pair for pair in truth if pair[2] == 1} <= set(found) <= truth

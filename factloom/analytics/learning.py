@@ -2,7 +2,8 @@
 
 Figures span orders of magnitude, so all features are logarithms. The classifier and the regression need only
 means and covariances, which one aggregate gives; what is collected depends on the number of features and labels,
-not of rows.
+not of rows. Both are fitted on the typical training rows, because a few figures in wrong units would dominate
+a covariance; every row still gets a prediction.
 """
 
 from collections.abc import Sequence
@@ -28,8 +29,13 @@ from factloom.storage import stage
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 # An attribute with more distinct labels than this is not a category.
-MAX_LABELS = 10_000
+MAX_LABELS = 5_000
 
+# A training row is typical within this Mahalanobis distance; clean rows exceed it about once in two thousand.
+_TYPICAL_DISTANCE = 4.5
+_TRIMMING_PASSES = 3
+
+_RIDGE = 1e-6
 _MAX_EXPONENT = 700.0
 
 
@@ -52,7 +58,7 @@ def predict_label(model: Model, label: str, features: Sequence[str]) -> Predicti
     latest = latest_by_entity(model, readings).withColumnRenamed(label, "known")
     examples = stage(_with_point(latest, features).select("entity_uuid", _split(), "known", "point"))
 
-    classes = _moments(examples.where("split = 'train'"), F.col("point"), len(features), by=F.col("known"))
+    classes = _moments(_typical(examples.where("split = 'train'"), len(features)), len(features), by="known")
     rows = examples.withColumn("predicted", _most_likely(classes) if classes else F.lit(None).cast("string"))
     accuracy = F.avg((F.col("predicted") == F.col("known")).cast("double"))
     return _scored(rows, accuracy.alias("accuracy"))
@@ -66,11 +72,12 @@ def predict_figure(model: Model, target: str, features: Sequence[str]) -> Predic
     complete = _with_point(years.dropna(subset="year"), features)
     examples = stage(complete.select("entity_uuid", "year", _split(), "known", "point"))
 
-    fitted = _moments(examples.where("split = 'train'"), F.array_append("point", F.log("known")), len(features) + 1)
+    with_target = examples.where("split = 'train'").withColumn("point", F.array_append("point", F.log("known")))
+    fitted = _moments(_typical(with_target, len(features) + 1), len(features) + 1)
     if fitted:
         _, mean, covariance = fitted[None]
         weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-8)[0]
-        exponent = _dot(F.lit(weights.tolist()), len(features)) + float(mean[-1] - weights @ mean[:-1])
+        exponent = _linear(weights, mean[-1] - weights @ mean[:-1])
     else:
         exponent = F.lit(0.0)
     predicted = F.exp(F.greatest(F.least(exponent, F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT)))
@@ -82,7 +89,7 @@ def peer_groups(model: Model, features: Sequence[str], n_groups: int) -> DataFra
     """Cluster entities by their standardised latest figures; `distance` is to the mean of the entity's group."""
     latest = latest_by_entity(model, dict.fromkeys(features, value_number()))
     figures = stage(_with_point(latest, features).select("entity_uuid", "point"))
-    overall = _moments(figures, F.col("point"), len(features)).get(None)
+    overall = _moments(figures, len(features)).get(None)
     if overall is None or not overall.covariance.any():
         return figures.selectExpr("entity_uuid", "0 AS peer_group", "0D AS distance")
 
@@ -117,16 +124,30 @@ def _scored(rows: DataFrame, measure: Column) -> Predictions:
     return Predictions(rows.drop("point"), rows.where("split = 'test'").agg(F.count("*").alias("n_test_rows"), measure))
 
 
-def _moments(rows: DataFrame, point: Column, size: int, by: Column | None = None) -> dict[str | None, _Moments]:
+def _typical(rows: DataFrame, size: int) -> DataFrame:
+    """The rows whose point lies near the rest. Each pass measures anew, since gross outliers hide milder ones."""
+    typical = rows
+    for _ in range(_TRIMMING_PASSES):
+        moments = _moments(typical, size).get(None)
+        if moments is None:
+            break
+        whitening = np.linalg.inv(np.linalg.cholesky(moments.covariance + _RIDGE * np.eye(size)))
+        squares = (_linear(row, -row @ moments.mean) ** 2 for row in whitening)
+        typical = rows.where(reduce(add, squares) <= _TYPICAL_DISTANCE**2)
+    return typical
+
+
+def _moments(rows: DataFrame, size: int, by: str | None = None) -> dict[str | None, _Moments]:
     """Count, mean and covariance of the points for each value of `by`, or of all points under the key None.
 
     They are rounded, so that the order in which tasks finish does not show in a prediction.
     """
-    axes = [F.col("point")[axis] for axis in range(size)]
+    axes = [f"point[{axis}]" for axis in range(size)]
+    means = ", ".join(f"avg({axis})" for axis in axes)
+    covariances = ", ".join(f"covar_pop({one}, {other})" for one in axes for other in axes)
     groups = (
-        rows.select((F.lit(None).cast("string") if by is None else by).alias("label"), point.alias("point"))
-        .groupBy("label")
-        .agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*(F.covar_pop(a, b) for a in axes for b in axes)))
+        rows.groupBy((F.col(by) if by else F.lit(None).cast("string")).alias("label"))
+        .agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({covariances})"))
         .orderBy("label")
         .head(MAX_LABELS + 1)
     )
@@ -142,12 +163,15 @@ def _most_likely(classes: dict[str, _Moments]) -> Column:
     """The label with the greatest posterior, taking each class as Gaussian with the pooled covariance."""
     counts, means, covariances = map(np.array, zip(*classes.values()))
     size = means.shape[1]
-    pooled = np.average(covariances, axis=0, weights=counts) + 1e-6 * np.eye(size)
+    pooled = np.average(covariances, axis=0, weights=counts) + _RIDGE * np.eye(size)
     weights = np.linalg.solve(pooled, means.T).T
     offsets = np.log(counts) - (weights * means).sum(axis=1) / 2
-    scores = F.zip_with(F.lit(weights.tolist()), F.lit(offsets.tolist()), lambda row, offset: _dot(row, size) + offset)
-    return F.array_max(F.arrays_zip(scores.alias("score"), F.lit(list(classes)).alias("label")))["label"]
+    scores = map(_linear, weights, offsets)
+    scored = [F.struct(score.alias("score"), F.lit(label).alias("label")) for score, label in zip(scores, classes)]
+    return F.array_max(F.array(*scored))["label"]
 
 
-def _dot(weights: Column, size: int) -> Column:
-    return reduce(add, (weights[axis] * F.col("point")[axis] for axis in range(size)))
+def _linear(weights: np.ndarray, offset: float) -> Column:
+    """`offset` plus the sum of the point's coordinates times `weights`."""
+    terms = (f"{float(weight)!r}D * point[{axis}]" for axis, weight in enumerate(weights))
+    return F.expr(" + ".join(terms)) + float(offset)

@@ -1,5 +1,7 @@
 """Values that pass validation but lie far outside their own series, such as wrong units or signs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def outliers(records: DataFrame, factor: float = 10, min_values: int = 5, long_a
         measured = _measure_short(numbers, min_values)
     else:
         short = _measure_short(join_summary(numbers, long_series, keys, "left_anti"), min_values)
-        measured = short.unionByName(_measure_long(join_summary(numbers, long_series, keys, "left_semi")))
+        measured = short.unionByName(_measure_long(stage(join_summary(numbers, long_series, keys, "left_semi"))))
     is_far = (F.col("series_mad") > 0) & (F.col("distance") > F.col("series_mad") * factor)
     return measured.where(is_far).select(*numbers.columns, "series_median", "series_mad")
 
@@ -49,9 +51,11 @@ def _measure_short(numbers: DataFrame, min_values: int) -> DataFrame:
 
 
 def _measure_long(numbers: DataFrame) -> DataFrame:
-    def with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
-        medians = middle_values(rows, SERIES_KEY, column).select(*SERIES_KEY, F.col("lower_middle").alias(name))
-        return rows.join(stage(medians), list(SERIES_KEY))
+    """Each median by a sort across the cluster. The first is carried through the second as part of the key."""
+
+    def with_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+        medians = stage(middle_values(rows, keys, column).select(*keys, F.col("lower_middle").alias(name)))
+        return _with_distance(join_summary(numbers, medians, SERIES_KEY))
 
-    centred = _with_distance(with_median(stage(numbers), "value", "series_median"))
-    return with_median(centred, "distance", "series_mad")
+    centred = with_median(numbers, SERIES_KEY, "value", "series_median")
+    return with_median(centred, [*SERIES_KEY, "series_median"], "distance", "series_mad")

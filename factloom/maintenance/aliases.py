@@ -29,17 +29,13 @@ class Aliases(NamedTuple):
     survivors: DataFrame
 
     def moves(self) -> DataFrame:
-        """One row per id, with the position, id and name of its group's survivor."""
+        """One row per id, with its group's survivor and the number of ids and names in the group."""
         survivors = self.survivors.drop(ENTITY.description).toDF("survivor_pos", "survivor_uuid", "survivor_name")
-        ids = self.members.where("is_first_of_id").select(ENTITY.uuid, "survivor_pos")
-        return join_summary(ids, survivors, ["survivor_pos"])
-
-    def summary(self) -> DataFrame:
-        """One row per id, with its survivor and the number of ids and names in its group."""
         sizes = self.members.groupBy("survivor_pos").agg(
             F.count_if("is_first_of_id").alias("n_ids"), F.count_if("is_first_of_name").alias("n_names")
         )
-        return join_summary(self.moves(), sizes, ["survivor_pos"]).drop("survivor_pos")
+        ids = self.members.where("is_first_of_id").select(ENTITY.uuid, "survivor_pos")
+        return join_summary(ids, survivors.join(sizes, "survivor_pos", "left"), ["survivor_pos"]).drop("survivor_pos")
 
 
 def find_aliases(delivered: DataFrame) -> Aliases:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factloom.model import Model
 from factloom.operators.frames import spread, union_all
-from factloom.operators.groups import with_membership
+from factloom.operators.groups import split_off_repeats, with_membership
 from factloom.quality.checks import failing, flag, passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, normalise
 from factloom.quality.records import flag_orphans, judge_rows
@@ -43,14 +43,12 @@ def judge_newcomers(delivered: DataFrame, stored: DataFrame, dimension: Dimensio
 
     Rows are normalised first here, so that an insert can never collide with a stored id or name.
     """
-
-    def flag_stored(rows: DataFrame, column: str) -> DataFrame:
-        rows = with_membership(rows, stored, [column], "_stored")
-        return flag(rows, {f"{column}_stored": F.col("_stored")}).drop("_stored")
-
     rows = normalise(flag_nulls(delivered, dimension), dimension)
-    rows = flag(rows, {f"{dimension.uuid}_malformed": F.isnull(dimension.uuid)})
-    return flag_stored(flag_repeats(flag_stored(rows, dimension.uuid), dimension), dimension.name)
+    rows = with_membership(rows, stored, [dimension.uuid], "_id_is_stored")
+    rows = stage(with_membership(rows, stored, [dimension.name], "_name_is_stored"))
+    faults = {"malformed": F.isnull(dimension.uuid), "stored": F.col("_id_is_stored")}
+    rows = flag_repeats(flag(rows, {f"{dimension.uuid}_{name}": fault for name, fault in faults.items()}), dimension)
+    return flag(rows, {f"{dimension.name}_stored": F.col("_name_is_stored")}).drop("_id_is_stored", "_name_is_stored")
 
 
 def upsert_records(spark: SparkSession, folder: str, delivery: DataFrame) -> Model:
@@ -68,26 +66,24 @@ def upsert_records(spark: SparkSession, folder: str, delivery: DataFrame) -> Mod
 def merge_records(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """One record per key: the last accepted row or else the last stored one, with the `action` taken.
 
-    A single aggregate over the union does the work of two de-duplications and an outer join. It sorts by its
-    keys, so the result is also in the order in which records are saved.
+    Rows that are alone with their key pass straight through. For the others, one aggregate does the work of two
+    de-duplications and an outer join.
     """
     row = F.struct("record_pos", "record_value")
     appended = accepted.withColumn("record_pos", _after(stored, accepted, "record_pos"))
     sides = union_all([stored.select(*RECORD_KEY, row.alias("old")), appended.select(*RECORD_KEY, row.alias("new"))])
+    alone, contested = split_off_repeats(sides, RECORD_KEY)
+    settled = contested.groupBy(*RECORD_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new") | F.equal_null("old.record_value", "new.record_value"), "kept")
         .otherwise("updated")
     )
-    return (
-        sides.groupBy("attribute_uuid", "entity_uuid", "datetime")
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .select(
-            F.coalesce("old.record_pos", "new.record_pos").alias("record_pos"),
-            *RECORD_KEY,
-            action.alias("action"),
-            F.coalesce("new.record_value", "old.record_value").alias("record_value"),
-        )
+    return alone.unionByName(settled).select(
+        F.coalesce("old.record_pos", "new.record_pos").alias("record_pos"),
+        *RECORD_KEY,
+        action.alias("action"),
+        F.coalesce("new.record_value", "old.record_value").alias("record_value"),
     )
 
 

@@ -38,9 +38,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """Deal a small input out to the cores ahead of work that is heavy for each row.
 
-    Spark gives each task at least 4 MB of input. A table that fills every core that way is left as it is.
+    Spark gives each task at least 4 MB of input. The shuffle is made only where it more than doubles the tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     n_tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(n_tasks) if n_tasks > math.ceil(size / _MIN_SPLIT_BYTES) else rows
+    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(size / _MIN_SPLIT_BYTES) else rows

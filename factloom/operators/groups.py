@@ -27,7 +27,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     A plain join would reuse the aggregate's shuffle, and adaptive execution cannot split a hot key in that
     plan. Null-safe keys give both sides a shuffle of their own, so Spark broadcasts the summary if it measures
-    small and splits the hot key over many tasks if it does not.
+    small and splits the hot key over many tasks if it does not. For the same reason, do not chain two of these
+    joins on the same keys; combine the summaries first.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
     matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
@@ -48,3 +49,14 @@ def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     digest = F.xxhash64(*keys)
     digests = stage(others.select(digest.alias("_digest")).distinct())
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are certainly alone with their key, and the rest, so that only the rest need be shuffled whole.
+
+    As in `rows_matching`, hashes stand in for the keys; a collision only sends a lone row with the rest.
+    """
+    digest = F.xxhash64(*keys)
+    repeated = stage(rows.groupBy(digest.alias("_digest")).count().where("count > 1").drop("count"))
+    matches = digest == F.col("_digest")
+    return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")

@@ -12,10 +12,9 @@ from factloom.plans.warehouse import output_path, publish, read_table
 from factloom.quality.checks import ERRORS, passing
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.validation import inspect_tables
-from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, Tables
+from factloom.schema import DIMENSIONS
 from factloom.sources.chunks import CHUNK_ROWS, export_chunks, read_chunks
-from factloom.sources.replies import CHUNK_KEY, ROW_ORDER, assemble_replies, column_verdicts
-from factloom.transforms.build import with_positions
+from factloom.sources.replies import CHUNK_KEY, assemble_replies, column_verdicts
 from factloom.transforms.resumable import ChunkedRun
 
 
@@ -69,18 +68,16 @@ def assemble_chunk_outputs(spark: SparkSession, warehouse: str, output: str | No
 
 def publish_chunk_replies(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Union the usable replies, validate them once, save what passes as a model, and list that model in full."""
-    assembly = assemble_replies(read_table(spark, warehouse, "chunk_outputs"))
-    entity, attribute, record = (rows.withColumn("origin", F.col("chunk_no")) for rows in assembly.tables)
-    entity, attribute = with_positions(entity, ENTITY, ROW_ORDER), with_positions(attribute, ATTRIBUTE, ROW_ORDER)
-    model = inspect_tables(Tables(entity, attribute, record)).model(tolerate=ERRORS)
+    delivered = assemble_replies(read_table(spark, warehouse, "chunk_outputs")).for_validation()
+    model = inspect_tables(delivered).model(tolerate=ERRORS)
     return flatten_value(model.save(output_path(spark, output, "model")).query())
 
 
 def assemble_chunk_dimensions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The first entity and attribute of each id and name over all usable replies, with the chunk that gave it."""
-    tables = assemble_replies(read_table(spark, warehouse, "chunk_outputs"), ["entity", "attribute"]).tables
+    tables = assemble_replies(read_table(spark, warehouse, "chunk_outputs"), ["entity", "attribute"]).for_validation()
     return union_all(
-        passing(judge_dimension(rows.withColumn(dimension.pos, F.struct(*ROW_ORDER)), dimension)).select(
+        passing(judge_dimension(rows, dimension)).select(
             F.lit(dimension.table).alias("table_name"),
             F.col(dimension.uuid).alias("uuid"),
             F.col(dimension.name).alias("name"),

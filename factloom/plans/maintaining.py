@@ -54,7 +54,7 @@ def upsert_model_records(spark: SparkSession, warehouse: str, output: str | None
 
 def resolve_entity_aliases(spark: SparkSession, warehouse: str) -> DataFrame:
     """Map every delivered entity id to the one that survives of all its renamings and new ids."""
-    return find_aliases(read_table(spark, warehouse, "raw_entities")).summary()
+    return find_aliases(read_table(spark, warehouse, "raw_entities")).moves()
 
 
 def repoint_alias_records(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:

@@ -1,31 +1,40 @@
 """Jobs that clean, validate and audit the transformed tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from factloom.errors import ValidationError
 from factloom.functions.values import flatten_value
 from factloom.model import ANSWER_COLUMNS
 from factloom.operators.frames import union_all
 from factloom.plans.warehouse import delivered_tables, output_path, publish, read_table, read_tables, stored_model
 from factloom.quality import audits
 from factloom.quality.checks import ERRORS, enforce, failing, passing
-from factloom.quality.columns import conform_dimension, conform_records
+from factloom.quality.columns import conform_dimension, conform_records, with_positions
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import judge_records
 from factloom.quality.validation import inspect_tables, validate_sources
-from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, RECORD_KEY
+from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, RECORD_KEY, Dimension
 from factloom.storage import stage
 
+logger = logging.getLogger(__name__)
+
 
 def validate_output(
     spark: SparkSession, warehouse: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run all checks in order, count the offenders of each, and mark the error that stops the load.
 
-    With `strict`, that error is raised instead; if there is none, the cleaned tables are saved as a model.
+    If there is no error, the cleaned tables are saved as a model. If there is one, `strict` raises it.
     """
     inspection = inspect_tables(delivered_tables(spark, warehouse))
-    if strict:
+    try:
         inspection.model().save(output_path(spark, output, "model"))
+    except ValidationError as error:
+        if strict:
+            raise
+        logger.warning("No model was saved. %s", error)
     return inspection.report()
 
 
@@ -46,16 +55,14 @@ def publish_clean_model(spark: SparkSession, warehouse: str, output: str | None
 
 def clean_entities(spark: SparkSession, warehouse: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The first entity per id and then per name, with canonical ids and filled descriptions."""
-    rows = conform_dimension(read_table(spark, warehouse, "raw_entities"), ENTITY)
-    return _clean(judge_dimension(rows, ENTITY), output, strict).select(*ENTITY.columns)
+    return _clean_dimension(read_table(spark, warehouse, "raw_entities"), ENTITY, output, strict)
 
 
 def clean_attributes(
     spark: SparkSession, warehouse: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The first attribute per id and then per name, with canonical ids, lower-case names and filled descriptions."""
-    rows = conform_dimension(read_table(spark, warehouse, "raw_attributes"), ATTRIBUTE)
-    return _clean(judge_dimension(rows, ATTRIBUTE), output, strict).select(*ATTRIBUTE.columns)
+    return _clean_dimension(read_table(spark, warehouse, "raw_attributes"), ATTRIBUTE, output, strict)
 
 
 def clean_records(spark: SparkSession, warehouse: str, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -110,6 +117,11 @@ def model_collisions(spark: SparkSession, warehouse: str) -> DataFrame:
     return audits.collisions(stored_model(spark, warehouse))
 
 
+def _clean_dimension(delivered: DataFrame, dimension: Dimension, output: str | None, strict: bool) -> DataFrame:
+    rows = with_positions(conform_dimension(delivered, dimension), dimension)
+    return _clean(judge_dimension(rows, dimension), output, strict).select(*dimension.columns)
+
+
 def _clean(judged: DataFrame, output: str | None, strict: bool) -> DataFrame:
     """Write the table `rejected`, warn of its rows or, if `strict`, raise for its first error, and give the rest."""
     judged = stage(judged)

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from factloom.functions.values import tag_value
-from factloom.schema import RECORD_KEY, REQUIRED_COLUMNS, Dimension
+from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, REQUIRED_COLUMNS, Dimension, Tables
 from factloom.storage import stage
 
 # Optional columns that say where a row came from. They stay with it, also in quarantine.
@@ -43,19 +44,35 @@ def require_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.toDF(*lowered).select(*optional, *REQUIRED_COLUMNS[table])
 
 
-def conform_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """A delivered dimension with the model's columns and types. Entity names keep their own type.
+def conform_tables(tables: Tables) -> Tables:
+    """All three delivered tables with the model's columns and types. No job is run."""
+    entity, attribute, record = tables
+    return Tables(conform_dimension(entity, ENTITY), conform_dimension(attribute, ATTRIBUTE), conform_records(record))
 
-    Positions must be unique. A table without them is numbered in its present row order and staged, because a
-    recomputed DataFrame need not repeat that order.
-    """
+
+def conform_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """A delivered dimension with the model's columns and types. Entity names keep their own type; NaN is null."""
     rows = require_columns(rows, dimension.table)
     texts = [dimension.uuid, dimension.description, *([dimension.name] if dimension.lowercase_names else [])]
-    floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
-    rows = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
-    rows = rows.withColumns({name: F.col(name).cast("string") for name in texts})
+
+    def conformed(name: str, data_type: str) -> Column:
+        cell = F.nanvl(name, F.lit(None)) if data_type in ("float", "double") else F.col(name)
+        return (cell.cast("string") if name in texts else cell).alias(name)
+
+    return rows.select([conformed(name, data_type) for name, data_type in rows.dtypes])
+
+
+def with_positions(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension with unique integer positions. Integer positions that it has already are trusted to be unique.
+
+    A position of another type, such as a struct of source and row, is replaced by numbers in the same order, found
+    by a range sort. Without any, the present row order counts. New numbers are staged, because a recomputed
+    DataFrame need not repeat them.
+    """
     if dimension.pos in rows.columns:
-        return rows
+        if isinstance(rows.schema[dimension.pos].dataType, IntegralType):
+            return rows
+        rows = rows.orderBy(dimension.pos).drop(dimension.pos)
     return stage(rows.select(F.monotonically_increasing_id().alias(dimension.pos), "*"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factloom.model import Model
 from factloom.operators.frames import union_all
 from factloom.quality.checks import CHECKS, ERRORS, enforce, passing
-from factloom.quality.columns import PROVENANCE, conform_dimension, conform_records
+from factloom.quality.columns import PROVENANCE, conform_tables, with_positions
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import INCOMPLETE, flag_orphans, flag_unused, judge_records
 from factloom.schema import ATTRIBUTE, ENTITY, Tables
@@ -87,16 +87,12 @@ def inspect_tables(
     With `scope`, each group of those columns is validated as a model of its own, all in the same jobs.
     """
     spark = tables.record.sparkSession
-    delivered = Tables(
-        conform_dimension(tables.entity, ENTITY),
-        conform_dimension(tables.attribute, ATTRIBUTE),
-        conform_records(tables.record),
-    )
+    delivered = conform_tables(tables)
     entity, attribute, record = concurrently(
         spark,
         [
-            lambda: stage(judge_dimension(delivered.entity, ENTITY, scope)),
-            lambda: stage(judge_dimension(delivered.attribute, ATTRIBUTE, scope)),
+            lambda: stage(judge_dimension(with_positions(delivered.entity, ENTITY), ENTITY, scope)),
+            lambda: stage(judge_dimension(with_positions(delivered.attribute, ATTRIBUTE), ATTRIBUTE, scope)),
             lambda: judge_records(delivered.record, scope, before_repeats),
         ],
     )

@@ -40,6 +40,12 @@ class Assembly(NamedTuple):
     skipped: DataFrame
     restarts: DataFrame
 
+    def for_validation(self) -> Tables:
+        """The tables with the chunk as each row's `origin`, and `ROW_ORDER` as the position of dimension rows."""
+        entity, attribute, record = (rows.withColumn("origin", F.col("chunk_no")) for rows in self.tables)
+        order = F.struct(*ROW_ORDER)
+        return Tables(entity.withColumn("entity_pos", order), attribute.withColumn("attribute_pos", order), record)
+
 
 def column_verdicts(replies: DataFrame) -> DataFrame:
     """For each file of each successful reply: whether it is readable and has its table's required columns."""

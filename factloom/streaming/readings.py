@@ -4,6 +4,8 @@ A reading has `reading_id`, the names `entity` and `attribute`, `observed_at`, `
 may be delivered twice, come weeks late, or correct an earlier reading under a new id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from factloom.functions.datetimes import datetime_text
 from factloom.functions.ids import mint_id
 from factloom.functions.json_text import json_kind, json_number
 from factloom.functions.values import finite, value_is_allowed
+from factloom.operators.frames import estimated_bytes
 from factloom.quality.checks import failing, flag, passing
 from factloom.schema import ENTITY, KINDS
+from factloom.session import concurrently
 from factloom.streaming.job import AggregateJob, KeyedTable, StreamJob, cached, without_copies
 from factloom.transforms.mappings import LongMapping
 
@@ -50,8 +54,8 @@ class ReadingUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as judged:
-            self._records.upsert(self._records.newest(passing(judged)), batch_no)
-            self._quarantine.upsert(failing(judged), batch_no)
+            changes = {self._records: self._records.newest(passing(judged)), self._quarantine: failing(judged)}
+            concurrently(self.spark, [partial(table.upsert, rows, batch_no) for table, rows in changes.items()])
 
     def records(self) -> DataFrame:
         """The current records, each with the id of its reading."""
@@ -82,20 +86,23 @@ class LatestValues(AggregateJob):
 class EntityRegister(AggregateJob):
     """Register the entities that the feed names and the table `known` does not, each once and with a minted id.
 
-    Readings of known entities are removed first, so only the others' ids are remembered to count copies once.
+    If the known names are few enough to broadcast, their readings are dropped at once and never enter the state.
+    Otherwise they are dropped after counting, because a stream cannot split the join of a busy entity's readings.
     """
 
     keys = ("entity_name",)
 
-    def __init__(self, spark: SparkSession, folder: str, known: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, known: DataFrame, broadcast_bytes: int = 16 << 20):
         super().__init__(spark, folder)
-        self._known = known
+        self._known = known.select("entity_name")
+        self._drops_early = estimated_bytes(known) <= broadcast_bytes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.selectExpr("reading_id", "entity AS entity_name", "received_at").dropna(subset="entity_name")
-        of_strangers = readings.join(self._known.select("entity_name"), "entity_name", "left_anti")
+        if self._drops_early:
+            readings = readings.join(F.broadcast(self._known), "entity_name", "left_anti")
         return (
-            without_copies(of_strangers, "reading_id")
+            without_copies(readings, "reading_id")
             .groupBy("entity_name")
             .agg(
                 mint_id(ENTITY, F.col("entity_name")).alias("entity_uuid"),
@@ -104,6 +111,10 @@ class EntityRegister(AggregateJob):
             )
         )
 
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        strangers = batch if self._drops_early else batch.join(self._known, "entity_name", "left_anti")
+        super().write_batch(strangers, batch_no)
+
 
 class DailyStats(AggregateJob):
     """Keep the feed's volume, lateness and range of numbers per attribute and day of observation.

@@ -1,20 +1,17 @@
 """The main entry point: transform sources, union them, validate once, and deliver one model."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factloom.model import Model
 from factloom.operators.frames import union_all
-from factloom.quality.columns import conform_dimension, conform_records
+from factloom.quality.columns import conform_tables, with_positions
 from factloom.quality.records import INCOMPLETE_OR_UNFIT
 from factloom.quality.validation import inspect_tables
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
-from factloom.session import concurrently
 from factloom.sources.source import Source
-from factloom.storage import stage
 from factloom.transforms.registry import transformation_for
 
 # Errors that lie in the data, and cost only the rows concerned. Any other error shows a faulty transformation.
@@ -61,27 +58,17 @@ def build_model(tables: Tables, *, strict: bool = False) -> Model:
 
 def union_sources(delivered: Sequence[Tables]) -> Tables:
     """Union the tables of several sources in order. Columns are checked and values tagged source by source."""
-    conformed = [
-        Tables(conform_dimension(entity, ENTITY), conform_dimension(attribute, ATTRIBUTE), conform_records(record))
-        for entity, attribute, record in delivered
-    ]
     entities, attributes, records = (
         [rows.withColumn("source_id", F.lit(number).cast("bigint")) for number, rows in enumerate(same_table)]
-        for same_table in zip(*conformed)
+        for same_table in zip(*map(conform_tables, delivered))
     )
-    entity, attribute = concurrently(
-        records[0].sparkSession,
-        [partial(_union_dimension, entities, ENTITY), partial(_union_dimension, attributes, ATTRIBUTE)],
-    )
-    return Tables(entity, attribute, union_all(records).drop("record_pos"))
+    record = union_all(records).drop("record_pos")
+    return Tables(_union_dimension(entities, ENTITY), _union_dimension(attributes, ATTRIBUTE), record)
 
 
 def _union_dimension(parts: Sequence[DataFrame], dimension: Dimension) -> DataFrame:
+    """Order the rows by source, then by their position in it. Names of differing types become text."""
     if len({rows.schema[dimension.name].dataType for rows in parts}) > 1:
         parts = [rows.withColumn(dimension.name, F.col(dimension.name).cast("string")) for rows in parts]
-    return with_positions(union_all(parts), dimension, ["source_id", dimension.pos, dimension.uuid])
-
-
-def with_positions(rows: DataFrame, dimension: Dimension, order: Sequence[str]) -> DataFrame:
-    """Stage a dimension with new positions that follow `order`. A range sort spreads this over the cluster."""
-    return stage(rows.orderBy(*order).withColumn(dimension.pos, F.monotonically_increasing_id()))
+    rows = union_all(with_positions(rows, dimension) for rows in parts)
+    return rows.withColumn(dimension.pos, F.struct("source_id", dimension.pos, dimension.uuid))

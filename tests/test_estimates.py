@@ -175,3 +175,16 @@ def test_learning_copes_with_few_and_constant_figures(spark, n_entities):
     predicted = rows_of(predict_figure(model, "Revenue", ["Staff"]).rows.select("predicted"))
     assert predicted == [(pytest.approx(8.0),)] * n_entities
     assert rows_of(peer_groups(model, ["Revenue", "Staff"], 6).drop("entity_uuid")) == [(0, 0.0)] * n_entities
+
+
+def test_figures_in_wrong_units_do_not_spoil_the_fit(spark):
+    rows = []
+    for number in range(200):
+        staff, per_head = 1 + number, (1e4, 1e6)[number % 2] * (1 + number % 7 / 100)
+        wrong_unit = {0: 1e150, 1: 1e6, 2: 1e-6}.get(number % 50, 1)
+        cells = {a(1): staff * per_head * wrong_unit, a(2): staff, a(3): ("farming", "energy")[number % 2]}
+        rows += [("2024", e(number), key, value(cell)) for key, cell in (cells | {a(4): staff * per_head / 2}).items()]
+    model = Model(*tables(spark, record=rows))
+    assert predict_label(model, "Status", ["Revenue", "Staff"]).rows.where("predicted = known").count() >= 188
+    fitted = predict_figure(model, "Revenue", ["Listed"]).rows
+    assert fitted.where("abs(predicted / known - 1) < 0.001").count() == 188

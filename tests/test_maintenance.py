@@ -81,7 +81,7 @@ def test_records_follow_a_chain_of_renamings_to_the_first_id(spark):
     entity, _, record = tables(spark, entity=chain + others, record=delivered)
 
     aliases = find_aliases(entity)
-    assert_same_rows(aliases.summary(), [*((e(n), e(3), "Old", 3, 3) for n in (1, 2, 3)), (e(4), e(4), "old", 1, 1)])
+    assert_same_rows(aliases.moves(), [*((e(n), e(3), "Old", 3, 3) for n in (1, 2, 3)), (e(4), e(4), "old", 1, 1)])
     assert_same_rows(aliases.survivors, [(1, e(3), "Old", "first"), (6, e(4), "old", "")])
     assert_same_rows(
         repoint_records(record, aliases).select("record_pos", "entity_uuid", "original_uuid", "n_rows", "verdict"),

@@ -58,8 +58,9 @@ def test_latest_values_are_readable_between_batches(spark, tmp_path):
     assert_same_rows(job.result(), [("Acme", "power", "2024-10-05 12:00:00", 2, " 1 ")])
 
 
-def test_copies_in_later_batches_count_once(spark, tmp_path):
-    job = EntityRegister(spark, tmp_path, frame(spark, "entity_name string", [("Known",)]))
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_copies_in_later_batches_count_once(spark, tmp_path, broadcast_bytes):
+    job = EntityRegister(spark, tmp_path, frame(spark, "entity_name string", [("Known",)]), broadcast_bytes)
     for rows in (LATE, EARLY):
         deliver(spark, job, rows)
     assert_same_rows(job.result().drop("entity_uuid"), [("Acme", "2024-10-06 12:00:00", 4)])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from factloom.errors import UnknownNameError, ValidationError
 from factloom.plans import (
     analysing,
     chunking,
@@ -41,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result = jobs()[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("factloom").setLevel(logging.INFO)
-    rows = job(build_session(), **arguments)
+    try:
+        rows = job(build_session(), **arguments)
+    except (ValidationError, UnknownNameError) as error:
+        raise SystemExit(f"factloom: {error}") from error
     if result:
         rows.write.parquet(result)
     else:

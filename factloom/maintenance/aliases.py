@@ -14,7 +14,7 @@ from factloom.operators.graphs import connected_components
 from factloom.operators.groups import join_summary
 from factloom.quality.checks import flag, passing
 from factloom.quality.dimensions import normalise
-from factloom.quality.records import judge_rows
+from factloom.quality.records import flag_staged_orphans, judge_rows
 from factloom.schema import ENTITY, RECORD_KEY
 from factloom.storage import stage
 
@@ -72,11 +72,10 @@ def repoint_records(records: DataFrame, aliases: Aliases) -> DataFrame:
     Every row comes back with a verdict. Where records meet on one key, the first passes and the others are
     `displaced`; `n_rows` counts them all.
     """
-    moves = stage(aliases.moves().select(ENTITY.uuid, "survivor_uuid"))
-    moved = judge_rows(spread(records)).join(moves, ENTITY.uuid, "left")
-    moved = flag(moved, {"orphan_entity": F.isnull("survivor_uuid")})
+    judged = flag_staged_orphans(stage(judge_rows(spread(records))), {ENTITY: aliases.members})
+    moves = stage(aliases.moves().where("entity_uuid != survivor_uuid").select(ENTITY.uuid, "survivor_uuid"))
     ids = {"original_uuid": F.col(ENTITY.uuid), ENTITY.uuid: F.coalesce("survivor_uuid", ENTITY.uuid)}
-    moved = stage(moved.withColumns(ids).drop("survivor_uuid"))
+    moved = judged.join(moves, ENTITY.uuid, "left").withColumns(ids).drop("survivor_uuid")
 
     by_key = passing(moved).groupBy(*RECORD_KEY)
     merges = by_key.agg(F.min("record_pos").alias("kept_pos"), F.count("*").alias("n_rows"))

@@ -12,7 +12,7 @@ from factloom.operators.frames import spread, union_all
 from factloom.operators.groups import split_off_repeats, with_membership
 from factloom.quality.checks import failing, flag, passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, normalise
-from factloom.quality.records import flag_orphans, judge_rows
+from factloom.quality.records import flag_staged_orphans, judge_rows
 from factloom.quality.validation import quarantined
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension
 from factloom.session import concurrently
@@ -57,7 +57,8 @@ def upsert_records(spark: SparkSession, folder: str, delivery: DataFrame) -> Mod
     Faulty rows, rows without a value and rows with unknown ids go to the model's quarantine; none deletes anything.
     """
     model = Model.open(spark, folder)
-    judged = stage(flag_orphans(judge_rows(spread(delivery)), model.entity, model.attribute))
+    listed = {ENTITY: model.entity, ATTRIBUTE: model.attribute}
+    judged = flag_staged_orphans(stage(judge_rows(spread(delivery))), listed)
     merged = merge_records(model.record, passing(judged))
     TableFolder(spark, folder).replace({"record": merged, "quarantine": quarantined(failing(judged), "record")})
     return Model.open(spark, folder)

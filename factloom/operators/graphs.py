@@ -3,10 +3,10 @@
 Every step is staged, so plans stay short and a lost executor costs at most one step.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.storage import stage
+from factloom.storage import stage_and_count
 
 _JUMPS_PER_STEP = 3
 
@@ -19,7 +19,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     its reach; a step in which no node arrives shows that the rest never will.
     """
     paths = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done")
-    paths, n_open = _stage_and_count(paths, ~F.col("done"))
+    paths, n_open = stage_and_count(paths, ~F.col("done"))
     n_open_before = None
     while n_open and n_open != n_open_before:
         above = paths.toDF("ancestor", "next_ancestor", "next_depth", "next_done")
@@ -32,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "coalesce(next_done, true) AS done",
             )
         n_open_before = n_open
-        paths, n_open = _stage_and_count(climbing.union(paths.where("done")), ~F.col("done"))
+        paths, n_open = stage_and_count(climbing.union(paths.where("done")), ~F.col("done"))
     return paths.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     while True:
         ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, n_edges = _stage_and_count(ordered.distinct(), F.lit(True))
+        edges, n_edges = stage_and_count(ordered.distinct())
         if not n_edges:
             return labels
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
@@ -57,10 +57,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = rows.join(moves.toDF(column, "_moved_to"), column, "left")
     return moved.withColumn(column, F.coalesce("_moved_to", column)).select(rows.columns)
-
-
-def _stage_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Stage the rows and count those that meet the condition in the same job."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.count_if(condition).alias("n")))
-    return staged, observation.get["n"]

@@ -1,6 +1,7 @@
 """Checks of the record table, alone and against its dimensions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,17 @@ from factloom.functions.values import value_is_allowed, value_is_missing
 from factloom.operators.frames import spread, with_costly_columns
 from factloom.operators.groups import with_membership
 from factloom.quality.checks import flag, passing
-from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, SERIES_KEY, Dimension
-from factloom.storage import stage
+from factloom.schema import RECORD_KEY, SERIES_KEY, Dimension
+from factloom.session import concurrently
+from factloom.storage import stage, stage_and_count
 
 # Rows that fail these checks are set aside before repeats are looked for, so they displace no other record.
 INCOMPLETE = ("record_key_null", "record_value_missing")
 INCOMPLETE_OR_UNFIT = (*INCOMPLETE, "record_datetime_malformed", "record_value_type")
 
+# About as many ids as fit under Spark's default broadcast threshold.
+_FEW_IDS = 200_000
+
 
 def flag_rows(records: DataFrame, checks: Sequence[str]) -> DataFrame:
     """Run the named checks, which need only the record itself. The one on malformed ids expects canonical ids."""
@@ -70,14 +75,40 @@ def judge_records(
     return judge_rows(flagged.select(records.columns))
 
 
-def flag_orphans(judged: DataFrame, entity: DataFrame, attribute: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Flag records whose entity, then whose attribute, is not in the given dimension."""
-    for dimension, rows in ((ENTITY, entity), (ATTRIBUTE, attribute)):
-        judged = with_membership(judged, rows, [*scope, dimension.uuid], "_listed")
+def flag_orphans(judged: DataFrame, listed: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Flag records whose id is not in its dimension, in the order of `listed`, by joining them to each dimension.
+
+    Nothing is written, which suits a micro-batch.
+    """
+    for dimension, rows in listed.items():
+        judged = with_membership(judged, rows, [dimension.uuid], "_listed")
         judged = flag(judged, {f"orphan_{dimension.table}": ~F.col("_listed")}).drop("_listed")
     return judged
 
 
+def flag_staged_orphans(
+    staged: DataFrame, listed: Mapping[Dimension, DataFrame], scope: Sequence[str] = ()
+) -> DataFrame:
+    """The same for a large staged table. Only its distinct ids meet the dimensions, however large those are.
+
+    The ids that turn out to be unlisted are usually few or none, so the records themselves are not shuffled. If
+    they are many, the flagged records are staged again, so that they are shuffled only once.
+    """
+
+    def unlisted_ids(dimension: Dimension) -> tuple[DataFrame, int]:
+        keys = [*scope, dimension.uuid]
+        ids = with_membership(passing(staged).select(keys).distinct(), listed[dimension], keys, "_listed")
+        return stage_and_count(ids.where("NOT _listed").select(keys))
+
+    found = concurrently(staged.sparkSession, [partial(unlisted_ids, dimension) for dimension in listed])
+    flagged = staged
+    for dimension, (ids, n_ids) in zip(listed, found):
+        if n_ids:
+            marked = flagged.join(ids.withColumn("_unlisted", F.lit(True)), ids.columns, "left")
+            flagged = flag(marked, {f"orphan_{dimension.table}": F.col("_unlisted")}).select(staged.columns)
+    return stage(flagged) if any(n_ids > _FEW_IDS for _, n_ids in found) else flagged
+
+
 def flag_unused(judged: DataFrame, dimension: Dimension, records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Flag dimension rows whose id none of `records` has."""
     judged = with_membership(judged, records, [*scope, dimension.uuid], "_used")

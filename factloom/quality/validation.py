@@ -12,8 +12,8 @@ from factloom.operators.frames import union_all
 from factloom.quality.checks import CHECKS, ERRORS, enforce, passing
 from factloom.quality.columns import PROVENANCE, conform_tables, with_positions
 from factloom.quality.dimensions import judge_dimension
-from factloom.quality.records import INCOMPLETE, flag_orphans, flag_unused, judge_records
-from factloom.schema import ATTRIBUTE, ENTITY, Tables
+from factloom.quality.records import INCOMPLETE, flag_staged_orphans, flag_unused, judge_records
+from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, Dimension, Tables
 from factloom.session import concurrently
 from factloom.storage import stage
 
@@ -88,20 +88,20 @@ def inspect_tables(
     """
     spark = tables.record.sparkSession
     delivered = conform_tables(tables)
-    entity, attribute, record = concurrently(
-        spark,
-        [
-            lambda: stage(judge_dimension(with_positions(delivered.entity, ENTITY), ENTITY, scope)),
-            lambda: stage(judge_dimension(with_positions(delivered.attribute, ATTRIBUTE), ATTRIBUTE, scope)),
-            lambda: judge_records(delivered.record, scope, before_repeats),
-        ],
-    )
 
-    record = flag_orphans(record, passing(entity), passing(attribute), scope)
-    if "record_pos" not in record.columns:
-        record = record.select(F.monotonically_increasing_id().alias("record_pos"), "*")
-    record = stage(record)
+    def judged_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        return stage(judge_dimension(with_positions(rows, dimension), dimension, scope))
+
+    def judged_records() -> DataFrame:
+        rows = judge_records(delivered.record, scope, before_repeats)
+        if "record_pos" not in rows.columns:
+            rows = rows.select(F.monotonically_increasing_id().alias("record_pos"), "*")
+        return stage(rows)
+
+    on_their_own = [partial(judged_dimension, rows, dimension) for rows, dimension in zip(delivered, DIMENSIONS)]
+    entity, attribute, record = concurrently(spark, [*on_their_own, judged_records])
 
+    record = flag_staged_orphans(record, {ENTITY: passing(entity), ATTRIBUTE: passing(attribute)}, scope)
     entity, attribute = concurrently(
         spark,
         [

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from factloom.functions.text import common_kind, parse_text, text_kind, without_null_words
 from factloom.operators.frames import column_named
@@ -49,12 +50,13 @@ def load_table(data: Any, options: Mapping[str, Any] | None = None) -> DataFrame
     """One table with inferred column types. The extension chooses the reader; the content never does.
 
     CSV and JSON files are read whole by default, because a value may span lines. With `{"multiLine": False}`
-    they are taken to hold one row per line, and Spark splits even a single file over many tasks.
+    they are taken to hold one row per line, and Spark splits even a single file over many tasks. CSV files under
+    one glob must share their header; `deliveries.read_delivery` reads files whose headers differ.
 
     Raises:
         TypeError: `data` is neither a DataFrame nor a path.
         FileNotFoundError: Nothing is at the path.
-        ValueError: The extension is not supported, or a file is damaged.
+        ValueError: The extension is not supported, a file is damaged, or a CSV line is longer than its header.
     """
     if isinstance(data, DataFrame):
         return data
@@ -71,21 +73,29 @@ def load_table(data: Any, options: Mapping[str, Any] | None = None) -> DataFrame
         raise ValueError(f"Cannot read {path}: the extension must be one of {', '.join(FORMATS)}")
 
     if file_format == "csv":
-        return _with_inferred_types(spark.read.options(**_CSV_DIALECT).options(**options).csv(path))
+        return _from_csv(spark, path, _CSV_DIALECT | options)
     if file_format == "parquet" or (file_format == "json" and options):
         return spark.read.options(**options).format(file_format).load(path)
     return _from_members(spark, path, file_format)
 
 
-def _with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Type text columns by all their values. Spark's own inference would turn `2024-03` into a timestamp."""
-    cells = {name: without_null_words(column_named(name)) for name in texts.columns}
-    if not cells:
-        raise ValueError("The CSV source has no header")
-    kinds = texts.select([text_kind(cell).alias(name) for name, cell in cells.items()])
-    inferred = kinds.agg(*(common_kind(column_named(name)) for name in cells)).first()
-    typed = [parse_text(cell, "str" if kind == "empty" else kind) for cell, kind in zip(cells.values(), inferred)]
-    return texts.select(typed).toDF(*cells)
+def _from_csv(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
+    """Type each column by all its values. Spark's own inference would turn `2024-03` into a timestamp.
+
+    One column more than the header names is read, because Spark would drop the surplus fields of a line silently.
+    """
+    header = spark.read.options(**options).csv(path).schema
+    if not header.names:
+        raise ValueError(f"Cannot read {path}: it has no header")
+    cells = [without_null_words(column_named(name)) for name in header.names]
+    texts = spark.read.options(**options).csv(path, StructType([*header, StructField("_surplus", StringType())]))
+
+    kinds = texts.select("_surplus", *(text_kind(cell).alias(f"kind_{number}") for number, cell in enumerate(cells)))
+    n_long_lines, *inferred = kinds.agg(F.count("_surplus"), *map(common_kind, map(F.col, kinds.columns[1:]))).first()
+    if n_long_lines:
+        raise ValueError(f"Cannot read {path}: {n_long_lines} lines have more fields than the header")
+    typed = [parse_text(cell, "str" if kind == "empty" else kind) for cell, kind in zip(cells, inferred)]
+    return texts.select(typed).toDF(*header.names)
 
 
 def _from_members(spark: SparkSession, path: str, file_format: str) -> DataFrame:

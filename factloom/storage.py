@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factloom.session import concurrently
@@ -91,6 +92,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage the rows and, in the same job, count them or those that meet the condition."""
+    observation = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    staged = stage(rows.observe(observation, count.alias("n")))
+    return staged, observation.get["n"]
+
+
 class Commit(NamedTuple):
     """One finished write to a `TableFolder`."""
 

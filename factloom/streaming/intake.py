@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from factloom.model import Model
 from factloom.quality.checks import failing, passing
 from factloom.quality.records import flag_orphans, judge_rows
+from factloom.schema import ATTRIBUTE, ENTITY
 from factloom.sources.deliveries import read_delivery
 from factloom.storage import TableFolder
 from factloom.streaming.job import StreamJob, cached
@@ -40,11 +41,11 @@ class RecordGate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
-        self._model = model
+        self._listed = {ENTITY: model.entity, ATTRIBUTE: model.attribute}
         self._stored = TableFolder(spark, f"{self.folder}/tables")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(flag_orphans(judge_rows(batch), self._model.entity, self._model.attribute)) as judged:
+        with cached(flag_orphans(judge_rows(batch), self._listed)) as judged:
             self._stored.append({"accepted": passing(judged), "quarantine": failing(judged)}, batch_no)
 
     def accepted(self) -> DataFrame:

@@ -18,6 +18,9 @@ from factloom.functions.values import tag_value, value_from
 from factloom.operators.frames import column_named, spread, with_costly_columns
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension, Tables
 
+# A few bytes of a source become a whole record, so even a small source is worth several tasks.
+_BYTES_PER_TASK = 64 << 10
+
 
 @dataclass(frozen=True)
 class WideMapping:
@@ -44,7 +47,7 @@ class WideMapping:
         return Tables(
             dimension_table(source, ENTITY, _name(source, self.entity), self.description, self.position),
             dimension_table(names, ATTRIBUTE, F.lower("col")),
-            self.records(spread(source)),
+            self.records(spread(source, _BYTES_PER_TASK)),
         )
 
     def value_columns(self, source: DataFrame) -> list[str]:
@@ -107,7 +110,7 @@ class LongMapping:
 
     def __call__(self, source: DataFrame) -> Tables:
         records = with_costly_columns(
-            self.facts(self._without_copies(source)),
+            self.facts(spread(self._without_copies(source), _BYTES_PER_TASK)),
             entity_uuid=mint_id(ENTITY, F.col("entity_name")),
             attribute_uuid=mint_id(ATTRIBUTE, F.col("attribute_name")),
         )
@@ -140,7 +143,7 @@ class LongMapping:
 
     def _without_copies(self, source: DataFrame) -> DataFrame:
         if not self.redelivered:
-            return spread(source)
+            return source
         used = dict.fromkeys(filter(None, (self.position, self.entity, self.attribute, self.datetime, self.value)))
         return source.select([column_named(name) for name in used]).distinct()
 

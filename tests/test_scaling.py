@@ -12,12 +12,12 @@ from factloom.functions.ids import mint_id
 from factloom.operators.frames import spread, with_costly_columns
 from factloom.plans.warehouse import stored_model
 from factloom.quality.dimensions import judge_dimension
-from factloom.quality.records import flag_orphans, judge_records
-from factloom.schema import ENTITY
+from factloom.quality.records import flag_orphans, flag_staged_orphans, judge_records, judge_rows
+from factloom.schema import ATTRIBUTE, ENTITY
 from factloom.session import session_settings
 from factloom.storage import stage
 from tests.building import VALUE, a, tables
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 # Thresholds at which a table of a few megabytes behaves like one of terabytes: nothing is small enough to broadcast.
 AS_IF_LARGE = {
@@ -48,6 +48,10 @@ def skewed(spark) -> Model:
     return Model(entity, tables(spark).attribute, rows.drop("entity_name"))
 
 
+def dimensions(model: Model) -> dict:
+    return {ENTITY: model.entity, ATTRIBUTE: model.attribute}
+
+
 def as_entities(records: DataFrame) -> DataFrame:
     columns = ("record_pos", "entity_uuid", F.upper("entity_uuid"), "record_value.v_str")
     return records.select(*columns).toDF(*ENTITY.columns)
@@ -58,7 +62,7 @@ def as_entities(records: DataFrame) -> DataFrame:
     [
         pytest.param(lambda model: model.query(), id="query"),
         pytest.param(lambda model: judge_records(model.record), id="repeated records"),
-        pytest.param(lambda model: flag_orphans(model.record, model.entity, model.attribute), id="orphans"),
+        pytest.param(lambda model: flag_orphans(model.record, dimensions(model)), id="orphans"),
         pytest.param(lambda model: judge_dimension(as_entities(model.record), ENTITY), id="repeated entities"),
     ],
 )
@@ -70,6 +74,15 @@ def test_every_join_on_a_hot_key_is_split(spark, skewed, build):
     assert joins and set(joins) == {"SortMergeJoin(skew=true)"}
 
 
+@pytest.mark.parametrize("few_ids", [1, 2], ids=["staged again", "broadcast"])
+def test_reading_flagged_orphans_does_not_shuffle_the_records(skewed, monkeypatch, few_ids):
+    monkeypatch.setattr("factloom.quality.records._FEW_IDS", few_ids)
+    listed = dimensions(skewed) | {ENTITY: skewed.entity.where("entity_name NOT IN ('hot', '1')")}
+    flagged = flag_staged_orphans(stage(judge_rows(skewed.record)), listed)
+    assert "hashpartitioning" not in plan_of(flagged)
+    assert_same_rows(flagged.groupBy("verdict").count(), [("orphan_entity", 20_001), (None, 39_999)])
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(current_records(skewed.record)))
 

@@ -69,7 +69,8 @@ def test_errors_come_in_a_fixed_order(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Source("any", tmp_path / "f.txt")
     # The damaged contents are made up for the test.
-    for name, content in {"f.txt": "a,b", "cut.json": '[{"a": 1', "empty.json": "", "text.xlsx": "a,b"}.items():
+    damaged = {"cut.json": '[{"a": 1', "empty.json": "", "text.xlsx": "a,b", "empty.csv": "", "long.csv": "a\n1\n1,2"}
+    for name, content in {"f.txt": "a,b", **damaged}.items():
         (tmp_path / name).write_text(content)
         with pytest.raises(ValueError, match="Cannot read"):
             Source("any", tmp_path / name)

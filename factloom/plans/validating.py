@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factloom.errors import ValidationError
 from factloom.functions.values import flatten_value
 from factloom.model import ANSWER_COLUMNS
-from factloom.operators.frames import union_all
+from factloom.operators.frames import spread, union_all
 from factloom.plans.warehouse import delivered_tables, output_path, publish, read_table, read_tables, stored_model
 from factloom.quality import audits
 from factloom.quality.checks import ERRORS, enforce, failing, passing
@@ -15,7 +15,7 @@ from factloom.quality.columns import conform_dimension, conform_records, with_po
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import judge_records
 from factloom.quality.validation import inspect_tables, validate_sources
-from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, RECORD_KEY, Dimension
+from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, RECORD_KEY, Dimension, Tables
 from factloom.storage import stage
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def validate_output(
 
     If there is no error, the cleaned tables are saved as a model. If there is one, `strict` raises it.
     """
-    inspection = inspect_tables(delivered_tables(spark, warehouse))
+    inspection = inspect_tables(_to_validate(spark, warehouse))
     try:
         inspection.model().save(output_path(spark, output, "model"))
     except ValidationError as error:
@@ -40,14 +40,14 @@ def validate_output(
 
 def validate_each_source(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Validate every source on its own, write the tables of those that pass, and give each one's outcome."""
-    outcomes, passed = validate_sources(delivered_tables(spark, warehouse))
+    outcomes, passed = validate_sources(_to_validate(spark, warehouse))
     publish(spark, output, "passing sources", **passed._asdict())
     return outcomes
 
 
 def publish_clean_model(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Quarantine every offending row, save the rest as a model, and list that model in full."""
-    cleaned = inspect_tables(delivered_tables(spark, warehouse)).model(tolerate=ERRORS)
+    cleaned = inspect_tables(_to_validate(spark, warehouse)).model(tolerate=ERRORS)
     model = cleaned.save(output_path(spark, output, "model"))
     joined = model.record.join(model.entity, ENTITY.uuid).join(model.attribute, ATTRIBUTE.uuid)
     return flatten_value(joined.select("record_pos", ENTITY.pos, ATTRIBUTE.pos, *ANSWER_COLUMNS))
@@ -67,7 +67,7 @@ def clean_attributes(
 
 def clean_records(spark: SparkSession, warehouse: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The records with a unique key, a well-formed time and ids, and an allowed value, with canonical ids."""
-    judged = judge_records(conform_records(read_table(spark, warehouse, "raw_records")))
+    judged = judge_records(conform_records(spread(read_table(spark, warehouse, "raw_records"))))
     return flatten_value(_clean(judged, output, strict).select("record_pos", *RECORD_KEY, "record_value"))
 
 
@@ -117,6 +117,11 @@ def model_collisions(spark: SparkSession, warehouse: str) -> DataFrame:
     return audits.collisions(stored_model(spark, warehouse))
 
 
+def _to_validate(spark: SparkSession, warehouse: str) -> Tables:
+    entity, attribute, record = delivered_tables(spark, warehouse)
+    return Tables(entity, attribute, spread(record))
+
+
 def _clean_dimension(delivered: DataFrame, dimension: Dimension, output: str | None, strict: bool) -> DataFrame:
     rows = with_positions(conform_dimension(delivered, dimension), dimension)
     return _clean(judge_dimension(rows, dimension), output, strict).select(*dimension.columns)

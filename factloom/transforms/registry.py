@@ -9,7 +9,7 @@ from factloom.transforms.unmapped import infer_mapping
 
 Transformation = Callable[[DataFrame], Sequence[DataFrame]]
 
-# The key `auto` is built in: it takes a wide table and finds its entity and time columns by their values.
+# The key `auto` is built in: it finds the roles of a wide or long table's columns by itself.
 _TRANSFORMATIONS: dict[str, Transformation] = {"auto": lambda source: infer_mapping(source)(source)}
 
 

@@ -2,7 +2,8 @@
 
 Every file's columns are profiled by their values, in the same jobs for all files. The column that best reads as
 times becomes the time, the one that best reads as names the entity, and the rest become attributes. Headers only
-add weight, so files with unhelpful or foreign headers work too.
+add weight, so files with unhelpful or foreign headers work too. If just two columns remain and the header of one
+says that it names a measure, the file is taken to be in long form.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,13 +19,14 @@ from factloom.transforms.mappings import LongMapping, WideMapping
 # Words in a header that speak for a role.
 TIME_WORDS = ("date", "datetime", "day", "month", "period", "time", "timestamp", "year")
 ENTITY_WORDS = ("code", "company", "customer", "entity", "firm", "id", "key", "name", "site", "symbol", "ticker")
+ATTRIBUTE_WORDS = ("attribute", "field", "indicator", "measure", "metric", "property", "variable")
 
 # A four-digit number outside these years is more likely a quantity than a time.
 _PLAUSIBLE_YEARS = ("1800", "2200")
 
 
 def choose_roles(cells: DataFrame) -> DataFrame:
-    """One row per file and column with its `role`: `time`, `entity` or `value`.
+    """One row per file and column with its `role`: `time`, `entity`, `attribute` or `value`.
 
     `cells` are the rows of `deliveries.read_cells`. A file gets no time column if none consists mostly of times,
     and no entity column if none consists mostly of text or integers.
@@ -51,12 +53,18 @@ def choose_roles(cells: DataFrame) -> DataFrame:
     could_be_names = F.expr("2 * (n_texts + n_integers) > n_values")
     # Names are filled in nearly every row, are text rather than numbers, and vary more than categories do.
     likeness = (F.col("n_texts") + F.col("n_integers") / 3) / n_rows
-    entity_score = likeness * (1 + F.col("n_distinct") / F.col("n_values")) / 2 + _header_weight(ENTITY_WORDS)
+    entity_score = likeness * (1 + F.col("n_distinct") / F.col("n_values")) / 2
+    entity_score += _header_weight(ENTITY_WORDS) - 2 * _header_weight(ATTRIBUTE_WORDS)
+    is_left = ~F.col("is_time") & ~F.col("is_entity")
+    names_measure = is_left & (F.count_if(is_left).over(columns_of_file) == 2) & (_header_weight(ATTRIBUTE_WORDS) > 0)
+    role = F.when(F.col("is_time"), "time").when(F.col("is_entity"), "entity")
     return (
         profiles.withColumn("time_score", F.when(F.expr("2 * n_times >= n_values"), time_score))
         .withColumn("is_time", is_best("time_score"))
         .withColumn("entity_score", F.when(~F.col("is_time") & could_be_names, entity_score))
-        .withColumn("role", F.when(F.col("is_time"), "time").when(is_best("entity_score"), "entity").otherwise("value"))
+        .withColumn("is_entity", is_best("entity_score"))
+        .withColumn("attribute_score", F.when(names_measure, F.col("n_texts")))
+        .withColumn("role", role.when(is_best("attribute_score"), "attribute").otherwise("value"))
         .select("file_id", "column_no", "column_name", "role", "n_values", "has_floats")
     )
 
@@ -64,26 +72,28 @@ def choose_roles(cells: DataFrame) -> DataFrame:
 def tables_by_roles(cells: DataFrame, roles: DataFrame) -> Tables:
     """The three tables for the cells under the given roles; each record's `origin` is its file.
 
-    Integers in a column that also has fractions become floats. Records of a file that lacks a time or an entity
-    column have null keys, so validation quarantines them.
+    In a wide file, integers in a column that also has fractions become floats. Records of a file that lacks a time
+    or an entity column have null keys, so validation quarantines them.
     """
     source_row = Window.partitionBy("file_id", "row_label")
 
     def text_with_role(role: str) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("text"))).over(source_row).alias(role)
 
-    kind = F.when(F.col("has_floats") & (F.col("kind") == "int"), "float").otherwise(F.col("kind"))
+    is_long = F.bool_or(F.col("role") == "attribute").over(Window.partitionBy("file_id"))
+    layouts = roles.select("file_id", "column_name", "role", "has_floats", is_long.alias("is_long"))
     facts = stage(
-        cells.join(roles.select("file_id", "column_name", "role", "has_floats"), ["file_id", "column_name"])
-        .select("*", text_with_role("entity"), text_with_role("time"))
+        cells.join(layouts, ["file_id", "column_name"])
+        .select("*", *map(text_with_role, ("entity", "attribute", "time")))
         .where("role = 'value'")
-        .withColumn("kind", kind)
-        .select("file_id", "entity", "column_name", "time", value_from(F.col("kind"), F.col("text")).alias("value"))
+        .withColumn("kind", F.expr("if(has_floats AND kind = 'int' AND NOT is_long, 'float', kind)"))
+        .withColumn("attribute", F.expr("if(is_long, attribute, column_name)"))
+        .select("file_id", "entity", "attribute", "time", value_from(F.col("kind"), F.col("text")).alias("value"))
     )
-    return LongMapping("entity", "column_name", "time", "value", position="file_id")(facts)
+    return LongMapping("entity", "attribute", "time", "value", position="file_id")(facts)
 
 
-def infer_mapping(source: DataFrame) -> WideMapping:
+def infer_mapping(source: DataFrame) -> WideMapping | LongMapping:
     """Choose the roles of one table's columns in the same way. Raises `ValueError` if a role stays vacant."""
     cells = [
         F.struct(
@@ -95,10 +105,12 @@ def infer_mapping(source: DataFrame) -> WideMapping:
         for number, field in enumerate(source.schema)
     ]
     filled = source.select(F.lit(0).alias("file_id"), F.inline(F.array(*cells))).dropna(subset="kind")
-    chosen = dict(choose_roles(filled).where("role != 'value'").select("role", "column_name").collect())
+    chosen = dict(choose_roles(filled).groupBy("role").agg(F.min("column_name")).collect())
     for role in ("entity", "time"):
         if role not in chosen:
             raise ValueError(f"No column of {source.columns} reads as the {role}; register a mapping for this source")
+    if "attribute" in chosen:
+        return LongMapping(chosen["entity"], chosen["attribute"], chosen["time"], chosen["value"])
     return WideMapping(chosen["entity"], chosen["time"])
 
 

@@ -141,6 +141,12 @@ def test_parquet_columns_of_drifted_types(spark):
     assert_same_rows(rows, [("NA", None, float(2**53), 2**53 + 1, "open", None), ("", None, None, None, None, None)])
 
 
+def test_a_parquet_file_longer_than_one_batch_is_read_whole(spark):
+    rows = [(f"firm {number}", number if number % 7 else None) for number in range(70_000)]
+    content = parquet_bytes(dict(zip(("name", "staff"), zip(*rows))))
+    assert_same_rows(read(spark, "f.parquet", content, "name string, staff bigint")[0], rows)
+
+
 def test_workbook_cells_of_every_type(spark):
     content = workbook(
         text_cells("name", "period", "revenue", "staff", "status", "listed", "name"),

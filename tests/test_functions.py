@@ -107,6 +107,7 @@ def json_value(text):
 
 
 def test_json_values_are_read_strictly(spark):
+    # The broken texts are made up for the test.
     texts = [
         *[None, "", " ", "null", " null\n", "1", " 42 ", "-0", "01", "1.", ".5", "+1", "1e2", "1.0", "1e999", "12,5"],
         *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "NaN", "Infinity", "1\x0b", "1 2"],

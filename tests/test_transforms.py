@@ -112,6 +112,7 @@ def test_roles_are_found_without_helpful_headers(spark):
         "sites.json": '[{"depth": 1.5, "x1": 2023, "x2": 70}, {"depth": 2.5, "x1": 2024, "x2": 71}]',
         "codes.csv": "remark,code,when\nfine,007,2024\n",
         "timeless.csv": "name,size\nAcme,3\n",
+        "long.csv": "metric_name,who,year,metric_value\nStaff,Elm,2024,3\nshare,Elm,2024,0.5\n",
     }
     cells = read_cells(delivery(spark, {path: text.encode() for path, text in files.items()})).rows
     model = build_model(union_sources([tables_by_roles(cells, choose_roles(cells))]))
@@ -127,6 +128,8 @@ def test_roles_are_found_without_helpful_headers(spark):
             ("2023", "70", "depth", value(1.5)),
             ("2024", "71", "depth", value(2.5)),
             ("2024", "007", "remark", value("fine")),
+            ("2024", "Elm", "staff", value(3)),
+            ("2024", "Elm", "share", value(0.5)),
         ],
     )
     rejected = model.quarantine.where("table_name = 'record'").select("origin", "check_name")
@@ -139,6 +142,8 @@ def test_the_built_in_key_needs_no_mapping(spark):
     table = frame(spark, "c1 string, c2 double, c3 date, c4 string", rows)
     expected = [("A", "c1", value("open")), ("A", "c2", value(1.5)), ("B", "c1", value("open"))]
     assert_same_rows(transform([Source("auto", table)]).query(), [("2024-05-01", *row) for row in expected])
+    as_long = transform([Source("auto", table.withColumnRenamed("c1", "measure"))])
+    assert_same_rows(as_long.query(), [("2024-05-01", "A", "open", value(1.5))])
     with pytest.raises(ValueError, match="reads as the time"):
         transform([Source("auto", table.drop("c3"))])
 

@@ -7,6 +7,7 @@ A word is a run of letters, of digits or of other signs, with the one space befo
 import re
 import sys
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ class WordSplitter:
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts in order, and the offsets of the texts among them."""
         data, offsets = flat_bytes(texts)
-        specials = [match.span() for match in self._special.finditer(data.data)] if self._special else []
+        bounds = pairwise(offsets.tolist()) if self._special else ()
+        specials = [match.span() for start, end in bounds for match in self._special.finditer(data, start, end)]
         walls = np.zeros(len(data) + 1, bool)
         walls[offsets] = True
         walls[np.array(specials, np.int64)] = True

@@ -1,13 +1,15 @@
 """Fill sparse attributes and find peer groups from entities' figures.
 
 Figures span orders of magnitude, so all features are logarithms. The classifier and the regression need only
-means and covariances, which one aggregate gives; what is collected depends on the number of features and labels,
-not of rows. Both are fitted on the typical training rows, because a few figures in wrong units would dominate
-a covariance; every row still gets a prediction.
+means and covariances, which aggregates give. A few figures in wrong units would dominate a covariance, so each
+training row is weighted by how near it lies to the rest of its own class. No row or class is cut.
 """
 
+import json
+import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 from operator import add
 from typing import NamedTuple
 
@@ -25,15 +27,17 @@ from factloom.operators.frames import column_named
 from factloom.operators.groups import join_summary
 from factloom.storage import stage
 
+logger = logging.getLogger(__name__)
+
 # Entities whose id starts with one of these digits are held out, a quarter of all, so that results can be scored.
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
-# An attribute with more distinct labels than this is not a category.
-MAX_LABELS = 5_000
-
-# A training row is typical within this Mahalanobis distance; clean rows exceed it about once in two thousand.
-_TYPICAL_DISTANCE = 4.5
-_TRIMMING_PASSES = 3
+# The Mahalanobis distance at which a training row counts half; clean rows exceed it about once in two thousand.
+OUTLIER_DISTANCE = 4.5
+_WEIGHTING_PASSES = 4
+_WEIGHT_STEEPNESS = 16
+_CLASSES_PER_PASS = 10_000
+_CLASS_SCORES = "array<struct<label: string, weights: array<double>, offset: double>>"
 
 _RIDGE = 1e-6
 _MAX_EXPONENT = 700.0
@@ -46,25 +50,23 @@ class Predictions(NamedTuple):
     score: DataFrame
 
 
-class _Moments(NamedTuple):
-    count: int
-    mean: np.ndarray
-    covariance: np.ndarray
-
-
-def predict_label(model: Model, label: str, features: Sequence[str]) -> Predictions:
+def predict_label(
+    model: Model, label: str, features: Sequence[str], outlier_distance: float = OUTLIER_DISTANCE
+) -> Predictions:
     """Predict each entity's text attribute `label` from its latest figures, by linear discriminant analysis."""
     readings = {label: F.col("record_value.v_str"), **dict.fromkeys(features, value_number())}
     latest = latest_by_entity(model, readings).withColumnRenamed(label, "known")
     examples = stage(_with_point(latest, features).select("entity_uuid", _split(), "known", "point"))
 
-    classes = _moments(_typical(examples.where("split = 'train'"), len(features)), len(features), by="known")
-    rows = examples.withColumn("predicted", _most_likely(classes) if classes else F.lit(None).cast("string"))
+    training = examples.where("split = 'train'").selectExpr("known AS label", "point")
+    rows = _with_most_likely(examples, *_fit(training, len(features), outlier_distance))
     accuracy = F.avg((F.col("predicted") == F.col("known")).cast("double"))
     return _scored(rows, accuracy.alias("accuracy"))
 
 
-def predict_figure(model: Model, target: str, features: Sequence[str]) -> Predictions:
+def predict_figure(
+    model: Model, target: str, features: Sequence[str], outlier_distance: float = OUTLIER_DISTANCE
+) -> Predictions:
     """Predict each entity's yearly figure `target` from its other figures of that year, by log-linear regression."""
     years = panel(model, [target, *features]).withColumns(
         {"year": year_of(F.col("datetime")), "known": F.when(column_named(target) > 0, column_named(target))}
@@ -72,10 +74,10 @@ def predict_figure(model: Model, target: str, features: Sequence[str]) -> Predic
     complete = _with_point(years.dropna(subset="year"), features)
     examples = stage(complete.select("entity_uuid", "year", _split(), "known", "point"))
 
-    with_target = examples.where("split = 'train'").withColumn("point", F.array_append("point", F.log("known")))
-    fitted = _moments(_typical(with_target, len(features) + 1), len(features) + 1)
-    if fitted:
-        _, mean, covariance = fitted[None]
+    training = examples.where("split = 'train'").selectExpr("'' AS label", "array_append(point, ln(known)) AS point")
+    centre, covariance = _fit(stage(training), len(features) + 1, outlier_distance)
+    if covariance is not None:
+        mean = np.array(centre.first()["mean"])
         weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-8)[0]
         exponent = _linear(weights, mean[-1] - weights @ mean[:-1])
     else:
@@ -89,14 +91,14 @@ def peer_groups(model: Model, features: Sequence[str], n_groups: int) -> DataFra
     """Cluster entities by their standardised latest figures; `distance` is to the mean of the entity's group."""
     latest = latest_by_entity(model, dict.fromkeys(features, value_number()))
     figures = stage(_with_point(latest, features).select("entity_uuid", "point"))
-    overall = _moments(figures, len(features)).get(None)
-    if overall is None or not overall.covariance.any():
+    overall, covariance, _ = _moments(figures.selectExpr("point", "'' AS label", "1D AS weight"), len(features))
+    if covariance is None or not covariance.any():
         return figures.selectExpr("entity_uuid", "0 AS peer_group", "0D AS distance")
 
     axes = range(len(features))
-    spreads = np.sqrt(np.diag(overall.covariance))
+    mean, spreads = overall.first()["mean"], np.sqrt(np.diag(covariance))
     scales = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > 0)
-    standardised = [(F.col("point")[axis] - float(overall.mean[axis])) * float(scales[axis]) for axis in axes]
+    standardised = [(F.col("point")[axis] - mean[axis]) * float(scales[axis]) for axis in axes]
     points = figures.withColumn("point", F.array(*standardised)).withColumn("features", array_to_vector("point"))
 
     grouped = KMeans(k=n_groups, predictionCol="peer_group", maxIter=50, tol=0.02, seed=0).fit(points).transform(points)
@@ -124,54 +126,66 @@ def _scored(rows: DataFrame, measure: Column) -> Predictions:
     return Predictions(rows.drop("point"), rows.where("split = 'test'").agg(F.count("*").alias("n_test_rows"), measure))
 
 
-def _typical(rows: DataFrame, size: int) -> DataFrame:
-    """The rows whose point lies near the rest. Each pass measures anew, since gross outliers hide milder ones."""
-    typical = rows
-    for _ in range(_TRIMMING_PASSES):
-        moments = _moments(typical, size).get(None)
-        if moments is None:
+def _fit(rows: DataFrame, size: int, outlier_distance: float) -> tuple[DataFrame, np.ndarray | None]:
+    """The `count` and robust `mean` of the points of each `label`, and their pooled covariance, if there are any.
+
+    Each pass weighs the rows anew, since gross outliers hide milder ones.
+    """
+    weighted = rows.withColumn("weight", F.lit(1.0))
+    for _ in range(_WEIGHTING_PASSES + 1):
+        classes, covariance, n_outliers = _moments(weighted, size)
+        if covariance is None:
             break
-        whitening = np.linalg.inv(np.linalg.cholesky(moments.covariance + _RIDGE * np.eye(size)))
-        squares = (_linear(row, -row @ moments.mean) ** 2 for row in whitening)
-        typical = rows.where(reduce(add, squares) <= _TYPICAL_DISTANCE**2)
-    return typical
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance + _RIDGE * np.eye(size)))
+        squared = reduce(add, ((_linear(row, 0) - _linear(row, 0, "mean")) ** 2 for row in whitening))
+        excess = F.least((squared / outlier_distance**2) ** _WEIGHT_STEEPNESS, F.lit(1e30))
+        weighted = join_summary(rows, classes.select("label", "mean"), ["label"]).withColumn("weight", 1 / (1 + excess))
+    logger.info("%d training rows lie far from their class and count less than half", n_outliers)
+    return classes, covariance
 
 
-def _moments(rows: DataFrame, size: int, by: str | None = None) -> dict[str | None, _Moments]:
-    """Count, mean and covariance of the points for each value of `by`, or of all points under the key None.
+def _moments(rows: DataFrame, size: int) -> tuple[DataFrame, np.ndarray | None, int]:
+    """One pass of `_fit` under the given `weight`, and the number of rows that weigh less than half.
 
-    They are rounded, so that the order in which tasks finish does not show in a prediction.
+    Results are rounded, so that the order in which tasks finish does not show in a prediction.
     """
-    axes = [f"point[{axis}]" for axis in range(size)]
-    means = ", ".join(f"avg({axis})" for axis in axes)
-    covariances = ", ".join(f"covar_pop({one}, {other})" for one in axes for other in axes)
-    groups = (
-        rows.groupBy((F.col(by) if by else F.lit(None).cast("string")).alias("label"))
-        .agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({covariances})"))
-        .orderBy("label")
-        .head(MAX_LABELS + 1)
-    )
-    if len(groups) > MAX_LABELS:
-        raise ValueError(f"Cannot learn more than {MAX_LABELS} distinct labels")
-    return {
-        label: _Moments(count, np.round(mean, 10), np.round(covariance, 10).reshape(size, size))
-        for label, count, mean, covariance in groups
-    }
-
-
-def _most_likely(classes: dict[str, _Moments]) -> Column:
-    """The label with the greatest posterior, taking each class as Gaussian with the pooled covariance."""
-    counts, means, covariances = map(np.array, zip(*classes.values()))
-    size = means.shape[1]
-    pooled = np.average(covariances, axis=0, weights=counts) + _RIDGE * np.eye(size)
-    weights = np.linalg.solve(pooled, means.T).T
-    offsets = np.log(counts) - (weights * means).sum(axis=1) / 2
-    scores = map(_linear, weights, offsets)
-    scored = [F.struct(score.alias("score"), F.lit(label).alias("label")) for score, label in zip(scores, classes)]
-    return F.array_max(F.array(*scored))["label"]
-
-
-def _linear(weights: np.ndarray, offset: float) -> Column:
+    axes = range(size)
+    means = ", ".join(f"sum(weight * point[{axis}]) / sum(weight)" for axis in axes)
+    products = ", ".join(f"sum(weight * point[{one}] * point[{other}])" for one in axes for other in axes)
+    sums = ("count(*) AS count", "sum(weight) AS total", "count_if(weight < 0.5) AS n_light")
+    columns = map(F.expr, (*sums, f"array({means}) AS mean", f"array({products}) AS products"))
+    classes = stage(rows.groupBy("label").agg(*columns))
+
+    scatter = (f"products[{a * size + b}] - total * mean[{a}] * mean[{b}]" for a in axes for b in axes)
+    pooled = ", ".join(f"sum({term}) / sum(total)" for term in scatter)
+    n_light, covariance = classes.selectExpr("sum(n_light)", f"array({pooled})").first()
+    rounded = classes.select("label", "count", F.transform("mean", lambda mean: F.round(mean, 10)).alias("mean"))
+    return (rounded, None, 0) if n_light is None else (rounded, np.round(covariance, 9).reshape(size, size), n_light)
+
+
+def _with_most_likely(rows: DataFrame, classes: DataFrame, covariance: np.ndarray | None) -> DataFrame:
+    """Add `predicted`: the label with the greatest posterior, each class taken as Gaussian with the pooled covariance.
+
+    Any number of classes is taken in blocks, each of which is one literal that a single expression folds over.
+    """
+
+    def better(best: Column, rival: Column) -> Column:
+        score = sum((F.col("point")[axis] * rival.weights[axis] for axis in range(len(covariance))), rival.offset)
+        return F.greatest(best, F.struct(score.alias("score"), rival.label.alias("label")))
+
+    rows = rows.withColumn("best", F.lit(None).cast("struct<score: double, label: string>"))
+    remaining = classes.toLocalIterator()
+    while block := list(islice(remaining, _CLASSES_PER_PASS)):
+        labels, counts, means = zip(*block)
+        weights = np.linalg.solve(covariance + _RIDGE * np.eye(len(covariance)), np.transpose(means)).T
+        offsets = np.log(counts) - (weights * means).sum(axis=1) / 2
+        listed = [dict(zip(("label", "weights", "offset"), row)) for row in zip(labels, weights.tolist(), offsets)]
+        rivals = F.from_json(F.lit(json.dumps(listed)), _CLASS_SCORES)
+        rows = stage(rows.withColumn("best", F.aggregate(rivals, "best", better)))
+    return rows.withColumn("predicted", F.col("best.label")).drop("best")
+
+
+def _linear(weights: np.ndarray, offset: float, point: str = "point") -> Column:
     """`offset` plus the sum of the point's coordinates times `weights`."""
-    terms = (f"{float(weight)!r}D * point[{axis}]" for axis, weight in enumerate(weights))
+    terms = (f"{float(weight)!r}D * {point}[{axis}]" for axis, weight in enumerate(weights))
     return F.expr(" + ".join(terms)) + float(offset)

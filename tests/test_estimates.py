@@ -188,3 +188,14 @@ def test_figures_in_wrong_units_do_not_spoil_the_fit(spark):
     assert predict_label(model, "Status", ["Revenue", "Staff"]).rows.where("predicted = known").count() >= 188
     fitted = predict_figure(model, "Revenue", ["Listed"]).rows
     assert fitted.where("abs(predicted / known - 1) < 0.001").count() == 188
+
+
+def test_a_rare_distinct_class_is_learned_among_any_number_of_classes(spark, monkeypatch):
+    monkeypatch.setattr("factloom.analytics.learning._CLASSES_PER_PASS", 2)
+    rows = []
+    for number in range(600):
+        label, revenue = ("bank", 1e12) if number < 15 else ("shop", 1e4) if number % 2 else ("farm", 3e4)
+        cells = {a(1): revenue * (1 + number % 11 / 50), a(2): 5 + number % 7, a(3): label}
+        rows += [("2024", e(number), key, value(cell)) for key, cell in cells.items()]
+    predicted = predict_label(Model(*tables(spark, record=rows)), "Status", ["Revenue", "Staff"]).rows
+    assert predicted.where("predicted = known").count() == 600

@@ -1,21 +1,23 @@
 """A self-join on the Jaccard similarity of token sets.
 
 Equal sets are collapsed first. MinHash bands (Broder 1997) then propose pairs, and each proposal is checked
-exactly. A band bucket that is too full to pair directly is split by its members' rarest tokens (prefix
-filtering, Bayardo et al. 2007), which loses no similar pair.
+exactly. Sets whose band bucket is too full to pair directly are dealt by their rarest tokens instead (prefix
+filtering, Bayardo et al. 2007), again and again while a bucket stays crowded. That loses no similar pair.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.operators.frames import with_costly_columns
+from factloom.operators.frames import union_all, with_costly_columns
 from factloom.operators.groups import join_summary
-from factloom.storage import stage
+from factloom.storage import stage, stage_and_count
 
 # The chance that a pair exactly at the threshold shares no band. It falls quickly for more similar pairs.
 _MISS_CHANCE = 0.002
@@ -24,9 +26,7 @@ _SLACK = 1e-9
 _SEED = 0x5DEECE66D << 24
 
 
-def similar_pairs(
-    items: DataFrame, threshold: float, hashes_per_band: int = 8, crowded_above: int = 32
-) -> DataFrame:
+def similar_pairs(items: DataFrame, threshold: float, hashes_per_band: int = 8, crowded_above: int = 4) -> DataFrame:
     """Pairs of `items` (`item`, `tokens`) whose token sets have a Jaccard similarity of at least `threshold`.
 
     `item` is unique and of any orderable type, and `tokens` is an `array<bigint>`. Returns `item_a` < `item_b` and
@@ -85,42 +85,72 @@ def _band_buckets(tokens: str, n_bands: int, hashes_per_band: int) -> Column:
 
 
 def _proposals(sets: DataFrame, threshold: float, crowded_above: int) -> DataFrame:
-    """The distinct pairs (`set_a`, `set_b`) that share a bucket and whose sizes allow the threshold."""
+    """The distinct pairs (`set_a`, `set_b`) that share a bucket and can still reach the threshold."""
     placed = sets.select("set_id", "size", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     placed = stage(join_summary(placed, shared, ["bucket"], "inner"))
 
     is_crowded = F.col("n_sets") > crowded_above
-    crowded = placed.where(is_crowded)
-    split = crowded.join(_rare_tokens(sets.join(crowded, "set_id", "left_semi"), threshold), "set_id")
-    entries = placed.where(~is_crowded).select("bucket", "set_id", "size", F.lit(True).alias("as_smaller"))
-    entries = entries.union(split.select(F.xxhash64("bucket", "token"), "set_id", "size", "as_smaller"))
+    sparse = placed.where(~is_crowded).selectExpr("bucket", "set_id", "size", "size AS reach", "true AS as_smaller")
+    crowd = sets.join(placed.where(is_crowded), "set_id", "left_semi")
+    entries = union_all([sparse, *_split(_rarest_first(crowd), threshold, crowded_above)])
 
+    needed = (F.col("size_a") + F.col("size_b")) * threshold / (1 + threshold) - _SLACK
     return (
         entries.where("as_smaller")
-        .selectExpr("bucket", "set_id AS set_a", "size AS size_a")
-        .join(entries.selectExpr("bucket", "set_id AS set_b", "size AS size_b"), "bucket")
+        .selectExpr("bucket", "set_id AS set_a", "size AS size_a", "reach AS reach_a")
+        .join(entries.selectExpr("bucket", "set_id AS set_b", "size AS size_b", "reach AS reach_b"), "bucket")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(F.col("size_a") >= F.col("size_b") * threshold - _SLACK)
+        .where(F.least("reach_a", "reach_b") >= needed)
         .select("set_a", "set_b")
         .distinct()
     )
 
 
-def _rare_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest tokens: just enough that any two similar sets have one of them in common.
-
-    The smaller set of a pair must share more of its tokens, so fewer suffice for it; `as_smaller` marks those.
-    """
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their `tokens` in the order of how many of them have each."""
     tokens = sets.select("set_id", "size", F.explode("tokens").alias("token"))
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "token"))
+    counted = join_summary(tokens, tokens.groupBy("token").count(), ["token"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    return counted.groupBy("set_id", "size").agg(in_order.alias("tokens"))
 
-    def within_reach(shared_fraction: float) -> Column:
-        return F.col("place") <= F.col("size") - F.ceil(F.col("size") * shared_fraction - _SLACK) + 1
 
-    return (
-        join_summary(tokens, tokens.groupBy("token").count(), ["token"])
-        .withColumn("place", place)
-        .where(within_reach(threshold))
-        .select("set_id", "token", within_reach(2 * threshold / (1 + threshold)).alias("as_smaller"))
-    )
+def _split(sets: DataFrame, threshold: float, crowded_above: int) -> Iterator[DataFrame]:
+    """Deal the sets into small buckets such that any two similar ones share one.
+
+    A bucket stands for the rarest tokens that its members have in common, and is split by the next. A set tries each
+    token that it can get to while its `reach`, the number of tokens not passed over, still allows the threshold. The
+    smaller set of a pair must share more of its tokens, so it gets less far; `as_smaller` marks those entries.
+    A bucket is left as it is once a split would not save pairs, which means that its members really are similar.
+    """
+
+    def needed(shared_fraction: float) -> Column:
+        return F.ceil(F.col("size") * shared_fraction - _SLACK)
+
+    def deeper(entries: DataFrame) -> DataFrame:
+        within_reach = F.slice("tokens", 1, (F.col("reach") - needed(threshold) + 1).cast("int"))
+        reach = F.col("reach") - F.col("n_passed")
+        return entries.select("*", F.posexplode(within_reach).alias("n_passed", "token")).select(
+            F.col("bucket").alias("parent"),
+            F.xxhash64("bucket", "token").alias("bucket"),
+            "set_id",
+            "size",
+            reach.alias("reach"),
+            (reach >= needed(2 * threshold / (1 + threshold))).alias("as_smaller"),
+            F.slice("tokens", F.col("n_passed") + 2, F.size("tokens")).alias("tokens"),
+        )
+
+    n_pairs = (F.count_if("as_smaller") * (F.count("*") - 1.0)).alias("n_pairs")
+    least_needed = F.min(needed(threshold)).alias("least")
+    entries = stage(deeper(sets.withColumns({"bucket": F.lit(0), "reach": F.col("size")})))
+    for depth in count(1):
+        buckets = entries.groupBy("bucket").agg(n_pairs, F.count("*").alias("n"), least_needed)
+        crowded = buckets.where(f"n > {crowded_above} AND n_pairs > 0 AND least > {depth}").select("bucket", "n_pairs")
+        children = stage(deeper(join_summary(entries, crowded, ["bucket"], "left_semi")))
+        after = children.groupBy("parent", "bucket").agg(n_pairs).groupBy("parent").agg(F.sum("n_pairs").alias("after"))
+        paying = crowded.join(after.toDF("bucket", "after"), "bucket").where("after < n_pairs").select("bucket")
+        paying, n_paying = stage_and_count(paying)
+        yield entries.drop("parent", "tokens").join(paying, "bucket", "left_anti")
+        if not n_paying:
+            return
+        entries = children.join(paying.toDF("parent"), "parent", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factloom.analytics.current import latest_by_entity
 from factloom.analytics.series import yearly_numbers
-from factloom.functions.json_text import opens_with, parse_json
+from factloom.functions.json_text import marked_kind, opens_with, parse_marked, unmarked
 from factloom.functions.values import value_number
 from factloom.model import Model
 from factloom.operators.frames import column_named
@@ -100,10 +100,10 @@ def list_elements(records: DataFrame) -> DataFrame:
     """For each attribute and text element of its lists: how often, in how many records and for how many entities."""
     text = F.col("record_value.v_list")
     lists = records.where((F.col("record_value.kind") == "list") & opens_with(text, "["))
-    strings = F.filter(parse_json(text, "array<variant>"), lambda element: F.schema_of_variant(element) == "STRING")
+    strings = F.filter(parse_marked(text, "array<string>"), lambda element: marked_kind(element) == "str")
     # A record's distinct elements go before all its elements, so that one explode counts both records and uses.
     return (
-        lists.select(*SERIES_KEY, strings.cast("array<string>").alias("uses"))
+        lists.select(*SERIES_KEY, F.transform(strings, unmarked).alias("uses"))
         .withColumn("held", F.array_distinct("uses"))
         .withColumn("n_held", F.size("held"))
         .select(*SERIES_KEY, "n_held", F.posexplode(F.concat("held", "uses")).alias("place", "element"))

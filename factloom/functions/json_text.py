@@ -8,6 +8,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"\A-?(0|[1-9][0-9]*+)\z"
 _NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 _STRING = r'\A"([^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_MARK = "'"
 
 
 def trim_json(text: Column) -> Column:
@@ -31,9 +33,46 @@ def is_json(text: Column) -> Column:
     return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
-def parse_json(text: Column, schema: str) -> Column:
-    """The text as the array or map type `schema`, or null unless it is exactly one such JSON value."""
-    return F.when(is_json(text), F.from_json(text, schema, _STRICT))
+def parse_marked(text: Column, schema: str) -> Column:
+    """The text as `schema`, which nests arrays and maps of strings, or null unless it is exactly one such JSON value.
+
+    Spark reads any JSON value into a string. A mark before the content of every JSON string, keys included, tells
+    those from the rest. A variant would not do: it refuses objects that repeat a key, and rounds long integers.
+    """
+    marked = F.regexp_replace(text, f'"({_STRING_REST})', f'"{_MARK}$1')
+    return F.when(is_json(text), F.from_json(marked, schema, _STRICT))
+
+
+def unmarked(string: Column) -> Column:
+    """A key or string from `parse_marked` as it was written."""
+    return F.substr(string, F.lit(len(_MARK) + 1))
+
+
+def marked_is_integer(value: Column) -> Column:
+    """Whether a value from `parse_marked` is an integer literal, of any size."""
+    return value.rlike(_INTEGER)
+
+
+def marked_kind(value: Column) -> Column:
+    """The kind of a value from `parse_marked`, as `json_kind` names it."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == _MARK, "str")
+        .when(first == "[", "list")
+        .when(first == "{", "dict")
+        .when(first.isin("t", "f"), "bool")
+        .when(marked_is_integer(value) & value.try_cast("bigint").isNotNull(), "int")
+        .when(value.isNotNull(), "float")
+    )
+
+
+def marked_content(value: Column) -> Column:
+    """The plain text of a value from `parse_marked`; arrays and objects as compact JSON."""
+    first = F.substring(value, 1, 1)
+    nested = F.regexp_replace(value, f'(")(?:{_MARK})?({_STRING_REST})|[{_WHITE_SPACE}]++', "$1$2")
+    # The parser quotes a number that overflows to infinity.
+    scalar = F.btrim(value, F.lit('"'))
+    return F.when(first == _MARK, unmarked(value)).when(first.isin("[", "{"), nested).otherwise(scalar)
 
 
 def json_kind(text: Column) -> Column:

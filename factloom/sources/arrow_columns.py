@@ -35,6 +35,13 @@ def kind_of(column: pa.ChunkedArray) -> str:
     return next((kind for kind, tests in _KIND_TESTS.items() if any(test(data_type) for test in tests)), "invalid")
 
 
+def cell_kinds(column: pa.ChunkedArray, kind: str) -> pa.ChunkedArray | pa.Array:
+    """`kind` for every cell, but `invalid` for an unsigned integer that no signed one of 64 bits can hold."""
+    if column.type == pa.uint64():
+        return pc.if_else(pc.is_valid(as_kind(column, "int")), kind, "invalid")
+    return pa.repeat(kind, len(column))
+
+
 def nulls(n_rows: int, kind: str) -> pa.Array:
     """An all-null column of the type that stores `kind`."""
     return pa.nulls(n_rows, _ARROW_TYPES[kind])
@@ -63,8 +70,8 @@ def as_text(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
 
 
 def as_values(column: pa.ChunkedArray) -> pa.ChunkedArray:
-    """The column as record values. Null and NaN give null, and a column of another type only the kind `invalid`."""
+    """The column as record values. Null and NaN give null, and a cell that fits no field only the kind `invalid`."""
     kind, n_rows = kind_of(column), len(column)
     fields = {f"v_{name}": as_kind(column, name) if name == kind else nulls(n_rows, name) for name in _ARROW_TYPES}
-    values = pa.table({"kind": pa.repeat(kind, n_rows), **fields}).to_struct_array()
+    values = pa.table({"kind": cell_kinds(column, kind), **fields}).to_struct_array()
     return pc.if_else(pc.is_null(column, nan_is_null=True), None, values)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factloom.functions.json_text import opens_with, parse_json
+from factloom.functions.json_text import opens_with, parse_marked
 from factloom.functions.text import utf8_text
 from factloom.operators.frames import with_costly_columns
 from factloom.sources import members
@@ -25,8 +25,8 @@ def read_members(files: DataFrame) -> DataFrame:
     text, records, columns = F.col("text"), F.col("records"), F.col("columns")
     documents = with_costly_columns(
         files.select("file_id", utf8_text(F.col("content")).alias("text")),
-        records=F.when(~opens_with(text, "{"), parse_json(text, "array<map<string,variant>>")),
-        columns=F.when(opens_with(text, "{"), parse_json(text, "map<string,map<string,variant>>")),
+        records=F.when(~opens_with(text, "{"), parse_marked(text, "array<map<string,string>>")),
+        columns=F.when(opens_with(text, "{"), parse_marked(text, "map<string,map<string,string>>")),
     )
     holds_only_objects = F.forall(F.coalesce(records, F.map_values(columns)), F.isnotnull)
     checked = documents.withColumns(
@@ -46,7 +46,7 @@ def _row(label: Column, entries: Column) -> Column:
 
 
 def _record_rows(records: Column) -> Column:
-    return F.transform(records, lambda record, place: _row(place, F.map_entries(record)))
+    return F.transform(records, lambda record, place: _row(place, members.entries(record)))
 
 
 def _cells_by_label(columns: Column) -> Column:
@@ -57,11 +57,11 @@ def _cells_by_label(columns: Column) -> Column:
 
     def cells_of(column: Column) -> Column:
         return F.transform(
-            F.map_entries(column.value),
+            members.entries(column.value),
             lambda cell: F.struct(cell.key.alias("label"), F.struct(column.key, cell.value).alias("member")),
         )
 
-    cells = F.flatten(F.transform(F.map_entries(columns), cells_of))
+    cells = F.flatten(F.transform(members.entries(columns), cells_of))
     return F.array_sort(cells, lambda a, b: F.when(a.label < b.label, -1).when(a.label > b.label, 1).otherwise(0))
 
 
@@ -74,6 +74,7 @@ def _row_starts(cells: str) -> Column:
 def _column_rows(cells: str, starts: str) -> Column:
     def row(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(cells))
-        return _row(F.get(cells, start).label, F.slice(cells, start + 1, end - start).member)
+        entries = F.transform(F.sequence(start, end - 1), lambda at: F.get(cells, at).member)
+        return _row(F.get(cells, start).label, entries)
 
     return F.transform(starts, row)

@@ -1,6 +1,7 @@
 """Rows whose cells each have a type of their own, as in JSON documents and workbooks.
 
-Such a row is the column `members`: an array of `key` and variant `value`. If a key repeats, the last one counts.
+Such a row is the column `members`: an array of `key` and `value`, the value as `json_text.parse_marked` gives it.
+If a key repeats, the last one counts.
 """
 
 import re
@@ -9,65 +10,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factloom.functions.values import kind_of_type, variant_kind
+from factloom.functions.json_text import marked_content, marked_is_integer, marked_kind, unmarked
+from factloom.functions.values import kind_of_type
+from factloom.operators.frames import with_costly_columns
 
-# The variant types that a declared column of each kind takes. Integers beyond 64 bits arrive as wide decimals.
-_ACCEPTED_TYPES = {
-    "str": r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))",
-    "float": r"\A(BIGINT|DECIMAL|DOUBLE)",
-    "int": r"\ABIGINT",
-    "bool": r"\ABOOLEAN",
-}
 
-# The widest sheet that a workbook can hold. More keys than that are data, not column names.
-MAX_COLUMNS = 16_384
+def entries(marked_object: Column) -> Column:
+    """The entries of a map from `parse_marked`, with plain keys."""
+    return F.transform(F.map_entries(marked_object), lambda entry: entry.withField("key", unmarked(entry.key)))
 
 
 def declared_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Replace `members` by the struct `row`. An absent member, or one of a type that does not fit, is null."""
+    """Replace `members` by the struct `row`. An absent member, or one of a type that does not fit, is null.
+
+    A text column also takes integers of any size, and a float column any number.
+    """
     members = {f"_member_{number}": _member(name) for number, name in enumerate(schema.names)}
-    cells = [
-        F.when(
-            F.schema_of_variant(member).rlike(_ACCEPTED_TYPES[kind_of_type(field.dataType)]),
-            F.col(member).try_cast(field.dataType),
-        ).alias(field.name)
-        for member, field in zip(members, schema)
-    ]
+
+    def cell(member: Column, data_type: T.DataType) -> Column:
+        kind = kind_of_type(data_type)
+        fits = (marked_kind(member) == kind) | (marked_is_integer(member) if kind in ("str", "float") else False)
+        return F.when(fits, marked_content(member).try_cast(data_type))
+
+    cells = [cell(F.col(member), field.dataType).alias(field.name) for member, field in zip(members, schema)]
     row = F.when(F.isnotnull("members"), F.struct(*cells))
-    return rows.withColumns(members).withColumn("row", row).drop("members", *members)
+    return with_costly_columns(rows, **members).withColumn("row", row).drop("members", *members)
 
 
 def cells(rows: DataFrame) -> DataFrame:
-    """Every member with its place, its kind and its text."""
-    return rows.select("*", F.posexplode_outer("members").alias("column_no", "member")).select(
+    """Every member that counts with its place, its kind and its text."""
+    keys = F.col("members.key")
+    last_of_key = F.filter("members", lambda member, place: _place_of(member.key) == place)
+    counting = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_key).otherwise(F.col("members"))
+    return rows.select("*", F.posexplode_outer(counting).alias("column_no", "member")).select(
         "file_id",
         "problem",
         "row_label",
         "column_no",
         F.col("member.key").alias("column_name"),
-        variant_kind(F.col("member.value")).alias("kind"),
-        F.col("member.value").cast("string").alias("text"),
+        marked_kind(F.col("member.value")).alias("kind"),
+        marked_content(F.col("member.value")).alias("text"),
     )
 
 
 def inferred_table(rows: DataFrame) -> DataFrame:
-    """The rows as a table with one column per key, typed by all its values. A mixed column stays a variant."""
+    """The rows as a table with one column per key, typed by all its values. A mixed column becomes a variant."""
     rows = rows.where(F.isnotnull("members"))
     columns = (
         rows.select(F.posexplode("members"))
         .groupBy("col.key")
-        .agg(F.schema_of_variant_agg("col.value").alias("type"), F.max("pos").alias("pos"))
+        .agg(F.schema_of_variant_agg(_variant(F.col("col.value"))).alias("type"), F.max("pos").alias("pos"))
         .orderBy("pos", "key")
-        .head(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The source has more than {MAX_COLUMNS} columns")
-    return rows.select([_member(key).try_cast(_column_type(found)).alias(key) for key, found, _ in columns])
+    return rows.select([_variant(_member(key)).try_cast(_column_type(found)).alias(key) for key, found, _ in columns])
+
+
+def _place_of(key: Column | str) -> Column:
+    return F.size("members") - F.array_position(F.reverse("members.key"), key).cast("int")
 
 
 def _member(key: str) -> Column:
-    place_from_end = F.array_position(F.reverse("members.key"), key).cast("int")
-    return F.get("members", F.size("members") - place_from_end)["value"]
+    return F.get("members", _place_of(key))["value"]
+
+
+def _variant(value: Column) -> Column:
+    """A variant cannot hold an object that repeats a key, so such a value is kept as its JSON text."""
+    content = marked_content(value)
+    return F.coalesce(F.when(marked_kind(value) != "str", F.try_parse_json(content)), content.cast("variant"))
 
 
 def _column_type(variant_type: str) -> str:

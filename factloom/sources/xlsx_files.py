@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from factloom.functions.json_text import parse_marked
 from factloom.functions.text import NULL_WORDS
 from factloom.operators.frames import with_costly_columns
 from factloom.sources import members
@@ -42,7 +43,7 @@ def read_cells(files: DataFrame) -> DataFrame:
 def read_members(files: DataFrame) -> DataFrame:
     """Each sheet row below the header with its `row_label` and `members`."""
     objects = decode_files(files, _decode, T.StructType.fromDDL("row_label string, object string"))
-    entries = F.map_entries(F.from_json("object", "map<string,variant>"))
+    entries = members.entries(parse_marked(F.col("object"), "map<string,string>"))
     return with_costly_columns(objects, members=entries).drop("object")
 
 

@@ -7,11 +7,13 @@ import random
 import pyarrow as pa
 import pytest
 
+from factloom.analytics.catalogue import list_elements
 from factloom.plans.warehouse import FILING_SCHEMA
+from factloom.sources.arrow_columns import as_values
 from factloom.sources.csv_files import infer_schemas
 from factloom.sources.deliveries import file_outcomes, read_delivery
 from tests import plain_readers
-from tests.building import delivery, parquet_bytes, text_cells, workbook
+from tests.building import a, delivery, e, parquet_bytes, records, text_cells, value, workbook
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -119,8 +121,10 @@ def test_csv_types_are_inferred_from_all_rows(spark):
               {"name": "first", "name": "", "revenue": "3", "staff": 9223372036854775808, "status": ["a"]},
               {"Name": "other case", "listed": false, "status": true, "revenue": 0.1}, {}]""",
         rb"""{"name": {"0": "x", "00": "y", "": null}, "extra": {"only here": 1}, "staff": {"0": 2, "00": "2"}}""",
+        rb"""[{"name": "A", "extra": {"x": 1, "x": 2}}, {"name": 12345678901234567890123456789012345678901},
+              {"name": "'\"\\", "status": "true", "revenue": 1e999, "'name": "other key"}]""",
     ],
-    ids=["records", "columns"],
+    ids=["records", "columns", "repeated nested key"],
 )
 def test_json_members_fit_a_column_by_their_own_type(spark, content):
     assert_same_rows(read(spark, "f.json", content)[0], plain_readers.read_json(content))
@@ -177,3 +181,13 @@ def test_workbook_dates_may_count_from_1904(spark):
 def test_only_plain_types_can_be_declared(spark):
     with pytest.raises(ValueError, match="day"):
         read(spark, "f.csv", b"day\n", "day date")
+
+
+def test_a_list_is_indexed_though_an_object_in_it_repeats_a_key(spark):
+    lists = records(spark, [("2024", e(1), a(1), value('["x", {"k": 1, "k": 2}, 7, "w"]', "list"))])
+    assert_same_rows(list_elements(lists).select("element"), [("x",), ("w",)])
+
+
+def test_an_unsigned_integer_beyond_63_bits_is_an_invalid_value():
+    cells = as_values(pa.chunked_array([[2**63 - 1, 2**63, None]], pa.uint64())).to_pylist()
+    assert cells == [value(2**63 - 1), value("", "invalid") | {"v_str": None}, None]

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from factloom.llm.bpe import BytePairCodec
 from factloom.llm.exact_dedup import find_exact_duplicates
-from factloom.llm.language_id import LanguageIdentifier
+from factloom.llm.language_id import learn_languages
 from factloom.llm.licence_scan import scan_licences
 from factloom.llm.packing import cut_pieces, pack_pieces
 from factloom.llm.page_text import extract_main_text
 from factloom.llm.pseudo_likelihood import score_documents
 from factloom.llm.quality_rules import judge_quality
-from factloom.llm.secret_scan import INFERRED, SecretScanner
+from factloom.llm.secret_scan import INFERRED, learn_secret_formats
 from factloom.llm.simhash import find_near_duplicates
 from factloom.operators.frames import with_costly_columns
 from factloom.plans.warehouse import read_table
@@ -34,7 +34,8 @@ def packed_pieces(spark: SparkSession, warehouse: str, vocabulary: str | None =
 
 def document_licences(spark: SparkSession, warehouse: str) -> DataFrame:
     """Name the licences that each document states."""
-    return scan_licences(read_table(spark, warehouse, "documents")).withColumn("licences", F.array_join("licences", ","))
+    found = scan_licences(read_table(spark, warehouse, "documents"))
+    return found.withColumn("licences", F.array_join("licences", ","))
 
 
 def page_texts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -53,7 +54,7 @@ def document_secrets(spark: SparkSession, warehouse: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     docs = read_table(spark, warehouse, "documents")
-    return docs.select("doc_id", SecretScanner.fit(docs).spans("text").alias("spans")).select(
+    return docs.select("doc_id", learn_secret_formats(docs).spans("text").alias("spans")).select(
         "doc_id",
         *map(count_of, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != INFERRED)), 256).alias("base_sha256"),
@@ -70,14 +71,15 @@ def document_likelihoods(spark: SparkSession, warehouse: str) -> DataFrame:
 def document_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     """Measure each document, and tell whether enough of it is left without its source's boilerplate."""
     verdicts = judge_quality(read_table(spark, warehouse, "documents"))
-    return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint")).drop("removed_lines", "doc_key")
+    n_removed_lines = F.size("removed_lines").cast("bigint")
+    return verdicts.withColumn("n_removed_lines", n_removed_lines).drop("removed_lines", "doc_key")
 
 
 def document_languages(spark: SparkSession, warehouse: str) -> DataFrame:
     """Predict each document's language. A quarter of them is held out of the training, to measure accuracy on."""
     docs = read_table(spark, warehouse, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    identifier = LanguageIdentifier.fit(docs.where(~held_out))
+    identifier = learn_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("found"))
     return found.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 

@@ -56,25 +56,6 @@ class LanguageIdentifier:
     languages: Sequence[Language]
     order: int
 
-    @classmethod
-    def fit(
-        cls, labelled: DataFrame, order: int = 4, bytes_per_language: int = 2 << 20, total_bytes: int = 32 << 20
-    ) -> "LanguageIdentifier":
-        """Learn from `text` and `lang`, each language in a task of its own.
-
-        A language is fitted on a sample of its distinct, whole texts, drawn by hash. The samples hold at most
-        `bytes_per_language` each and `total_bytes` together, which bounds the tasks and the models. Rows without a
-        language or without a letter, and texts larger than a whole sample, teach nothing.
-        """
-        sample = _sample(labelled, bytes_per_language, total_bytes).groupBy("lang")
-        fitted = sample.applyInArrow(lambda texts: _fit_language(texts, order), _MODEL_SCHEMA).toArrow().sort_by("lang")
-        languages = []
-        for name, *cells in zip(*fitted.columns):
-            grams, shares, contexts, backoffs, calibration = (cell.values.to_numpy() for cell in cells)
-            model = KneserNey(SortedTable(grams, shares), SortedTable(contexts, backoffs))
-            languages.append(Language(name.as_py(), model, Calibration(*calibration)))
-        return cls(languages, order)
-
     def identify(self, text: Column | str, max_strangeness: float = 0.6) -> Column:
         """A struct of `lang`, `score`, `cross_entropy` (bits per character) and `rejected` for the whole text.
 
@@ -110,6 +91,25 @@ class LanguageIdentifier:
         return names, entropy, posterior, calibration.strangeness(entropy, n_characters)
 
 
+def learn_languages(
+    labelled: DataFrame, order: int = 4, bytes_per_language: int = 2 << 20, total_bytes: int = 32 << 20
+) -> LanguageIdentifier:
+    """Learn from `text` and `lang`, each language in a task of its own.
+
+    A language is fitted on a sample of its distinct, whole texts, drawn by hash. The samples hold at most
+    `bytes_per_language` each and `total_bytes` together, which bounds the tasks and the models. Rows without a
+    language or without a letter, and texts larger than a whole sample, teach nothing.
+    """
+    sample = _sample(labelled, bytes_per_language, total_bytes).groupBy("lang")
+    fitted = sample.applyInArrow(lambda texts: _fit_language(texts, order), _MODEL_SCHEMA).toArrow().sort_by("lang")
+    languages = []
+    for name, *cells in zip(*fitted.columns):
+        grams, shares, contexts, backoffs, calibration = (cell.values.to_numpy() for cell in cells)
+        model = KneserNey(SortedTable(grams, shares), SortedTable(contexts, backoffs))
+        languages.append(Language(name.as_py(), model, Calibration(*calibration)))
+    return LanguageIdentifier(languages, order)
+
+
 def _sample(labelled: DataFrame, bytes_per_language: int, total_bytes: int) -> DataFrame:
     """Thin each language to about twice its budget without a shuffle, then cut it to the budget exactly."""
     size = F.octet_length("text")

@@ -53,27 +53,6 @@ class MaskedLanguageModel:
     network: WindowNetwork
     weights: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, radius: int = 2, phases: Sequence[int] = (1, 7), epochs: int = 1, rate: float = 0.01
-    ) -> "MaskedLanguageModel":
-        """Count every token of `docs`, then train on every token once per epoch.
-
-        The documents are dealt into parts with the relative sizes `phases`. In each phase all tasks start from the
-        same weights and train on their own documents, and Spark averages the results by the tokens seen. No text is
-        shuffled, so the weights are reproducible for one split of the input and differ slightly between splits.
-        Null and empty texts teach nothing; repeated rows count each time.
-        """
-        texts = docs.select(whole_text().alias("text"), F.pmod(F.xxhash64(document_key()), sum(phases)).alias("lot"))
-        vocabulary = Vocabulary(_count_types(texts.select("text")))
-        network = WindowNetwork(_PADDING_INPUT + 1, _OWN_CLASSES + _N_ENDINGS, radius)
-        model = cls(vocabulary, network, network.initial_weights(vocabulary.class_shares))
-        lots = np.cumsum([0, *phases]).tolist()
-        for number, (first, end) in enumerate(list(zip(lots, lots[1:])) * epochs):
-            part = texts.where(F.col("lot").between(first, end - 1)).select("text")
-            model = model._trained_on(part, rate / (number + 1) ** 0.5)
-        return model
-
     def score(self, text: Column | str) -> Column:
         """A struct of `n_tokens`, `log_likelihood` (natural logarithm) and `perplexity` for the whole text.
 
@@ -107,7 +86,9 @@ class MaskedLanguageModel:
         for start in range(0, len(classes), _BATCH_TOKENS):
             yield Batch(inputs[start : start + _BATCH_TOKENS + 2 * radius], classes[start : start + _BATCH_TOKENS])
 
-    def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedLanguageModel":
+    def trained_on(self, texts: DataFrame, rate: float) -> "MaskedLanguageModel":
+        """The model after one pass over the non-null `text` of every row."""
+
         def train_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = map(_token_types, text_slices(batch["text"] for batch in rows))
             batches = (batch for types, offsets in tokens for batch in self._batches(types, offsets))
@@ -122,9 +103,30 @@ class MaskedLanguageModel:
         return replace(self, weights=weights) if len(weights) else self
 
 
+def train_masked_model(
+    docs: DataFrame, radius: int = 2, phases: Sequence[int] = (1, 7), epochs: int = 1, rate: float = 0.01
+) -> MaskedLanguageModel:
+    """Count every token of `docs`, then train on every token once per epoch.
+
+    The documents are dealt into parts with the relative sizes `phases`. In each phase all tasks start from the
+    same weights and train on their own documents, and Spark averages the results by the tokens seen. No text is
+    shuffled, so the weights are reproducible for one split of the input and differ slightly between splits.
+    Null and empty texts teach nothing; repeated rows count each time.
+    """
+    texts = docs.select(whole_text().alias("text"), F.pmod(F.xxhash64(document_key()), sum(phases)).alias("lot"))
+    vocabulary = Vocabulary(_count_types(texts.select("text")))
+    network = WindowNetwork(_PADDING_INPUT + 1, _OWN_CLASSES + _N_ENDINGS, radius)
+    model = MaskedLanguageModel(vocabulary, network, network.initial_weights(vocabulary.class_shares))
+    lots = np.cumsum([0, *phases]).tolist()
+    for number, (first, end) in enumerate(list(zip(lots, lots[1:])) * epochs):
+        part = texts.where(F.col("lot").between(first, end - 1)).select("text")
+        model = model.trained_on(part, rate / (number + 1) ** 0.5)
+    return model
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Fit a model on `docs`, and give `doc_id` and the fields of its `score` for every row; none for an empty table."""
-    scored = docs.select("doc_id", MaskedLanguageModel.fit(docs).score("text").alias("score"))
+    scored = docs.select("doc_id", train_masked_model(docs).score("text").alias("score"))
     return scored.select("doc_id", "score.*")
 
 

@@ -70,30 +70,13 @@ class SecretScanner:
     prose_bits: np.ndarray
     min_evidence_bits: float
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, labelled: DataFrame | None = None, max_examples: int = 400, min_evidence_bits: float = 20
-    ) -> "SecretScanner":
-        """Learn from every `text` of `docs`, and from `labelled` (`kind`, `value`), by default `specimen_tokens`.
-
-        Credentials of one kind and character set make one format. It is fitted on at most `max_examples` distinct
-        ones, drawn by hash, which bounds its task and its size. Null and repeated credentials teach nothing.
-        A candidate must be `min_evidence_bits` cheaper to write in a format than as prose.
-        """
-        survey = docs.select(whole_text().alias("text")).mapInArrow(_survey, "kind string, value string, pairs array<long>")
-        survey = stage(survey)
-        labelled = specimen_tokens(docs.sparkSession) if labelled is None else labelled
-        credentials = survey.select("kind", "value").unionByName(labelled.select("kind", "value"))
-        return cls(_infer_formats(credentials, max_examples), _prose_bits(survey), min_evidence_bits)
-
     def spans(self, text: Column | str) -> Column:
         """All secrets in the whole text, as structs of `kind`, `start` and `end`, by start and then as in `KINDS`.
 
         Spans may overlap, but an inferred one always covers something new. A null text has none.
         """
-        return map_texts(
-            lambda texts: pa.array(self._find(texts), _SPANS), "array<struct<kind: string, start: long, end: long>>", text
-        )
+        spans_type = "array<struct<kind: string, start: bigint, end: bigint>>"
+        return map_texts(lambda texts: pa.array(self._find(texts), _SPANS), spans_type, text)
 
     def redact(self, text: Column | str, mask: str = "[SECRET]") -> Column:
         """The text with `mask` in place of each stretch of secrets. A clean text is unchanged, and null stays null."""
@@ -127,6 +110,22 @@ class SecretScanner:
         return any(known.explains(candidate, max_bits) for known in self.formats)
 
 
+def learn_secret_formats(
+    docs: DataFrame, labelled: DataFrame | None = None, max_examples: int = 400, min_evidence_bits: float = 20
+) -> SecretScanner:
+    """Learn from every `text` of `docs`, and from `labelled` (`kind`, `value`), by default `specimen_tokens`.
+
+    Credentials of one kind and character set make one format. It is fitted on at most `max_examples` distinct
+    ones, drawn by hash, which bounds its task and its size. Null and repeated credentials teach nothing.
+    A candidate must be `min_evidence_bits` cheaper to write in a format than as prose.
+    """
+    survey = docs.select(whole_text().alias("text")).mapInArrow(_survey, "kind string, value string, pairs array<long>")
+    survey = stage(survey)
+    labelled = specimen_tokens(docs.sparkSession) if labelled is None else labelled
+    credentials = survey.select("kind", "value").unionByName(labelled.select("kind", "value"))
+    return SecretScanner(_infer_formats(credentials, max_examples), _prose_bits(survey), min_evidence_bits)
+
+
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, position = [], 0
     for _, start, end in spans:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from factloom.llm.bpe import BytePairCodec
 from factloom.llm.documents import keep_documents
 from factloom.llm.exact_dedup import find_exact_duplicates
-from factloom.llm.language_id import LanguageIdentifier
+from factloom.llm.language_id import learn_languages
 from factloom.llm.packing import cut_pieces, pack_pieces
-from factloom.llm.secret_scan import SecretScanner
+from factloom.llm.secret_scan import learn_secret_formats
 from factloom.llm.simhash import find_near_duplicates
 from factloom.plans.warehouse import read_table
 from factloom.storage import stage
@@ -20,7 +20,7 @@ from factloom.storage import stage
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that have no letter or are in none of them."""
-    return docs.where(~LanguageIdentifier.fit(docs).identify("text")["rejected"])
+    return docs.where(~learn_languages(docs).identify("text")["rejected"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and bring `n_chars` up to date if there is such a column. No row is dropped."""
-    redacted = SecretScanner.fit(docs).redact("text")
+    redacted = learn_secret_formats(docs).redact("text")
     changes = {"text": redacted}
     if "n_chars" in docs.columns:
         length = F.length(redacted).cast(docs.schema["n_chars"].dataType)

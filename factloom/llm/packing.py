@@ -6,6 +6,7 @@ A document is cut only if it is longer than a sequence. Token ids are held as li
 
 import heapq
 import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,6 +22,9 @@ from factloom.storage import stage_and_count
 
 TOKEN = np.dtype("<u4")
 
+# How many windows with room an overfull one is tried with before a new window is opened.
+_PARTNERS = 192
+
 # The total length of the items in a window, and their numbers.
 Window = tuple[int, list[int]]
 
@@ -96,17 +100,27 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, padding: int = 0
 def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The item numbers of each window, for a balanced partition in which no window exceeds `capacity`.
 
-    The number of windows starts at its lower bound, and rises by as many as the overflow would fill.
+    The number of windows starts at its lower bound. With two or three items to a window, one differencing pass leaves
+    some overfull, so the heaviest is differenced anew with a window that has room, the tightest first. Whenever it
+    exceeds the capacity and none of them can relieve it, the number of windows rises.
     """
     if max(lengths) > capacity:
         raise ValueError(f"A piece of {max(lengths)} tokens cannot fit a sequence of {capacity}")
     n_windows = max(1, math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths))
-    while True:
-        windows = balance(lengths, n_windows)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [items for _, items in windows]
-        n_windows += math.ceil(overflow / capacity)
+    windows = sorted(balance(lengths, n_windows))
+    while windows[-1][0] > capacity:
+        load, items = windows.pop()
+        roomy = windows[: bisect_left(windows, (2 * capacity - load + 1,))]
+        for partner in [*reversed(roomy[:: len(roomy) // _PARTNERS + 1]), (0, [])]:
+            pooled = items + partner[1]
+            halves = balance([lengths[item] for item in pooled], 2)
+            if max(halves)[0] < load:
+                break
+        if partner[1]:
+            windows.remove(partner)
+        for half_load, places in halves:
+            insort(windows, (half_load, [pooled[place] for place in places]))
+    return [items for _, items in windows]
 
 
 def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
@@ -118,8 +132,8 @@ def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
     """
     queue = sorted((-length, item, length, [(length, [item])]) for item, length in enumerate(lengths))
     while len(queue) > 1:
-        (_, item, heaviest, windows), (_, _, _, others) = heapq.heappop(queue), queue[0]
-        heaviest = max(heaviest, queue[0][2])
+        (_, item, heaviest, windows), (_, _, others_heaviest, others) = heapq.heappop(queue), heapq.heappop(queue)
+        heaviest = max(heaviest, others_heaviest)
         if len(windows) < len(others):
             windows, others = others, windows
         # The heaviest windows of each side face the other's empty ones; only the lightest have to share.
@@ -132,5 +146,5 @@ def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
         for window in others:
             heapq.heappush(windows, window)
         lightest = windows[0][0] if len(windows) == n_windows else 0
-        heapq.heapreplace(queue, (lightest - heaviest, item, heaviest, windows))
+        heapq.heappush(queue, (lightest - heaviest, item, heaviest, windows))
     return queue[0][3]

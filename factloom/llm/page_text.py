@@ -30,12 +30,12 @@ _UNPACKED_PAGES = 256
 _MIN_ARTICLE_SHARE = 1 / 3
 
 
-def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, n_neighbours: int = 4) -> DataFrame:
     """`page_id`, `url`, `text` and `n_shared_lines` (those deleted by differencing) for every row of `pages`.
 
-    A page is compared with the `reach` pages before and after it in the path order of its host. A line goes if one of
-    them shares it. Inside a marked article, where two pages may quote the same sentence, it goes only if all
-    `2 * reach` do. Versions of one story, with equal title and longest line, are never each other's neighbours.
+    A page is compared with the `n_neighbours` pages nearest to it in the path order of its host. A line goes if one of
+    them shares it. Inside a marked article, where two pages may quote the same sentence, it goes only if that
+    many do. Versions of one story, with equal title and longest line, are never each other's neighbours.
     Blocks are joined by an empty line.
 
     Null or empty `html` gives the empty text. A page with a null URL, or alone on its host, has no neighbours.
@@ -44,13 +44,13 @@ def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     host = F.lower(F.regexp_extract("url", _URL, 1)).alias("host")
     outline = map_texts(_outlines, "struct<story: long, hashes: array<long>>", "html").alias("outline")
     outlines = pages.where(host != "").select(host, F.regexp_extract("url", _URL, 2).alias("path"), outline)
-    neighbours = _neighbours(outlines.select(F.xxhash64("host").alias("host"), "path", "outline.*"), reach)
+    neighbours = _neighbours(outlines.select(F.xxhash64("host").alias("host"), "path", "outline.*"), n_neighbours)
 
     # Reading the pages again costs less than keeping a copy of their text, which is shuffled once, compressed.
     parsed = map_texts(_packed_pages, "struct<story: long, packed: binary>", "html").alias("parsed")
     rows = pages.select("page_id", "url", F.xxhash64(host).alias("host"), parsed)
     rows = join_summary(rows.select("page_id", "url", "host", "parsed.*"), neighbours, ["host", "story"])
-    return rows.withColumn("main", _difference(2 * reach)).select("page_id", "url", "main.*")
+    return rows.withColumn("main", _difference(n_neighbours)).select("page_id", "url", "main.*")
 
 
 def main_text(page: Page, neighbours: Sequence[Sequence[int]], quorum: int) -> tuple[str, int]:
@@ -66,7 +66,7 @@ def main_text(page: Page, neighbours: Sequence[Sequence[int]], quorum: int) -> t
 
 
 def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
-    """For each `host` and `story`, the line hashes of the stories around it.
+    """For each `host` and `story`, the line hashes of the `reach` nearest stories.
 
     One host may hold much of the web, so there is no window per host. The stories are sorted across the cluster and
     numbered, and a window covers a fixed block of numbers and the few on either side of it.
@@ -78,10 +78,10 @@ def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
 
     home, *others = (F.floor((F.col("rank") + step) / max(_WINDOW_PAGES, reach)) for step in (0, -reach, reach))
     around = Window.partitionBy("host", "block").orderBy("rank")
-    nearest = F.array(*(F.lead("hashes", step).over(around) for step in range(-reach, reach + 1) if step))
+    nearest = F.array(*(F.lead("hashes", side * step).over(around) for step in range(1, reach + 1) for side in (-1, 1)))
     blocks = numbered.withColumn("block", F.explode(F.array_distinct(F.array(home, *others))))
     paired = blocks.withColumn("neighbours", nearest).where(F.col("block") == home)
-    return paired.select("host", "story", F.array_compact("neighbours").alias("neighbours"))
+    return paired.select("host", "story", F.slice(F.array_compact("neighbours"), 1, reach).alias("neighbours"))
 
 
 def _difference(quorum: int) -> Column:

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 # The accepted precisions, each with the length at which it cuts `YYYY-MM-DD HH:MM:SS`.
 PRECISION_LENGTHS = {"year": 4, "month": 7, "day": 10, "minute": 16, "second": 19}
 
+# The units in which a time may be counted since 1970, each with its counts per second.
+EPOCH_UNITS = {"epoch_s": 1, "epoch_ms": 10**3, "epoch_us": 10**6, "epoch_ns": 10**9}
+
 # The five accepted shapes of a time, in ASCII digits.
 _SHAPE = r"\A[0-9]{4}(-[0-9]{2}(-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?)?)?\z"
 
+_ISO = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(?:(:[0-9]{2})(?:\.[0-9]++)?)?Z?\z"
+
 _IN_RANGE = r"\A(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(?!00)[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -34,6 +39,31 @@ def datetime_text(time: Column, precision: str | None = None) -> Column:
     return F.substring(text, 1, PRECISION_LENGTHS[precision])
 
 
+def from_iso(text: Column) -> Column:
+    """An ISO 8601 time without its `T`, its fraction of a second and its `Z`. Any other text is unchanged."""
+    return F.regexp_replace(text, _ISO, "$1 $2$3")
+
+
+def epoch_text(count: Column, per_second: Column) -> Column:
+    """An integer count since 1970 as `YYYY-MM-DD HH:MM:SS` in UTC, plus any fraction without trailing zeros."""
+    rest = F.pmod(count, per_second)
+    seconds = F.call_function("div", count - rest, per_second)
+    moment = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    nanoseconds = F.lpad(F.call_function("div", rest * 10**9, per_second).cast("string"), 9, "0")
+    text = F.concat_ws(".", moment, F.when(rest > 0, F.rtrim(nanoseconds, F.lit("0"))))
+    # A count far beyond the year 9999 stays a number, which validation then rejects.
+    return F.when((count / per_second).between(-1e12, 1e12), text).otherwise(count.cast("string"))
+
+
+def read_time(time: Column, time_format: str | None = None, precision: str | None = None) -> Column:
+    """A source's time as record time. `time_format` is `iso` or one of `EPOCH_UNITS`; by default the text counts."""
+    if time_format in EPOCH_UNITS:
+        time = F.coalesce(epoch_text(time.try_cast("bigint"), F.lit(EPOCH_UNITS[time_format])), time.cast("string"))
+    elif time_format not in (None, "iso"):
+        raise ValueError(f"time_format must be one of {['iso', *EPOCH_UNITS]}, not {time_format!r}")
+    return datetime_text(from_iso(time.cast("string")) if time_format else time, precision)
+
+
 def precision_of(datetime: Column) -> Column:
     """The name of the time's precision, or null if it is malformed."""
     names = F.create_map(*(F.lit(part) for name, length in PRECISION_LENGTHS.items() for part in (length, name)))

@@ -1,4 +1,4 @@
-"""Apply a delivery to a model that is saved in a folder.
+"""Merge delivered entities and attributes into a model that is saved in a folder.
 
 The merged tables are published in one commit. A merge that stops midway changes nothing, and one that is run
 again changes nothing more.
@@ -7,16 +7,14 @@ again changes nothing more.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.model import Model
-from factloom.operators.frames import spread, union_all
-from factloom.operators.groups import split_off_repeats, with_membership
+from factloom.operators.frames import union_all
+from factloom.operators.groups import with_membership
 from factloom.quality.checks import failing, flag, passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, normalise
-from factloom.quality.records import flag_staged_orphans, judge_rows
 from factloom.quality.validation import quarantined
-from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension
+from factloom.schema import ATTRIBUTE, ENTITY, Dimension
 from factloom.session import concurrently
-from factloom.storage import TableFolder, stage
+from factloom.storage import TableFolder, Write, scratch_scope, stage
 
 
 def merge_dimensions(spark: SparkSession, folder: str, entity: DataFrame, attribute: DataFrame) -> TableFolder:
@@ -27,15 +25,18 @@ def merge_dimensions(spark: SparkSession, folder: str, entity: DataFrame, attrib
     """
     stored = TableFolder(spark, folder)
 
-    def merge(dimension: Dimension, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def merge(dimension: Dimension, delivered: DataFrame) -> tuple[Write, DataFrame]:
         current = stored.read(dimension.table)
         judged = stage(judge_newcomers(delivered, current, dimension))
         inserted = passing(judged).select(*dimension.columns).withColumn("delivered_pos", F.col(dimension.pos))
-        inserted = inserted.withColumn(dimension.pos, _after(current, inserted, dimension.pos))
-        return union_all([current, inserted]), quarantined(failing(judged), dimension.table)
+        inserted = inserted.withColumn(dimension.pos, positions_after(current, inserted, dimension.pos))
+        return Write(inserted), quarantined(failing(judged), dimension.table)
 
-    merged, left_out = zip(*concurrently(spark, [lambda: merge(ENTITY, entity), lambda: merge(ATTRIBUTE, attribute)]))
-    return stored.replace({"entity": merged[0], "attribute": merged[1], "not_inserted": union_all(left_out)})
+    with scratch_scope():
+        both = [lambda: merge(ENTITY, entity), lambda: merge(ATTRIBUTE, attribute)]
+        added, left_out = zip(*concurrently(spark, both))
+        writes = {"entity": added[0], "attribute": added[1], "not_inserted": Write(union_all(left_out), None)}
+        return stored.commit(writes)
 
 
 def judge_newcomers(delivered: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -51,44 +52,7 @@ def judge_newcomers(delivered: DataFrame, stored: DataFrame, dimension: Dimensio
     return flag(rows, {f"{dimension.name}_stored": F.col("_name_is_stored")}).drop("_id_is_stored", "_name_is_stored")
 
 
-def upsert_records(spark: SparkSession, folder: str, delivery: DataFrame) -> Model:
-    """Apply new and restated records, leaving one value per key, and return the updated model.
-
-    Faulty rows, rows without a value and rows with unknown ids go to the model's quarantine; none deletes anything.
-    """
-    model = Model.open(spark, folder)
-    listed = {ENTITY: model.entity, ATTRIBUTE: model.attribute}
-    judged = flag_staged_orphans(stage(judge_rows(spread(delivery))), listed)
-    merged = merge_records(model.record, passing(judged))
-    TableFolder(spark, folder).replace({"record": merged, "quarantine": quarantined(failing(judged), "record")})
-    return Model.open(spark, folder)
-
-
-def merge_records(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One record per key: the last accepted row or else the last stored one, with the `action` taken.
-
-    Rows that are alone with their key pass straight through. For the others, one aggregate does the work of two
-    de-duplications and an outer join.
-    """
-    row = F.struct("record_pos", "record_value")
-    appended = accepted.withColumn("record_pos", _after(stored, accepted, "record_pos"))
-    sides = union_all([stored.select(*RECORD_KEY, row.alias("old")), appended.select(*RECORD_KEY, row.alias("new"))])
-    alone, contested = split_off_repeats(sides, RECORD_KEY)
-    settled = contested.groupBy(*RECORD_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new") | F.equal_null("old.record_value", "new.record_value"), "kept")
-        .otherwise("updated")
-    )
-    return alone.unionByName(settled).select(
-        F.coalesce("old.record_pos", "new.record_pos").alias("record_pos"),
-        *RECORD_KEY,
-        action.alias("action"),
-        F.coalesce("new.record_value", "old.record_value").alias("record_value"),
-    )
-
-
-def _after(stored: DataFrame, delivered: DataFrame, pos: str) -> Column:
+def positions_after(stored: DataFrame, delivered: DataFrame, pos: str) -> Column:
     """The delivered positions, shifted to lie after every stored one."""
     ends = union_all([stored.select(F.col(pos).alias("stored")), delivered.select(F.col(pos).alias("delivered"))])
     last_stored, first_delivered = ends.agg(F.max("stored"), F.min("delivered")).first()

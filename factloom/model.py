@@ -1,19 +1,18 @@
 """A model: three tables, and the questions that can be asked of them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom import layout
 from factloom.functions.ids import canonical_id
 from factloom.lookup import find_ids
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
-from factloom.session import concurrently
-from factloom.storage import TableFolder
+from factloom.storage import TableFolder, Write
 
 ANSWER_COLUMNS = ("datetime", "entity_name", "attribute_name", "record_value")
 
@@ -115,27 +114,30 @@ class Model:
         """The entity or the attribute table."""
         return getattr(self, dimension.table)
 
-    def save(self, folder: str) -> "Model":
+    def save(self, folder: str, period: str | None = None) -> "Model":
         """Write the tables as Parquet, replacing any earlier model in one step, and return the saved model.
 
-        Records are sorted within each file, without a shuffle, so that Parquet statistics let a query skip
-        the attributes and entities that it does not ask for.
+        Records are partitioned by `period` (`year`, `month` or `day`; by default, what suits their number) and
+        clustered by entity; see `layout`.
         """
-        record = self.record.sortWithinPartitions("attribute_uuid", "entity_uuid", "datetime")
-        tables = Tables(self.entity, self.attribute, record)._asdict()
-        if self.quarantine is not None:
-            tables["quarantine"] = self.quarantine
-        stored = TableFolder(self.record.sparkSession, folder).replace(tables)
-        return Model(**{name: stored.read(name) for name in tables}, warnings=self.warnings)
+        has_positions = "record_pos" in self.record.columns
+        n_records, last_pos = self.record.agg(F.count("*"), F.max("record_pos" if has_positions else F.lit(0))).first()
+        period = period or layout.period_for(n_records)
+        tables = Tables(self.entity, self.attribute, layout.clustered(self.record, period))._asdict()
+        tables |= {"quarantine": self.quarantine, "changes": None}
+        writes = {name: None if rows is None else Write(rows, None) for name, rows in tables.items()}
+        stored = TableFolder(self.record.sparkSession, folder)
+        stored.commit(writes, period=period, last_record_pos=last_pos or 0)
+        return replace(self._read(stored), warnings=self.warnings)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that was last saved in `folder`."""
-        stored = TableFolder(spark, folder)
-        names = list(Tables._fields)
-        if any("quarantine" in commit.tables for commit in stored.commits_of("record")):
-            names.append("quarantine")
-        return cls(*concurrently(spark, [partial(stored.read, name) for name in names]))
+        return cls._read(TableFolder(spark, folder))
+
+    @classmethod
+    def _read(cls, stored: TableFolder) -> "Model":
+        return cls(*map(stored.read, Tables._fields), stored.read("quarantine") if stored.has("quarantine") else None)
 
     def _names(self, dimension: Dimension) -> DataFrame:
         return self.dimension(dimension).select(dimension.uuid, dimension.name)

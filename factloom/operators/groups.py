@@ -49,14 +49,3 @@ def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     digest = F.xxhash64(*keys)
     digests = stage(others.select(digest.alias("_digest")).distinct())
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
-
-
-def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that are certainly alone with their key, and the rest, so that only the rest need be shuffled whole.
-
-    As in `rows_matching`, hashes stand in for the keys; a collision only sends a lone row with the rest.
-    """
-    digest = F.xxhash64(*keys)
-    repeated = stage(rows.groupBy(digest.alias("_digest")).count().where("count > 1").drop("count"))
-    matches = digest == F.col("_digest")
-    return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")

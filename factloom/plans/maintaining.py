@@ -6,15 +6,20 @@ The warehouse is only read. A merge works on the model in `output`, which starts
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.analytics.current import current_records
 from factloom.functions.values import flatten_value
+from factloom.lookup import with_first_name
 from factloom.maintenance.aliases import find_aliases, repoint_records
 from factloom.maintenance.comparisons import conflicts, delivery_diff
-from factloom.maintenance.merges import merge_dimensions, upsert_records
+from factloom.maintenance.merges import merge_dimensions
+from factloom.maintenance.upserts import extend_model, upsert_records
+from factloom.model import Model
 from factloom.operators.frames import union_all
+from factloom.plans.source_kinds import all_sources
 from factloom.plans.warehouse import output_path, publish, read_table, read_tables, stored_model
 from factloom.quality.checks import failing, passing
 from factloom.quality.validation import quarantined
-from factloom.schema import DIMENSIONS, RECORD_KEY
+from factloom.schema import DIMENSIONS, KEYS_AND_NAMES, RECORD_KEY
 from factloom.storage import TableFolder
 
 
@@ -30,7 +35,7 @@ def source_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def merge_model_dimensions(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Insert the new entities and attributes of the delivery, and list the merged tables with each row's origin."""
-    folder = _working_copy(spark, warehouse, output, "entity", "attribute")
+    folder = _dimension_copy(spark, warehouse, output)
     merged = merge_dimensions(spark, folder, *read_tables(spark, warehouse, "raw_entities", "raw_attributes"))
     return union_all(
         merged.read(dimension.table).select(
@@ -47,9 +52,17 @@ def merge_model_dimensions(spark: SparkSession, warehouse: str, output: str | No
 
 def upsert_model_records(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Apply the delivered records, leaving one value per key, and list each key with the action taken."""
-    folder = _working_copy(spark, warehouse, output, "entity", "attribute", "record")
-    model = upsert_records(spark, folder, read_table(spark, warehouse, "raw_records"))
-    return flatten_value(model.record.select(*RECORD_KEY, "action", "record_value"))
+    upsert = upsert_records(spark, _model_copy(spark, warehouse, output), read_table(spark, warehouse, "raw_records"))
+    return flatten_value(upsert.actions().select(*RECORD_KEY, "action", "record_value"))
+
+
+def extend_stored_model(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Add filings, readings and sites to the stored model, reusing its ids, and list each key with the action taken."""
+    upsert = extend_model(spark, _model_copy(spark, warehouse, output), all_sources(spark, warehouse))
+    records = upsert.actions()
+    for dimension in DIMENSIONS:
+        records = with_first_name(records, upsert.model.dimension(dimension), dimension)
+    return flatten_value(records.select(*KEYS_AND_NAMES, "action", "record_value"))
 
 
 def resolve_entity_aliases(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -68,9 +81,20 @@ def repoint_alias_records(spark: SparkSession, warehouse: str, output: str | Non
     return written.read("record").select(*RECORD_KEY, "record_pos", "original_uuid", "n_rows")
 
 
-def _working_copy(spark: SparkSession, warehouse: str, output: str | None, *tables: str) -> str:
-    """The output folder, with a copy of those stored tables that an earlier run has not left there."""
+def _dimension_copy(spark: SparkSession, warehouse: str, output: str | None) -> str:
+    """The output folder, with a copy of the stored dimensions unless an earlier run has left them there."""
+    copy = TableFolder(spark, output_path(spark, output, "model"))
+    if not copy.has("entity"):
+        model = stored_model(spark, warehouse)
+        copy.replace({"entity": model.entity, "attribute": model.attribute})
+    return copy.path
+
+
+def _model_copy(spark: SparkSession, warehouse: str, output: str | None) -> str:
+    """The same for the whole model. Repeated stored keys are settled here, once, so that no upsert has to look."""
     copy = TableFolder(spark, output_path(spark, output, "model"))
-    model = stored_model(spark, warehouse)
-    absent = {table: getattr(model, table) for table in tables if not copy.commits_of(table)}
-    return copy.replace(absent).path if absent else copy.path
+    if not copy.has("record"):
+        model = stored_model(spark, warehouse)
+        entity, attribute = (copy.read(d.table) if copy.has(d.table) else model.dimension(d) for d in DIMENSIONS)
+        Model(entity, attribute, current_records(model.record)).save(copy.path)
+    return copy.path

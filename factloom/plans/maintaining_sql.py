@@ -10,8 +10,10 @@ from factloom.plans.terms_sql import (
     for_both_dimensions,
     well_formed,
 )
+from factloom.plans.transforming_sql import TRANSFORM_SOURCES
 
 _KEY = "datetime, entity_uuid, attribute_uuid"
+_CELL = "struct_pack(kind, v_float, v_int, v_str, v_bool, v_bytes, v_list) AS cell"
 
 _USABLE = f"""(
     FROM (SELECT * REPLACE ({canonical("entity_uuid")} AS entity_uuid,
@@ -62,6 +64,31 @@ UPSERT_MODEL_RECORDS = f"""
         FROM accepted d FULL JOIN {COUNTING_RECORDS} s USING ({_KEY}))
     SELECT {_KEY}, action, {VALUE_COLUMNS} FROM merged"""
 
+EXTEND_STORED_MODEL = f"""
+    WITH entity_ids AS (SELECT entity_name, arg_min(entity_uuid, entity_pos) AS id FROM model_entities GROUP BY ALL),
+    attribute_ids AS (
+        SELECT attribute_name, arg_min(attribute_uuid, attribute_pos) AS id FROM model_attributes GROUP BY ALL),
+    delivered AS (
+        FROM (SELECT t.* REPLACE (coalesce(e.id, entity_uuid) AS entity_uuid,
+                                  coalesce(a.id, attribute_uuid) AS attribute_uuid)
+              FROM ({TRANSFORM_SOURCES}) t
+              LEFT JOIN entity_ids e USING (entity_name) LEFT JOIN attribute_ids a USING (attribute_name))
+        QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1),
+    merged AS (
+        SELECT {_KEY}, entity_name, attribute_name, coalesce(d.cell, s.cell) AS cell,
+               CASE WHEN s.cell IS NULL THEN 'inserted'
+                    WHEN d.cell IS NOT NULL AND d.cell IS DISTINCT FROM s.cell THEN 'updated'
+                    ELSE 'kept' END AS action
+        FROM (SELECT *, {_CELL} FROM delivered) d
+        FULL JOIN (SELECT *, {_CELL} FROM (SELECT {_KEY}, {VALUE_COLUMNS} FROM {COUNTING_RECORDS})) s USING ({_KEY}))
+    SELECT datetime, entity_uuid, coalesce(e.name, entity_name) AS entity_name,
+           attribute_uuid, coalesce(a.name, attribute_name) AS attribute_name, action, cell.*
+    FROM merged
+    LEFT JOIN (SELECT entity_uuid, arg_min(entity_name, entity_pos) AS name FROM model_entities GROUP BY ALL) e
+        USING (entity_uuid)
+    LEFT JOIN (SELECT attribute_uuid, arg_min(attribute_name, attribute_pos) AS name
+               FROM model_attributes GROUP BY ALL) a USING (attribute_uuid)"""
+
 RESOLVE_ENTITY_ALIASES = f"""
     WITH RECURSIVE listed AS (
         SELECT {canonical("entity_uuid")} AS id, entity_name AS name, min(entity_pos) AS pos

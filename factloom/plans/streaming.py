@@ -1,56 +1,79 @@
-"""Streaming jobs, backfilled from the warehouse's tables in several batches and with one restart."""
+"""Streaming jobs. Each takes the Parquet files in the folder `inbox`, or else backfills from the warehouse's table.
+
+Run again on the same `output`, a job goes on from where it stopped and takes only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.values import flatten_value
 from factloom.operators.frames import union_all
-from factloom.plans.warehouse import FILING_SCHEMA, output_path, read_table, read_tables, stored_model
+from factloom.plans.warehouse import FILING_SCHEMA, output_path, read_table, stored_model, table_path
+from factloom.streaming.inbox import backfill, drain
 from factloom.streaming.intake import FileIngest, RecordGate
+from factloom.streaming.job import StreamJob
 from factloom.streaming.readings import DailyStats, EntityRegister, LatestValues, ReadingUpsert
-from factloom.streaming.replay import replay
 
 
-def stream_ingest_files(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load source files of all four formats as they arrive, each exactly once, and give the landing table."""
     job = FileIngest(spark, output_path(spark, output, "landed files"), FILING_SCHEMA)
-    replay(read_table(spark, warehouse, "source_files"), job)
+    _feed(job, warehouse, "source_files", inbox)
     return job.rows().drop("row_label")
 
 
-def stream_validate_records(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_validate_records(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Route arriving records to the accepted table or to quarantine, and give each record's verdict."""
     job = RecordGate(spark, output_path(spark, output, "routed records"), stored_model(spark, warehouse))
-    replay(read_table(spark, warehouse, "raw_records"), job)
+    _feed(job, warehouse, "raw_records", inbox)
     verdict = F.coalesce(F.regexp_replace("verdict", "^record_", ""), F.lit("accepted"))
     routed = union_all([job.accepted(), job.quarantine()])
     return routed.select("record_pos", "source_id", "entity_uuid", "attribute_uuid", verdict.alias("verdict"))
 
 
-def stream_upsert_readings(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_upsert_readings(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep a record table current from a feed with redeliveries, late rows and corrections."""
     job = ReadingUpsert(spark, output_path(spark, output, "upserted readings"))
-    replay(read_table(spark, warehouse, "source_long"), job)
+    _feed(job, warehouse, "source_long", inbox)
     return flatten_value(job.records(), ("float", "int", "str", "bool", "list"))
 
 
-def stream_register_entities(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_register_entities(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Register the entities that the feed mentions and the stored model does not know."""
-    feed, known = read_tables(spark, warehouse, "source_long", "model_entities")
+    known = read_table(spark, warehouse, "model_entities")
     job = EntityRegister(spark, output_path(spark, output, "new entities"), known)
-    replay(feed, job)
+    _feed(job, warehouse, "source_long", inbox)
     return job.result()
 
 
-def stream_latest_values(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_latest_values(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Maintain the current value of every entity and attribute from a feed that arrives out of order."""
     job = LatestValues(spark, output_path(spark, output, "latest values"))
-    replay(read_table(spark, warehouse, "source_long"), job)
+    _feed(job, warehouse, "source_long", inbox)
     return job.result()
 
 
-def stream_daily_stats(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def stream_daily_stats(
+    spark: SparkSession, warehouse: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Watch the feed's volume, lateness and range of values per attribute and day of observation."""
     job = DailyStats(spark, output_path(spark, output, "daily figures"))
-    replay(read_table(spark, warehouse, "source_long"), job)
+    _feed(job, warehouse, "source_long", inbox)
     return job.result()
+
+
+def _feed(job: StreamJob, warehouse: str, table: str, inbox: str | None) -> None:
+    if inbox:
+        drain(job, inbox, read_table(job.spark, warehouse, table).schema)
+    else:
+        backfill(job, table_path(warehouse, table))

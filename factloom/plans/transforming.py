@@ -8,70 +8,50 @@ from pyspark.sql import functions as F
 from factloom.functions.datetimes import datetime_text
 from factloom.functions.values import flatten_value
 from factloom.model import Model
+from factloom.operators.frames import union_all
 from factloom.operators.groups import keep_first
-from factloom.plans.warehouse import FILING_SCHEMA, output_path, publish, read_table, read_tables, source_files
-from factloom.schema import ATTRIBUTE, ENTITY, KINDS, Tables
+from factloom.plans.source_kinds import FILINGS, all_sources
+from factloom.plans.warehouse import (
+    FILING_SCHEMA,
+    output_path,
+    publish,
+    read_table,
+    read_tables,
+    source_files,
+    stored_model,
+)
+from factloom.schema import ATTRIBUTE, ENTITY, KEYS_AND_NAMES, KINDS
 from factloom.sources.deliveries import read_cells, read_delivery
+from factloom.sources.landing import typed_by_column
 from factloom.sources.source import Source
-from factloom.storage import stage
+from factloom.storage import scratch_scope, stage
 from factloom.streaming.readings import READINGS
 from factloom.transforms.build import build_model, transform, union_sources
-from factloom.transforms.mappings import LongMapping, WideMapping, dimension_table
+from factloom.transforms.mappings import dimension_table
 from factloom.transforms.names import name_register
-from factloom.transforms.registry import register_transformation
-from factloom.transforms.unmapped import choose_roles, tables_by_roles
-
-FILINGS = WideMapping(
-    entity="name",
-    datetime="period",
-    values=("revenue", "staff", "status", "listed", "tags", "logo"),
-    description="description",
-    position="row_pos",
-)
-FILED_FILINGS = WideMapping("name", "period", values=("revenue", "staff", "status", "listed"), position="file_id")
-ORDERS = WideMapping("customer", "day", description="segment", position="position")
-
-_KEYS_AND_NAMES = ("datetime", "entity_uuid", "entity_name", "attribute_uuid", "attribute_name")
-
-
-def site_tables(sites: DataFrame) -> Tables:
-    """A hand-written transformation: each site's area, position and gauge readings, named by the site's number."""
-    figures = {"area": "area", "lat": "place.lat", "lon": "place.lon"}
-    fixed = [F.expr(f"struct('{name}' AS name, double({path}) AS reading)") for name, path in figures.items()]
-    measures = F.concat(F.array(*fixed), F.coalesce("gauges", F.array()))
-    return LongMapping("site_no", "name", "surveyed_on", "reading")(sites.select("*", F.inline(measures)))
-
-
-register_transformation("filings", FILINGS)
-register_transformation("filed_filings", FILED_FILINGS)
-register_transformation("orders", ORDERS)
-register_transformation("readings", READINGS)
-register_transformation("sites", site_tables)
+from factloom.transforms.roles import choose_roles
+from factloom.transforms.unmapped import tables_by_roles, without_records
 
 
 def transform_sources(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Build and save one model from filings, readings and sites, and list its records."""
-    wide, long, sites = read_tables(spark, warehouse, "source_wide", "source_long", "source_sites")
-    model = transform([Source("filings", wide), Source("readings", long), Source("sites", sites)])
-    return _listing(model.save(output_path(spark, output, "model")))
+    return _listing(_saved(spark, all_sources(spark, warehouse), output))
 
 
 def transform_wide(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Build and save a model from filings, whose columns become attributes, and list its records."""
-    model = transform([Source("filings", read_table(spark, warehouse, "source_wide"))])
-    return _listing(model.save(output_path(spark, output, "model")))
+    return _listing(_saved(spark, [Source("filings", read_table(spark, warehouse, "source_wide"))], output))
 
 
 def transform_long(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Build and save a model from readings with JSON values of mixed types, and list its records."""
-    model = transform([Source("readings", read_table(spark, warehouse, "source_long"))])
-    return _listing(model.save(output_path(spark, output, "model")), ("float", "int", "str", "bool", "list"))
+    model = _saved(spark, [Source("readings", read_table(spark, warehouse, "source_long"))], output)
+    return _listing(model, ("float", "int", "str", "bool", "list"))
 
 
 def transform_custom(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Build and save a model from nested site rows through a user's own transformation, and list its records."""
-    model = transform([Source("sites", read_table(spark, warehouse, "source_sites"))])
-    return _listing(model.save(output_path(spark, output, "model")), ("float",))
+    return _listing(_saved(spark, [Source("sites", read_table(spark, warehouse, "source_sites"))], output), ("float",))
 
 
 def transform_files(
@@ -79,9 +59,10 @@ def transform_files(
 ) -> DataFrame:
     """Build and save a model from filings in CSV, Parquet, XLSX and JSON files, and list its records by file."""
     folder = output_path(spark, output, "model")
-    delivery = read_delivery(source_files(spark, warehouse, files), FILING_SCHEMA)
-    publish(spark, folder, "file problems", problems=delivery.problems)
-    model = transform([Source("filed_filings", delivery.rows)]).save(folder)
+    with scratch_scope():
+        delivery = read_delivery(source_files(spark, warehouse, files), FILING_SCHEMA)
+        publish(spark, folder, "file problems", problems=delivery.problems)
+        model = _saved(spark, [Source("filed_filings", delivery.rows)], folder)
     return _listing(model, ("float", "int", "str", "bool"), origin="file_id")
 
 
@@ -89,11 +70,15 @@ def transform_unmapped_source(
     spark: SparkSession, warehouse: str, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Build and save a model from files of unknown layout, with the role chosen for each column, and list it."""
-    folder = output_path(spark, output, "model")
-    cells, problems = read_cells(source_files(spark, warehouse, files))
-    roles = publish(spark, folder, "column roles", roles=choose_roles(cells), problems=problems).read("roles")
-    model = build_model(union_sources([tables_by_roles(cells, roles)])).save(folder)
-    return _listing(model, origin="file_id")
+    return _from_unmapped(source_files(spark, warehouse, files), None, output)
+
+
+def transform_unmapped_files(
+    spark: SparkSession, warehouse: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Build and save a model from files that each have their own layout, with the stored names as evidence."""
+    delivery = source_files(spark, warehouse, files, "unmapped_files")
+    return _from_unmapped(delivery, stored_model(spark, warehouse), output)
 
 
 def transform_and_query(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -129,6 +114,23 @@ def mint_ids(spark: SparkSession, warehouse: str) -> DataFrame:
     return entities.union(name_register([filings.attribute, readings.attribute, gauges], ATTRIBUTE))
 
 
+def _saved(spark: SparkSession, sources: Sequence[Source], output: str | None) -> Model:
+    with scratch_scope():
+        return transform(sources).save(output_path(spark, output, "model"))
+
+
+def _from_unmapped(files: DataFrame, known: Model | None, output: str | None) -> DataFrame:
+    folder = output_path(files.sparkSession, output, "model")
+    with scratch_scope():
+        cells, problems = read_cells(files)
+        cells = stage(typed_by_column(cells, unify_csv=False))
+        roles = choose_roles(cells, known)
+        model = build_model(union_sources([tables_by_roles(cells, roles)])).save(folder)
+        problems = union_all([problems, without_records(files, problems, model.record)])
+        publish(files.sparkSession, folder, "column roles", roles=roles, problems=problems)
+    return _listing(model, origin="file_id")
+
+
 def _listing(model: Model, kinds: Sequence[str] = KINDS, origin: str | None = None) -> DataFrame:
     provenance = [F.col("origin").alias(origin)] if origin else []
-    return flatten_value(model.with_names(model.record).select(*_KEYS_AND_NAMES, *provenance, "record_value"), kinds)
+    return flatten_value(model.with_names(model.record).select(*KEYS_AND_NAMES, *provenance, "record_value"), kinds)

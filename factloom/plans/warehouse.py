@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factloom.model import Model
 from factloom.schema import Tables
 from factloom.session import concurrently
-from factloom.sources.deliveries import files_in_folder
+from factloom.sources.folders import files_in_folder
 from factloom.storage import TableFolder, new_folder
 
 logger = logging.getLogger(__name__)
@@ -17,8 +17,12 @@ logger = logging.getLogger(__name__)
 FILING_SCHEMA = "name string, period string, revenue double, staff bigint, status string, listed boolean"
 
 
+def table_path(warehouse: str, name: str) -> str:
+    return f"{warehouse}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/{name}.parquet")
+    return spark.read.parquet(table_path(warehouse, name))
 
 
 def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
@@ -35,9 +39,11 @@ def delivered_tables(spark: SparkSession, warehouse: str) -> Tables:
     return Tables(*read_tables(spark, warehouse, "raw_entities", "raw_attributes", "raw_records"))
 
 
-def source_files(spark: SparkSession, warehouse: str, folder: str | None = None) -> DataFrame:
+def source_files(
+    spark: SparkSession, warehouse: str, folder: str | None = None, table: str = "source_files"
+) -> DataFrame:
     """The files below `folder` if one is given, or else those in the warehouse's table of files."""
-    return files_in_folder(spark, folder) if folder else read_table(spark, warehouse, "source_files")
+    return files_in_folder(spark, folder) if folder else read_table(spark, warehouse, table)
 
 
 def output_path(spark: SparkSession, output: str | None, purpose: str) -> str:

@@ -10,7 +10,7 @@ from factloom.functions.datetimes import is_well_formed
 from factloom.functions.ids import canonical_id
 from factloom.functions.values import value_is_allowed, value_is_missing
 from factloom.operators.frames import with_costly_columns
-from factloom.operators.groups import with_membership
+from factloom.operators.groups import join_summary, with_membership
 from factloom.quality.checks import flag, passing
 from factloom.schema import RECORD_KEY, SERIES_KEY, Dimension
 from factloom.session import concurrently
@@ -77,11 +77,11 @@ def judge_records(
 def flag_orphans(judged: DataFrame, listed: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Flag records whose id is not in its dimension, in the order of `listed`, by joining them to each dimension.
 
-    Nothing is written, which suits a micro-batch.
+    Each table of `listed` must hold an id only once. Nothing is written or aggregated, which suits a micro-batch.
     """
-    for dimension, rows in listed.items():
-        judged = with_membership(judged, rows, [dimension.uuid], "_listed")
-        judged = flag(judged, {f"orphan_{dimension.table}": ~F.col("_listed")}).drop("_listed")
+    for dimension, ids in listed.items():
+        judged = join_summary(judged, ids.select(dimension.uuid, F.lit(True).alias("_listed")), [dimension.uuid])
+        judged = flag(judged, {f"orphan_{dimension.table}": F.isnull("_listed")}).drop("_listed")
     return judged
 
 

@@ -1,6 +1,6 @@
 """The full validation of three delivered tables, and what can be made of its verdicts."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,9 +13,9 @@ from factloom.quality.checks import CHECKS, ERRORS, enforce, passing
 from factloom.quality.columns import PROVENANCE, conform_tables, with_positions
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import INCOMPLETE, flag_staged_orphans, flag_unused, judge_records
-from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, Dimension, Tables
+from factloom.schema import DIMENSIONS, Dimension, Tables
 from factloom.session import concurrently
-from factloom.storage import stage
+from factloom.storage import scratch_scope, stage
 
 _IS_KEPT = "verdict IS NULL OR verdict = 'unused_attribute'"
 
@@ -80,11 +80,15 @@ def _catalogue(spark: SparkSession) -> DataFrame:
 
 
 def inspect_tables(
-    tables: Tables, scope: Sequence[str] = (), before_repeats: Sequence[str] = INCOMPLETE
+    tables: Tables,
+    scope: Sequence[str] = (),
+    before_repeats: Sequence[str] = INCOMPLETE,
+    hold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Inspection:
     """Run all checks in order. Only a missing column raises (`KeyError`); faulty rows just get a verdict.
 
-    With `scope`, each group of those columns is validated as a model of its own, all in the same jobs.
+    With `scope`, each group of those columns is validated as a model of its own, all in the same jobs. The records
+    are read twice, so pass `stage` as `hold` if they are costly to compute.
     """
     spark = tables.record.sparkSession
     delivered = conform_tables(tables)
@@ -93,22 +97,21 @@ def inspect_tables(
         return stage(judge_dimension(with_positions(rows, dimension), dimension, scope))
 
     def judged_records() -> DataFrame:
-        rows = judge_records(delivered.record, scope, before_repeats)
+        rows = judge_records(hold(delivered.record), scope, before_repeats)
         if "record_pos" not in rows.columns:
             rows = rows.select(F.monotonically_increasing_id().alias("record_pos"), "*")
         return stage(rows)
 
-    on_their_own = [partial(judged_dimension, rows, dimension) for rows, dimension in zip(delivered, DIMENSIONS)]
-    entity, attribute, record = concurrently(spark, [*on_their_own, judged_records])
+    def staged_with_unused(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        return stage(flag_unused(rows, dimension, passing(record), scope))
 
-    record = flag_staged_orphans(record, {ENTITY: passing(entity), ATTRIBUTE: passing(attribute)}, scope)
-    entity, attribute = concurrently(
-        spark,
-        [
-            partial(stage, flag_unused(entity, ENTITY, passing(record), scope)),
-            partial(stage, flag_unused(attribute, ATTRIBUTE, passing(record), scope)),
-        ],
-    )
+    with scratch_scope() as keep:
+        on_their_own = [partial(judged_dimension, rows, dimension) for rows, dimension in zip(delivered, DIMENSIONS)]
+        *judged, record = concurrently(spark, [*on_their_own, judged_records])
+        record = flag_staged_orphans(record, dict(zip(DIMENSIONS, map(passing, judged))), scope)
+        finishing = [partial(staged_with_unused, rows, dimension) for rows, dimension in zip(judged, DIMENSIONS)]
+        entity, attribute = concurrently(spark, finishing)
+        keep(entity, attribute, record)
     return Inspection(Tables(entity, attribute, record))
 
 

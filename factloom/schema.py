@@ -30,6 +30,7 @@ VALUE_TYPE = T.StructType(
 
 SERIES_KEY = ("entity_uuid", "attribute_uuid")
 RECORD_KEY = ("datetime", *SERIES_KEY)
+KEYS_AND_NAMES = ("datetime", "entity_uuid", "entity_name", "attribute_uuid", "attribute_name")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,5 +54,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """Run a few independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_properties(action)) for action in actions]
     return [future.result() for future in futures]

@@ -31,27 +31,16 @@ def read_rows(files: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_cells(files: DataFrame) -> DataFrame:
-    """Every cell with its place, its kind and its text. A file without data lines still shows its header."""
-    return (
-        _lines(files)
-        .select("*", F.posexplode_outer("header").alias("column_no", "column_name"))
-        .withColumn("text", without_null_words(F.get("fields", "column_no")))
-        .select(
-            "file_id",
-            "problem",
-            F.when(F.isnotnull("fields"), F.col("line_no").cast("string")).alias("row_label"),
-            "column_no",
-            "column_name",
-            text_kind(F.col("text")).alias("kind"),
-            "text",
-        )
-    )
+    """Every cell with its place, its kind and its text, and every rejected line. Of equal names the first counts."""
+    is_first = F.array_position("header", F.col("column_name")) == F.col("column_no") + 1
+    once = F.when(F.col("column_no") == 0, F.col("rejected_line"))
+    return _all_cells(files).where(F.isnull("header") | is_first).withColumn("rejected_line", once).drop("header")
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns with the narrowest type that fits all of their values, and their null counts."""
     return (
-        read_cells(files)
+        _all_cells(files)
         .where(F.isnotnull("column_no"))
         .groupBy("file_id", "column_no", "column_name")
         .agg(
@@ -62,24 +51,43 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+def _all_cells(files: DataFrame) -> DataFrame:
+    """One row per line and header field. A file without data lines still shows its header."""
+    return (
+        _lines(files)
+        .select("*", F.posexplode_outer("header").alias("column_no", "column_name"))
+        .withColumn("text", without_null_words(F.get("fields", "column_no")))
+        .withColumn("row_label", F.when(F.isnotnull("fields"), F.col("line_no").cast("string")))
+        .withColumn("kind", text_kind(F.col("text")))
+        .drop("fields", "line_no")
+    )
+
+
 def _lines(files: DataFrame) -> DataFrame:
-    """One row per data line, and at least one per file, with `header` and the line's `fields`."""
+    """One row per data line, and at least one per file, with `header` and the line's `fields`.
+
+    Rejected lines come last, so that `line_no` numbers the others without gaps.
+    """
+
+    def parsed(line: Column) -> Column:
+        return F.struct(line.alias("text"), _fields(line).alias("fields"))
+
+    def fits(line: Column) -> Column:
+        return F.size(line["fields"]) <= F.size("header")
+
     text = utf8_text(F.col("content"))
     split = with_costly_columns(files, lines=F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 0))
-    headed = split.select("file_id", "lines", _fields(F.get("lines", 0)).alias("header"))
-    lines = headed.select(
-        "file_id",
-        "header",
-        F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("line_no", "line"),
-    )
-    fits = F.size("all_fields") <= F.size("header")
-    return with_costly_columns(lines, all_fields=_fields(F.col("line"))).select(
+    body = F.transform(F.slice("lines", 2, F.size("lines")), parsed)
+    headed = split.select("file_id", _fields(F.get("lines", 0)).alias("header"), body.alias("body"))
+    in_order = F.concat(F.filter("body", fits), F.filter("body", lambda line: ~fits(line)))
+    line = F.col("line")
+    return headed.select("file_id", "header", F.posexplode_outer(in_order).alias("line_no", "line")).select(
         "file_id",
         F.when(F.isnull("header"), "unreadable").alias("problem"),
         "header",
         "line_no",
-        F.when(fits, F.col("all_fields")).alias("fields"),
-        F.when(~fits, F.col("line")).alias("rejected_line"),
+        F.when(fits(line), line["fields"]).alias("fields"),
+        F.when(~fits(line), line["text"]).alias("rejected_line"),
     )
 
 

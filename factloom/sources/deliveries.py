@@ -1,14 +1,14 @@
 """Deliveries: many CSV, Parquet, XLSX and JSON files, of which some may be absent, unsupported or damaged.
 
 A delivery is a DataFrame of `file_id`, `file_path` and `content`, so its files are spread over the cluster like
-any rows. `files_in_folder` makes one from a folder. A bad file is reported and never fails the job.
+any rows. `folders.files_in_folder` makes one from a folder. A bad file is reported and never fails the job.
 """
 
 from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,16 +31,11 @@ class Delivery(NamedTuple):
     problems: DataFrame
 
 
-def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below `folder` as a delivery; `file_id` is a hash of the path.
+def as_delivery(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's `binaryFile` source, batch or streaming, as a delivery.
 
-    As everywhere in Spark, files that are empty or whose name starts with `.` or `_` are not listed.
+    That source does not list empty files or names that start with `_` or `.`; `folders.files_in_folder` does.
     """
-    return as_delivery(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder)))
-
-
-def as_delivery(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's `binaryFile` source, batch or streaming, as a delivery."""
     return binary_files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"), "content")
 
 
@@ -58,67 +53,63 @@ def read_delivery(
     files: DataFrame,
     schema: T.StructType | str,
     formats: Sequence[str] = FORMATS,
-    hold: Callable[[DataFrame], DataFrame] = stage,
+    hold: Callable[..., DataFrame] = stage,
 ) -> Delivery:
     """Read every file of the given formats into one table with the declared columns, parsing each file once.
 
     Columns match by exact name; absent ones are null and extra ones ignored. They may be `string`, `double`,
     `bigint` or `boolean`. The rows also carry `file_id`, `file_format` and, for JSON and XLSX, `row_label`.
-    `hold` keeps the parsed files for the two results to share.
+    `hold` keeps what several steps share, as `stage` does.
     """
-    parsed = hold(_parse(files, schema, formats))
-    rows = parsed.where(F.isnotnull("row")).select("file_id", "file_format", "row_label", "row.*")
-    return Delivery(rows, _problems(files, parsed, formats))
+    declared = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    unsupported = [field.name for field in declared if field.dataType not in _DECLARABLE_TYPES]
+    if unsupported:
+        raise ValueError(f"Declared columns must be string, double, bigint or boolean: {unsupported}")
+    parsed, problems = _parse(files, formats, lambda reader, chosen: reader.read_rows(chosen, declared), hold)
+    return Delivery(parsed.where(F.isnotnull("row")).select("file_id", "file_format", "row_label", "row.*"), problems)
 
 
 def read_cells(files: DataFrame) -> Delivery:
     """Read files of unknown columns. The rows are their filled cells, with place, column name, kind and text."""
-    parsed = stage(_each_format(files, FORMATS, lambda reader, chosen: reader.read_cells(chosen)))
-    filled = parsed.where(F.isnotnull("text"))
-    cells = filled.select("file_id", "row_label", "column_no", "column_name", "kind", "text")
-    return Delivery(cells, _problems(files, parsed, FORMATS))
+    parsed, problems = _parse(files, FORMATS, lambda reader, chosen: reader.read_cells(chosen), stage)
+    columns = ("file_id", "file_format", "row_label", "column_no", "column_name", "kind", "text")
+    return Delivery(parsed.where(F.isnotnull("text")).select(*columns), problems)
 
 
 def file_outcomes(files: DataFrame) -> DataFrame:
     """Each file's `extension` and `outcome`: `loaded`, `not_found`, `unsupported` or `unreadable`."""
-    unreadable = _parse(files, "any_column string", FORMATS).where(F.isnotnull("problem")).select("file_id", "problem")
-    listed = files.select("file_id", extension().alias("extension"), _refusal().alias("refusal"))
-    return listed.join(unreadable, "file_id", "left").select(
-        "file_id", "extension", F.coalesce("refusal", "problem", F.lit("loaded")).alias("outcome")
-    )
-
-
-def _refusal() -> Column:
-    """Why a file is not even opened, or null."""
-    supported = [f".{file_format}" for file_format in FORMATS]
-    return F.when(F.isnull("content"), "not_found").when(~extension().isin(supported), "unsupported")
+    failures = read_delivery(files, "any_column string").problems.where(F.isnull("rejected_line"))
+    listed = files.select("file_id", extension().alias("extension")).join(failures, "file_id", "left")
+    return listed.select("file_id", "extension", F.coalesce("problem", F.lit("loaded")).alias("outcome"))
 
 
-def _parse(files: DataFrame, schema: T.StructType | str, formats: Sequence[str]) -> DataFrame:
-    declared = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-    unsupported = [field.name for field in declared if field.dataType not in _DECLARABLE_TYPES]
-    if unsupported:
-        raise ValueError(f"Declared columns must be string, double, bigint or boolean: {unsupported}")
-    return _each_format(files, formats, lambda reader, chosen: reader.read_rows(chosen, declared))
-
+def _parse(
+    files: DataFrame,
+    formats: Sequence[str],
+    read: Callable[[ModuleType, DataFrame], DataFrame],
+    hold: Callable[..., DataFrame],
+) -> Delivery:
+    """What the readers make of their files, and the problems.
 
-def _each_format(
-    files: DataFrame, formats: Sequence[str], read: Callable[[ModuleType, DataFrame], DataFrame]
-) -> DataFrame:
-    parsed = union_all(
-        read(READERS[name], of_format(files, name)).withColumn("file_format", F.lit(name)) for name in formats
+    With several formats, one pass sorts the files by their route, so that each reader scans only its own payloads.
+    """
+    file_format = F.substr(extension(), F.lit(2))
+    route = F.when(F.isnull("content"), "not_found").when(file_format.isin(*FORMATS), file_format)
+    left_to_other_readers = [name for name in FORMATS if name not in formats]
+    routed = files.where(~file_format.isin(left_to_other_readers)).select(
+        "file_id", "file_path", "content", route.otherwise("unsupported").alias("route")
     )
-    absent = [name for name in ("row_label", "rejected_line") if name not in parsed.columns]
-    return parsed.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    if len(formats) > 1:
+        routed = hold(routed, "route")
 
+    def parse(name: str) -> DataFrame:
+        chosen = spread(routed, BYTES_PER_TASK).where(F.col("route") == name)
+        return read(READERS[name], chosen).withColumn("file_format", F.lit(name))
 
-def _problems(files: DataFrame, parsed: DataFrame, formats: Sequence[str]) -> DataFrame:
-    left_to_other_readers = [f".{name}" for name in FORMATS if name not in formats]
-    refused = files.where(~extension().isin(left_to_other_readers)).select(
-        "file_id", "file_path", _refusal().alias("problem")
-    )
-    problem = F.coalesce("problem", F.when(F.isnotnull("rejected_line"), "too_many_fields"))
-    faulty = parsed.select("file_id", problem.alias("problem"), "rejected_line").join(
-        files.select("file_id", "file_path"), "file_id"
-    )
-    return union_all([refused, faulty]).where(F.isnotnull("problem"))
+    refused = routed.where(~F.col("route").isin(*FORMATS)).select("file_id", F.col("route").alias("problem"))
+    unset = dict.fromkeys(("row_label", "rejected_line"), F.lit(None).cast("string"))
+    parsed = hold(union_all([*map(parse, formats), refused.withColumns(unset)]))
+
+    problem = F.coalesce("problem", F.when(F.isnotnull("rejected_line"), "too_many_fields")).alias("problem")
+    faulty = parsed.select("file_id", problem, "rejected_line").where(F.isnotnull("problem"))
+    return Delivery(parsed, routed.select("file_id", "file_path").join(faulty, "file_id"))

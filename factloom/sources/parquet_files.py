@@ -27,17 +27,19 @@ def read_rows(files: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_cells(files: DataFrame) -> DataFrame:
-    """Every cell with its place, its kind and its text."""
+    """Every cell with its place, its kind and its text. Of columns with equal names the first counts."""
 
     def decode(content: bytes) -> Iterator[Columns]:
         table = arrow_columns.read_parquet(content)
         labels = pa.array(range(table.num_rows), pa.int64()).cast(pa.string())
-        for column_no, (name, column) in enumerate(zip(table.column_names, table.columns)):
+        for name in dict.fromkeys(table.column_names):
+            column_no = table.column_names.index(name)
+            column = table.column(column_no)
             yield {
                 "row_label": labels,
                 "column_no": pa.repeat(pa.scalar(column_no, pa.int32()), table.num_rows),
                 "column_name": pa.repeat(name, table.num_rows),
-                "kind": pa.repeat(_cell_kind(column), table.num_rows),
+                "kind": arrow_columns.cell_kinds(column, _cell_kind(column)),
                 "text": arrow_columns.as_text(column),
             }
 
@@ -54,7 +56,7 @@ def _declared_column(table: pa.Table, name: str, kind: str) -> pa.ChunkedArray |
 
 
 def _cell_kind(column: pa.ChunkedArray) -> str:
-    """Dates count as text and decimals as floats, as they would in any other file format."""
-    if pa.types.is_temporal(column.type):
+    """Dates count as text, as they would in any other file format."""
+    if pa.types.is_date(column.type) or pa.types.is_timestamp(column.type):
         return "str"
-    return "float" if pa.types.is_decimal(column.type) else arrow_columns.kind_of(column)
+    return "decimal" if pa.types.is_decimal(column.type) else arrow_columns.kind_of(column)

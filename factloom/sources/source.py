@@ -3,6 +3,7 @@
 import json
 import os
 import posixpath
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -11,14 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.utils import to_str
 
 from factloom.functions.text import common_kind, parse_text, text_kind, without_null_words
 from factloom.operators.frames import column_named
 from factloom.sources import chunks, members
-from factloom.sources.deliveries import FORMATS, READERS, files_in_folder
+from factloom.sources.deliveries import FORMATS, READERS, as_delivery
+from factloom.sources.folders import paths_for_spark
 from factloom.storage import SharedPath, stage
 
-_CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
+_CSV_DIALECT = {"header": "true", "multiline": "true", "escape": '"'}
 _MIXED_CELL = pa.struct([("json", pa.string()), ("float", pa.float64()), ("bytes", pa.binary())])
 
 
@@ -65,41 +68,61 @@ def load_table(data: Any, options: Mapping[str, Any] | None = None) -> DataFrame
     if not isinstance(data, (str, os.PathLike)):
         raise TypeError(f"A source needs a DataFrame or a path, not {type(data).__name__}")
 
-    spark, path, options = SparkSession.active(), os.fspath(data).rstrip("/"), dict(options or {})
-    if not path or not SharedPath(spark, path).count_matches():
+    spark, path = SparkSession.active(), os.fspath(data).rstrip("/")
+    options = {name.lower(): to_str(value) for name, value in (options or {}).items()}
+    sizes = SharedPath(spark, path).matches() if path else {}
+    if not sizes:
         raise FileNotFoundError(f"Nothing found at {path!r}")
     file_format = posixpath.splitext(path)[1].lower().removeprefix(".")
     if file_format not in FORMATS:
         raise ValueError(f"Cannot read {path}: the extension must be one of {', '.join(FORMATS)}")
+    if 0 in sizes.values():
+        raise ValueError(f"Cannot read {min(sizes, key=lambda match: sizes[match] != 0)}: it is empty")
 
+    paths = paths_for_spark(spark, list(sizes))
     if file_format == "csv":
-        return _from_csv(spark, path, _CSV_DIALECT | options)
-    if file_format == "parquet" or (file_format == "json" and options):
-        return spark.read.options(**options).format(file_format).load(path)
-    return _from_members(spark, path, file_format)
+        return _from_csv(spark, path, paths, _CSV_DIALECT | options)
+    if file_format == "parquet" or (file_format == "json" and options.get("multiline") == "false"):
+        return spark.read.options(**options).format(file_format).load(paths)
+    return _from_members(spark, path, paths, file_format, options)
 
 
-def _from_csv(spark: SparkSession, path: str, options: Mapping[str, Any]) -> DataFrame:
+def _from_csv(spark: SparkSession, path: str, paths: list[str], options: Mapping[str, str]) -> DataFrame:
     """Type each column by all its values. Spark's own inference would turn `2024-03` into a timestamp.
 
-    One column more than the header names is read, because Spark would drop the surplus fields of a line silently.
+    Spark drops the surplus fields of a line silently, and hands over the text of long and short lines alike. One more
+    field is appended to such a line: it lands in a named column only if the line was short.
     """
-    header = spark.read.options(**options).csv(path).schema
+    header = spark.read.options(**options).csv(paths).schema
     if not header.names:
         raise ValueError(f"Cannot read {path}: it has no header")
     cells = [without_null_words(column_named(name)) for name in header.names]
-    texts = spark.read.options(**options).csv(path, StructType([*header, StructField("_surplus", StringType())]))
+    with_line = StructType([*header, StructField("_ragged", StringType())])
+    texts = spark.read.options(**options).csv(paths, with_line, columnNameOfCorruptRecord="_ragged")
 
-    kinds = texts.select("_surplus", *(text_kind(cell).alias(f"kind_{number}") for number, cell in enumerate(cells)))
-    n_long_lines, *inferred = kinds.agg(F.count("_surplus"), *map(common_kind, map(F.col, kinds.columns[1:]))).first()
+    marker, separator = uuid.uuid4().hex, options.get("sep", options.get("delimiter", ","))
+    extended = F.concat(F.rtrim("_ragged", F.lit("\r\n")), F.lit(separator + marker))
+    reread = F.from_csv(extended, header.toDDL(), options)
+    is_long = F.isnotnull("_ragged") & ~reread.cast("string").contains(marker)
+
+    kinds = {f"kind_{number}": text_kind(cell) for number, cell in enumerate(cells)}
+    judged = texts.select(is_long.alias("is_long"), *(kind.alias(name) for name, kind in kinds.items()))
+    n_long_lines, *inferred = judged.agg(F.count_if("is_long"), *map(common_kind, map(F.col, kinds))).first()
     if n_long_lines:
         raise ValueError(f"Cannot read {path}: {n_long_lines} lines have more fields than the header")
     typed = [parse_text(cell, "str" if kind == "empty" else kind) for cell, kind in zip(cells, inferred)]
     return texts.select(typed).toDF(*header.names)
 
 
-def _from_members(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    files = files_in_folder(spark, path)
+def _from_members(
+    spark: SparkSession, path: str, paths: list[str], file_format: str, options: Mapping[str, str]
+) -> DataFrame:
+    unknown = options.keys() - ({"encoding", "multiline"} if file_format == "json" else set())
+    if unknown:
+        raise ValueError(f"Cannot read {path}: the options {sorted(unknown)} do not apply to whole {file_format} files")
+    files = as_delivery(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths))
+    if "encoding" in options:
+        files = files.withColumn("content", F.decode("content", options["encoding"]).cast("binary"))
     rows = stage(READERS[file_format].read_members(files))
     if files.isEmpty() or not rows.where(F.isnotnull("problem")).isEmpty():
         raise ValueError(f"Cannot read {path}: it is not a complete {file_format} table")

@@ -3,13 +3,16 @@
 All paths go through Hadoop's file system API, so they may lie on HDFS or an object store.
 """
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +20,15 @@ from pyspark.sql.types import StructType
 
 from factloom.session import concurrently
 
+# Rows with a column of this name are written to one subfolder for each of its values.
+PARTITION = "part"
+
 # Small row groups let the next step split even a table that a single task wrote.
 _SCRATCH_ROW_GROUP_BYTES = 16 << 20
 
+# The scratch folders that were made inside the innermost `scratch_scope`, by name.
+_scope: ContextVar[dict[str, "SharedPath"]] = ContextVar("scratch_scope")
+
 
 class SharedPath:
     """A path on the cluster's file system, with the few operations that Spark has no public call for."""
@@ -29,32 +38,59 @@ class SharedPath:
         self._path = self._hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str = ".") -> bool:
+        """Whether this path exists, or the given name inside it."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def count_matches(self) -> int:
-        """How many files or folders this path, which may be a glob, stands for."""
-        return len(self._fs.globStatus(self._path) or [])
-
-    def touch(self) -> None:
-        self._fs.create(self._path, False).close()
+    def matches(self) -> dict[str, int | None]:
+        """What lies at this path or, failing that, what it matches as a glob, each with its size; None for a folder."""
+        found = [self._fs.getFileStatus(self._path)] if self.exists() else self._fs.globStatus(self._path) or []
+        return {status.getPath().toString(): status.getLen() if status.isFile() else None for status in found}
+
+    def address(self) -> tuple[str, str]:
+        """The URI of the file system's root, and the absolute path within it."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", uri.getPath()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
 
     def move_to(self, target: str) -> None:
+        """Give this file or folder a name that is not taken yet."""
         destination = self._hadoop.fs.Path(target)
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path, destination):
+        if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
             raise OSError(f"Could not move {self._path.toString()} to {target}")
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the Spark application ends."""
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def release_temporary(self) -> None:
+        """Remove this folder now if `create_temporary` made it. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
@@ -64,7 +100,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factloom-"))
+    own = f"{tempfile.gettempdir()}/factloom-{uuid.uuid4().hex}"
+    SharedPath(spark, own).create_temporary()
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -74,13 +112,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the shared folder that lasts as long as the Spark application."""
+    """A new folder under the shared folder that lasts as long as its `scratch_scope`, or else the application."""
     path = new_folder(spark, "scratch")
-    SharedPath(spark, path).create_temporary()
+    folder = SharedPath(spark, path)
+    folder.create_temporary()
+    _scope.get({})[path.rpartition("/")[2]] = folder
     return path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[Callable[..., None]]:
+    """Free the tables that are staged inside the block when it ends.
+
+    The block gets a function to call with the DataFrames that outlive it. The tables that those read are spared.
+    """
+    made: dict[str, SharedPath] = {}
+    outer, token = _scope.get({}), _scope.set(made)
+
+    def keep(*results: DataFrame) -> None:
+        read = {name for rows in results for file in rows.inputFiles() for name in file.split("/")}
+        outer.update({name: made.pop(name) for name in read & made.keys()})
+
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made.values():
+            folder.release_temporary()
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, is read column by column, and gives
@@ -88,7 +149,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(path)
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -100,85 +161,121 @@ def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
     return staged, observation.get["n"]
 
 
-class Commit(NamedTuple):
-    """One finished write to a `TableFolder`."""
+class Write(NamedTuple):
+    """Rows for a table, and those of its subfolders whose place they take; None stands for the whole table."""
 
-    number: int
-    folder: str
-    mode: str
-    tables: tuple[str, ...]
-
-    @property
-    def marker(self) -> str:
-        return f"{self.folder}.{self.mode}.{'+'.join(self.tables)}"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "Commit":
-        folder, mode, tables = marker.split(".")
-        return cls(int(folder.partition("-")[0]), folder, mode, tuple(tables.split("+")))
+    rows: DataFrame
+    supersedes: Collection[str] | None = ()
 
 
 class TableFolder:
     """Named Parquet tables that change together or not at all.
 
-    Each write goes to a new subfolder and becomes visible when its marker appears in `_commits`. A job that
-    dies midway leaves the earlier state readable, and a table can be rewritten from itself. Nothing is ever
-    deleted, so readers of an earlier state are not disturbed. One writer at a time is assumed.
+    Each write goes to a new subfolder. It becomes visible with the next numbered file in `_commits`, which lists the
+    subfolders that make up each table from then on. A job that dies midway leaves the earlier state readable, and a
+    table can be rewritten from itself. Nothing is ever deleted, so readers of an earlier state are not disturbed.
+    One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._schemas: dict[str, StructType] = {}
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = SharedPath(self.spark, f"{self.path}/_commits").names()
-        return [Commit.from_marker(marker) for marker in markers if marker[0].isdigit()]
-
-    def commits_of(self, table: str) -> list[Commit]:
-        """The writes that make up `table` now: its last replacement and everything appended since."""
-        current: list[Commit] = []
-        for commit in self.commits():
-            if table in commit.tables:
-                if commit.mode == "replace":
-                    current.clear()
-                current.append(commit)
-        return current
-
-    def read(self, table: str) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned DataFrame."""
-        paths = [f"{self.path}/{commit.folder}/{table}" for commit in self.commits_of(table)]
-        if not paths:
+        self._commits = SharedPath(spark, f"{self.path}/_commits")
+        self._seen: dict[str, Any] = {"version": 0, "batch_no": -1, "tables": {}, "properties": {}}
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state()["version"]
+
+    def properties(self) -> Mapping[str, Any]:
+        """The plain values that commits have stored beside the tables."""
+        return self._state()["properties"]
+
+    def has(self, table: str) -> bool:
+        return table in self._state()["tables"]
+
+    def subfolders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The subfolders that make up the table now, oldest first, or only those that hold the given partitions."""
+        listed = self._state()["tables"].get(table, {}).get("subfolders", [])
+        return [subfolder for subfolder in listed if partitions is None or partition_of(subfolder) in partitions]
+
+    def read(self, table: str, subfolders: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its subfolders, as it stands now. Later writes do not change the returned DataFrame."""
+        stored = self._state()["tables"].get(table)
+        if not stored:
             raise FileNotFoundError(f"No table {table!r} has been written to {self.path}")
-        reader = self.spark.read
-        return (reader.schema(self._schemas[table]) if table in self._schemas else reader).parquet(*paths)
+        paths = (f"{self.path}/{name}" for name in (stored["subfolders"] if subfolders is None else subfolders))
+        return self.spark.read.schema(StructType.fromJson(stored["schema"])).parquet(*paths)
 
-    def replace(self, tables: Mapping[str, DataFrame], number: int | None = None) -> "TableFolder":
+    def replace(self, tables: Mapping[str, DataFrame], batch_no: int | None = None) -> "TableFolder":
         """Make `tables` the new content of the tables with those names."""
-        return self._write(tables, "replace", number)
+        return self.commit({name: Write(rows, None) for name, rows in tables.items()}, batch_no)
 
-    def append(self, tables: Mapping[str, DataFrame], number: int | None = None) -> "TableFolder":
-        """Add the rows of `tables` to the tables with those names."""
-        return self._write(tables, "append", number)
+    def append(self, tables: Mapping[str, DataFrame], batch_no: int | None = None) -> "TableFolder":
+        """Add the rows of `tables` to the tables with those names. A column that either side lacks is null there."""
+        return self.commit({name: Write(rows) for name, rows in tables.items()}, batch_no)
 
-    @contextmanager
-    def commit(self, tables: Iterable[str], mode: str, number: int | None = None) -> Iterator[str]:
-        """Give a new subfolder to write `tables` into, and publish it if the block succeeds.
+    def commit(
+        self, writes: Mapping[str, Write | None], batch_no: int | None = None, **properties: Any
+    ) -> "TableFolder":
+        """Publish the writes in one step; None withdraws a table.
 
-        A `number`, such as that of a micro-batch, makes the write idempotent: it is published only once.
+        A `batch_no` that comes again is computed, as a stateful stream requires, but is not published twice.
         """
-        taken = {commit.number for commit in self.commits()}
-        if number is None:
-            number = max(taken, default=-1) + 1
-        commit = Commit(number, f"{number:010d}-{uuid.uuid4().hex[:12]}", mode, tuple(tables))
-        yield f"{self.path}/{commit.folder}"
-        if number not in taken:
-            SharedPath(self.spark, f"{self.path}/_commits/{commit.marker}").touch()
-
-    def _write(self, tables: Mapping[str, DataFrame], mode: str, number: int | None) -> "TableFolder":
-        with self.commit(tables, mode, number) as folder:
-            writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
-            concurrently(self.spark, writes)
-        self._schemas.update({name: rows.schema for name, rows in tables.items()})
+        state, folder = self._state(), self._new_subfolder()
+        storing = {name: partial(self._store, folder, name, write) for name, write in writes.items() if write}
+        tables = {name: table for name, table in state["tables"].items() if name not in writes}
+        tables |= dict(zip(storing, concurrently(self.spark, storing.values())))
+        if batch_no is None or batch_no > state["batch_no"]:
+            batch_no = state["batch_no"] if batch_no is None else batch_no
+            self._publish(folder, tables=tables, batch_no=batch_no, properties=state["properties"] | properties)
         return self
+
+    @contextmanager
+    def replacing(self, table: str) -> Iterator[str]:
+        """Give a new path for a writer of its own to fill, and publish it as the table if the block succeeds."""
+        folder = self._new_subfolder()
+        yield f"{self.path}/{folder}/{table}"
+        schema = self.spark.read.parquet(f"{self.path}/{folder}/{table}").schema
+        listed = {"schema": schema.jsonValue(), "subfolders": [f"{folder}/{table}"]}
+        self._publish(folder, tables=self._state()["tables"] | {table: listed})
+
+    def _state(self) -> dict[str, Any]:
+        """The latest commit. It is found by doubling and halving steps, never by listing all commits."""
+        known, reach = self._seen["version"], 1
+        while self._commits.exists(f"{known + reach}.json"):
+            reach *= 2
+        if reach > 1:
+            untried = range(known + 1, known + reach)
+            latest = known + bisect_left(untried, True, key=lambda number: not self._commits.exists(f"{number}.json"))
+            self._seen = json.loads(SharedPath(self.spark, f"{self.path}/_commits/{latest}.json").read_text())
+        return self._seen
+
+    def _new_subfolder(self) -> str:
+        return f"{self.version() + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _store(self, folder: str, table: str, write: Write) -> dict[str, Any]:
+        rows, path, subfolders = write.rows, f"{self.path}/{folder}/{table}", [f"{folder}/{table}"]
+        if PARTITION in rows.columns:
+            rows.write.partitionBy(PARTITION).parquet(path)
+            names = SharedPath(self.spark, path).names()
+            subfolders = [f"{folder}/{table}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
+        else:
+            rows.write.parquet(path)
+        if write.supersedes is not None and self.has(table):
+            superseded = set(write.supersedes)
+            subfolders = [name for name in self.subfolders(table) if name not in superseded] + subfolders
+            rows = self.read(table, []).unionByName(rows, allowMissingColumns=True)
+        return {"schema": rows.drop(PARTITION).schema.jsonValue(), "subfolders": subfolders}
+
+    def _publish(self, folder: str, **changes: Any) -> None:
+        state = self._seen | changes | {"version": int(folder.partition("-")[0])}
+        draft = SharedPath(self.spark, f"{self.path}/{folder}/_commit.json")
+        draft.write_text(json.dumps(state))
+        draft.move_to(f"{self.path}/_commits/{state['version']}.json")
+        self._seen = state
+
+
+def partition_of(subfolder: str) -> str:
+    """The value of `PARTITION` that a subfolder of a partitioned table holds."""
+    return subfolder.rpartition(f"/{PARTITION}=")[2]

@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 from factloom.model import Model
 from factloom.quality.checks import failing, passing
 from factloom.quality.records import flag_orphans, judge_rows
-from factloom.schema import ATTRIBUTE, ENTITY
+from factloom.schema import DIMENSIONS
 from factloom.sources.deliveries import read_delivery
-from factloom.storage import TableFolder
+from factloom.storage import TableFolder, stage
 from factloom.streaming.job import StreamJob, cached
+from factloom.streaming.tables import append_batch
 
 
 class FileIngest(StreamJob):
@@ -24,8 +25,8 @@ class FileIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with ExitStack() as caches:
-            delivery = read_delivery(batch, self._schema, hold=lambda rows: caches.enter_context(cached(rows)))
-            self._stored.append(delivery._asdict(), batch_no)
+            delivery = read_delivery(batch, self._schema, hold=lambda rows, *_: caches.enter_context(cached(rows)))
+            append_batch(self._stored, delivery._asdict(), batch_no)
 
     def rows(self) -> DataFrame:
         """The rows of all files loaded so far."""
@@ -41,12 +42,12 @@ class RecordGate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
-        self._listed = {ENTITY: model.entity, ATTRIBUTE: model.attribute}
+        self._listed = {d: stage(model.dimension(d).select(d.uuid).distinct()) for d in DIMENSIONS}
         self._stored = TableFolder(spark, f"{self.folder}/tables")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(flag_orphans(judge_rows(batch), self._listed)) as judged:
-            self._stored.append({"accepted": passing(judged), "quarantine": failing(judged)}, batch_no)
+            append_batch(self._stored, {"accepted": passing(judged), "quarantine": failing(judged)}, batch_no)
 
     def accepted(self) -> DataFrame:
         """The records that passed, with canonical ids."""

@@ -5,15 +5,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factloom.operators.groups import keep_first
 from factloom.session import session_settings
-from factloom.storage import TableFolder
+from factloom.storage import SharedPath
+from factloom.streaming.tables import KeyedTable, hash_partition
 
 # State that no watermark trims belongs on disk rather than on the heap, and is checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -36,9 +34,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start on `stream`, or resume from saved progress. `trigger` is that of `DataStreamWriter.trigger`.
 
-        The first start fixes the number of `state_partitions`; by default it is the session's shuffle partitions.
+        The first start fixes the number of `state_partitions`; by default there is one for each core.
         """
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -48,6 +47,10 @@ class StreamJob(ABC):
         with session_settings(self.spark, _STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def has_started(self) -> bool:
+        """Whether the folder holds saved progress."""
+        return SharedPath(self.spark, self.folder).exists("progress")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job's work."""
         return stream
@@ -57,34 +60,6 @@ class StreamJob(ABC):
         """Store one micro-batch. Spark may hand over the same batch again after a failure."""
 
 
-class KeyedTable:
-    """A stored table with one row per key, the greatest by `newest_by`. It can be read between any two batches.
-
-    An upsert writes only its changes, so its cost does not grow with the table. Readers merge the changes, and
-    after `compact_after` of them the next upsert folds them into one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: Sequence[str], compact_after: int = 64
-    ):
-        self._stored = TableFolder(spark, folder)
-        self._keys = keys
-        self._newest_by = newest_by
-        self._compact_after = compact_after
-
-    def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        if len(self._stored.commits_of("rows")) < self._compact_after:
-            self._stored.append({"rows": changes}, batch_no)
-        else:
-            self._stored.replace({"rows": self.newest(self._stored.read("rows").unionByName(changes))}, batch_no)
-
-    def read(self) -> DataFrame:
-        return self.newest(self._stored.read("rows"))
-
-    def newest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self._keys, [F.desc(name) for name in self._newest_by])
-
-
 class AggregateJob(StreamJob):
     """A job whose `prepare` is a streaming aggregate by `keys`. Each batch stores the groups that it changed."""
 
@@ -93,29 +68,21 @@ class AggregateJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{self.folder}/groups", self.keys, newest_by=["batch_no"])
+        self._table = KeyedTable(spark, f"{self.folder}/groups", self.keys, ["batch_no"], self.partition())
+
+    def partition(self) -> Column:
+        """The stored partition of a group, from its keys."""
+        return hash_partition(*self.keys)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.upsert(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
+        with cached(batch) as groups:
+            self._table.upsert(groups.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
 
     def result(self) -> DataFrame:
         """The groups as of the last finished batch."""
         return self._table.read().drop("batch_no")
 
 
-def without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of the stream once, however often and however late its integer `key` comes again.
-
-    Spark's streaming de-duplication shuffles every copy to the task that owns the key. Dropping the copies within
-    each Arrow batch first keeps a flood of one row from piling up there.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of one batch, and no longer."""

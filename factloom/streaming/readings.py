@@ -6,18 +6,18 @@ may be delivered twice, come weeks late, or correct an earlier reading under a n
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.functions.datetimes import datetime_text
 from factloom.functions.ids import mint_id
 from factloom.functions.json_text import json_kind, json_number
 from factloom.functions.values import finite, value_is_allowed
-from factloom.operators.frames import estimated_bytes
 from factloom.quality.checks import failing, flag, passing
 from factloom.schema import ENTITY, KINDS
 from factloom.session import concurrently
-from factloom.streaming.job import AggregateJob, KeyedTable, StreamJob, cached, without_copies
+from factloom.streaming.job import AggregateJob, StreamJob, cached
+from factloom.streaming.tables import KeyedTable
 from factloom.transforms.mappings import LongMapping
 
 READINGS = LongMapping(
@@ -37,13 +37,15 @@ _FACT_KEY = ("datetime", "entity_name", "attribute_name")
 class ReadingUpsert(StreamJob):
     """Keep one record per second, entity and attribute: that of the reading that was received last.
 
-    The stored table itself decides which reading wins, so the stream holds no state.
+    The stored table itself decides which reading wins, so the stream holds no state. It is partitioned by the
+    `period` of the observation, which must stay the same for a folder, so a batch leaves older periods alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        self._records = KeyedTable(spark, f"{self.folder}/records", _FACT_KEY, ["received_at", "reading_id"])
-        self._quarantine = KeyedTable(spark, f"{self.folder}/quarantine", ["reading_id"], ["received_at"])
+        observed = F.coalesce(datetime_text(F.col("datetime"), period), F.lit("never"))
+        self._records = KeyedTable(spark, f"{self.folder}/records", _FACT_KEY, ["received_at", "reading_id"], observed)
+        self._quarantine = KeyedTable(spark, f"{self.folder}/quarantine", ["reading_id"], ["received_at"], observed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = {
@@ -54,7 +56,7 @@ class ReadingUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as judged:
-            changes = {self._records: self._records.newest(passing(judged)), self._quarantine: failing(judged)}
+            changes = {self._records: passing(judged), self._quarantine: failing(judged)}
             concurrently(self.spark, [partial(table.upsert, rows, batch_no) for table, rows in changes.items()])
 
     def records(self) -> DataFrame:
@@ -86,23 +88,19 @@ class LatestValues(AggregateJob):
 class EntityRegister(AggregateJob):
     """Register the entities that the feed names and the table `known` does not, each once and with a minted id.
 
-    If the known names are few enough to broadcast, their readings are dropped at once and never enter the state.
-    Otherwise they are dropped after counting, because a stream cannot split the join of a busy entity's readings.
+    Known names are dropped after counting, because a stream cannot split the join of a busy entity's readings.
     """
 
     keys = ("entity_name",)
 
-    def __init__(self, spark: SparkSession, folder: str, known: DataFrame, broadcast_bytes: int = 16 << 20):
+    def __init__(self, spark: SparkSession, folder: str, known: DataFrame):
         super().__init__(spark, folder)
         self._known = known.select("entity_name")
-        self._drops_early = estimated_bytes(known) <= broadcast_bytes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.selectExpr("reading_id", "entity AS entity_name", "received_at").dropna(subset="entity_name")
-        if self._drops_early:
-            readings = readings.join(F.broadcast(self._known), "entity_name", "left_anti")
         return (
-            without_copies(readings, "reading_id")
+            readings.dropDuplicates(["reading_id"])
             .groupBy("entity_name")
             .agg(
                 mint_id(ENTITY, F.col("entity_name")).alias("entity_uuid"),
@@ -112,8 +110,7 @@ class EntityRegister(AggregateJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        strangers = batch if self._drops_early else batch.join(self._known, "entity_name", "left_anti")
-        super().write_batch(strangers, batch_no)
+        super().write_batch(batch.join(self._known, "entity_name", "left_anti"), batch_no)
 
 
 class DailyStats(AggregateJob):
@@ -124,6 +121,9 @@ class DailyStats(AggregateJob):
 
     keys = ("attribute_name", "day")
 
+    def partition(self) -> Column:
+        return datetime_text(F.col("day"), "month")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.dropna(subset=["attribute", "observed_at"]).select(
             "reading_id",
@@ -133,7 +133,7 @@ class DailyStats(AggregateJob):
             finite(json_number(F.col("value_json"))).alias("number"),
         )
         return (
-            without_copies(readings, "reading_id")
+            readings.dropDuplicates(["reading_id"])
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_readings"),

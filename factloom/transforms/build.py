@@ -1,6 +1,7 @@
 """The main entry point: transform sources, union them, validate once, and deliver one model."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from factloom.model import Model
 from factloom.operators.frames import union_all
 from factloom.quality.columns import conform_tables, with_positions
-from factloom.quality.records import INCOMPLETE_OR_UNFIT
+from factloom.quality.records import INCOMPLETE, INCOMPLETE_OR_UNFIT
 from factloom.quality.validation import inspect_tables
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
+from factloom.session import concurrently
 from factloom.sources.source import Source
+from factloom.storage import scratch_scope, stage
 from factloom.transforms.registry import transformation_for
 
 # Errors that lie in the data, and cost only the rows concerned. Any other error shows a faulty transformation.
@@ -45,15 +48,20 @@ def transform(sources: Iterable[Source], *, strict: bool = False) -> Model:
     if strangers:
         raise ValueError(f"transform takes Source objects, not {', '.join(strangers)}")
     transformations = [transformation_for(source.transformation_key) for source in sources]
-    delivered = [apply(source.data_frame) for apply, source in zip(transformations, sources)]
-    return build_model(union_sources(delivered), strict=strict)
+    with scratch_scope() as keep:
+        applying = [partial(apply, source.data_frame) for apply, source in zip(transformations, sources)]
+        model = build_model(union_sources(concurrently(sources[0].data_frame.sparkSession, applying)), strict=strict)
+        keep(model.entity, model.attribute, model.record)
+    return model
 
 
 def build_model(tables: Tables, *, strict: bool = False) -> Model:
-    """Validate transformed tables as `transform` does. An unfit record never displaces a good one with its key."""
-    if strict:
-        return inspect_tables(tables).model()
-    return inspect_tables(tables, before_repeats=INCOMPLETE_OR_UNFIT).model(tolerate=DATA_FAULTS)
+    """Validate transformed tables as `transform` does. An unfit record never displaces a good one with its key.
+
+    The records are computed once; the search for repeats then reads only their key columns.
+    """
+    inspection = inspect_tables(tables, before_repeats=INCOMPLETE if strict else INCOMPLETE_OR_UNFIT, hold=stage)
+    return inspection.model(tolerate=() if strict else DATA_FAULTS)
 
 
 def union_sources(delivered: Sequence[Tables]) -> Tables:

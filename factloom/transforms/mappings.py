@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factloom.functions.datetimes import datetime_text
+from factloom.functions.datetimes import read_time
 from factloom.functions.ids import id_of, mint_id
 from factloom.functions.json_text import json_content, json_kind
 from factloom.functions.values import tag_value, value_from
 from factloom.operators.frames import column_named, spread, with_costly_columns
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension, Tables
+from factloom.storage import stage
 
 # A few bytes of a source become a whole record, so even a small source is worth several tasks.
 _BYTES_PER_TASK = 64 << 10
@@ -33,6 +34,7 @@ class WideMapping:
         description: The column that describes the entity. The entity's first row counts.
         position: An integer column that orders the rows. Records keep it as `origin`.
         precision: Where to cut the time, such as `"day"`; by default it is not cut.
+        time_format: `"iso"` to accept ISO 8601 times too, or a unit of counts since 1970, such as `"epoch_ms"`.
     """
 
     entity: str
@@ -41,6 +43,7 @@ class WideMapping:
     description: str | None = None
     position: str | None = None
     precision: str | None = None
+    time_format: str | None = None
 
     def __call__(self, source: DataFrame) -> Tables:
         names = source.sparkSession.tvf.explode(F.lit(self.value_columns(source)))
@@ -74,7 +77,7 @@ class WideMapping:
         rows = source.select(
             *carry,
             _origin(self.position),
-            datetime_text(column_named(self.datetime), self.precision).alias("datetime"),
+            read_time(column_named(self.datetime), self.time_format, self.precision).alias("datetime"),
             name.alias("entity_name"),
             F.array(*cells).alias("_cells"),
         )
@@ -96,6 +99,7 @@ class LongMapping:
         position: An integer column that orders the rows. Records keep it as `origin`.
         precision: Where to cut the time, such as `"second"`; by default it is not cut.
         redelivered: Whether the source may hold a row several times. Exact copies then count once.
+        time_format: `"iso"` to accept ISO 8601 times too, or a unit of counts since 1970, such as `"epoch_ms"`.
     """
 
     entity: str
@@ -107,6 +111,7 @@ class LongMapping:
     position: str | None = None
     precision: str | None = None
     redelivered: bool = False
+    time_format: str | None = None
 
     def __call__(self, source: DataFrame) -> Tables:
         records = with_costly_columns(
@@ -114,9 +119,10 @@ class LongMapping:
             entity_uuid=mint_id(ENTITY, F.col("entity_name")),
             attribute_uuid=mint_id(ATTRIBUTE, F.col("attribute_name")),
         )
+        mentions = self._first_mentions(source)
         return Tables(
-            dimension_table(source, ENTITY, _name(source, self.entity), self.description, self.position),
-            dimension_table(source, ATTRIBUTE, self._attribute_name(), position=self.position),
+            dimension_table(mentions, ENTITY, F.col("entity"), self.description and "description", "origin"),
+            dimension_table(mentions, ATTRIBUTE, F.col("attribute"), position="origin"),
             records.select("origin", *RECORD_KEY, "record_value"),
         )
 
@@ -125,7 +131,7 @@ class LongMapping:
         rows = source.select(
             *carry,
             _origin(self.position),
-            datetime_text(column_named(self.datetime), self.precision).alias("datetime"),
+            read_time(column_named(self.datetime), self.time_format, self.precision).alias("datetime"),
             _name(source, self.entity).alias("entity_name"),
             self._attribute_name().alias("attribute_name"),
             column_named(self.value).alias("_value"),
@@ -138,6 +144,13 @@ class LongMapping:
             value = tag_value(cell, source.schema[self.value].dataType)
         return with_costly_columns(rows, record_value=value).drop("_value", "_kind").where(F.isnotnull("record_value"))
 
+    def _first_mentions(self, source: DataFrame) -> DataFrame:
+        """The first row of each `entity` and of each `attribute`, found in one pass over the source."""
+        names = _name(source, self.entity).alias("entity"), self._attribute_name().alias("attribute")
+        rows = source.select(*names, _origin(self.position), _description(self.description))
+        grouped = rows.groupingSets([["entity"], ["attribute"]], "entity", "attribute")
+        return stage(grouped.agg(_first_row(self.description)).select("entity", "attribute", "first.*"))
+
     def _attribute_name(self) -> Column:
         return F.lower(column_named(self.attribute).cast("string"))
 
@@ -156,23 +169,30 @@ def dimension_table(
     Rows without a position, or with the same one, are told apart by the description, so that the result does not
     depend on how the source is partitioned.
     """
-    described = column_named(description) if description else F.lit(None)
-    rows = source.select(name.alias("name"), _origin(position), described.cast("string").alias("description"))
-    first = F.min(F.struct("origin", "description")) if description else F.struct(F.min("origin").alias("origin"))
     return (
-        rows.where(F.isnotnull("name"))
+        source.select(name.alias("name"), _origin(position), _description(description))
+        .where(F.isnotnull("name"))
         .groupBy("name")
-        .agg(first.alias("first"))
+        .agg(_first_row(description))
         .select(
             F.zeroifnull("first.origin"),
             mint_id(dimension, F.col("name")),
             "name",
-            F.col("first.description") if description else described.cast("string"),
+            F.col("first.description") if description else _description(None),
         )
         .toDF(*dimension.columns)
     )
 
 
+def _first_row(description: str | None) -> Column:
+    first = F.min(F.struct("origin", "description")) if description else F.struct(F.min("origin").alias("origin"))
+    return first.alias("first")
+
+
+def _description(column: str | None) -> Column:
+    return (column_named(column) if column else F.lit(None)).cast("string").alias("description")
+
+
 def _origin(position: str | None) -> Column:
     return (column_named(position) if position else F.lit(None)).cast("bigint").alias("origin")
 

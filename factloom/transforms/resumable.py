@@ -22,9 +22,9 @@ class ChunkedRun:
 
     def load(self, source: DataFrame, position: str | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
         """Cut the source into chunks, unless an earlier run has done so."""
-        if not self._stored.commits_of("chunks"):
-            with self._stored.commit(["chunks"], "replace") as folder:
-                export_chunks(source, f"{folder}/chunks", position, chunk_rows)
+        if not self._stored.has("chunks"):
+            with self._stored.replacing("chunks") as path:
+                export_chunks(source, path, position, chunk_rows)
 
     def pending(self) -> range:
         """The numbers of the chunks that are still to do. Chunks are done in order."""
@@ -51,6 +51,6 @@ class ChunkedRun:
         return self._stored.read("records")
 
     def _count_chunks(self, table: str) -> int:
-        if not self._stored.commits_of(table):
+        if not self._stored.has(table):
             return 0
         return (self._stored.read(table).agg(F.max("chunk_no")).first()[0] or 0) + 1

@@ -1,101 +1,50 @@
-"""Transform files and tables of unknown layout, with no mapping from the user.
-
-Every file's columns are profiled by their values, in the same jobs for all files. The column that best reads as
-times becomes the time, the one that best reads as names the entity, and the rest become attributes. Headers only
-add weight, so files with unhelpful or foreign headers work too. If just two columns remain and the header of one
-says that it names a measure, the file is taken to be in long form.
-"""
+"""Transform files and tables of unknown layout, with no mapping from the user. `roles` chooses the layout."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factloom.functions.datetimes import is_well_formed
+from factloom.functions.datetimes import EPOCH_UNITS
 from factloom.functions.values import tag_value, value_from
 from factloom.operators.frames import column_named
 from factloom.schema import Tables
-from factloom.storage import stage
+from factloom.sources.landing import epoch_rate, typed_by_column
+from factloom.storage import scratch_scope, stage
 from factloom.transforms.mappings import LongMapping, WideMapping
-
-# Words in a header that speak for a role.
-TIME_WORDS = ("date", "datetime", "day", "month", "period", "time", "timestamp", "year")
-ENTITY_WORDS = ("code", "company", "customer", "entity", "firm", "id", "key", "name", "site", "symbol", "ticker")
-ATTRIBUTE_WORDS = ("attribute", "field", "indicator", "measure", "metric", "property", "variable")
-
-# A four-digit number outside these years is more likely a quantity than a time.
-_PLAUSIBLE_YEARS = ("1800", "2200")
-
-
-def choose_roles(cells: DataFrame) -> DataFrame:
-    """One row per file and column with its `role`: `time`, `entity`, `attribute` or `value`.
-
-    `cells` are the rows of `deliveries.read_cells`. A file gets no time column if none consists mostly of times,
-    and no entity column if none consists mostly of text or integers.
-    """
-    text, kind = F.col("text"), F.col("kind")
-    profiles = cells.groupBy("file_id", "column_name").agg(
-        F.min("column_no").alias("column_no"),
-        F.count("*").alias("n_values"),
-        F.count_distinct(F.xxhash64("text")).alias("n_distinct"),
-        F.count_if(is_well_formed(text) & text.between(*_PLAUSIBLE_YEARS)).alias("n_times"),
-        F.count_if(kind == "str").alias("n_texts"),
-        F.count_if(kind == "int").alias("n_integers"),
-        F.bool_or(kind == "float").alias("has_floats"),
-    )
-
-    columns_of_file = Window.partitionBy("file_id")
-    n_rows = F.max("n_values").over(columns_of_file)
-
-    def is_best(score: str) -> Column:
-        ranking = columns_of_file.orderBy(F.desc_nulls_last(score), "column_no", "column_name")
-        return F.isnotnull(score) & (F.row_number().over(ranking) == 1)
-
-    time_score = F.col("n_times") / n_rows + _header_weight(TIME_WORDS)
-    could_be_names = F.expr("2 * (n_texts + n_integers) > n_values")
-    # Names are filled in nearly every row, are text rather than numbers, and vary more than categories do.
-    likeness = (F.col("n_texts") + F.col("n_integers") / 3) / n_rows
-    entity_score = likeness * (1 + F.col("n_distinct") / F.col("n_values")) / 2
-    entity_score += _header_weight(ENTITY_WORDS) - 2 * _header_weight(ATTRIBUTE_WORDS)
-    is_left = ~F.col("is_time") & ~F.col("is_entity")
-    names_measure = is_left & (F.count_if(is_left).over(columns_of_file) == 2) & (_header_weight(ATTRIBUTE_WORDS) > 0)
-    role = F.when(F.col("is_time"), "time").when(F.col("is_entity"), "entity")
-    return (
-        profiles.withColumn("time_score", F.when(F.expr("2 * n_times >= n_values"), time_score))
-        .withColumn("is_time", is_best("time_score"))
-        .withColumn("entity_score", F.when(~F.col("is_time") & could_be_names, entity_score))
-        .withColumn("is_entity", is_best("entity_score"))
-        .withColumn("attribute_score", F.when(names_measure, F.col("n_texts")))
-        .withColumn("role", role.when(is_best("attribute_score"), "attribute").otherwise("value"))
-        .select("file_id", "column_no", "column_name", "role", "n_values", "has_floats")
-    )
+from factloom.transforms.roles import choose_roles
 
 
 def tables_by_roles(cells: DataFrame, roles: DataFrame) -> Tables:
     """The three tables for the cells under the given roles; each record's `origin` is its file.
 
-    In a wide file, integers in a column that also has fractions become floats. Records of a file that lacks a time
-    or an entity column have null keys, so validation quarantines them.
+    Decimals become floats, and in a wide file so do integers in a column that also has fractions. Records of a file
+    that lacks a time or an entity column have null keys, so validation quarantines them.
     """
     source_row = Window.partitionBy("file_id", "row_label")
 
     def text_with_role(role: str) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("text"))).over(source_row).alias(role)
 
-    is_long = F.bool_or(F.col("role") == "attribute").over(Window.partitionBy("file_id"))
-    layouts = roles.select("file_id", "column_name", "role", "has_floats", is_long.alias("is_long"))
+    is_float = F.expr("kind = 'decimal' OR has_floats AND kind = 'int' AND NOT is_long")
     facts = stage(
-        cells.join(layouts, ["file_id", "column_name"])
+        cells.join(roles.select("file_id", "column_name", "role", "has_floats", "is_long"), ["file_id", "column_name"])
         .select("*", *map(text_with_role, ("entity", "attribute", "time")))
         .where("role = 'value'")
-        .withColumn("kind", F.expr("if(has_floats AND kind = 'int' AND NOT is_long, 'float', kind)"))
+        .withColumn("kind", F.when(is_float, "float").otherwise(F.col("kind")))
         .withColumn("attribute", F.expr("if(is_long, attribute, column_name)"))
         .select("file_id", "entity", "attribute", "time", value_from(F.col("kind"), F.col("text")).alias("value"))
     )
-    return LongMapping("entity", "attribute", "time", "value", position="file_id")(facts)
+    return LongMapping("entity", "attribute", "time", "value", position="file_id", time_format="iso")(facts)
+
+
+def without_records(files: DataFrame, problems: DataFrame, records: DataFrame) -> DataFrame:
+    """A row, shaped like `problems`, for each file that loaded and yet is the `origin` of no record."""
+    explained = problems.where(F.isnull("rejected_line")).select("file_id").union(records.select("origin")).distinct()
+    return files.select("file_id", "file_path", F.lit("no_records").alias("problem")).join(explained, "file_id", "anti")
 
 
 def infer_mapping(source: DataFrame) -> WideMapping | LongMapping:
     """Choose the roles of one table's columns in the same way. Raises `ValueError` if a role stays vacant."""
-    cells = [
+    described = [
         F.struct(
             F.lit(number).alias("column_no"),
             F.lit(field.name).alias("column_name"),
@@ -104,16 +53,21 @@ def infer_mapping(source: DataFrame) -> WideMapping | LongMapping:
         )
         for number, field in enumerate(source.schema)
     ]
-    filled = source.select(F.lit(0).alias("file_id"), F.inline(F.array(*cells))).dropna(subset="kind")
-    chosen = dict(choose_roles(filled).groupBy("role").agg(F.min("column_name")).collect())
+    # Any table may have come from JSON, so its columns are tried as epoch counts.
+    place = {"file_id": F.lit(0), "file_format": F.lit("json"), "row_label": F.xxhash64("cells")}
+    rows = source.select(F.array(*described).alias("cells")).withColumns(place)
+    cells = rows.select(*place, F.inline("cells")).dropna(subset="kind")
+    with scratch_scope():
+        roles = choose_roles(stage(typed_by_column(cells)))
+        chosen = dict(roles.groupBy("role").agg(F.collect_list("column_name")).collect())
     for role in ("entity", "time"):
         if role not in chosen:
             raise ValueError(f"No column of {source.columns} reads as the {role}; register a mapping for this source")
-    if "attribute" in chosen:
-        return LongMapping(chosen["entity"], chosen["attribute"], chosen["time"], chosen["value"])
-    return WideMapping(chosen["entity"], chosen["time"])
 
-
-def _header_weight(words: tuple[str, ...]) -> Column:
-    has_word = F.lower("column_name").rlike(rf"(?<![a-z])({'|'.join(words)})(?![a-z])")
-    return has_word.cast("int")
+    (entity,), (time,) = chosen["entity"], chosen["time"]
+    rate = cells.where(F.col("column_name") == time).groupBy("column_name").agg(epoch_rate()).first()[1]
+    time_format = next((unit for unit, per_second in EPOCH_UNITS.items() if per_second == rate), "iso")
+    values = [name for name in source.columns if name in chosen.get("value", ())]
+    if "attribute" in chosen:
+        return LongMapping(entity, chosen["attribute"][0], time, values[0], time_format=time_format)
+    return WideMapping(entity, time, values, time_format=time_format)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,6 +81,15 @@ def delivery(spark: SparkSession, files: dict[str, bytes | None]) -> DataFrame:
     return numbered(spark, "file_id", "file_path string, content binary", files.items())
 
 
+def lay_out(files: Iterable[dict], folder: Path) -> None:
+    """Write each `content` that is not null to its `file_path` below the folder."""
+    for file in files:
+        if file["content"] is not None:
+            path = folder / file["file_path"]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(file["content"])
+
+
 def parquet_bytes(table: pa.Table | dict) -> bytes:
     buffer = io.BytesIO()
     pq.write_table(pa.table(table), buffer)

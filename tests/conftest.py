@@ -10,6 +10,12 @@ from factloom import build_session
 from tests.comparing import assert_scalable
 
 
+def data_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -25,7 +31,7 @@ def spark():
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def warehouse(request) -> str:
     """A warehouse of ordinary tables, and one with more nulls and repeats where the test data has it."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = data_folder() / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("the test data has no odd tables")
     return str(folder)
@@ -33,7 +39,7 @@ def warehouse(request) -> str:
 
 @pytest.fixture(scope="session")
 def small_warehouse() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_folder() / "sf0.001")
 
 
 @pytest.fixture

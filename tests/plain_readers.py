@@ -80,15 +80,19 @@ def read_parquet(content: bytes) -> list[tuple]:
 
 
 def labelled_json(content: bytes) -> dict[object, tuple]:
+    return {label: _filing(record) for label, record in json_records(content).items()}
+
+
+def json_records(content: bytes) -> dict[object, dict]:
     """The rows of either layout, by place in the array or by row label."""
     document = json.loads(content.decode("utf-8-sig"), parse_constant=int)
     parts = document.values() if isinstance(document, dict) else document
     if not isinstance(document, (dict, list)) or not all(isinstance(part, dict) for part in parts):
         raise ValueError("not a table")
     if isinstance(document, list):
-        return {place: _filing(record) for place, record in enumerate(document)}
+        return dict(enumerate(document))
     labels = {label for column in parts for label in column}
-    return {label: _filing({name: column.get(label) for name, column in document.items()}) for label in labels}
+    return {label: {name: column.get(label) for name, column in document.items()} for label in labels}
 
 
 def read_json(content: bytes) -> list[tuple]:
@@ -96,6 +100,10 @@ def read_json(content: bytes) -> list[tuple]:
 
 
 def read_xlsx(content: bytes) -> list[tuple]:
+    return [_filing(record) for record in xlsx_records(content)]
+
+
+def xlsx_records(content: bytes) -> list[dict]:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str, tag: str) -> list:
@@ -126,7 +134,7 @@ def read_xlsx(content: bytes) -> list[tuple]:
         {re.sub("[0-9]", "", cell.getAttribute("r")): value(cell) for cell in row.childNodes}
         for row in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
     ]
-    return [_filing({name: row.get(letter) for letter, name in reversed(header.items())}) for row in rows if row]
+    return [{name: row.get(letter) for letter, name in reversed(header.items())} for row in rows if row]
 
 
 def _filing(record: dict) -> tuple:

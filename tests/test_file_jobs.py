@@ -7,9 +7,14 @@ from collections import Counter
 
 import pytest
 
+from factloom import flatten_value
 from factloom.plans import reading, streaming, transforming
+from factloom.sources.deliveries import read_delivery
+from factloom.sources.folders import files_in_folder
+from factloom.sources.landing import land_files
 from factloom.storage import TableFolder
-from tests import plain_readers
+from tests import plain_cells, plain_readers
+from tests.building import lay_out
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 
 pytestmark = pytest.mark.usefixtures("scalable_writes")
@@ -115,6 +120,8 @@ def test_unmapped_files_give_the_records_of_the_right_mapping(spark, warehouse,
     found = set(rows_of(listing.drop("v_bytes", "v_list")))
     expected = set(model_records(files))
     assert len(found & expected) >= 0.995 * len(expected)
+    cells = {(period, name, file["file_id"]) for file in files for name, period, *_ in file["rows"]}
+    assert sum((row[0], row[2], row[5]) not in cells for row in found) <= 0.03 * len(found)
 
     roles = TableFolder(spark, tmp_path).read("roles").where("role != 'value'")
     assert set(rows_of(roles.select("role", "column_name"))) == {("entity", "name"), ("time", "period")}
@@ -126,10 +133,49 @@ def test_streamed_files_land_once(spark, warehouse, files):
 
 
 def test_a_folder_of_files_gives_the_same_model_as_the_table(spark, small_warehouse, tmp_path):
-    for file in stored_rows(small_warehouse, "source_files"):
-        if file["content"] is not None:
-            path = tmp_path / file["file_path"]
-            path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(file["content"])
+    lay_out(stored_rows(small_warehouse, "source_files"), tmp_path)
     from_folder = transforming.transform_files(spark, small_warehouse, files=tmp_path)
     assert_same_rows(from_folder.drop("file_id"), transforming.transform_files(spark, small_warehouse).drop("file_id"))
+
+
+def test_a_folder_reports_the_same_files_as_the_table(spark, files, tmp_path):
+    lay_out(files, tmp_path)
+    problems = read_delivery(files_in_folder(spark, tmp_path), "name string").problems.where("rejected_line IS NULL")
+    expected = [(file["file_path"], file["outcome"]) for file in files if file["outcome"].startswith("un")]
+    assert_same_rows(problems.select("file_path", "problem"), expected)
+
+
+def test_no_file_of_a_folder_is_left_out(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_2024/d.csv", ".x/[y]/{z},w/k=50% é.csv"]
+    contents = {name: f'name\n"{name}"\n'.encode() for name in names} | {"empty.csv": b"", "_SUCCESS": b""}
+    lay_out([{"file_path": name, "content": content} for name, content in contents.items()], tmp_path)
+    rows, problems = read_delivery(files_in_folder(spark, tmp_path), "name string")
+    assert_same_rows(rows.select("name"), [(name,) for name in names])
+    reported = [("empty.csv", "unreadable"), ("_SUCCESS", "unsupported")]
+    assert_same_rows(problems.select("file_path", "problem"), reported)
+    assert_same_rows(files_in_folder(spark, tmp_path / "_b.csv").drop("file_id"), [("_b.csv", contents["_b.csv"])])
+
+
+def test_files_of_any_schema_land_as_typed_cells(spark, warehouse, tmp_path):
+    files = [file for file in stored_rows(warehouse, "unmapped_files") if file["content"] is not None]
+    lay_out(files, tmp_path / "inbox")
+    landed = land_files(files_in_folder(spark, tmp_path / "inbox"), tmp_path / "landed").read("cells")
+    expected = [(file["file_path"], *row) for file in files for row in plain_cells.landed_rows(file)]
+    assert_same_rows(flatten_value(landed.drop("file_id")), expected)
+
+
+def test_layouts_that_the_stored_names_make_evident_are_found(spark, warehouse, tmp_path):
+    entities = {row["entity_name"] for row in stored_rows(warehouse, "model_entities")}
+    attributes = {row["attribute_name"] for row in stored_rows(warehouse, "model_attributes")}
+    files = stored_rows(warehouse, "unmapped_files")
+    evident = {file["file_id"]: plain_cells.evident_keys(file, entities, attributes) for file in files}
+    copies = Counter(key for keys in evident.values() for key in keys)
+    expected = {(*key, file_id) for file_id, keys in evident.items() for key in keys if copies[key] == 1}
+
+    listing = transforming.transform_unmapped_files(spark, warehouse, tmp_path)
+    listed = set(rows_of(listing.select("datetime", "entity_name", "attribute_name", "file_id")))
+    found = {row for row in listed if evident[row[3]]}
+    assert len(found & expected) >= 0.97 * max(len(found), len(expected))
+
+    reported = TableFolder(spark, tmp_path).read("problems").where("rejected_line IS NULL").select("file_id")
+    assert_same_rows(reported, [(file_id,) for file_id in evident.keys() - {row[3] for row in listed}])

@@ -2,10 +2,13 @@
 
 import pytest
 
-from factloom import Model, validate
+from factloom import Model, Source, WideMapping, register_transformation, validate
+from factloom.functions.ids import id_of
 from factloom.maintenance.aliases import find_aliases, repoint_records
-from factloom.maintenance.merges import merge_dimensions, upsert_records
-from tests.building import RECORDS, a, e, records, tables, value
+from factloom.maintenance.merges import merge_dimensions
+from factloom.maintenance.upserts import extend_model, upsert_records
+from factloom.schema import ENTITY
+from tests.building import RECORDS, a, e, frame, records, tables, value
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -64,13 +67,47 @@ def test_an_upsert_inserts_restates_never_deletes_and_can_be_repeated(spark, fol
     )
     expected = [*RECORDS[:2], ("2024-03", e(1), a(2), value(12.0)), *RECORDS[3:8], ("2025", e(1), a(1), value(2.0))]
 
-    model = upsert_records(spark, folder, delivery)
-    assert rows_of(model.record.orderBy("record_pos").drop("record_pos", "action")) == expected
-    assert_same_rows(model.record.groupBy("action").count(), [("kept", 7), ("updated", 1), ("inserted", 1)])
-    assert_same_rows(model.quarantine.select("pos", "check_name"), [(2, "record_value_missing"), (6, "orphan_entity")])
+    upsert = upsert_records(spark, folder, delivery)
+    assert rows_of(upsert.model.record.orderBy("record_pos").drop("record_pos")) == expected
+    assert_same_rows(upsert.actions().groupBy("action").count(), [("kept", 7), ("updated", 1), ("inserted", 1)])
+    earlier, added = [(9, "record_value_missing")], [(2, "record_value_missing"), (6, "orphan_entity")]
+    assert_same_rows(upsert.model.quarantine.select("pos", "check_name"), earlier + added)
 
     again = upsert_records(spark, folder, delivery)
-    assert_same_rows(again.record.where("action = 'kept'").drop("action"), model.record.drop("action"))
+    assert again.changes.isEmpty() and set(again.model.record.inputFiles()) == set(upsert.model.record.inputFiles())
+    assert_same_rows(again.model.quarantine, upsert.model.quarantine)
+
+
+def test_one_row_rewrites_one_partition_and_provenance_survives(spark, tmp_path):
+    def from_source(number: int, rows: list[tuple]):
+        return records(spark, rows).selectExpr("*", f"{number}L AS source_id", "record_pos + 100 AS origin")
+
+    stored = from_source(7, [(time, e(1), a(1), value(1)) for time in ("2022", "2023", "2023-05", "2024")])
+    before = Model(*tables(spark)[:2], stored).save(tmp_path).record
+    after = upsert_records(spark, tmp_path, from_source(8, [("2023", e(1), a(1), value(2))])).model.record
+
+    assert {path.split("/")[-2] for path in set(before.inputFiles()) ^ set(after.inputFiles())} == {"part=2023"}
+    assert after.columns == before.columns
+    expected = [(1, 1, 7, 101), (2, 2, 8, 101), (3, 1, 7, 103), (4, 1, 7, 104)]
+    assert_same_rows(after.select("record_pos", "record_value.v_int", "source_id", "origin"), expected)
+
+
+def test_new_sources_reuse_stored_ids_register_new_names_and_can_be_added_again(spark, folder):
+    register_transformation("test extension", WideMapping("name", "year", description="about"))
+    rows = [("Acme", "ignored", "2024", 5.0), ("acme", "New", "2024", 6.0), ("Birch", None, "soon", 7.0)]
+    sources = [Source("test extension", frame(spark, "name string, about string, year string, Revenue double", rows))]
+
+    model, changes = extend_model(spark, folder, sources)
+    expected = [(e(1), a(1), "updated"), (id_of(ENTITY, "acme"), a(1), "inserted")]
+    assert_same_rows(changes.select("entity_uuid", "attribute_uuid", "action"), expected)
+    entities = rows_of(model.entity.orderBy("entity_pos").select("entity_name", "entity_description"))
+    assert entities == [("Acme", "Manufacturer"), ("Birch", ""), ("Cedar", "Retailer"), ("acme", "New")]
+    assert (0, "record_datetime_malformed") in rows_of(model.quarantine.select("source_id", "check_name"))
+
+    again, changes = extend_model(spark, folder, sources)
+    assert changes.isEmpty()
+    for table in ("entity", "attribute", "record", "quarantine"):
+        assert_same_rows(getattr(again, table), getattr(model, table))
 
 
 def test_records_follow_a_chain_of_renamings_to_the_first_id(spark):

@@ -2,20 +2,24 @@
 
 import re
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from factloom import Model
 from factloom.analytics.current import current_records
-from factloom.functions.ids import mint_id
+from factloom.analytics.relations import similar_names
+from factloom.functions.ids import id_of, mint_id
+from factloom.operators import similarity
 from factloom.operators.frames import spread, with_costly_columns
+from factloom.plans import transforming
 from factloom.plans.warehouse import stored_model
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import flag_orphans, flag_staged_orphans, judge_records, judge_rows
 from factloom.schema import ATTRIBUTE, ENTITY
 from factloom.session import session_settings
-from factloom.storage import stage
+from factloom.storage import SharedPath, shared_folder, stage
 from tests.building import VALUE, a, tables
 from tests.comparing import assert_same_rows, plan_of
 
@@ -107,3 +111,46 @@ def test_only_small_inputs_are_spread(spark):
     tiny, small, large = spark.range(10), spark.range(100_000), spark.range(10**12)
     assert spread(tiny) is tiny and spread(large) is large
     assert "RoundRobin" in plan_of(spread(small)) or spark.sparkContext.defaultParallelism == 1
+
+
+def test_statistics_of_a_saved_model_rule_out_most_files(spark, skewed, tmp_path):
+    records = skewed.record.withColumn("datetime", F.expr("string(2017 + record_pos % 8)"))
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = Model(skewed.entity, skewed.attribute, records).save(tmp_path).record.inputFiles()
+    fragments = list(ds.dataset([path.removeprefix("file://") for path in files]).get_fragments())
+
+    def n_read(condition: ds.Expression) -> int:
+        return sum(bool(fragment.split_by_row_group(condition)) for fragment in fragments)
+
+    assert n_read(ds.field("entity_uuid") == id_of(ENTITY, "7")) <= len(files) / 4
+    assert n_read(ds.field("datetime") > "2023") <= len(files) / 4
+    assert n_read(ds.field("entity_uuid") == id_of(ENTITY, "hot")) >= 16
+
+
+@pytest.mark.parametrize(
+    ("job", "column"), [(transforming.transform_long, "value_json"), (transforming.transform_files, "content")]
+)
+def test_a_transformation_reads_its_values_once_and_leaves_no_scratch(spark, small_warehouse, monkeypatch, job, column):
+    def scratch() -> list[str]:
+        return [name for name in SharedPath(spark, f"{shared_folder(spark)}/factloom").names() if "scratch" in name]
+
+    plans, write, before = [], DataFrameWriter.parquet, scratch()
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: (plans.append(plan_of(w._df)), write(w, path)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        job(spark, small_warehouse)
+    assert len(re.findall(rf"FileScan.*{re.escape(small_warehouse)}.*ReadSchema.*{column}", "".join(plans))) == 1
+    assert scratch() == before
+
+
+def test_candidates_for_names_with_one_stem_grow_about_as_the_names_do(spark, monkeypatch):
+    n_candidates, proposals = [], similarity._proposals
+
+    def counted(*arguments) -> DataFrame:
+        n_candidates.append((pairs := proposals(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "_proposals", counted)
+    name = "concat('Northern Holding Company ', lpad(pmod(xxhash64(id), 10000000000), 10, '0')) AS entity_name"
+    for n_names in (5000, 10_000):
+        similar_names(spark.range(n_names).selectExpr("id AS entity_pos", name))
+    assert n_candidates[1] < 2.5 * n_candidates[0]

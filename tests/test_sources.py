@@ -55,6 +55,22 @@ def test_globs_and_line_based_files(spark, tmp_path):
         assert_same_rows(source.data_frame, [(1,), (-1,), (2,), (-2,)])
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_file_loads_whatever_its_name(spark, tmp_path, name):
+    folder = tmp_path / "{new},more [2] 50%"
+    folder.mkdir()
+    for path in (folder / f"_{name}", folder / f"a*{name}"):
+        path.write_bytes(FILES[name])
+        assert_same_rows(Source("any", path).data_frame, ROWS)
+
+
+def test_an_encoding_does_not_change_how_json_is_laid_out(spark, tmp_path):
+    (tmp_path / "f.json").write_bytes('{"name": {"0": "café", "1": "b"}}'.encode("latin-1"))
+    assert_same_rows(Source("any", tmp_path / "f.json", {"encoding": "ISO-8859-1"}).data_frame, [("café",), ("b",)])
+    with pytest.raises(ValueError, match="do not apply"):
+        Source("any", tmp_path / "f.json", {"allowComments": True})
+
+
 def test_nested_and_mixed_json_columns(spark, tmp_path):
     rows = [{"tags": ["a"], "place": {"VOID": 1.5, "z": None}, "mixed": 1}, {"tags": [], "mixed": "one"}]
     (tmp_path / "f.json").write_text(json.dumps(rows))
@@ -70,6 +86,7 @@ def test_errors_come_in_a_fixed_order(spark, tmp_path):
         Source("any", tmp_path / "f.txt")
     # The damaged contents are made up for the test.
     damaged = {"cut.json": '[{"a": 1', "empty.json": "", "text.xlsx": "a,b", "empty.csv": "", "long.csv": "a\n1\n1,2"}
+    damaged |= {"gap.csv": "a,b\n1,2,,9\n", "trailing.csv": 'a,b\n1\n"x\ny",2,\n'}
     for name, content in {"f.txt": "a,b", **damaged}.items():
         (tmp_path / name).write_text(content)
         with pytest.raises(ValueError, match="Cannot read"):

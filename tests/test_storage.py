@@ -1,9 +1,12 @@
 """Commits are atomic and idempotent, and scratch tables lie in the shared folder."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from factloom.storage import TableFolder, shared_folder, stage
+from factloom.session import concurrently
+from factloom.storage import SharedPath, TableFolder, scratch_scope, shared_folder, stage
 from tests.comparing import assert_same_rows
 
 
@@ -43,3 +46,29 @@ def test_replacing_deletes_nothing(spark, tmp_path):
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_the_latest_commit_is_found_in_a_few_steps(spark, tmp_path, monkeypatch):
+    TableFolder(spark, tmp_path).replace({"rows": spark.range(1)})
+    first = (tmp_path / "_commits/1.json").read_text()
+    for version in range(2, 3001):
+        (tmp_path / f"_commits/{version}.json").write_text(first.replace('"version": 1', f'"version": {version}'))
+    probes, exists = [], SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    assert TableFolder(spark, tmp_path).version() == 3000 and len(probes) < 30
+
+
+def test_a_scope_frees_the_scratch_tables_that_its_result_does_not_read(spark, tmp_path):
+    def is_there(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with scratch_scope():
+        with scratch_scope() as keep:
+            (step,) = concurrently(spark, [lambda: stage(spark.range(3))])
+            keep(result := stage(step).where("id > 1"))
+        assert not is_there(step.inputFiles())
+        assert_same_rows(result, [(2,)])
+    assert not is_there(result.inputFiles())
+
+    SharedPath(spark, str(tmp_path)).release_temporary()
+    assert tmp_path.exists()

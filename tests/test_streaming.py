@@ -2,14 +2,17 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from factloom.plans.streaming import stream_upsert_readings
 from factloom.sources.deliveries import as_delivery
-from factloom.storage import TableFolder
+from factloom.storage import TableFolder, partition_of
+from factloom.streaming.inbox import backfill
 from factloom.streaming.intake import FileIngest
-from factloom.streaming.job import KeyedTable
 from factloom.streaming.readings import DailyStats, EntityRegister, LatestValues, ReadingUpsert
-from factloom.streaming.replay import replay
+from factloom.streaming.tables import KeyedTable, append_batch
 from tests.building import frame, value
 from tests.comparing import assert_same_rows
 
@@ -58,9 +61,8 @@ def test_latest_values_are_readable_between_batches(spark, tmp_path):
     assert_same_rows(job.result(), [("Acme", "power", "2024-10-05 12:00:00", 2, " 1 ")])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_copies_in_later_batches_count_once(spark, tmp_path, broadcast_bytes):
-    job = EntityRegister(spark, tmp_path, frame(spark, "entity_name string", [("Known",)]), broadcast_bytes)
+def test_copies_in_later_batches_count_once(spark, tmp_path):
+    job = EntityRegister(spark, tmp_path, frame(spark, "entity_name string", [("Known",)]))
     for rows in (LATE, EARLY):
         deliver(spark, job, rows)
     assert_same_rows(job.result().drop("entity_uuid"), [("Acme", "2024-10-06 12:00:00", 4)])
@@ -85,23 +87,59 @@ def test_a_crash_after_the_write_repeats_nothing(spark, tmp_path):
     )
 
 
-def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], ["version"], compact_after=2)
+def test_folding_keeps_the_newest_row_of_each_key_and_leaves_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], ["version"], F.col("key") % 2, fold_after=2)
     changes = [[(1, 5), (2, 1)], [(1, 4)], [(2, 2)], [(3, 1), (1, 3)]]
     for batch_no in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, "key int, version int", changes[batch_no]), batch_no)
     assert_same_rows(table.read(), [(1, 5), (2, 2), (3, 1)])
-    assert [commit.number for commit in TableFolder(spark, tmp_path).commits_of("rows")] == [2, 3]
+    subfolders = TableFolder(spark, tmp_path).subfolders("rows")
+    assert [(int(name[:10]), partition_of(name)) for name in subfolders] == [(1, "0"), (3, "0"), (4, "1")]
+
+
+def test_an_appended_table_keeps_few_subfolders(spark, tmp_path):
+    stored, n_subfolders = TableFolder(spark, tmp_path), []
+    for batch_no in (0, 1, 2, 2, 3, 4, 5, 6, 7):
+        append_batch(stored, {"rows": spark.range(batch_no, batch_no + 1, numPartitions=1)}, batch_no, fold_after=2)
+        n_subfolders.append(len(stored.subfolders("rows")))
+    assert n_subfolders == [1, 1, 2, 2, 1, 2, 2, 3, 1]
+    assert_same_rows(stored.read("rows"), spark.range(8))
 
 
 @pytest.mark.parametrize(("rows", "n_batches", "n_records"), [(EARLY + LATE, 3, 2), ([], 1, 0)])
-def test_a_replay_runs_in_several_batches(spark, tmp_path, rows, n_batches, n_records):
-    job = ReadingUpsert(spark, tmp_path)
-    replay(frame(spark, FEED, rows).coalesce(1), job)
-    assert len(TableFolder(spark, tmp_path / "records").commits()) == n_batches
+def test_a_backfill_from_one_file_runs_in_several_batches(spark, tmp_path, rows, n_batches, n_records):
+    pq.write_table(frame(spark, FEED, rows).toArrow(), tmp_path / "feed.parquet")
+    backfill(job := ReadingUpsert(spark, tmp_path / "job"), f"{tmp_path}/feed.parquet")
+    assert TableFolder(spark, tmp_path / "job/records").version() == n_batches
     assert job.records().count() == n_records
 
 
+def test_a_stopped_job_finishes_on_the_same_output_and_then_takes_only_new_files(spark, tmp_path, monkeypatch):
+    def arrive(rows: list[tuple]) -> None:
+        frame(spark, FEED, rows).coalesce(1).write.mode("append").parquet(inbox)
+
+    def stopping(job, batch, batch_no):
+        if batch_no == 1:
+            raise RuntimeError("made-up stop")
+        write_batch(job, batch, batch_no)
+
+    inbox, output, write_batch = f"{tmp_path}/source_long.parquet", tmp_path / "output", ReadingUpsert.write_batch
+    arrive(EARLY)
+    arrive(LATE)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(ReadingUpsert, "write_batch", stopping)
+        stream_upsert_readings(spark, tmp_path, output)
+    for _ in range(2):
+        assert_same_rows(stream_upsert_readings(spark, tmp_path, output).select("reading_id"), [(1,), (3,)])
+        assert TableFolder(spark, output / "records").version() == 2
+
+    arrive([(4, "Birch", "power", at(2), "1", at(3))])
+    for _ in range(2):
+        current = stream_upsert_readings(spark, tmp_path, output, inbox)
+        assert_same_rows(current.select("reading_id"), [(1,), (3,), (4,)])
+        assert TableFolder(spark, output / "records").version() == 3
+
+
 def test_files_dropped_into_a_folder_load_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

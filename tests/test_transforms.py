@@ -10,7 +10,8 @@ from factloom import LongMapping, Source, ValidationError, WideMapping, register
 from factloom.sources.deliveries import read_cells
 from factloom.transforms.build import build_model, union_sources
 from factloom.transforms.resumable import ChunkedRun
-from factloom.transforms.unmapped import choose_roles, tables_by_roles
+from factloom.transforms.roles import choose_roles
+from factloom.transforms.unmapped import tables_by_roles
 from tests.building import RECORDS, a, delivery, e, frame, numbered, tables, value
 from tests.comparing import assert_same_rows, rows_of
 
@@ -113,6 +114,7 @@ def test_roles_are_found_without_helpful_headers(spark):
         "codes.csv": "remark,code,when\nfine,007,2024\n",
         "timeless.csv": "name,size\nAcme,3\n",
         "long.csv": "metric_name,who,year,metric_value\nStaff,Elm,2024,3\nshare,Elm,2024,0.5\n",
+        "old.csv": "x,y,z\nMill,1750-01-01,4\n",
     }
     cells = read_cells(delivery(spark, {path: text.encode() for path, text in files.items()})).rows
     model = build_model(union_sources([tables_by_roles(cells, choose_roles(cells))]))
@@ -130,6 +132,7 @@ def test_roles_are_found_without_helpful_headers(spark):
             ("2024", "007", "remark", value("fine")),
             ("2024", "Elm", "staff", value(3)),
             ("2024", "Elm", "share", value(0.5)),
+            ("1750-01-01", "Mill", "z", value(4)),
         ],
     )
     rejected = model.quarantine.where("table_name = 'record'").select("origin", "check_name")
@@ -148,6 +151,34 @@ def test_the_built_in_key_needs_no_mapping(spark):
         transform([Source("auto", table.drop("c3"))])
 
 
+@pytest.mark.parametrize("names", ["company year metric value unit", "c1 c2 c3 c4 c5"])
+def test_a_long_table_is_recognised_by_its_values(spark, names):
+    keys = [(firm, year, measure) for firm in ("Elm Works", "Fir Mills") for year in (2023, 2024) for measure in "xyz"]
+    rows = [(*key, number / 4, "kg" if key[2] == "x" else "m") for number, key in enumerate(keys)]
+    table = frame(spark, "a string, b int, c string, d double, e string", rows).toDF(*names.split())
+    expected = [(str(year), firm, measure, value(number)) for firm, year, measure, number, _ in rows]
+    assert_same_rows(transform([Source("auto", table)]).query(), expected)
+
+
+@pytest.mark.parametrize(
+    ("time_format", "times"),
+    [
+        ("epoch_ms", {"1704067200250": "2024-01-01 00:00:00", "-1": "1969-12-31 23:59:59", "9" * 18: "9" * 18}),
+        ("iso", {"2024-03-15T09:30:45.25Z": "2024-03-15 09:30:45", "2024-03-15T09:30": "2024-03-15 09:30", "Q3": "Q3"}),
+    ],
+)
+def test_mappings_read_other_spellings_of_time(spark, time_format, times):
+    table = frame(spark, "time string", [(time,) for time in [*times, None]]).selectExpr("*", "time AS name", "1 AS n")
+    found = WideMapping("name", "time", time_format=time_format).records(table).select("entity_name", "datetime")
+    assert_same_rows(found, [*times.items(), (None, None)])
+
+
+def test_the_built_in_key_reads_the_epoch_times_of_a_json_file(spark, tmp_path):
+    (tmp_path / "f.json").write_text('{"date": {"0": 1704067200000}, "name": {"0": "Elm"}, "size": {"0": 3}}')
+    found = transform([Source("auto", tmp_path / "f.json")]).query()
+    assert_same_rows(found, [("2024-01-01 00:00:00", "Elm", "size", value(3))])
+
+
 def test_a_run_that_fails_midway_is_finished_without_loss_or_repeats(spark, tmp_path):
     def tagged(attempt: int):
         return lambda rows: rows.withColumn("attempt", F.lit(attempt))

@@ -118,7 +118,7 @@ def test_strict_jobs_fail_on_faulty_tables_and_pass_on_valid_ones(spark, tmp_pat
             rows.write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
     with pytest.raises(ValidationError, match="_null"):
         job(spark, f"{tmp_path}/faulty", tmp_path / "output", strict=True)
-    assert not TableFolder(spark, tmp_path / "output").commits_of("record")
+    assert not TableFolder(spark, tmp_path / "output").has("record")
     assert job(spark, f"{tmp_path}/valid", strict=True).count() > 0
 
 

@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ from factloom.session import build_session
 JOB_MODULES = (transforming, reading, chunking, validating, querying, maintaining, analysing, estimating, streaming)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a warehouse, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -37,9 +38,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
-    job, result = jobs()[arguments.pop("job")], arguments.pop("result")
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    offered = jobs(modules)
+    arguments = vars(_parser(offered).parse_args(argv))
+    job, result = offered[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("factloom").setLevel(logging.INFO)
     try:
@@ -52,10 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="factloom", description="Run one job over a warehouse folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("warehouse", help="the folder that holds one <table>.parquet per table")
         command.add_argument("--result", help="a new folder for the result as Parquet; else its first rows are shown")

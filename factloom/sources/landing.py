@@ -19,8 +19,8 @@ LEAST_EPOCH_COUNT = 31_536_001
 def land_files(files: DataFrame, output: str) -> TableFolder:
     """Write a delivery's `cells` and `problems` to `output`, replacing those of an earlier landing.
 
-    `cells` has one row per filled cell, with its file, `row_label`, `column_name` and `record_value`. Every file is
-    accounted for: one without a cell has a single row with its `outcome`, empty labels and no value.
+    `cells` has one row per filled cell of a named column, with its file, `row_label`, `column_name` and `record_value`.
+    Every file is accounted for: one without a cell has a single row with its `outcome`, empty labels and no value.
     """
     with scratch_scope():
         cells, problems = read_cells(files)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from factloom.session import concurrently
 
 # Rows with a column of this name are written to one subfolder for each of its values.
-PARTITION = "part"
+PARTITION = "factloom_part"
 
 # Small row groups let the next step split even a table that a single task wrote.
 _SCRATCH_ROW_GROUP_BYTES = 16 << 20
@@ -38,9 +38,9 @@ class SharedPath:
         self._path = self._hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str | None = None) -> bool:
         """Whether this path exists, or the given name inside it."""
-        return self._fs.exists(self._path.suffix(f"/{name}"))
+        return self._fs.exists(self._hadoop.fs.Path(self._path, name) if name else self._path)
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""

@@ -8,6 +8,7 @@ from factloom.maintenance.aliases import find_aliases, repoint_records
 from factloom.maintenance.merges import merge_dimensions
 from factloom.maintenance.upserts import extend_model, upsert_records
 from factloom.schema import ENTITY
+from factloom.storage import partition_of
 from tests.building import RECORDS, a, e, frame, records, tables, value
 from tests.comparing import assert_same_rows, rows_of
 
@@ -86,7 +87,8 @@ def test_one_row_rewrites_one_partition_and_provenance_survives(spark, tmp_path)
     before = Model(*tables(spark)[:2], stored).save(tmp_path).record
     after = upsert_records(spark, tmp_path, from_source(8, [("2023", e(1), a(1), value(2))])).model.record
 
-    assert {path.split("/")[-2] for path in set(before.inputFiles()) ^ set(after.inputFiles())} == {"part=2023"}
+    swapped = set(before.inputFiles()) ^ set(after.inputFiles())
+    assert {partition_of(path.rpartition("/")[0]) for path in swapped} == {"2023"}
     assert after.columns == before.columns
     expected = [(1, 1, 7, 101), (2, 2, 8, 101), (3, 1, 7, 103), (4, 1, 7, 104)]
     assert_same_rows(after.select("record_pos", "record_value.v_int", "source_id", "origin"), expected)

@@ -70,7 +70,7 @@ class _Reader:
 
     def text(self, source: str) -> None:
         if source and not self._open[-1].is_furniture:
-            self._parts.append(html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source)
+            self._parts.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source)
             self._is_link &= self._open[-1].in_link or not any(map(str.isalnum, self._parts[-1]))
 
     def start(self, tag: str, attributes: str) -> None:
@@ -79,12 +79,13 @@ class _Reader:
             self._close("p")
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
+        if tag == "h1" and self._open[-1].in_article and not self.article_has_headline:
+            self._take_headline()
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
             self._open.append(_element(tag, attributes, self._open[-1]))
             self._n_open[tag] += 1
-            self.article_has_headline |= tag == "h1" and self._open[-1].in_article
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -97,6 +98,14 @@ class _Reader:
                 self.lines.append(Line(text, self._open[-1].in_article, self._is_link and any(map(str.isalnum, text))))
             self._parts, self._is_link = [], True
 
+    def _take_headline(self) -> None:
+        """The article with the first headline is no furniture, whatever the wrappers around it are called."""
+        if not any(map(self._n_open.get, ("aside", "footer", "nav"))):
+            self.article_has_headline = True
+            if self._n_open["article"]:
+                start = max(place for place, element in enumerate(self._open) if element.tag == "article")
+                self._open[start:] = [element._replace(is_furniture=False) for element in self._open[start:]]
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element with this tag, if there is one, and all that are open inside it."""
         n_staying = self._n_open.get(tag, 0) - 1

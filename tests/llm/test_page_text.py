@@ -81,6 +81,8 @@ def test_odd_rows(spark):
         ('<div class="top cookieBanner">c</div><div id=sidebar><div>s</div>s</div><div class="has-ads read">x', "x"),
         ('<main><p>kept</p><section id="comments"><article><p>First!</article></section></main>out', "kept"),
         ("<div>beside it, and longer</div><article><header><h1>T</h1></header><p>a</p></article>", "T\n\na"),
+        ('<div class="sidebar-layout"><article><h1>T</h1><p>a<div class=ad>b</div></article>c</div>', "T\n\na"),
+        ("<aside><article><h1>Teaser</h1></article></aside><div>The story.</div>", "The story."),
         ("<article>More</article><div>The real story, unmarked.</div>", "More\n\nThe real story, unmarked."),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>See <a href=/c>this</a>.", "See this."),
         ('<p hidden>a<p style="display: none">b<p><code><span class="comment"># c</span></code>', "# c"),

@@ -15,7 +15,7 @@ from factloom.llm.packing import cut_pieces, pack_pieces
 from factloom.llm.secret_scan import learn_secret_formats
 from factloom.llm.simhash import find_near_duplicates
 from factloom.plans.warehouse import read_table
-from factloom.storage import stage
+from factloom.storage import scratch_scope, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    with scratch_scope() as keep:
+        for _, apply_stage in STAGES:
+            with scratch_scope() as hand_on:
+                hand_on(docs := stage(apply_stage(spark, docs, sf_dir)))
+        keep(docs)
     return docs

@@ -6,11 +6,12 @@ Every step is staged, so plans stay short and a lost executor costs at most one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.storage import stage_and_count
+from factloom.storage import frees_scratch, stage_and_count
 
 _JUMPS_PER_STEP = 3
 
 
+@frees_scratch
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (`node`, `parent`; one row per node that has a parent) to the top.
 
@@ -36,6 +37,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     return paths.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected `edges` (`a`, `b`) with the least node of their component.
 

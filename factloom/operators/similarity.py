@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factloom.operators.frames import union_all, with_costly_columns
 from factloom.operators.groups import join_summary
-from factloom.storage import stage, stage_and_count
+from factloom.storage import frees_scratch, stage, stage_and_count
 
 # The chance that a pair exactly at the threshold shares no band. It falls quickly for more similar pairs.
 _MISS_CHANCE = 0.002
@@ -26,6 +26,7 @@ _SLACK = 1e-9
 _SEED = 0x5DEECE66D << 24
 
 
+@frees_scratch
 def similar_pairs(items: DataFrame, threshold: float, hashes_per_band: int = 8, crowded_above: int = 4) -> DataFrame:
     """Pairs of `items` (`item`, `tokens`) whose token sets have a Jaccard similarity of at least `threshold`.
 

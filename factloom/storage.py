@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -141,6 +141,18 @@ def scratch_scope() -> Iterator[Callable[..., None]]:
             folder.release_temporary()
 
 
+def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: free the tables that a function stages, except those that its result reads."""
+
+    @wraps(build)
+    def scoped(*arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope() as keep:
+            keep(result := build(*arguments, **options))
+        return result
+
+    return scoped
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factloom.functions.datetimes import from_iso, is_well_formed, year_of
 from factloom.model import Model
 from factloom.operators.groups import join_summary, with_membership
-from factloom.storage import scratch_scope, stage
+from factloom.storage import frees_scratch, stage
 
 # Words in a header that speak for a role.
 TIME_WORDS = ("date", "datetime", "day", "month", "period", "time", "timestamp", "year")
@@ -27,6 +27,7 @@ _YEAR_SPREAD = 300
 _PRESENT_YEAR = 2000
 
 
+@frees_scratch
 def choose_roles(cells: DataFrame, known: Model | None = None) -> DataFrame:
     """One row per file and column with its `role`: `time`, `entity`, `attribute`, `value` or `annotation`.
 
@@ -34,17 +35,15 @@ def choose_roles(cells: DataFrame, known: Model | None = None) -> DataFrame:
     no entity column if none consists mostly of text or integers. A long file has one value column; its other columns,
     such as units and remarks, are annotations. So are row numbers.
     """
-    with scratch_scope() as keep:
-        columns = stage(_with_best(_profiles(cells, known), "time", _time_score()))
-        columns = stage(_with_best(_with_key_power(columns, cells), "entity", _entity_score()))
-        columns = _with_best(_with_key_power(columns, cells), "attribute", _attribute_score())
-
-        is_long = F.coalesce(F.bool_or(F.col("role") == "attribute").over(_of_file()), F.lit(False))
-        columns = _with_best(columns.withColumn("is_long", is_long), "value", F.when(F.col("is_long"), _value_score()))
-        rest = F.when(F.col("is_long") | F.col("numbers_rows"), "annotation").otherwise("value")
-        role = F.coalesce("role", rest).alias("role")
-        keep(roles := stage(columns.select(*_COLUMN, "column_no", role, "n_values", "has_floats", "is_long")))
-    return roles
+    columns = stage(_with_best(_profiles(cells, known), "time", _time_score()))
+    columns = stage(_with_best(_with_key_power(columns, cells), "entity", _entity_score()))
+    columns = _with_best(_with_key_power(columns, cells), "attribute", _attribute_score())
+
+    is_long = F.coalesce(F.bool_or(F.col("role") == "attribute").over(_of_file()), F.lit(False))
+    columns = _with_best(columns.withColumn("is_long", is_long), "value", F.when(F.col("is_long"), _value_score()))
+    rest = F.when(F.col("is_long") | F.col("numbers_rows"), "annotation").otherwise("value")
+    role = F.coalesce("role", rest).alias("role")
+    return stage(columns.select(*_COLUMN, "column_no", role, "n_values", "has_floats", "is_long"))
 
 
 def _profiles(cells: DataFrame, known: Model | None) -> DataFrame:

@@ -32,6 +32,11 @@ class Segment(NamedTuple):
     width: int
     radius: int
 
+    def split(self, cell_bits: int) -> tuple["Segment", "Segment"]:
+        """The leading bits, which choose the cell, and the others, which are looked up inside it."""
+        n_others = max(0, self.width - cell_bits)
+        return Segment(self.shift + n_others, self.width - n_others, self.radius), self._replace(width=n_others)
+
     def values(self, fingerprints: np.ndarray) -> np.ndarray:
         return (fingerprints >> self.shift) & ((1 << self.width) - 1)
 
@@ -42,11 +47,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 102
     A task holds about `tile_rows` table entries and as many probes at a time, however crowded a segment value is.
     """
     distinct, n_prints = stage_and_count(prints.select("fingerprint").distinct())
-    segments = plan_segments(n_prints, max_distance)
     cell_bits = (_CELLS_PER_TILE * n_prints // tile_rows).bit_length()
-    visits = union_all(_visits(distinct, number, segment, cell_bits) for number, segment in enumerate(segments))
-    tiles = _in_tiles(visits, tile_rows).groupBy("segment", "cell", "tile")
-    return tiles.applyInArrow(lambda tile: _link_tile(segments, max_distance, tile), "a bigint, b bigint")
+    segments = [segment.split(cell_bits) for segment in plan_segments(n_prints, max_distance)]
+    visits = union_all(_visits(distinct, number, leading) for number, (leading, _) in enumerate(segments))
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(*segments[tile["segment"][0].as_py()], max_distance, tile)
+
+    return _in_tiles(visits, tile_rows).groupBy("segment", "cell", "tile").applyInArrow(link, "a bigint, b bigint")
 
 
 def plan_segments(n_prints: int, max_distance: int) -> list[Segment]:
@@ -74,15 +82,14 @@ def _ball(width: int, radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(width), size)]
 
 
-def _visits(prints: DataFrame, number: int, segment: Segment, cell_bits: int) -> DataFrame:
+def _visits(prints: DataFrame, number: int, leading: Segment) -> DataFrame:
     """Each fingerprint as an entry of its own cell, and as a probe of the cells that its ball reaches.
 
     Distance is symmetric, so a probe leaves out the cells below its own.
     """
-    bits = min(cell_bits, segment.width)
-    home = F.shiftright("fingerprint", segment.shift + segment.width - bits).bitwiseAND((1 << bits) - 1)
+    home = F.shiftright("fingerprint", leading.shift).bitwiseAND((1 << leading.width) - 1)
     homed = prints.withColumns({"segment": F.lit(number), "cell": home})
-    reached = homed.withColumn("flip", F.explode(F.lit(np.array(_ball(bits, segment.radius), np.int64))))
+    reached = homed.withColumn("flip", F.explode(F.lit(np.array(_ball(leading.width, leading.radius), np.int64))))
     probes = reached.withColumn("cell", home.bitwiseXOR(F.col("flip"))).where(F.col("cell") >= home).drop("flip")
     return homed.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
 
@@ -105,18 +112,22 @@ def _in_tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     return placed.select(*visits.columns, (F.shiftleft("row", 32) + F.col("column")).alias("tile"))
 
 
-def _link_tile(segments: list[Segment], max_distance: int, tile: pa.Table) -> pa.Table:
-    segment = segments[tile["segment"][0].as_py()]
+def _link_tile(leading: Segment, trailing: Segment, max_distance: int, tile: pa.Table) -> pa.Table:
     prints, nodes = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
-    is_probe, values = tile["is_probe"].to_numpy(), segment.values(prints)
+    is_probe, values = tile["is_probe"].to_numpy(), trailing.values(prints)
     probes, entries = nodes[is_probe], nodes[~is_probe]
     entries = entries[np.argsort(values[entries])]
 
-    ball = np.array(_ball(segment.width, segment.radius))
-    wanted = (values[probes, None] ^ ball).ravel()
-    first, last = (np.searchsorted(values[entries], wanted, side) for side in ("left", "right"))
-    lookups, places = places_in_runs(last - first)
-    ones, others = probes[lookups // len(ball)], entries[first[lookups] + places]
+    def matches(probing: np.ndarray, radius: int) -> np.ndarray:
+        ball = np.array(_ball(trailing.width, radius))
+        wanted = (values[probing, None] ^ ball).ravel()
+        first, last = (np.searchsorted(values[entries], wanted, side) for side in ("left", "right"))
+        lookups, places = places_in_runs(last - first)
+        return np.stack([probing[lookups // len(ball)], entries[first[lookups] + places]])
+
+    # A probe from another cell has spent some of its radius on getting here.
+    spent = np.bitwise_count(leading.values(prints[probes]) ^ tile["cell"][0].as_py())
+    ones, others = np.hstack([matches(probes[spent == n], trailing.radius - n) for n in range(trailing.radius + 1)])
     close = np.bitwise_count((prints[ones] ^ prints[others]).view(np.uint64)) <= max_distance
 
     roots = _least_reachable(len(prints), ones[close], others[close])

@@ -19,7 +19,7 @@ _UNIT = r"(?s)[^.\n]{0,255}."
 _LONGEST_OVER_MEAN = 4
 
 
-def find_exact_duplicates(docs: DataFrame, units_per_chunk: int = 16, hash_bits: int = 64) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, units_per_chunk: int = 16, hash_bytes: int = 16) -> DataFrame:
     """Group the texts that are identical once A to Z are lower-cased; the largest id of each group stays.
 
     Returns for every row `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` (of the lower-cased text) and
@@ -29,11 +29,11 @@ def find_exact_duplicates(docs: DataFrame, units_per_chunk: int = 16, hash_bits:
     `group_size` and share a verdict. An empty table gives no rows.
     """
     chunked = chunk_texts(docs, units_per_chunk)
-    hashes = F.transform("chunks", lambda chunk: _chunk_hash(chunk, hash_bits))
+    hashes = F.transform("chunks", lambda chunk: _chunk_hash(chunk, hash_bytes))
     recipes = stage(chunked.select("doc_key", F.sha2("text", 256).alias("text_sha256"), hashes.alias("hashes")))
 
     chunks = chunked.select("doc_key", F.posexplode("chunks").alias("place", "chunk"))
-    recipes = _with_variants(recipes, chunks.withColumn("hash", _chunk_hash(F.col("chunk"), hash_bits)))
+    recipes = _with_variants(recipes, chunks.withColumn("hash", _chunk_hash(F.col("chunk"), hash_bytes)))
 
     grouped = with_group_totals(
         recipes, ["hashes", "variants"], "doc_key", keeper=(F.max, F.col("doc_key")), group_size=(F.sum, F.lit(1))
@@ -74,8 +74,9 @@ def chunk_texts(docs: DataFrame, units_per_chunk: int = 16) -> DataFrame:
     return rows.select("doc_key", "text", "chunks")
 
 
-def _chunk_hash(chunk: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(chunk), 64 - bits)
+def _chunk_hash(chunk: Column, n_bytes: int) -> Column:
+    """A collision costs one more pass over the texts, and 64 bits would have some in a few terabytes."""
+    return F.substring(F.unhex(F.md5(chunk)), 1, n_bytes)
 
 
 def _with_variants(recipes: DataFrame, chunks: DataFrame) -> DataFrame:

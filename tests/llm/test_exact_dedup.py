@@ -28,12 +28,12 @@ def test_the_job_matches_its_sql(spark, warehouse):
     assert_matches_sql(jobs.exact_duplicates(spark, warehouse), warehouse, jobs_sql.EXACT_DUPLICATES)
 
 
-@pytest.mark.parametrize("hash_bits", [64, 1], ids=["real hashes", "hashes that always collide"])
-def test_only_equal_texts_are_grouped(spark, hash_bits):
+@pytest.mark.parametrize("hash_bytes", [16, 0], ids=["real hashes", "hashes that always collide"])
+def test_only_equal_texts_are_grouped(spark, hash_bytes):
     texts = ["École", "école", "éCOLE", "a.b.", "b.a.", "a.b.a.b.", "a.b. ", "A.B.", *"cdefgh"]
     texts += [LONG_TEXT.upper(), LONG_TEXT[:-1] + "!"]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
-    found = find_exact_duplicates(documents(spark, rows), units_per_chunk=2, hash_bits=hash_bits)
+    found = find_exact_duplicates(documents(spark, rows), units_per_chunk=2, hash_bytes=hash_bytes)
     assert_same_rows(found.drop("doc_key"), by_whole_texts(rows))
 
 

@@ -55,11 +55,12 @@ def load_table(data: Any, options: Mapping[str, Any] | None = None) -> DataFrame
     CSV and JSON files are read whole by default, because a value may span lines. With `{"multiLine": False}`
     they are taken to hold one row per line, and Spark splits even a single file over many tasks. CSV files under
     one glob must share their header; `deliveries.read_delivery` reads files whose headers differ.
+    A file may have any name. A folder is taken for a dataset that Spark wrote, whose `_` and `.` files hold no rows.
 
     Raises:
         TypeError: `data` is neither a DataFrame nor a path.
         FileNotFoundError: Nothing is at the path.
-        ValueError: The extension is not supported, a file is damaged, or a CSV line is longer than its header.
+        ValueError: The extension is not supported, a file is empty or damaged, or a CSV line is too long.
     """
     if isinstance(data, DataFrame):
         return data
@@ -102,7 +103,7 @@ def _from_csv(spark: SparkSession, path: str, paths: list[str], options: Mapping
 
     marker, separator = uuid.uuid4().hex, options.get("sep", options.get("delimiter", ","))
     extended = F.concat(F.rtrim("_ragged", F.lit("\r\n")), F.lit(separator + marker))
-    reread = F.from_csv(extended, header.toDDL(), options)
+    reread = F.from_csv(extended, header.toDDL(), {**options, "mode": "PERMISSIVE"})
     is_long = F.isnotnull("_ragged") & ~reread.cast("string").contains(marker)
 
     kinds = {f"kind_{number}": text_kind(cell) for number, cell in enumerate(cells)}

@@ -19,6 +19,8 @@ _SIGN, _LETTER, _DIGIT, _WHITE = range(4)
 # What may follow an apostrophe to form a word with it.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _SURROGATES = slice(0xD800, 0xE000)
+# The library takes some hundred bytes for each character that it splits.
+_POINTS_PER_CALL = 4096
 
 
 class WordSplitter:
@@ -62,11 +64,13 @@ def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode tables of `tokenizers`, whose version may differ from Python's."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = 0
-    every_character = points.tobytes().decode("utf-32-le")
     classes = np.full(len(points), _SIGN, np.uint8)
     for kind, outside in ((_LETTER, r"\P{L}+"), (_DIGIT, r"\P{N}+"), (_WHITE, r"\S+")):
-        for _, (start, end) in pre_tokenizers.Split(Regex(outside), "removed").pre_tokenize_str(every_character):
-            classes[start:end] = kind
+        splitter = pre_tokenizers.Split(Regex(outside), "removed")
+        for first in range(0, len(points), _POINTS_PER_CALL):
+            characters = points[first : first + _POINTS_PER_CALL].tobytes().decode("utf-32-le")
+            for _, (start, end) in splitter.pre_tokenize_str(characters):
+                classes[first + start : first + end] = kind
     return classes
 
 

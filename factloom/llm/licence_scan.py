@@ -2,7 +2,7 @@
 
 A passage is a whole text, a paragraph, a line or a sentence, so a notice is found however it is wrapped and whatever
 surrounds it. Two bounds that lose no match keep the comparisons few: a passage must have about the size of the
-template, and it must contain one of the words without which too few of the template's bigrams are left.
+template, and it must contain one of a few bigrams without which too little of the template is left.
 """
 
 import json
@@ -39,7 +39,7 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     known = _template_bigrams(docs.sparkSession, templates)
-    passages = _passages(docs, _anchor_words([row["template"] for row in known.collect()], threshold))
+    passages = _passages(docs, _anchors([row["template"] for row in known.collect()], threshold))
 
     size, template_size = F.size("bigrams"), F.size("template")
     smallest = F.ceil(template_size * threshold / (2 - threshold) - _ROUNDING)
@@ -64,9 +64,13 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log2(size))
 
 
-def _bigrams(words: str) -> Column:
-    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+def _bigram(word: Column, place: Column) -> Column:
+    """One of the `words` with the next; null for the last."""
+    return F.concat(word, F.lit(" "), F.get("words", place + 1))
+
+
+def _bigrams() -> Column:
+    return F.array_distinct(F.array_compact(F.transform("words", _bigram)))
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -76,34 +80,34 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARACTERS} characters; scan with some at a time")
     rows = spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")))
     rows = rows.withColumn("words", plain_words(F.col("text"))).where(F.size("words") > 1)
-    return rows.select("licence", _bigrams("words").alias("template"))
+    return rows.select("licence", _bigrams().alias("template"))
 
 
-def _anchor_words(templates: Sequence[Sequence[str]], threshold: float) -> list[str]:
-    """Words of which every matching passage has one.
+def _anchors(templates: Sequence[Sequence[str]], threshold: float) -> list[str]:
+    """Bigrams of which every matching passage has one.
 
-    A match shares at least threshold / (2 - threshold) of a template's bigrams. The template's longest words, which
-    tend to be its rarest, are taken until fewer bigrams than that are without them.
+    A match shares at least threshold / (2 - threshold) of a template's bigrams. The template's longest ones, which
+    tend to be its rarest, are taken until fewer than that are left.
     """
     anchors = set()
     for bigrams in templates:
         needed = max(1, math.ceil(len(bigrams) * threshold / (2 - threshold) - _ROUNDING))
-        free = [bigram.split(" ") for bigram in bigrams]
-        while len(free) >= needed:
-            anchor = max((word for pair in free for word in pair), key=len)
-            anchors.add(anchor)
-            free = [pair for pair in free if anchor not in pair]
+        anchors.update(sorted(bigrams, key=len)[needed - 1 :])
     return sorted(anchors)
 
 
 def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
-    """`doc_key`, a `passage` number and the distinct `bigrams` of each passage that has an anchor word."""
+    """`doc_key`, a `passage` number and the distinct `bigrams` of each passage that has an anchor."""
+    first_words = sorted({anchor.partition(" ")[0] for anchor in anchors})
+
+    def starts_anchor(word: Column, place: Column) -> Column:
+        return word.isin(*first_words) & _bigram(word, place).isin(*anchors)
 
-    def anchored(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(*anchors))
+    def anchored(texts: DataFrame) -> DataFrame:
+        worded = with_costly_columns(texts, words=plain_words(F.col("text")))
+        return worded.where(F.size(F.filter("words", starts_anchor)) > 0)
 
-    texts = docs.select(document_key(), whole_text().alias("text")).where(anchored(plain_words(F.col("text"))))
+    texts = anchored(docs.select(document_key(), whole_text().alias("text")))
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in _PASSAGE_ENDS)))
-    passages = texts.select("doc_key", F.posexplode(cuts).alias("passage", "text"))
-    passages = with_costly_columns(passages, words=plain_words(F.col("text"))).where(anchored(F.col("words")))
-    return with_costly_columns(passages, bigrams=_bigrams("words")).select("doc_key", "passage", "bigrams")
+    passages = anchored(texts.select("doc_key", F.posexplode(cuts).alias("passage", "text")))
+    return with_costly_columns(passages, bigrams=_bigrams()).select("doc_key", "passage", "bigrams")

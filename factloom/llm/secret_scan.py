@@ -119,11 +119,11 @@ def learn_secret_formats(
     ones, drawn by hash, which bounds its task and its size. Null and repeated credentials teach nothing.
     A candidate must be `min_evidence_bits` cheaper to write in a format than as prose.
     """
-    survey = docs.select(whole_text().alias("text")).mapInArrow(_survey, "kind string, value string, pairs array<long>")
-    survey = stage(survey)
+    texts = docs.select(whole_text().alias("text"))
+    gathered = stage(texts.mapInArrow(_gather, "kind string, value string, pairs array<long>"))
     labelled = specimen_tokens(docs.sparkSession) if labelled is None else labelled
-    credentials = survey.select("kind", "value").unionByName(labelled.select("kind", "value"))
-    return SecretScanner(_infer_formats(credentials, max_examples), _prose_bits(survey), min_evidence_bits)
+    credentials = gathered.select("kind", "value").unionByName(labelled.select("kind", "value"))
+    return SecretScanner(_infer_formats(credentials, max_examples), _prose_bits(gathered), min_evidence_bits)
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
@@ -135,7 +135,7 @@ def _masked(text: str, spans: list[Span], mask: str) -> str:
     return "".join(parts) + text[position:]
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each credential that a base pattern labels, and one with the task's counts of byte pairs in prose."""
     schema = pa.schema({"kind": pa.string(), "value": pa.string(), "pairs": pa.list_(pa.int64())})
     pairs = np.zeros(1 << 16, np.int64)
@@ -147,8 +147,8 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{"pairs": pairs}] if pairs.any() else [], schema)
 
 
-def _prose_bits(survey: DataFrame) -> np.ndarray:
-    seen = survey.select(F.posexplode("pairs").alias("pair", "n")).where("n > 0")
+def _prose_bits(gathered: DataFrame) -> np.ndarray:
+    seen = gathered.select(F.posexplode("pairs").alias("pair", "n")).where("n > 0")
     totals = seen.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(totals["pair"].to_numpy(), totals["n"].to_numpy(), 1 << 16).reshape(256, 256) + 0.5
     return np.log2(counts.sum(axis=1, keepdims=True) / counts)

@@ -1,7 +1,7 @@
 """Tables that a stream writes batch by batch. They can be read between any two batches.
 
-Both kinds fold their small subfolders into larger ones as they go, so neither the work of a batch nor that of opening
-the table grows with the number of batches before it.
+Both kinds fold their small subfolders into larger ones as they go, so the number of subfolders stays bounded, or grows
+only with the logarithm of the number of batches.
 """
 
 from collections import Counter

@@ -45,5 +45,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text are one document, and one of them is returned.
     """
-    rows = keep_first(keyed_rows(docs), ["doc_key"], [F.to_json(F.col("row").dropFields("text"))])
+    # Keys that differ even in nullability would be cast for the join, which would shuffle the texts a second time.
+    rows = keyed_rows(docs).withColumn("doc_key", F.col("doc_key").cast(verdicts.schema["doc_key"].dataType))
+    rows = keep_first(rows, ["doc_key"], [F.to_json(F.col("row").dropFields("text"))])
     return rows.join(verdicts.where("kept").select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")

@@ -1,6 +1,7 @@
 """Recipes of chunks group exactly the texts that are equal."""
 
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from factloom.llm import jobs, jobs_sql
 from factloom.llm.documents import keep_documents
 from factloom.llm.exact_dedup import chunk_texts, find_exact_duplicates
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from factloom.session import session_settings
+from factloom.storage import stage
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
 
@@ -52,3 +55,10 @@ def test_one_row_of_each_group_is_kept_with_all_its_columns(spark):
     kept = keep_documents(docs, find_exact_duplicates(docs))
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select(kept.columns[:4]), [*ODD_ROWS[1:8], ODD_ROWS[9], *ODD_ROWS[11:]])
+
+
+def test_keeping_documents_shuffles_each_side_once(spark):
+    docs = stage(documents(spark, ODD_ROWS[:5]))
+    verdicts = stage(find_exact_duplicates(docs))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall("Exchange hashpartitioning", plan_of(keep_documents(docs, verdicts)))) == 2

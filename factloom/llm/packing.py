@@ -111,18 +111,24 @@ def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     while windows[-1][0] > capacity:
         load, items = windows.pop()
         roomy = windows[: bisect_left(windows, (2 * capacity - load + 1,))]
-        for partner in [*reversed(roomy[:: len(roomy) // _PARTNERS + 1]), (0, [])]:
-            pooled = items + partner[1]
-            halves = balance([lengths[item] for item in pooled], 2)
-            if max(halves)[0] < load:
+        for partner in reversed(roomy[:: len(roomy) // _PARTNERS + 1]):
+            if _two_way_spread([lengths[item] for item in items + partner[1]]) < load - partner[0]:
+                windows.remove(partner)
+                items = items + partner[1]
                 break
-        if partner[1]:
-            windows.remove(partner)
-        for half_load, places in halves:
-            insort(windows, (half_load, [pooled[place] for place in places]))
+        for half_load, places in balance([lengths[item] for item in items], 2):
+            insort(windows, (half_load, [items[place] for place in places]))
     return [items for _, items in windows]
 
 
+def _two_way_spread(lengths: list[int]) -> int:
+    """How far apart `balance` would leave two windows, found without building them."""
+    lengths.sort()
+    while len(lengths) > 1:
+        insort(lengths, lengths.pop() - lengths.pop())
+    return lengths[0]
+
+
 def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
     """Split the items into at most `n_windows` windows of near-equal load by largest differencing.
 

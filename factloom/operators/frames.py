@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factloom.storage import stage
+
 _MIN_SPLIT_BYTES = 4 << 20
 
 
@@ -44,3 +46,16 @@ def spread(rows: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     size = estimated_bytes(rows)
     n_tasks = min(cores, size // bytes_per_task)
     return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(size / _MIN_SPLIT_BYTES) else rows
+
+
+def splittable(table: DataFrame, bytes_per_task: int = 256 << 10) -> DataFrame:
+    """The stored table or, if its row groups would leave most cores idle, a staged copy of it in many files.
+
+    One task reads a whole Parquet row group, however large. A table of many files is returned without running a job.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, estimated_bytes(table) // bytes_per_task)
+    if 2 * len(table.inputFiles()) >= n_tasks:
+        return table
+    n_busy = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * n_busy >= n_tasks else stage(table.repartition(n_tasks))

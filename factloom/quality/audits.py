@@ -15,6 +15,7 @@ from factloom.quality.checks import passing
 from factloom.quality.dimensions import flag_nulls, flag_repeats, judge_dimension
 from factloom.quality.records import INCOMPLETE, flag_rows, flag_unused, judge_records
 from factloom.schema import ATTRIBUTE, DIMENSIONS, ENTITY, KINDS, RECORD_KEY, SERIES_KEY, Dimension, Tables
+from factloom.storage import stage
 
 
 def null_keys(tables: Tables) -> DataFrame:
@@ -126,9 +127,10 @@ def orphans(tables: Tables) -> DataFrame:
 
 def unused_rows(tables: Tables) -> DataFrame:
     """The cleaned entities (an error) and attributes (a warning) whose id no cleaned record has."""
-    records = passing(judge_records(tables.record))
+    by_either_id = passing(judge_records(tables.record)).groupingSets([[uuid] for uuid in SERIES_KEY], *SERIES_KEY)
+    used = stage(by_either_id.count())
     return union_all(
-        flag_unused(judge_dimension(rows, dimension), dimension, records)
+        flag_unused(judge_dimension(rows, dimension), dimension, used)
         .where(F.col("verdict") == f"unused_{dimension.table}")
         .select(
             F.lit(dimension.table).alias("table_name"),

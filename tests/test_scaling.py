@@ -12,14 +12,14 @@ from factloom.analytics.current import current_records
 from factloom.analytics.relations import similar_names
 from factloom.functions.ids import id_of, mint_id
 from factloom.operators import similarity
-from factloom.operators.frames import spread, with_costly_columns
-from factloom.plans import transforming
+from factloom.operators.frames import splittable, spread, with_costly_columns
+from factloom.plans import transforming, validating
 from factloom.plans.warehouse import stored_model
 from factloom.quality.dimensions import judge_dimension
 from factloom.quality.records import flag_orphans, flag_staged_orphans, judge_records, judge_rows
 from factloom.schema import ATTRIBUTE, ENTITY
 from factloom.session import session_settings
-from factloom.storage import SharedPath, shared_folder, stage
+from factloom.storage import stage
 from tests.building import VALUE, a, tables
 from tests.comparing import assert_same_rows, plan_of
 
@@ -113,6 +113,26 @@ def test_only_small_inputs_are_spread(spark):
     assert "RoundRobin" in plan_of(spread(small)) or spark.sparkContext.defaultParallelism == 1
 
 
+def test_a_table_of_one_large_row_group_is_split_and_no_other_is_copied(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(20_000, numPartitions=cores).selectExpr("id", "md5(string(id)) AS text")
+    whole, in_files = stage(rows.coalesce(1)), stage(rows)
+    split = splittable(whole, bytes_per_task=1024)
+    assert_same_rows(split, rows)
+    assert 2 * split.select(F.spark_partition_id()).distinct().count() >= cores
+    assert splittable(in_files, bytes_per_task=1024) is in_files
+    assert splittable(whole, bytes_per_task=1 << 20) is whole
+
+
+def test_the_records_are_judged_once_to_find_unused_rows(spark, small_warehouse, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: (plans.append(plan_of(w._df)), write(w, path)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans.append(plan_of(validating.unused_dimension_rows(spark, small_warehouse)))
+    # The other scan looks for repeated keys.
+    assert len(re.findall(r"FileScan.*raw_records", "".join(plans))) == 2
+
+
 def test_statistics_of_a_saved_model_rule_out_most_files(spark, skewed, tmp_path):
     records = skewed.record.withColumn("datetime", F.expr("string(2017 + record_pos % 8)"))
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -130,16 +150,17 @@ def test_statistics_of_a_saved_model_rule_out_most_files(spark, skewed, tmp_path
 @pytest.mark.parametrize(
     ("job", "column"), [(transforming.transform_long, "value_json"), (transforming.transform_files, "content")]
 )
-def test_a_transformation_reads_its_values_once_and_leaves_no_scratch(spark, small_warehouse, monkeypatch, job, column):
-    def scratch() -> list[str]:
-        return [name for name in SharedPath(spark, f"{shared_folder(spark)}/factloom").names() if "scratch" in name]
-
-    plans, write, before = [], DataFrameWriter.parquet, scratch()
+def test_a_transformation_reads_its_values_once_and_leaves_no_scratch(
+    spark, small_warehouse, tmp_path, monkeypatch, job, column
+):
+    # Other applications may be working in the session's shared folder.
+    monkeypatch.setattr("factloom.storage.shared_folder", lambda _: str(tmp_path))
+    plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path: (plans.append(plan_of(w._df)), write(w, path)))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         job(spark, small_warehouse)
     assert len(re.findall(rf"FileScan.*{re.escape(small_warehouse)}.*ReadSchema.*{column}", "".join(plans))) == 1
-    assert scratch() == before
+    assert [folder.name.partition("-")[0] for folder in (tmp_path / "factloom").iterdir()] == ["model"]
 
 
 def test_candidates_for_names_with_one_stem_grow_about_as_the_names_do(spark, monkeypatch):

@@ -2,11 +2,17 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.operators.frames import column_named
+from factloom.operators.frames import column_named, splittable
 from factloom.operators.groups import keep_first
+from factloom.plans.warehouse import read_table
+
+
+def read_corpus(spark: SparkSession, warehouse: str, table: str = "documents") -> DataFrame:
+    """All rows of a warehouse's table of texts, in a form on which all cores can work."""
+    return splittable(read_table(spark, warehouse, table))
 
 
 def whole_text(text: Column | str = "text") -> Column:

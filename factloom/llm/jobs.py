@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.bpe import BytePairCodec
+from factloom.llm.documents import read_corpus
 from factloom.llm.exact_dedup import find_exact_duplicates
 from factloom.llm.language_id import learn_languages
 from factloom.llm.licence_scan import scan_licences
@@ -18,29 +19,28 @@ from factloom.llm.quality_rules import judge_quality
 from factloom.llm.secret_scan import INFERRED, learn_secret_formats
 from factloom.llm.simhash import find_near_duplicates
 from factloom.operators.frames import with_costly_columns
-from factloom.plans.warehouse import read_table
 
 
 def exact_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Tell for each document which of its exact copies stays."""
-    return find_exact_duplicates(read_table(spark, warehouse, "documents")).drop("doc_key")
+    return find_exact_duplicates(read_corpus(spark, warehouse)).drop("doc_key")
 
 
 def packed_pieces(spark: SparkSession, warehouse: str, vocabulary: str | None = None) -> DataFrame:
     """Place every piece of every document in a sequence of at most 1,024 tokens."""
-    pieces = cut_pieces(read_table(spark, warehouse, "documents"), BytePairCodec(vocabulary))
+    pieces = cut_pieces(read_corpus(spark, warehouse), BytePairCodec(vocabulary))
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def document_licences(spark: SparkSession, warehouse: str) -> DataFrame:
     """Name the licences that each document states."""
-    found = scan_licences(read_table(spark, warehouse, "documents"))
+    found = scan_licences(read_corpus(spark, warehouse))
     return found.withColumn("licences", F.array_join("licences", ","))
 
 
 def page_texts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Extract the article of each web page."""
-    texts = extract_main_text(read_table(spark, warehouse, "pages"))
+    texts = extract_main_text(read_corpus(spark, warehouse, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")
 
 
@@ -53,7 +53,7 @@ def document_secrets(spark: SparkSession, warehouse: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    docs = read_table(spark, warehouse, "documents")
+    docs = read_corpus(spark, warehouse)
     return docs.select("doc_id", learn_secret_formats(docs).spans("text").alias("spans")).select(
         "doc_id",
         *map(count_of, ("assign", "access", "hex")),
@@ -65,19 +65,19 @@ def document_secrets(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, warehouse: str) -> DataFrame:
     """Score each document with a masked language model that is trained on all of them."""
-    return score_documents(read_table(spark, warehouse, "documents"))
+    return score_documents(read_corpus(spark, warehouse))
 
 
 def document_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     """Measure each document, and tell whether enough of it is left without its source's boilerplate."""
-    verdicts = judge_quality(read_table(spark, warehouse, "documents"))
+    verdicts = judge_quality(read_corpus(spark, warehouse))
     n_removed_lines = F.size("removed_lines").cast("bigint")
     return verdicts.withColumn("n_removed_lines", n_removed_lines).drop("removed_lines", "doc_key")
 
 
 def document_languages(spark: SparkSession, warehouse: str) -> DataFrame:
     """Predict each document's language. A quarter of them is held out of the training, to measure accuracy on."""
-    docs = read_table(spark, warehouse, "documents")
+    docs = read_corpus(spark, warehouse)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     identifier = learn_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("found"))
@@ -87,7 +87,7 @@ def document_languages(spark: SparkSession, warehouse: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, warehouse: str, vocabulary: str | None = None) -> DataFrame:
     """Encode each document and decode it again."""
     codec = BytePairCodec(vocabulary)
-    docs = read_table(spark, warehouse, "documents").select("doc_id", "text")
+    docs = read_corpus(spark, warehouse).select("doc_id", "text")
     return with_costly_columns(docs, ids=codec.encode("text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -98,5 +98,5 @@ def token_round_trip(spark: SparkSession, warehouse: str, vocabulary: str | None
 
 def near_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Give each document its SimHash fingerprint, in hexadecimal, and its group of near copies."""
-    groups = find_near_duplicates(read_table(spark, warehouse, "documents")).drop("doc_key")
+    groups = find_near_duplicates(read_corpus(spark, warehouse)).drop("doc_key")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -7,6 +7,7 @@ A word is a run of letters, of digits or of other signs, with the one space befo
 import re
 import sys
 from collections.abc import Iterable
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -60,6 +61,7 @@ class WordSplitter:
         return classes
 
 
+@cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode tables of `tokenizers`, whose version may differ from Python's."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")

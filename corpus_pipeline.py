@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.bpe import BytePairCodec
-from factloom.llm.documents import keep_documents
+from factloom.llm.documents import keep_documents, read_corpus
 from factloom.llm.exact_dedup import find_exact_duplicates
 from factloom.llm.language_id import learn_languages
 from factloom.llm.packing import cut_pieces, pack_pieces
 from factloom.llm.secret_scan import learn_secret_formats
 from factloom.llm.simhash import find_near_duplicates
-from factloom.plans.warehouse import read_table
 from factloom.storage import scratch_scope, stage
 
 
@@ -59,8 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
     with scratch_scope() as keep:
+        docs = read_corpus(spark, sf_dir)
         for _, apply_stage in STAGES:
             with scratch_scope() as hand_on:
                 hand_on(docs := stage(apply_stage(spark, docs, sf_dir)))

@@ -10,9 +10,9 @@ from factloom.operators.groups import keep_first
 from factloom.plans.warehouse import read_table
 
 
-def read_corpus(spark: SparkSession, warehouse: str, table: str = "documents") -> DataFrame:
-    """All rows of a warehouse's table of texts, in a form on which all cores can work."""
-    return splittable(read_table(spark, warehouse, table))
+def read_corpus(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All of a warehouse's `documents`, in a form on which all cores can work."""
+    return splittable(read_table(spark, warehouse, "documents"))
 
 
 def whole_text(text: Column | str = "text") -> Column:

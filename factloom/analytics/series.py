@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factloom.analytics.current import current_numbers, current_records
+from factloom.analytics.current import current_numbers, without_superseded
 from factloom.functions import datetimes
 from factloom.model import Model
 from factloom.operators.timelines import constant_runs, join_as_of
@@ -12,7 +12,7 @@ from factloom.schema import SERIES_KEY
 
 def change_history(records: DataFrame) -> DataFrame:
     """The intervals during which each series' value stayed the same."""
-    return constant_runs(current_records(records), SERIES_KEY, "record_value")
+    return constant_runs(without_superseded(records), SERIES_KEY, "record_value")
 
 
 def periods(records: DataFrame) -> DataFrame:

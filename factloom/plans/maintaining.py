@@ -6,7 +6,7 @@ The warehouse is only read. A merge works on the model in `output`, which starts
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.analytics.current import current_records
+from factloom.analytics.current import without_superseded
 from factloom.functions.values import flatten_value
 from factloom.lookup import with_first_name
 from factloom.maintenance.aliases import find_aliases, repoint_records
@@ -96,5 +96,5 @@ def _model_copy(spark: SparkSession, warehouse: str, output: str | None) -> str:
     if not copy.has("record"):
         model = stored_model(spark, warehouse)
         entity, attribute = (copy.read(d.table) if copy.has(d.table) else model.dimension(d) for d in DIMENSIONS)
-        Model(entity, attribute, current_records(model.record)).save(copy.path)
+        Model(entity, attribute, without_superseded(model.record)).save(copy.path)
     return copy.path

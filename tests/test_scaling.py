@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from factloom import Model
-from factloom.analytics.current import current_records
+from factloom.analytics.current import current_records, without_superseded
 from factloom.analytics.relations import similar_names
 from factloom.functions.ids import id_of, mint_id
 from factloom.operators import similarity
@@ -91,6 +91,16 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(current_records(skewed.record)))
 
 
+def test_superseded_records_go_without_a_shuffle_of_values_or_else_with_a_split_one(spark, skewed):
+    settled = without_superseded(skewed.record)
+    assert "hashpartitioning" not in plan_of(settled)
+    assert_same_rows(settled, current_records(skewed.record))
+    with session_settings(spark, AS_IF_LARGE):
+        settled = without_superseded(skewed.record)
+        assert settled.toArrow().num_rows == 40_001
+    assert "SortMergeJoin(skew=true)" in plan_of(settled)
+
+
 def test_query_filters_and_columns_reach_the_scan(spark, small_warehouse):
     answer = stored_model(spark, small_warehouse).query(
         entity="Zorvane Quillet Grid", attribute=["revenue", "status"], after_date="2021", before_date="2024"

@@ -18,7 +18,7 @@ from factloom.operators.frames import spread, union_all
 from factloom.operators.groups import join_summary
 from factloom.quality.checks import failing, passing
 from factloom.quality.columns import PROVENANCE
-from factloom.quality.records import flag_staged_orphans, judge_records, judge_rows
+from factloom.quality.records import flag_repeated_keys, flag_staged_orphans, judge_rows
 from factloom.quality.validation import quarantined
 from factloom.schema import DIMENSIONS, RECORD_KEY, Dimension
 from factloom.session import concurrently
@@ -69,7 +69,7 @@ def extend_model(spark: SparkSession, folder: str, sources: Iterable[Source]) ->
             new = names.where(F.isnull("stored_id")).drop("stored_id")
             position = positions_after(stored.read(dimension.table), new, dimension.pos)
             newcomers[dimension.table] = Write(new.withColumn(dimension.pos, position))
-        judged = stage(judge_records(records))
+        judged = flag_repeated_keys(stage(records).withColumn("verdict", F.lit(None).cast("string")))
         rejected = union_all([delivery.quarantine, quarantined(failing(judged), "record")])
         return _apply(stored, passing(judged), rejected, newcomers)
 

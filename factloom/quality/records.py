@@ -62,16 +62,20 @@ def judge_rows(records: DataFrame) -> DataFrame:
 def judge_records(
     records: DataFrame, scope: Sequence[str] = (), before_repeats: Sequence[str] = INCOMPLETE
 ) -> DataFrame:
-    """Run the row checks and flag all records that share a delivered key, even if their values are equal.
+    """Run the row checks, and look for repeats among the keys as they were delivered."""
+    return judge_rows(flag_repeated_keys(flag_rows(records, before_repeats), scope))
+
+
+def flag_repeated_keys(judged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Flag all passing records that share a key, even if their values are equal.
 
     The repeated keys are staged first. They are usually few, and once Spark knows that, it joins them to the
     records without shuffling any value.
     """
     key = [*scope, *RECORD_KEY]
-    records = flag_rows(records, before_repeats)
-    repeated = stage(passing(records).groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1"))
-    flagged = flag(records.join(repeated, key, "left"), {"record_key_repeated": F.isnotnull("_copies")})
-    return judge_rows(flagged.select(records.columns))
+    repeated = stage(passing(judged).groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    flagged = flag(judged.join(repeated, key, "left"), {"record_key_repeated": F.isnotnull("_copies")})
+    return flagged.select(judged.columns)
 
 
 def flag_orphans(judged: DataFrame, listed: Mapping[Dimension, DataFrame]) -> DataFrame:

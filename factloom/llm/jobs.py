@@ -30,7 +30,8 @@ def exact_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, warehouse: str, vocabulary: str | None = None) -> DataFrame:
     """Place every piece of every document in a sequence of at most 1,024 tokens."""
     pieces = cut_pieces(read_table(spark, warehouse, "documents"), BytePairCodec(vocabulary))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces).select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def document_licences(spark: SparkSession, warehouse: str) -> DataFrame:

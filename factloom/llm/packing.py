@@ -1,13 +1,16 @@
 """Pack tokenised documents into training sequences by Karmarkar-Karp multiway differencing.
 
 `cut_pieces` tokenises, `pack_pieces` gives each piece its place, and `assemble_sequences` builds the padded sequences.
-A document is cut only if it is longer than a sequence. Token ids are held as little-endian unsigned 32-bit integers.
+A document is cut only if it is longer than a sequence, or if keeping it whole would cost too much padding. Token ids
+are held as little-endian unsigned 32-bit integers.
 """
 
 import heapq
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,14 @@ _PARTNERS = 192
 Window = tuple[int, list[int]]
 
 
+class Part(NamedTuple):
+    """`length` tokens of the piece with this number, after its first `skip`."""
+
+    piece: int
+    skip: int
+    length: int
+
+
 def cut_pieces(docs: DataFrame, codec: BytePairCodec, capacity: int = 1024, separator: int = 0) -> DataFrame:
     """Encode each row, end it with `separator` and cut it after every `capacity` tokens.
 
@@ -60,12 +71,17 @@ def cut_pieces(docs: DataFrame, codec: BytePairCodec, capacity: int = 1024, sepa
     return texts.mapInArrow(cut_batches, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 2048) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces (`doc_id`, `start`, `length`); other columns are carried along.
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 2048, max_padding: float = 0.005
+) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces (`doc_id`, `start`, `length`, `ids`); other columns are carried along.
 
     A piece that fills a sequence needs no partner and is not shuffled. The others are dealt evenly into pools of about
-    `pool_pieces`, and each pool is balanced by itself. Pieces are numbered once, in a written table, and a sequence
-    takes the number of its first piece, so ids are unique and survive a retry but are not consecutive.
+    `pool_pieces`, and each pool is balanced by itself. It gets at most `max_padding` tokens of padding for each real
+    one, or what rounds it up to whole sequences; to that end a few pieces are cut again. With `math.inf`, none is.
+
+    Pieces are numbered once, in a written table, and the sequences of a pool take the numbers of its pieces, so ids
+    are unique and survive a retry but are not consecutive.
 
     Pieces of equal length are taken in the order of `doc_id`. No pieces give no rows. A piece longer than
     `capacity` fails the job.
@@ -76,12 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 2048
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.drop_columns("_pool").sort_by([(name, "ascending") for name in ("doc_id", "start", "sequence_id")])
-        windows = fit_windows(pool["length"].to_pylist(), capacity)
-        pool = pool.take([item for items in windows for item in items])
-        _, places = places_in_runs(np.array([len(items) for items in windows]))
-        firsts, before = np.arange(len(pool)) - places, offsets_of(pool["length"].to_numpy())[:-1]
-        placed = {"sequence_id": pool["sequence_id"].take(firsts), "offset": before - before[firsts]}
-        return pa.table({name: placed.get(name, pool[name]) for name in pool.column_names})
+        return _placed(pool, fit_windows(pool["length"].to_pylist(), capacity, max_padding))
 
     pool_number = F.pmod(F.xxhash64("sequence_id"), F.lit(max(1, math.ceil(n_partial / pool_pieces))))
     pools = numbered.where(~is_full).withColumn("_pool", pool_number).groupBy("_pool")
@@ -97,28 +108,83 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, padding: int = 0
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded)).drop("parts")
 
 
-def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The item numbers of each window, for a balanced partition in which no window exceeds `capacity`.
+def _placed(pool: pa.Table, windows: list[list[Part]]) -> pa.Table:
+    """One row for each part: that of its piece, narrowed to the part's tokens and given its place."""
+    parts, ids = list(chain.from_iterable(windows)), pool["ids"].to_pylist()
+    pieces, skips, lengths = np.array(parts).T
+    sequences, places = places_in_runs(np.array([len(window) for window in windows]))
+    rows, before, width = pool.take(pieces), offsets_of(lengths)[:-1], TOKEN.itemsize
+    placed = {
+        "start": rows["start"].to_numpy() + skips,
+        "length": lengths,
+        "ids": pa.array([ids[piece][skip * width : (skip + n) * width] for piece, skip, n in parts], pool["ids"].type),
+        "sequence_id": pool["sequence_id"].take(sequences),
+        "offset": before - before[np.arange(len(parts)) - places],
+    }
+    return pa.table({name: placed.get(name, rows[name]) for name in pool.column_names})
+
+
+def fit_windows(lengths: Sequence[int], capacity: int, max_padding: float = math.inf) -> list[list[Part]]:
+    """The parts in each window, for a balanced partition in which no window exceeds `capacity`.
 
     The number of windows starts at its lower bound. With two or three items to a window, one differencing pass leaves
-    some overfull, so the heaviest is differenced anew with a window that has room, the tightest first. Whenever it
-    exceeds the capacity and none of them can relieve it, the number of windows rises.
+    some overfull, so the heaviest is differenced anew with a window that has room. Whenever it exceeds the capacity and
+    none of them can relieve it, the number of windows rises. Once that would overspend `max_padding`, the heaviest
+    shares its load with the lightest instead, at the price of one cut.
     """
     if max(lengths) > capacity:
         raise ValueError(f"A piece of {max(lengths)} tokens cannot fit a sequence of {capacity}")
-    n_windows = max(1, math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths))
-    windows = sorted(balance(lengths, n_windows))
+    lengths, origins = list(lengths), [(piece, 0) for piece in range(len(lengths))]
+    fewest = max(1, math.ceil(sum(lengths) / capacity))
+    most = max(fewest, sum(lengths) * (1 + max_padding) / capacity)
+    n_unpairable = sum(2 * length > capacity for length in lengths)
+
+    def halves(items: list[int]) -> list[Window]:
+        balanced = balance([lengths[item] for item in items], 2)
+        return [(load, [items[place] for place in places]) for load, places in balanced]
+
+    def full_and_rest(items: list[int]) -> list[Window]:
+        # The longest item lies between two balanced halves of the others, so the cut tends to fall near its middle.
+        *others, longest = sorted(items, key=lengths.__getitem__)
+        (_, left), (_, right) = halves(others)
+        line = [*left, longest, *right]
+        ends = list(accumulate(lengths[item] for item in line))
+        last = bisect_left(ends, capacity)
+        full, rest = line[: last + 1], line[last + 1 :]
+        if overhang := ends[last] - capacity:
+            lengths[line[last]] -= overhang
+            piece, skip = origins[line[last]]
+            rest.append(len(lengths))
+            origins.append((piece, skip + lengths[line[last]]))
+            lengths.append(overhang)
+        return [(capacity, full), (ends[-1] - capacity, rest)]
+
+    windows = sorted(balance(lengths, int(min(most, max(fewest, n_unpairable)))))
     while windows[-1][0] > capacity:
-        load, items = windows.pop()
-        roomy = windows[: bisect_left(windows, (2 * capacity - load + 1,))]
-        for partner in reversed(roomy[:: len(roomy) // _PARTNERS + 1]):
-            if _two_way_spread([lengths[item] for item in items + partner[1]]) < load - partner[0]:
-                windows.remove(partner)
-                items = items + partner[1]
-                break
-        for half_load, places in balance([lengths[item] for item in items], 2):
-            insort(windows, (half_load, [items[place] for place in places]))
-    return [items for _, items in windows]
+        load, items = heaviest = windows.pop()
+        may_rise = len(windows) + 2 <= most
+        # A partner should have room for the whole excess, but any room at all is better than a cut.
+        partner_limit = 2 * capacity - load if may_rise else capacity - 1
+        if partner := _relieving_partner(heaviest, windows, lengths, partner_limit):
+            windows.remove(partner)
+            pair = halves(items + partner[1])
+        elif may_rise:
+            pair = halves(items)
+        else:
+            pair = full_and_rest(items + windows.pop(0)[1])
+        for window in pair:
+            insort(windows, window)
+    return [[Part(*origins[item], lengths[item]) for item in items] for _, items in windows]
+
+
+def _relieving_partner(overfull: Window, windows: list[Window], lengths: list[int], max_load: int) -> Window | None:
+    """The fullest of the sorted windows, up to `max_load`, with which differencing narrows the gap."""
+    load, items = overfull
+    roomy = windows[: bisect_left(windows, (max_load + 1,))]
+    for partner_load, partner_items in reversed(roomy[:: len(roomy) // _PARTNERS + 1]):
+        if _two_way_spread([lengths[item] for item in items + partner_items]) < load - partner_load:
+            return partner_load, partner_items
+    return None
 
 
 def _two_way_spread(lengths: list[int]) -> int:

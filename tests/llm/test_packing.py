@@ -1,11 +1,14 @@
 """Every token lies in exactly one piece, and the sequences are full and even."""
 
+import math
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from factloom.llm import jobs
 from factloom.llm.packing import TOKEN, assemble_sequences, balance, cut_pieces, fit_windows, pack_pieces
@@ -35,17 +38,41 @@ def plain_pieces(tokenizer, rows: list[tuple], capacity: int) -> list[tuple]:
 def test_the_job_places_every_token_with_little_padding(spark, warehouse, tokenizer):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(warehouse, "documents")]
     pieces = jobs.packed_pieces(spark, warehouse).toArrow().to_pylist()
-    assert_same_rows(
-        [[piece[name] for name in ("doc_id", "start", "length", "doc_tokens", "ids_crc32")] for piece in pieces],
-        [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(tokenizer, rows, 1024)],
-    )
+
+    unplaced = defaultdict(list)
+    for doc_id, start, _, doc_tokens, ids in plain_pieces(tokenizer, rows, 1024):
+        unplaced[doc_id, doc_tokens, start].append(ids)
+    n_uncut = sum(map(len, unplaced.values()))
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        document, size = (piece["doc_id"], piece["doc_tokens"]), 4 * piece["length"]
+        waiting = unplaced[(*document, piece["start"])]
+        ids = waiting.pop([zlib.crc32(ids[:size]) for ids in waiting].index(piece["ids_crc32"]))
+        assert 0 < size <= len(ids)
+        if ids[size:]:
+            unplaced[(*document, piece["start"] + piece["length"])].append(ids[size:])
+    assert not any(unplaced.values())
+
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 1024 and np.mean(lengths) >= 0.97 * 1024
+    assert max(lengths) <= 1024 and len(lengths) <= math.ceil(1.005 * sum(lengths) / 1024)
+    assert len(pieces) <= 1.1 * n_uncut
+
+
+def test_pieces_that_are_cut_again_come_back_from_the_sequences(spark, codec, tokenizer):
+    texts = {seed: prose(seed, 14) for seed in range(200)}
+    packed = pack_pieces(cut_pieces(documents(spark, texts.items()), codec, 96), 96, pool_pieces=50)
+    sequences = dict(rows_of(assemble_sequences(packed, 96).select("sequence_id", "ids")))
+    pieces = sorted(rows_of(packed.select("doc_id", "start", "length", "sequence_id", "offset")))
+    found = defaultdict(list)
+    for doc_id, start, length, sequence, offset in pieces:
+        assert start == len(found[doc_id])
+        found[doc_id] += np.frombuffer(sequences[sequence], TOKEN)[offset : offset + length].tolist()
+    assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in found.items()} == texts
+    assert any(start % 96 for _, start, *_ in pieces)
 
 
 def test_odd_rows_come_back_from_the_padded_sequences(spark, codec, tokenizer):
     rows = [*ODD_ROWS, *((100 + seed, prose(seed, seed % 50)) for seed in range(300))]
-    packed = pack_pieces(cut_pieces(documents(spark, rows), codec, 96), 96, pool_pieces=40)
+    packed = pack_pieces(cut_pieces(documents(spark, rows), codec, 96), 96, pool_pieces=40, max_padding=math.inf)
     pieces = packed.toArrow().to_pylist()
     sequences = {number: sequence for number, *sequence in rows_of(assemble_sequences(packed, 96, padding=7))}
     assert sorted(sequence_lengths(pieces)) == sorted(n_tokens for n_tokens, _ in sequences.values())
@@ -83,3 +110,19 @@ def test_the_number_of_windows_rises_until_none_overflows():
     assert len(fit_windows([4, 4, 4, 4, 4], capacity=10)) == 3
     with pytest.raises(ValueError, match="cannot fit"):
         fit_windows([11], capacity=10)
+
+
+def test_pieces_of_which_no_two_fit_together_leave_little_padding():
+    assert len(fit_windows([600] * 1000, capacity=1024)) == 1000
+    assert len(fit_windows([600] * 1000, capacity=1024, max_padding=0.005)) == 588
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 32), min_size=1, max_size=60), st.sampled_from([0, 0.05, 0.3, math.inf]))
+def test_windows_hold_each_token_once_within_the_padding_allowed(lengths, max_padding):
+    windows = fit_windows(lengths, 32, max_padding)
+    tokens = [(piece, skip + step) for window in windows for piece, skip, length in window for step in range(length)]
+    assert sorted(tokens) == [(piece, step) for piece, length in enumerate(lengths) for step in range(length)]
+    assert all(0 < sum(part.length for part in window) <= 32 for window in windows)
+    assert all(part.length for window in windows for part in window)
+    assert len(windows) <= min(len(lengths), max(math.ceil(sum(lengths) / 32), sum(lengths) * (1 + max_padding) / 32))

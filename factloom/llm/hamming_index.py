@@ -5,7 +5,8 @@ fingerprint enumerates that small ball around each of its segments, fetches the
 verifies their complete distances.
 
 The table of a segment is sharded into cells by the segment's leading bits. A crowded cell is cut into tiles of bounded
-size, and a tile reports a spanning forest of its matches, never the pairs themselves.
+size, and a tile reports a spanning forest of its matches, never the pairs themselves. A very crowded cell mostly holds
+one group of near copies. A linear first pass connects that core, whose members then need not meet each other again.
 """
 
 import math
@@ -20,9 +21,14 @@ from pyspark.sql import functions as F
 
 from factloom.llm.arrays import places_in_runs
 from factloom.operators.frames import union_all
+from factloom.operators.graphs import connected_components
 from factloom.storage import stage, stage_and_count
 
 _CELLS_PER_TILE = 4
+# A cell whose entries fill more blocks than this is worth a first pass.
+_FEW_BLOCKS = 8
+_CELL = ["segment", "cell"]
+_GRID = [*_CELL, "of_core"]
 
 
 class Segment(NamedTuple):
@@ -49,12 +55,27 @@ def link_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 102
     distinct, n_prints = stage_and_count(prints.select("fingerprint").distinct())
     cell_bits = (_CELLS_PER_TILE * n_prints // tile_rows).bit_length()
     segments = [segment.split(cell_bits) for segment in plan_segments(n_prints, max_distance)]
-    visits = union_all(_visits(distinct, number, leading) for number, (leading, _) in enumerate(segments))
+
+    def visits_of(rows: DataFrame) -> DataFrame:
+        return union_all(_visits(rows, number, leading) for number, (leading, _) in enumerate(segments))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(*segments[tile["segment"][0].as_py()], max_distance, tile)
 
-    return _in_tiles(visits, tile_rows).groupBy("segment", "cell", "tile").applyInArrow(link, "a bigint, b bigint")
+    def links(tiled: DataFrame) -> DataFrame:
+        return tiled.groupBy(*_GRID, "tile").applyInArrow(link, "a bigint, b bigint")
+
+    visits, is_crowded = visits_of(distinct), F.col("n_columns") > _FEW_BLOCKS
+    grids, n_crowded = stage_and_count(_grids(visits, tile_rows), is_crowded)
+    if not n_crowded:
+        return links(_in_tiles(visits, grids))
+
+    crowded = stage(grids.where(is_crowded))
+    any_tile = F.pmod(F.xxhash64(*visits.columns), F.col("n_rows")).alias("tile")
+    first_links = stage(links(visits.join(crowded, _GRID).select(*visits.columns, any_tile)))
+    labels = connected_components(first_links).toDF("fingerprint", "component")
+    visits = _apart_from_cores(visits_of(stage(distinct.join(labels, "fingerprint", "left"))), crowded)
+    return first_links.unionByName(links(_in_tiles(visits, stage(_grids(visits, tile_rows)))))
 
 
 def plan_segments(n_prints: int, max_distance: int) -> list[Segment]:
@@ -88,26 +109,50 @@ def _visits(prints: DataFrame, number: int, leading: Segment) -> DataFrame:
     Distance is symmetric, so a probe leaves out the cells below its own.
     """
     home = F.shiftright("fingerprint", leading.shift).bitwiseAND((1 << leading.width) - 1)
-    homed = prints.withColumns({"segment": F.lit(number), "cell": home})
+    homed = prints.withColumns({"segment": F.lit(number), "cell": home, "of_core": F.lit(False)})
     reached = homed.withColumn("flip", F.explode(F.lit(np.array(_ball(leading.width, leading.radius), np.int64))))
     probes = reached.withColumn("cell", home.bitwiseXOR(F.col("flip"))).where(F.col("cell") >= home).drop("flip")
     return homed.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
 
 
-def _in_tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Add `tile`. The entries and probes of a crowded cell are dealt into blocks, and any two blocks share a tile."""
+def _apart_from_cores(visits: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give the probes of each crowded cell's largest `component` a grid of their own, `of_core`.
+
+    That grid holds only the entries outside the component, as those inside are connected with its probes already.
+    """
+    visits = visits.withColumn("component", F.coalesce("component", "fingerprint"))
+    sizes = visits.join(crowded, _CELL, "left_semi").groupBy(*_CELL, "component").count()
+    cores = stage(sizes.groupBy(*_CELL).agg(F.max_by("component", "count").alias("core")))
+    in_core = F.equal_null("component", "core")
+    grids = (
+        F.when(F.col("is_probe"), F.array(in_core))
+        .when(in_core | F.isnull("core"), F.lit([False]))
+        .otherwise(F.lit([False, True]))
+    )
+    return visits.join(cores, _CELL, "left").withColumn("of_core", F.explode(grids)).drop("component", "core")
+
+
+def _grids(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """How many blocks of probes (`n_rows`) and of entries (`n_columns`) each grid has, unless it is a single tile."""
 
     def n_blocks(side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(side) / tile_rows), F.lit(1))
 
+    probe = F.col("is_probe")
+    grids = visits.groupBy(*_GRID).agg(n_blocks(probe).alias("n_rows"), n_blocks(~probe).alias("n_columns"))
+    return grids.where("n_rows * n_columns > 1")
+
+
+def _in_tiles(visits: DataFrame, grids: DataFrame) -> DataFrame:
+    """Add `tile`. The entries and probes of a grid are dealt into blocks, and any two blocks share a tile."""
+
     def blocks(side: Column, count: str) -> Column:
         n = F.coalesce(count, F.lit(1))
         own = F.array(F.pmod(F.xxhash64("fingerprint"), n))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), n - 1)))
 
     probe = F.col("is_probe")
-    grids = visits.groupBy("segment", "cell").agg(n_blocks(probe).alias("n_rows"), n_blocks(~probe).alias("n_columns"))
-    placed = visits.join(stage(grids.where("n_rows * n_columns > 1")), ["segment", "cell"], "left")
+    placed = visits.join(grids, _GRID, "left")
     placed = placed.withColumn("row", blocks(probe, "n_rows")).withColumn("column", blocks(~probe, "n_columns"))
     return placed.select(*visits.columns, (F.shiftleft("row", 32) + F.col("column")).alias("tile"))
 

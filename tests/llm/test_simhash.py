@@ -9,6 +9,7 @@ import xxhash
 from factloom.llm import hamming_index, jobs
 from factloom.llm.hamming_index import link_fingerprints, plan_segments
 from factloom.llm.simhash import find_near_duplicates
+from factloom.operators.graphs import connected_components
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
@@ -74,6 +75,24 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, monkeypatch, max_distance, a
     assert components(prints, edges) == by_all_pairs(prints, max_distance)
 
 
+def test_the_work_in_a_crowd_of_near_copies_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    in_tiles, tiled = hamming_index._in_tiles, []
+
+    def counted(visits, grids):
+        tiled.append((tiles := in_tiles(visits, grids)).count())
+        return tiles
+
+    monkeypatch.setattr(hamming_index, "_in_tiles", counted)
+    # The first lies exactly four bits from one member of the crowd, and the second five.
+    fringe, stranger = 0b1111 << 30, 0b11111 << 24
+    for size in (1 << 11, 1 << 13):
+        prints = {*range(size), fringe, stranger}
+        table = frame(spark, "fingerprint bigint", [(number,) for number in prints])
+        labels = connected_components(link_fingerprints(table, 4, tile_rows=128))
+        assert_same_rows(labels, [(number, 0) for number in prints - {0, stranger}])
+    assert tiled[1] < 6 * tiled[0]
+
+
 def test_larger_tables_get_wider_segments():
     assert [(width, radius) for _, width, radius in plan_segments(10**6, 4)] == [(21, 0), (21, 1), (22, 1)]
     assert [(width, radius) for _, width, radius in plan_segments(10**10, 4)] == [(32, 1), (32, 2)]

@@ -1,97 +1,114 @@
 """Score documents by masked pseudo-likelihood: the sum of log P(token | tokens on both sides) over all tokens.
 
-A token is a run of characters between ASCII white space. Tokens are hashed into a fixed number of types, so the model
-has the same size for any corpus. A window network predicts a token's class, which is the token itself if it is very
-common and otherwise its kind of ending; the share of the token within its class comes from counts of the whole corpus.
+A token is a run of characters between ASCII white space, and is known by its 64-bit hash. A window network predicts a
+token's class, which is the token itself if it is very common and otherwise its kind of ending. The share of the token
+within its class comes from its own count in the whole corpus. The counts are a table that grows with the corpus and is
+joined to the documents; only the network and the commonest tokens travel with the tasks.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factloom.llm.arrays import map_texts, run_sums, text_slices
+from factloom.llm.arrays import SortedTable, map_texts, run_sums, text_slices
 from factloom.llm.documents import document_key, whole_text
 from factloom.llm.window_network import MASKED, Batch, WindowNetwork
+from factloom.storage import frees_scratch, stage
 
 _N_ENDINGS = 32
-_TYPES_PER_ENDING = 1 << 16
-_N_TYPES = _N_ENDINGS * _TYPES_PER_ENDING
 _OWN_CLASSES = 32
 _OWN_INPUTS = 2048
 _PADDING_INPUT = _OWN_INPUTS + _N_ENDINGS
 _BATCH_TOKENS = 2048
+# What a token counts for if the training corpus does not have it.
+_UNSEEN_COUNT = 0.5
 
 
-class Vocabulary:
-    """For each token type its network `inputs`, its class and the log of its share in that class."""
+class Tokens(NamedTuple):
+    """The `hashes` and `endings` of the distinct tokens, each token's number among those, and where the texts start."""
+
+    hashes: np.ndarray
+    endings: np.ndarray
+    numbers: np.ndarray
+    offsets: np.ndarray
 
-    def __init__(self, counts: np.ndarray):
-        ranks = np.empty(_N_TYPES, np.int64)
-        ranks[np.argsort(-counts, kind="stable")] = np.arange(_N_TYPES)
-        endings = np.arange(_N_TYPES) // _TYPES_PER_ENDING
-        self.inputs = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + endings).astype(np.int16)
-        self.classes = np.where(ranks < _OWN_CLASSES, ranks, _OWN_CLASSES + endings).astype(np.int8)
-        # As in Good-Turing smoothing, the types seen once tell how much to keep for those never seen.
-        smoothed = counts + (np.count_nonzero(counts == 1) + 1) / _N_TYPES
-        class_totals = np.bincount(self.classes, smoothed)
-        self.log_shares = np.log(smoothed / class_totals[self.classes]).astype(np.float32)
-        self.class_shares = class_totals / class_totals.sum()
+
+class Vocabulary:
+    """The commonest tokens, which have network inputs of their own, and the total count of each class."""
+
+    def __init__(self, counts: DataFrame):
+        common = counts.orderBy(F.desc("count"), "token").limit(_OWN_INPUTS).select("token", "ending", "count")
+        tokens, endings, own_counts = np.array(common.collect(), np.int64).reshape(-1, 3).T
+        self.ranks = SortedTable(tokens, np.arange(len(tokens)))
+        self.log_counts = np.zeros(_PADDING_INPUT)
+        self.log_counts[: len(tokens)] = np.log(own_counts)
+
+        # As in Good-Turing smoothing, the tokens seen once tell how much to keep for those never seen.
+        self.class_totals = np.ones(_OWN_CLASSES + _N_ENDINGS)
+        for ending, total in counts.groupBy("ending").agg(F.sum("count") + F.count_if(F.col("count") == 1)).collect():
+            self.class_totals[_OWN_CLASSES + ending] += total
+        for rank, (ending, count) in enumerate(zip(endings, own_counts[:_OWN_CLASSES])):
+            self.class_totals[rank] = count
+            self.class_totals[_OWN_CLASSES + ending] -= count
+        self.class_shares = self.class_totals / self.class_totals.sum()
+
+    def encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The network input and the class of every token."""
+        ranks = self.ranks.get(tokens.hashes, _OWN_INPUTS)
+        inputs = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + tokens.endings)
+        classes = np.where(ranks < _OWN_CLASSES, ranks, _OWN_CLASSES + tokens.endings)
+        return inputs[tokens.numbers], classes[tokens.numbers]
 
 
 @dataclass(frozen=True)
-class MaskedLanguageModel:
-    """The tables and weights, about 15 MB for any corpus, that travel with the tasks."""
+class ClassPredictor:
+    """The part of the model that travels with the tasks. It has the same size for any corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
 
-    def score(self, text: Column | str) -> Column:
-        """A struct of `n_tokens`, `log_likelihood` (natural logarithm) and `perplexity` for the whole text.
-
-        `context_gain` is the part of the log-likelihood that the neighbours add to plain token frequencies; word
-        salad gains nothing. A text without tokens, or null, has the log-likelihood 0 and a null perplexity.
-        """
-        fields = "struct<n_tokens: bigint, log_likelihood: double, perplexity: double, context_gain: double>"
-        return map_texts(self._score, fields, text)
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        types, offsets = _token_types(texts)
-        predicted = map(partial(self.network.log_probabilities, self.weights), self._batches(types, offsets))
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """Each text's scores, where `subtotal` is the log-likelihood without the log counts of the `rare` tokens."""
+        tokens = _tokens(texts)
+        (inputs, classes), offsets = self.vocabulary.encode(tokens), tokens.offsets
+        predicted = map(partial(self.network.log_probabilities, self.weights), self._batches(inputs, classes, offsets))
         by_context = run_sums(np.concatenate(list(predicted)), offsets + self.network.radius * np.arange(len(offsets)))
-        by_frequency = run_sums(np.log(self.vocabulary.class_shares)[self.vocabulary.classes[types]], offsets)
-        total, n_tokens = by_context + run_sums(self.vocabulary.log_shares[types], offsets), np.diff(offsets)
+        by_frequency = run_sums(np.log(self.vocabulary.class_shares)[classes], offsets)
+        in_class = self.vocabulary.log_counts[inputs] - np.log(self.vocabulary.class_totals)[classes]
         columns = {
-            "n_tokens": pa.array(n_tokens),
-            "log_likelihood": pa.array(total),
-            "perplexity": pa.array(np.exp(-total / np.maximum(n_tokens, 1)), mask=n_tokens == 0),
+            "n_tokens": pa.array(np.diff(offsets)),
+            "subtotal": pa.array(by_context + run_sums(in_class, offsets)),
             "context_gain": pa.array(by_context - by_frequency),
+            "rare": _counts_by_text(tokens, inputs >= _OWN_INPUTS),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _batches(self, types: np.ndarray, offsets: np.ndarray) -> Iterator[Batch]:
+    def _batches(self, inputs: np.ndarray, classes: np.ndarray, offsets: np.ndarray) -> Iterator[Batch]:
         """The tokens in order, with padding after each text so that no window reaches into another."""
         radius = self.network.radius
         gaps = np.repeat(offsets, radius)
-        inputs = np.insert(self.vocabulary.inputs[types], gaps, _PADDING_INPUT).astype(np.intp)
-        classes = np.insert(self.vocabulary.classes[types], gaps, MASKED).astype(np.intp)[radius:]
+        inputs = np.insert(inputs, gaps, _PADDING_INPUT)
+        classes = np.insert(classes, gaps, MASKED)[radius:]
         inputs = np.append(inputs, [_PADDING_INPUT] * radius)
         for start in range(0, len(classes), _BATCH_TOKENS):
             yield Batch(inputs[start : start + _BATCH_TOKENS + 2 * radius], classes[start : start + _BATCH_TOKENS])
 
-    def trained_on(self, texts: DataFrame, rate: float) -> "MaskedLanguageModel":
-        """The model after one pass over the non-null `text` of every row."""
+    def trained_on(self, texts: DataFrame, rate: float) -> "ClassPredictor":
+        """The predictor after one pass over the non-null `text` of every row."""
 
         def train_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokens = map(_token_types, text_slices(batch["text"] for batch in rows))
-            batches = (batch for types, offsets in tokens for batch in self._batches(types, offsets))
+            parts = map(_tokens, text_slices(batch["text"] for batch in rows))
+            batches = (batch for part in parts for batch in self._batches(*self.vocabulary.encode(part), part.offsets))
             weights, n_tokens = self.network.train(self.weights, batches, rate)
             if n_tokens:
                 yield pa.record_batch({"n_tokens": [n_tokens], "weights": [weights]})
@@ -103,6 +120,36 @@ class MaskedLanguageModel:
         return replace(self, weights=weights) if len(weights) else self
 
 
+@dataclass(frozen=True)
+class MaskedLanguageModel:
+    """The predictor of classes, and a staged table with the `count` of every distinct `token`."""
+
+    predictor: ClassPredictor
+    counts: DataFrame
+
+    @frees_scratch
+    def score(self, docs: DataFrame) -> DataFrame:
+        """`doc_id`, `n_tokens`, `log_likelihood` (natural logarithm) and `perplexity` for every row, in their order.
+
+        `context_gain` is the part of the log-likelihood that the neighbours add to plain token frequencies; word
+        salad gains nothing. A text without tokens, or null, has the log-likelihood 0 and a null perplexity.
+        """
+        fields = "n_tokens: bigint, subtotal: double, context_gain: double, rare: array<struct<token: bigint, n: int>>"
+        rows = docs.select("doc_id", map_texts(self.predictor.predict, f"struct<{fields}>", "text").alias("found"))
+        rows = stage(rows.select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")))
+
+        rare = rows.select("row", F.inline("rare")).join(self.counts, "token", "left")
+        log_count = F.log(F.coalesce("count", F.lit(_UNSEEN_COUNT)))
+        sums = rare.groupBy("row").agg(F.sum(F.col("n") * log_count).alias("log_counts"))
+        scored = stage(rows.drop("rare").join(sums, "row", "left"))
+
+        total = F.col("subtotal") + F.coalesce("log_counts", F.lit(0.0))
+        perplexity = F.exp(F.try_divide(-total, F.col("n_tokens")))
+        return scored.orderBy("row").select(
+            "doc_id", "n_tokens", total.alias("log_likelihood"), perplexity.alias("perplexity"), "context_gain"
+        )
+
+
 def train_masked_model(
     docs: DataFrame, radius: int = 2, phases: Sequence[int] = (1, 7), epochs: int = 1, rate: float = 0.01
 ) -> MaskedLanguageModel:
@@ -114,44 +161,54 @@ def train_masked_model(
     Null and empty texts teach nothing; repeated rows count each time.
     """
     texts = docs.select(whole_text().alias("text"), F.pmod(F.xxhash64(document_key()), sum(phases)).alias("lot"))
-    vocabulary = Vocabulary(_count_types(texts.select("text")))
+    counts = stage(_count_tokens(texts.select("text")))
+    vocabulary = Vocabulary(counts)
     network = WindowNetwork(_PADDING_INPUT + 1, _OWN_CLASSES + _N_ENDINGS, radius)
-    model = MaskedLanguageModel(vocabulary, network, network.initial_weights(vocabulary.class_shares))
+    predictor = ClassPredictor(vocabulary, network, network.initial_weights(vocabulary.class_shares))
     lots = np.cumsum([0, *phases]).tolist()
     for number, (first, end) in enumerate(list(zip(lots, lots[1:])) * epochs):
         part = texts.where(F.col("lot").between(first, end - 1)).select("text")
-        model = model.trained_on(part, rate / (number + 1) ** 0.5)
-    return model
+        predictor = predictor.trained_on(part, rate / (number + 1) ** 0.5)
+    return MaskedLanguageModel(predictor, counts.select("token", "count"))
 
 
+@frees_scratch
 def score_documents(docs: DataFrame) -> DataFrame:
-    """Fit a model on `docs`, and give `doc_id` and the fields of its `score` for every row; none for an empty table."""
-    scored = docs.select("doc_id", train_masked_model(docs).score("text").alias("score"))
-    return scored.select("doc_id", "score.*")
-
+    """Fit a model on `docs`, and give its `score` of every row; none for an empty table."""
+    return train_masked_model(docs).score(docs)
 
-def _token_types(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The type of every token, and the offsets of the texts among the tokens."""
 
-    def hashes(strings: pa.Array) -> np.ndarray:
-        return np.fromiter(map(zlib.crc32, strings.to_numpy(zero_copy_only=False)), np.int64)
+def _tokens(texts: pa.Array) -> Tokens:
+    def hashes(strings: pa.Array, digest: Callable[[bytes], int]) -> np.ndarray:
+        return np.fromiter(map(digest, strings.to_numpy(zero_copy_only=False)), np.uint64).view(np.int64)
 
     lists = pc.ascii_split_whitespace(texts)
     tokens = lists.flatten().cast(pa.large_binary()).dictionary_encode()
     endings = pc.binary_slice(pc.binary_reverse(tokens.dictionary), 0, 2).dictionary_encode()
-    kinds = (hashes(endings.dictionary) % _N_ENDINGS)[endings.indices.to_numpy()]
-    types = kinds * _TYPES_PER_ENDING + hashes(tokens.dictionary) % _TYPES_PER_ENDING
+    kinds = (hashes(endings.dictionary, zlib.crc32) % _N_ENDINGS)[endings.indices.to_numpy()]
     numbers = tokens.indices.to_numpy()
     real = np.flatnonzero(pc.binary_length(tokens.dictionary).to_numpy()[numbers])
-    return types[numbers[real]], np.searchsorted(real, lists.offsets.to_numpy())
+    offsets = np.searchsorted(real, lists.offsets.to_numpy())
+    return Tokens(hashes(tokens.dictionary, xxhash.xxh64_intdigest), kinds, numbers[real], offsets)
+
+
+def _counts_by_text(tokens: Tokens, chosen: np.ndarray) -> pa.Array:
+    """For each text, a list of each `token` among the chosen ones and the number `n` of times that it occurs."""
+    n_texts, n_distinct = len(tokens.offsets) - 1, max(len(tokens.hashes), 1)
+    texts = np.repeat(np.arange(n_texts), np.diff(tokens.offsets))
+    pairs, counts = np.unique(texts[chosen] * n_distinct + tokens.numbers[chosen], return_counts=True)
+    entries = pa.StructArray.from_arrays([tokens.hashes[pairs % n_distinct], counts.astype(np.int32)], ["token", "n"])
+    offsets = np.searchsorted(pairs, np.arange(n_texts + 1) * n_distinct)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
 
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The `ending` and `count` of every distinct `token`."""
 
-def _count_types(texts: DataFrame) -> np.ndarray:
     def count_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_N_TYPES, np.int64)
-        for types, _ in map(_token_types, text_slices(batch["text"] for batch in rows)):
-            np.add.at(counts, types, 1)
-        yield pa.record_batch({"type": np.flatnonzero(counts), "n": counts[counts > 0]})
+        for tokens in map(_tokens, text_slices(batch["text"] for batch in rows)):
+            counts = np.bincount(tokens.numbers, minlength=len(tokens.hashes))
+            yield pa.record_batch({"token": tokens.hashes, "ending": tokens.endings, "n": counts}).filter(counts > 0)
 
-    totals = texts.mapInArrow(count_task, "type long, n long").groupBy("type").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["type"].to_numpy(), totals["n"].to_numpy(), _N_TYPES)
+    by_token = texts.mapInArrow(count_task, "token long, ending long, n long").groupBy("token")
+    return by_token.agg(F.min("ending").alias("ending"), F.sum("n").alias("count"))

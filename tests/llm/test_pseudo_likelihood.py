@@ -41,12 +41,31 @@ def test_held_out_fluent_texts_beat_the_same_words_shuffled(spark):
     model = train_masked_model(documents(spark, [(seed, fluent(seed)) for seed in range(3000)]), epochs=2)
     texts = [fluent(-seed) for seed in range(5000, 5020)]
     salads = [" ".join(random.Random(0).sample(text.split(), 300)) for text in texts]
-    scored = sorted(rows_of(documents(spark, enumerate(texts + salads)).select("doc_id", model.score("text"))))
-    perplexities = [score["perplexity"] for _, score in scored]
+    scored = sorted(rows_of(model.score(documents(spark, enumerate(texts + salads)))))
+    perplexities = [perplexity for *_, perplexity, _ in scored]
     assert max(perplexities[:20]) < 1.2 and min(perplexities[20:]) > 12
 
-    alone = rows_of(documents(spark, [(0, texts[7])]).select(model.score("text")))
-    assert alone == [(pytest.approx(scored[7][1], rel=1e-3, abs=1e-3),)]
+    alone = rows_of(model.score(documents(spark, [(7, texts[7])])))
+    assert alone == [pytest.approx(scored[7], rel=1e-3, abs=1e-3)]
+
+
+def test_every_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
+    counts = {f"w{number}en": number % 4 for number in range(20_000)}
+    common = " ".join(f"common{number}" for number in range(40))
+    texts = [*[common] * 9, *(" ".join(word for word, n in counts.items() if n > step) for step in range(3))]
+    model = train_masked_model(documents(spark, enumerate(texts)))
+
+    # The words have one ending and stand alone, so only their counts tell them apart.
+    scored = sorted(rows_of(model.score(documents(spark, enumerate(counts))).select("doc_id", "log_likelihood")))
+    likelihoods = np.exp([total for _, total in scored])
+    np.testing.assert_allclose(likelihoods / likelihoods[1], [n or 0.5 for n in counts.values()], rtol=1e-4)
+
+
+def test_words_seen_once_never_take_the_counts_of_others(spark):
+    common = " ".join(f"common{number}" for number in range(40))
+    docs = documents(spark, [*[(-1, common)] * 9, *((number, f"w{number * 7919}en") for number in range(5000))])
+    totals = rows_of(score_documents(docs).where("doc_id >= 0").select("log_likelihood"))
+    assert len(totals) == 5000 and np.ptp(totals) < 1e-4
 
 
 def test_odd_rows(spark):

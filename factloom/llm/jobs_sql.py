@@ -17,12 +17,17 @@ DOCUMENT_QUALITY = r"""
     lines AS (
         SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
                regexp_extract_all(lower(line), '[\pL\pM\pN]+') AS plain
-        FROM (SELECT doc_id, source, line_limit, unnest(string_split(body, chr(10))) AS line FROM docs)),
+        FROM (SELECT doc_id, source, line_limit, unnest(string_split(body, chr(10))) AS line,
+                     generate_subscripts(string_split(body, chr(10)), 1) AS place FROM docs)),
+    passages AS (
+        SELECT *, count(*) FILTER (len(plain) > 0 AND NOT repeated) OVER (PARTITION BY doc_id ORDER BY place) AS passage
+        FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, plain) AS n_docs,
+                     len(plain) > 0 AND n_docs > 3 AS repeated FROM lines)),
     by_lines AS (
         SELECT doc_id, count(*) FILTER (n > 0) - count(DISTINCT line) FILTER (n > 0) AS n_dup_lines,
                sum(n * removed::INT)::BIGINT AS n_removed_words, count(*) FILTER (removed) AS n_removed_lines
-        FROM (SELECT *, len(plain) > 0 AND count(DISTINCT doc_id) OVER (PARTITION BY source, plain) > line_limit
-                     AS removed FROM lines)
+        FROM (SELECT *, sum(n * repeated::INT) OVER (PARTITION BY doc_id, passage) AS passage_words,
+                     repeated AND (n_docs > line_limit OR passage_words >= 8) AS removed FROM passages)
         GROUP BY doc_id),
     windows AS (
         SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS eight

@@ -5,7 +5,7 @@ Uses built-in functions only. The texts are read once and never shuffled; only h
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.llm.documents import document_key, keyed_rows, plain_words, spaced_words, whole_text
@@ -22,8 +22,11 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 class QualityLimits:
     """When a line is boilerplate, and when a document fails.
 
-    A line may stand in `line_share` of its host's documents, but always in `min_line_documents` of them and never
-    in more than `max_line_documents`.
+    A line is repeated if it stands in more than `min_line_documents` of its host's documents. A passage of one or more
+    repeated lines in a row is boilerplate on a host of any size once it has `passage_words` words.
+
+    Anything shorter, such as a heading, recurs by chance as a host grows. It may stand in `line_share` of the host's
+    documents, but never in more than `max_line_documents`.
     """
 
     line_share: float = 0.005
@@ -32,6 +35,7 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_removed_percent: int = 50
+    passage_words: int = _REPEAT_WINDOW
 
 
 def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -125,17 +129,22 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 
 def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """`removed_lines` and `n_removed_words` for each `doc_key` that has a line above its host's limit."""
+    """`removed_lines` and `n_removed_words` for each `doc_key` that has boilerplate."""
     documents = measured.groupBy("doc_key").agg(F.min("host").alias("host"), F.first("lines").alias("lines"))
     share = F.greatest(F.count("*") * limits.line_share, F.lit(limits.min_line_documents))
     hosts = documents.groupBy("host").agg(F.least(share, F.lit(limits.max_line_documents)).alias("limit"))
 
     counts = documents.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash")
     repeated = counts.count().where(F.col("count") > limits.min_line_documents)
-    frequent = join_summary(repeated, hosts, ["host"]).where(F.col("count") > F.col("limit"))
-
-    lines = documents.select("doc_key", "host", F.inline("lines"))
-    removed = lines.join(stage(frequent.select("host", "hash")), ["host", "hash"], "left_semi")
+    frequent = (F.col("count") > F.col("limit")).alias("frequent")
+    repeated = stage(join_summary(repeated, hosts, ["host"]).select("host", "hash", frequent))
+
+    lines = documents.select("doc_key", "host", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select("doc_key", "host", "place", "line.*").join(repeated, ["host", "hash"])
+    in_order = Window.partitionBy("doc_key").orderBy("place")
+    lines = lines.withColumn("passage", F.col("place") - F.row_number().over(in_order))
+    lines = lines.withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("doc_key", "passage")))
+    removed = lines.where(F.col("frequent") | (F.col("passage_words") >= limits.passage_words))
     return removed.groupBy("doc_key").agg(
         F.sort_array(F.collect_list("number")).alias("removed_lines"), F.sum("n_words").alias("n_removed_words")
     )

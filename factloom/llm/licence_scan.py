@@ -1,15 +1,17 @@
 """Find licences by the Dice coefficient between word bigrams of passages and of templates. Built-in functions only.
 
-A passage is a whole text, a paragraph, a line or a sentence, so a notice is found however it is wrapped and whatever
-surrounds it. Two bounds that lose no match keep the comparisons few: a passage must have about the size of the
-template, and it must contain one of a few bigrams without which too little of the template is left.
+A passage is a whole text, a paragraph, a line, a sentence or a window: as many words as a template has, laid so that a
+bigram stands where the template has it. So a notice is found however it is wrapped and whatever surrounds it. Two
+bounds that lose no match keep the comparisons few: a passage must have about the size of the template, and it must
+contain one of a few bigrams without which too little of the template is left.
 """
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.documents import document_key, plain_words, whole_text
@@ -31,7 +33,8 @@ def scan_licences(
 
     A passage counts for its most similar template if the Dice coefficient reaches `threshold`. Returns for every row
     `doc_id`, the best `licence` with its `dice`, and all `licences` found, sorted. Of equally similar templates the
-    longer wins, and then the first name.
+    longer wins, and then the first name. A window may cut off the very words that name a licence, so it counts only for
+    a template of its length, and only if it has what sets that template apart from those of other licences.
 
     A text that is null, empty or without a match has null, null and an empty list. Repeated rows each get their row.
     An empty table gives no rows.
@@ -39,18 +42,24 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     known = _template_bigrams(docs.sparkSession, templates)
-    passages = _passages(docs, _anchors([row["template"] for row in known.collect()], threshold))
+    listed = known.collect()
+    passages = _passages(docs, _anchors([row["template"] for row in listed], threshold), _windows(listed))
+    marks = _constant(_marks(listed, threshold), "map<string, array<array<string>>>")
+    known = known.select("licence", "template", "n_words", marks[F.col("number").cast("string")].alias("marks"))
 
     size, template_size = F.size("bigrams"), F.size("template")
     smallest = F.ceil(template_size * threshold / (2 - threshold) - _ROUNDING)
     largest = F.floor(template_size * (2 - threshold) / threshold + _ROUNDING)
     by_size = known.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
     fits = (_size_class(size) == F.col("size_class")) & size.between(smallest, largest)
+    fits &= F.col("window_words").isNull() | (F.col("window_words") == F.col("n_words"))
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + template_size)
     compared = with_costly_columns(passages.join(F.broadcast(by_size), fits), dice=dice)
 
     rank = F.struct((-F.col("dice")).alias("loss"), -template_size, "licence")
-    best = compared.where(F.col("dice") >= threshold).groupBy("doc_key", "passage").agg(F.min(rank).alias("best"))
+    is_telling = F.col("window_words").isNull() | F.forall("marks", lambda mark: F.arrays_overlap("bigrams", mark))
+    matches = compared.where((F.col("dice") >= threshold) & is_telling)
+    best = matches.groupBy("doc_key", "passage").agg(F.min(rank).alias("best"))
     found = best.groupBy("doc_key").agg(F.min("best").alias("best"), F.collect_set("best.licence").alias("licences"))
     return join_summary(docs.select(document_key()), found, ["doc_key"]).select(
         "doc_key.doc_id",
@@ -60,6 +69,10 @@ def scan_licences(
     )
 
 
+def _constant(value: dict, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log2(size))
 
@@ -74,13 +87,60 @@ def _bigrams() -> Column:
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """`licence` and the distinct bigrams of its `template`. A template of one word has none and is left out."""
+    """`number`, `licence`, `words`, `n_words` and the distinct bigrams of each `template` of more than one word."""
     listed = json.dumps([{"licence": licence, "text": text} for licence, text in templates])
     if len(listed) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARACTERS} characters; scan with some at a time")
-    rows = spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")))
-    rows = rows.withColumn("words", plain_words(F.col("text"))).where(F.size("words") > 1)
-    return rows.select("licence", _bigrams().alias("template"))
+    entries = F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")
+    rows = spark.range(1).select(F.posexplode(entries).alias("number", "entry"))
+    rows = rows.withColumn("words", plain_words(F.col("entry.text"))).where(F.size("words") > 1)
+    rows = rows.select("number", "entry.licence", "words", _bigrams().alias("template"))
+    return rows.withColumn("n_words", F.size("words"))
+
+
+def _needed(bigrams: Sequence[str], threshold: float) -> int:
+    """The fewest of a template's bigrams that a match shares."""
+    return max(1, math.ceil(len(bigrams) * threshold / (2 - threshold) - _ROUNDING))
+
+
+def _marks(templates: Sequence[Row], threshold: float) -> dict[int, list[list[str]]]:
+    """By template number, the bigrams by which it differs from each similar template of another licence."""
+    sets = [(row["licence"], frozenset(row["template"])) for row in templates]
+    marks = {}
+    for row, (licence, own) in zip(templates, sets):
+        spare = len(own) - _needed(row["template"], threshold)
+        differences = {own - other for name, other in sets if name != licence}
+        marks[row["number"]] = sorted(sorted(mark) for mark in differences if 0 < len(mark) <= spare)
+    return marks
+
+
+def _windows(templates: Sequence[Row]) -> Column:
+    """The `text` and `window_words` of each window among the `words`. One that would overhang is moved inwards."""
+    layouts = defaultdict(set)
+    for words in (row["words"] for row in templates):
+        for offset, pair in enumerate(zip(words, words[1:])):
+            layouts[" ".join(pair)].add((offset, len(words)))
+    listed = {bigram: [{"offset": at, "length": n} for at, n in sorted(found)] for bigram, found in layouts.items()}
+    by_bigram = _constant(listed, "map<string, array<struct<offset: bigint, length: bigint>>>")
+    n_words = F.size("words")
+
+    def spans_at(word: Column, place: Column) -> Column:
+        """Start and length are packed into one number, since Spark is slow to find the distinct ones among structs."""
+
+        def span(layout: Column) -> Column:
+            start = F.greatest(F.least(place - layout["offset"], n_words - layout["length"]), F.lit(0))
+            return F.shiftleft(start, 32) + layout["length"]
+
+        bigram = _bigram(word, place)
+        fitting = F.filter(by_bigram[bigram], lambda layout: layout["length"] <= n_words)
+        return F.when(bigram.isin(*listed), F.transform(fitting, span))
+
+    def window(span: Column) -> Column:
+        start, length = F.shiftright(span, 32).cast("int"), (span % (1 << 32)).cast("int")
+        text = F.concat_ws(" ", F.slice("words", start + 1, length))
+        return F.struct(text.alias("text"), length.alias("window_words"))
+
+    return F.transform(F.array_distinct(F.flatten(F.array_compact(F.transform("words", spans_at)))), window)
 
 
 def _anchors(templates: Sequence[Sequence[str]], threshold: float) -> list[str]:
@@ -91,13 +151,12 @@ def _anchors(templates: Sequence[Sequence[str]], threshold: float) -> list[str]:
     """
     anchors = set()
     for bigrams in templates:
-        needed = max(1, math.ceil(len(bigrams) * threshold / (2 - threshold) - _ROUNDING))
-        anchors.update(sorted(bigrams, key=len)[needed - 1 :])
+        anchors.update(sorted(bigrams, key=len)[_needed(bigrams, threshold) - 1 :])
     return sorted(anchors)
 
 
-def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
-    """`doc_key`, a `passage` number and the distinct `bigrams` of each passage that has an anchor."""
+def _passages(docs: DataFrame, anchors: Sequence[str], windows: Column) -> DataFrame:
+    """`doc_key`, a `passage` number, `window_words` and the distinct `bigrams` of each passage that has an anchor."""
     first_words = sorted({anchor.partition(" ")[0] for anchor in anchors})
 
     def starts_anchor(word: Column, place: Column) -> Column:
@@ -109,5 +168,7 @@ def _passages(docs: DataFrame, anchors: Sequence[str]) -> DataFrame:
 
     texts = anchored(docs.select(document_key(), whole_text().alias("text")))
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in _PASSAGE_ENDS)))
-    passages = anchored(texts.select("doc_key", F.posexplode(cuts).alias("passage", "text")))
-    return with_costly_columns(passages, bigrams=_bigrams()).select("doc_key", "passage", "bigrams")
+    units = F.transform(cuts, lambda cut: F.struct(cut.alias("text"), F.lit(None).cast("int").alias("window_words")))
+    passages = texts.select("doc_key", F.posexplode(F.concat(units, windows)).alias("passage", "cut"))
+    passages = anchored(passages.select("doc_key", "passage", "cut.*"))
+    return with_costly_columns(passages, bigrams=_bigrams()).select("doc_key", "passage", "window_words", "bigrams")

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from itertools import pairwise
 
 import pytest
 import regex
@@ -15,17 +16,42 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 NOTICES = dict(reversed(TEMPLATES))
 
 
+def words_of(text: str) -> list[str]:
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+
+
 def bigrams(text: str) -> set[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
-    return set(zip(words, words[1:]))
+    return set(pairwise(words_of(text)))
 
 
 KNOWN = [(licence, bigrams(text)) for licence, text in TEMPLATES]
+WORDINGS = [words_of(text) for _, text in TEMPLATES]
+
+
+def best_of_windows(text: str) -> list[tuple]:
+    words, places, found = words_of(text), {}, []
+    for place, pair in enumerate(pairwise(words)):
+        places.setdefault(pair, []).append(place)
+    spans = {
+        (max(0, min(place - offset, len(words) - len(wording))), len(wording))
+        for wording in WORDINGS
+        if len(wording) <= len(words)
+        for offset, pair in enumerate(pairwise(wording))
+        for place in places.get(pair, [])
+    }
+    for start, length in spans:
+        window, ranks = set(pairwise(words[start : start + length])), []
+        for (name, its), wording in zip(KNOWN, WORDINGS):
+            if len(wording) == length and (shared := window & its):
+                if not any(rival != name and shared <= other and not its <= other for rival, other in KNOWN):
+                    ranks.append((-2 * len(shared) / (len(window) + len(its)), -len(its), name))
+        found += sorted(ranks)[:1]
+    return found
 
 
 def compared_with_all(text: str, threshold: float = 0.8) -> tuple:
     ends = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?][ \t-\r]|\n")
-    matches = []
+    matches = [best for best in best_of_windows(text) if -best[0] >= threshold]
     for passage in map(bigrams, {text, *(part for end in ends for part in regex.split(end, text))}):
         best = min((-2 * len(passage & its) / (len(passage) + len(its)), -len(its), name) for name, its in KNOWN)
         if -best[0] >= threshold:
@@ -56,6 +82,20 @@ def test_notices_are_found_however_they_are_laid_out(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_a_notice_inside_a_longer_sentence_is_found_and_no_similar_licence(spark):
+    around = " ".join(words_of(prose(1, 100)))
+    cases = {
+        "This code is released under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Copyright 2024 Acme Ltd, all rights reserved.": ["Proprietary"],
+        f"{around} {NOTICES['LGPL-3.0'].replace('This program', 'Widget')[:-1]} {around}": ["LGPL-3.0"],
+        f"This project is licensed under the terms of the agreement {around}": [],
+    }
+    cases |= {f"{around} {' '.join(words_of(text))} {around}": [licence] for licence, text in TEMPLATES}
+    found = dict(rows_of(scan_licences(documents(spark, enumerate(cases))).select("doc_id", "licences")))
+    assert found == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_damaged_notice(spark, threshold):
     draw = random.Random(0)

@@ -9,12 +9,13 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.llm.arrays import flat_bytes, map_texts, text_slices
@@ -32,7 +33,6 @@ _RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*"
 _PART = re.compile(r"[A-Za-z0-9_-]{16,}")
 _CHARACTER_SETS = {"lower": "[a-z]", "upper": "[A-Z]", "nonhex": "[^0-9a-fA-F]"}
 _MIN_EXAMPLES = 5
-_MAX_EXAMPLE_LENGTH = 512
 # How far a candidate may lie outside its format's examples, in length and in bits per character.
 _LENGTH_SLACK = 1.5
 _RATE_SLACK = 1.1
@@ -48,18 +48,28 @@ class Span(NamedTuple):
 
 
 class Format(NamedTuple):
-    """An automaton, with the lengths and the bits per character within which a string is typical of it."""
+    """An automaton, with the least length and the most bits per character of a string that is typical of it.
+
+    No string is too long. But a long random body could make up for a wrong start, so a string that goes on beyond
+    `opening_length` must be typical up to there too, and have the `prefix` that all the examples have.
+    """
 
     name: str
     states: list[State]
     min_length: float
-    max_length: float
+    opening_length: int
     max_rate: float
+    prefix: str
 
     def explains(self, candidate: str, max_bits: float) -> bool:
-        limit = min(max_bits, self.max_rate * len(candidate))
-        fits = self.min_length <= len(candidate) <= self.max_length
-        return fits and code_length(self.states, candidate, limit) <= limit
+        def is_typical(text: str, bits: float) -> bool:
+            limit = min(bits, self.max_rate * len(text))
+            return code_length(self.states, text, limit) <= limit
+
+        opening = candidate[: self.opening_length]
+        if opening != candidate and not (opening.startswith(self.prefix) and is_typical(opening, np.inf)):
+            return False
+        return len(candidate) >= self.min_length and is_typical(candidate, max_bits)
 
 
 @dataclass(frozen=True)
@@ -111,19 +121,26 @@ class SecretScanner:
 
 
 def learn_secret_formats(
-    docs: DataFrame, labelled: DataFrame | None = None, max_examples: int = 400, min_evidence_bits: float = 20
+    docs: DataFrame,
+    labelled: DataFrame | None = None,
+    max_examples: int = 400,
+    min_evidence_bits: float = 20,
+    bytes_per_format: int = 256 << 10,
 ) -> SecretScanner:
     """Learn from every `text` of `docs`, and from `labelled` (`kind`, `value`), by default `specimen_tokens`.
 
     Credentials of one kind and character set make one format. It is fitted on at most `max_examples` distinct
-    ones, drawn by hash, which bounds its task and its size. Null and repeated credentials teach nothing.
-    A candidate must be `min_evidence_bits` cheaper to write in a format than as prose.
+    ones, drawn by hash whatever their length, of at most `bytes_per_format` together. That bounds its task and its
+    size. A format needs five examples, so one that exceeds a fifth of these bytes teaches by that much of its start.
+    Null and repeated credentials teach nothing.
+    A candidate, however long, must be `min_evidence_bits` cheaper to write in a format than as prose.
     """
     texts = docs.select(whole_text().alias("text"))
     gathered = stage(texts.mapInArrow(_gather, "kind string, value string, pairs array<long>"))
     labelled = specimen_tokens(docs.sparkSession) if labelled is None else labelled
     credentials = gathered.select("kind", "value").unionByName(labelled.select("kind", "value"))
-    return SecretScanner(_infer_formats(credentials, max_examples), _prose_bits(gathered), min_evidence_bits)
+    formats = _infer_formats(credentials, max_examples, bytes_per_format)
+    return SecretScanner(formats, _prose_bits(gathered), min_evidence_bits)
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
@@ -154,11 +171,14 @@ def _prose_bits(gathered: DataFrame) -> np.ndarray:
     return np.log2(counts.sum(axis=1, keepdims=True) / counts)
 
 
-def _infer_formats(credentials: DataFrame, max_examples: int) -> list[Format]:
+def _infer_formats(credentials: DataFrame, max_examples: int, bytes_per_format: int) -> list[Format]:
     value = F.col("value")
     name = F.concat_ws(" ", "kind", *(F.when(value.rlike(signs), word) for word, signs in _CHARACTER_SETS.items()))
-    usable = credentials.where(F.length(value).between(1, _MAX_EXAMPLE_LENGTH)).select(name.alias("name"), value)
-    examples = top_rows(usable.distinct(), ["name"], [F.xxhash64(value), value], max_examples, "rank")
+    example = F.substring(value, 1, bytes_per_format // _MIN_EXAMPLES).alias("value")
+    usable = credentials.where(value != "").select(name.alias("name"), example)
+    drawn = top_rows(usable.distinct(), ["name"], [F.xxhash64(value), value], max_examples, "rank")
+    spent = F.sum(F.octet_length(value)).over(Window.partitionBy("name").orderBy("rank"))
+    examples = drawn.withColumn("spent", spent).where(F.col("spent") <= bytes_per_format)
     fitted = examples.groupBy("name").applyInArrow(_infer_format, "format string").collect()
     return [
         Format(name, [State(*state) for state in states], *limits)
@@ -172,5 +192,5 @@ def _infer_format(group: pa.Table) -> pa.Table:
         return pa.table({"format": pa.array([], pa.string())})
     states, lengths = infer_automaton(examples), [len(example) for example in examples]
     rate = max(code_length(states, example) / len(example) for example in examples)
-    limits = min(lengths) / _LENGTH_SLACK, max(lengths) * _LENGTH_SLACK, rate * _RATE_SLACK
-    return pa.table({"format": [json.dumps(Format(group["name"][0].as_py(), states, *limits))]})
+    limits = min(lengths) / _LENGTH_SLACK, int(max(lengths) * _LENGTH_SLACK), rate * _RATE_SLACK
+    return pa.table({"format": [json.dumps(Format(group["name"][0].as_py(), states, *limits, commonprefix(examples)))]})

@@ -75,6 +75,20 @@ def test_formats_are_learned_from_the_corpus_and_from_specimens(spark):
     assert_same_rows(redacted, [(f"é see key={word}. Next",) for word in expected])
 
 
+def test_long_tokens_are_redacted_whole_and_long_noise_is_not(spark):
+    tokens = [f"eyJ{noise(1, 33)}.eyJ{noise(2, length)}.{noise(3, 342)}" for length in (500, 20_000)]
+    harmless = [noise(4, 20_000), "docs/guide/" * 200 + "index"]
+    docs = documents(spark, enumerate(f"Bearer {word} sent" for word in tokens + harmless))
+    expected = [(f"Bearer {word} sent",) for word in ["[SECRET]", "[SECRET]", *harmless]]
+    assert_same_rows(docs.select(learn_secret_formats(docs).redact("text")), expected)
+
+
+def test_a_format_is_learned_from_long_credentials(spark):
+    labels = frame(spark, "kind string, value string", [("seal", f"SL-{noise(n, 900, 'XYZW')}") for n in range(400)])
+    docs = documents(spark, [(1, f"use SL-{noise(777, 900, 'XYZW')} here")])
+    assert_same_rows(docs.select(learn_secret_formats(docs, labels).redact("text")), [("use [SECRET] here",)])
+
+
 def test_redaction_with_own_labels_merges_overlaps_and_keeps_nulls(spark):
     labels = [*(("badge", f"BDG-{noise(seed, 14, 'XYZW')}") for seed in range(50)), ("badge", None), (None, "")]
     cases = {

@@ -111,11 +111,12 @@ def learn_languages(
 
 
 def _sample(labelled: DataFrame, bytes_per_language: int, total_bytes: int) -> DataFrame:
-    """Thin each language to about twice its budget without a shuffle, then cut it to the budget exactly."""
+    """Thin each language to about twice its budget before any text is shuffled, then cut it to the budget exactly."""
     size = F.octet_length("text")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (size <= bytes_per_language))
     rows = rows.select(F.col("lang").cast("string"), "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
-    totals = rows.groupBy("lang").agg(F.sum(size).alias("total"), F.min("draw").alias("lowest"))
+    distinct = rows.select("lang", "draw", size.alias("size")).distinct()
+    totals = distinct.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("lowest"))
     totals, n_languages = stage_and_count(totals)
     budget = min(bytes_per_language, total_bytes // max(n_languages, 1))
 

@@ -79,6 +79,15 @@ def test_the_sample_bounds_the_models(spark):
     assert all(1000 < len(language.model.shares.keys) <= 9 * 4000 for language in small.languages)
 
 
+def test_copies_do_not_shrink_the_sample(spark):
+    plain, crowded = (
+        learn_languages(documents(spark, rows), bytes_per_language=40_000).languages[0]
+        for rows in (LABELLED, [*LABELLED, *[LABELLED[0]] * 3000])
+    )
+    assert crowded.calibration == plain.calibration and np.isfinite(crowded.calibration.strange)
+    np.testing.assert_array_equal(crowded.model.shares.keys, plain.model.shares.keys)
+
+
 def test_probabilities_follow_the_interpolated_kneser_ney_formula():
     text, other = "abra cadabra abba barbara ", "cab arab zebra "
     counts = {3: Counter(("  " + text)[start : start + 3] for start in range(len(text)))}

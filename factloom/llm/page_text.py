@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from factloom.llm.alignment import common_subsequence
 from factloom.llm.arrays import map_texts
 from factloom.llm.html_lines import Line, Page, read_page
+from factloom.operators.frames import union_all
 from factloom.operators.groups import join_summary, keep_first
 from factloom.operators.numbering import number_rows
-from factloom.storage import stage
+from factloom.storage import frees_scratch, stage, stage_and_count
 
 # Scheme, user, host (group 1), port, and path with query (group 2).
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -35,21 +36,23 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 4) -> DataFrame:
 
     A page is compared with the `n_neighbours` pages nearest to it in the path order of its host. A line goes if one of
     them shares it. Inside a marked article, where two pages may quote the same sentence, it goes only if that
-    many do. Versions of one story, with equal title and longest line, are never each other's neighbours.
+    many do. Versions of one story have equal title and longest line and share at least two thirds of their lines with
+    the first of them. They take one place in the order, so they are never each other's neighbours.
     Blocks are joined by an empty line.
 
     Null or empty `html` gives the empty text. A page with a null URL, or alone on its host, has no neighbours.
     Pages with equal paths are ordered by content. Repeated rows each get their row. An empty table gives no rows.
     """
     host = F.lower(F.regexp_extract("url", _URL, 1)).alias("host")
-    outline = map_texts(_outlines, "struct<story: long, hashes: array<long>>", "html").alias("outline")
+    fields = "page: long, story: long, hashes: array<long>, sizes: array<int>"
+    outline = map_texts(_outlines, f"struct<{fields}>", "html").alias("outline")
     outlines = pages.where(host != "").select(host, F.regexp_extract("url", _URL, 2).alias("path"), outline)
     neighbours = _neighbours(outlines.select(F.xxhash64("host").alias("host"), "path", "outline.*"), n_neighbours)
 
     # Reading the pages again costs less than keeping a copy of their text, which is shuffled once, compressed.
-    parsed = map_texts(_packed_pages, "struct<story: long, packed: binary>", "html").alias("parsed")
+    parsed = map_texts(_packed_pages, "struct<page: long, packed: binary>", "html").alias("parsed")
     rows = pages.select("page_id", "url", F.xxhash64(host).alias("host"), parsed)
-    rows = join_summary(rows.select("page_id", "url", "host", "parsed.*"), neighbours, ["host", "story"])
+    rows = join_summary(rows.select("page_id", "url", "host", "parsed.*"), neighbours, ["host", "page"])
     return rows.withColumn("main", _difference(n_neighbours)).select("page_id", "url", "main.*")
 
 
@@ -65,14 +68,40 @@ def main_text(page: Page, neighbours: Sequence[Sequence[int]], quorum: int) -> t
     return "\n\n".join(article if is_marked else prose), len(page.lines) - len(own)
 
 
+def _with_first_version(outlines: DataFrame) -> DataFrame:
+    """Each distinct page of a host that has lines, with the `first` page in path order of which it is a version.
+
+    Pages with one `story` key are compared with the first of them. Those that differ from it are keyed anew, by their
+    longest line that it lacks, until none is left. No pairs of pages are formed.
+    """
+    pending = stage(keep_first(outlines, ["host", "page"], ["path"])).where(F.size("hashes") > 0)
+    n_lines = F.greatest(*(F.size(F.array_distinct(name)) for name in ("hashes", "first_hashes")))
+    agrees = 3 * F.size(F.array_intersect("hashes", "first_hashes")) >= 2 * n_lines
+    by_length = F.sort_array(F.arrays_zip("sizes", "hashes"), asc=False)["hashes"]
+    next_story = F.when(~agrees, F.xxhash64("story", F.get(F.array_except(by_length, "first_hashes"), 0)))
+
+    settled = []
+    while True:
+        firsts = keep_first(pending, ["host", "story"], ["path", "page"])
+        firsts = firsts.select("host", "story", F.col("page").alias("first"), F.col("hashes").alias("first_hashes"))
+        compared = join_summary(pending, firsts, ["host", "story"]).withColumn("story", next_story)
+        compared, n_pending = stage_and_count(compared.drop("first_hashes"), F.col("story").isNotNull())
+        settled.append(compared.where(F.col("story").isNull()).drop("story", "sizes"))
+        if not n_pending:
+            return union_all(settled)
+        pending = compared.where(F.col("story").isNotNull()).drop("first")
+
+
+@frees_scratch
 def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
-    """For each `host` and `story`, the line hashes of the `reach` nearest stories.
+    """For each `host` and `page`, the line hashes of the `reach` nearest stories.
 
     One host may hold much of the web, so there is no window per host. The stories are sorted across the cluster and
     numbered, and a window covers a fixed block of numbers and the few on either side of it.
     """
-    order = ["host", "path", "story"]
-    stories = stage(keep_first(outlines, ["host", "story"], ["path", "hashes"])).where(F.size("hashes") > 0)
+    order = ["host", "path", "page"]
+    pages = _with_first_version(outlines)
+    stories = pages.where(F.col("page") == F.col("first")).drop("first")
     in_order = stories.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
     numbered = number_rows(stage(in_order.withColumn("position", F.monotonically_increasing_id())), "position", "rank")
 
@@ -81,7 +110,9 @@ def _neighbours(outlines: DataFrame, reach: int) -> DataFrame:
     nearest = F.array(*(F.lead("hashes", side * step).over(around) for step in range(1, reach + 1) for side in (-1, 1)))
     blocks = numbered.withColumn("block", F.explode(F.array_distinct(F.array(home, *others))))
     paired = blocks.withColumn("neighbours", nearest).where(F.col("block") == home)
-    return paired.select("host", "story", F.slice(F.array_compact("neighbours"), 1, reach).alias("neighbours"))
+    own = stage(paired.select("host", "page", F.slice(F.array_compact("neighbours"), 1, reach).alias("neighbours")))
+    versions = stage(pages.where(F.col("page") != F.col("first")).select("host", "page", "first"))
+    return own.unionByName(versions.join(own.withColumnRenamed("page", "first"), ["host", "first"]).drop("first"))
 
 
 def _difference(quorum: int) -> Column:
@@ -96,13 +127,17 @@ def _difference(quorum: int) -> Column:
 
 
 def _outlines(sources: pa.Array) -> pa.Array:
-    outlines = [(_story(page), _line_hashes(page)) for page in map(read_page, sources.to_pylist())]
-    return pa.array(outlines, pa.struct({"story": pa.int64(), "hashes": pa.list_(pa.int64())}))
+    outlines = [
+        (_identity(page), _story(page), _line_hashes(page), [len(line.text) for line in page.lines])
+        for page in map(read_page, sources.to_pylist())
+    ]
+    fields = {"page": pa.int64(), "story": pa.int64(), "hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+    return pa.array(outlines, pa.struct(fields))
 
 
 def _packed_pages(sources: pa.Array) -> pa.Array:
-    packed = [(_story(page), _pack(page)) for page in map(read_page, sources.to_pylist())]
-    return pa.array(packed, pa.struct({"story": pa.int64(), "packed": pa.binary()}))
+    packed = [(_identity(page), _pack(page)) for page in map(read_page, sources.to_pylist())]
+    return pa.array(packed, pa.struct({"page": pa.int64(), "packed": pa.binary()}))
 
 
 def _pack(page: Page) -> bytes:
@@ -114,6 +149,10 @@ def _unpack(packed: bytes) -> Page:
     return Page(title, [Line(*line) for line in lines], article_has_headline)
 
 
+def _identity(page: Page) -> int:
+    return _hash("\n".join([page.title, *(line.text for line in page.lines)]))
+
+
 def _story(page: Page) -> int:
     return _hash(page.title + "\n" + max((line.text for line in page.lines), key=len, default=""))
 

@@ -58,6 +58,18 @@ def test_articles_keep_a_quotation_and_copies_do_not_erase_each_other(spark):
     assert_same_rows(extracted(spark, pages), [*expected, *[(10, "The first story")] * 9, (11, "The second story")])
 
 
+def test_pages_that_share_only_title_and_longest_line_are_different_stories(spark):
+    disclaimer = "Nothing on this site is advice, and its owners answer for none of it in any way."
+    pages, expected = [], []
+    for number in range(12):
+        for version in range(6 if number in (0, 7) else 1):
+            story = [f"Story {number}", f"The long text of story {number}.", f"Edit {number}.{version}"]
+            source = "<title>Our site</title>" + blocks("Menu", *story, disclaimer)
+            pages.append((len(pages), f"http://a.example/{number}?edit={version}", source))
+            expected.append((len(expected), "\n\n".join(story)))
+    assert_same_rows(extracted(spark, pages), expected)
+
+
 def test_odd_rows(spark):
     lines = LONG_TEXT.split("\n")
     pages = [

@@ -9,7 +9,7 @@ from factloom.functions.values import value_number
 from factloom.lookup import with_first_name
 from factloom.model import Model
 from factloom.operators.frames import column_named
-from factloom.operators.groups import join_summary, keep_first, top_rows
+from factloom.operators.groups import join_summary, keep_first, split_repeats, top_rows
 from factloom.schema import ENTITY, RECORD_KEY, SERIES_KEY
 from factloom.storage import stage
 
@@ -22,12 +22,12 @@ def current_records(records: DataFrame) -> DataFrame:
 def without_superseded(records: DataFrame) -> DataFrame:
     """The rows of `current_records`, for a stored table that is about to be shuffled in another way.
 
-    The repeated keys are found from the key columns and staged. They are usually few, and once Spark knows that, it
-    joins them to the records without shuffling any value.
+    Only the records that may share a key are compared. They are usually few, and the others are not shuffled.
     """
-    last = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("_copies"), F.max("record_pos").alias("_last_pos"))
-    marked = join_summary(records, stage(last.where("_copies > 1").drop("_copies")), RECORD_KEY)
-    return marked.where("_last_pos IS NULL OR record_pos = _last_pos").drop("_last_pos")
+    single, rest = split_repeats(records, RECORD_KEY)
+    last = rest.groupBy(*RECORD_KEY).agg(F.count("*").alias("_copies"), F.max("record_pos").alias("_last_pos"))
+    marked = join_summary(rest, stage(last.where("_copies > 1").drop("_copies")), RECORD_KEY)
+    return marked.where("_last_pos IS NULL OR record_pos = _last_pos").drop("_last_pos").unionByName(single)
 
 
 def current_numbers(records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from factloom.errors import UnknownNameError
 from factloom.functions.text import parse_text
+from factloom.operators.frames import as_lookup
 from factloom.operators.groups import join_summary
 from factloom.schema import Dimension
 
@@ -74,4 +75,4 @@ def _column_name(term: Column, name_type: T.DataType) -> Column:
 def with_first_name(records: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the name of the first dimension row with each record's id, or null. No record is lost or multiplied."""
     names = rows.groupBy(dimension.uuid).agg(F.min_by(dimension.name, dimension.pos).alias(dimension.name))
-    return join_summary(records, names, [dimension.uuid])
+    return join_summary(records, as_lookup(names), [dimension.uuid])

@@ -1,6 +1,7 @@
 """Small DataFrame helpers."""
 
 import math
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -37,6 +38,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' estimated size is within the session's broadcast threshold. No job is run."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", threshold.lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that has few rows per key, so that the other side streams past it unsorted.
+
+    A sort-merge join would hold all rows of a busy key in one task. Here a task holds only its share of `table`.
+    """
+    return table if fits_broadcast(table) else table.hint("shuffle_hash")
+
+
 def spread(rows: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """Deal a small input out to the cores ahead of work that is heavy for each row.
 

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factloom.operators.frames import fits_broadcast
 from factloom.storage import stage
 
+# A sieve has at most 2^19 words of 64 bits, whatever the size of the table. Each key sets three bits of one word.
+_SIEVE_WORD_BITS = 19
+_DIGEST_BITS = 40
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in the column `rank`.
@@ -49,3 +54,38 @@ def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     digest = F.xxhash64(*keys)
     digests = stage(others.select(digest.alias("_digest")).distinct())
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
+
+
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys certainly come once, and the rest, which holds every row of every repeated key.
+
+    Only short hashes are shuffled, so exact work on repeats need not move the other rows. Null keys count as equal.
+    """
+    counted = rows.groupBy(_digest(keys).alias("_digest")).count()
+    return _sift(rows, keys, counted.where("count > 1"))
+
+
+def split_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys are certainly not in `others`, and the rest. The keys must have the same types in both."""
+    return _sift(rows, keys, others.select(_digest(keys).alias("_digest")))
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _DIGEST_BITS)
+
+
+def _sift(rows: DataFrame, keys: Sequence[str], digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the rows by a broadcast Bloom filter of the digests, and stage those that it catches.
+
+    A crowded filter catches more rows than it must, never fewer. A small table is not worth the pass: all of it is
+    returned as caught.
+    """
+    if fits_broadcast(rows):
+        return rows.limit(0), rows
+    word = F.shiftright("_digest", _DIGEST_BITS - _SIEVE_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = stage(digests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_digest", _digest(keys)).join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_caught = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    passed, caught = (probed.where(side).drop("_digest", "_word", "_bits") for side in (~is_caught, is_caught))
+    return passed, stage(caught)

@@ -26,6 +26,9 @@ PARTITION = "factloom_part"
 # Small row groups let the next step split even a table that a single task wrote.
 _SCRATCH_ROW_GROUP_BYTES = 16 << 20
 
+# Ids and times are text, which this codec packs much more tightly than the default one.
+DENSE_CODEC = "zstd"
+
 # The scratch folders that were made inside the innermost `scratch_scope`, by name.
 _scope: ContextVar[dict[str, "SharedPath"]] = ContextVar("scratch_scope")
 
@@ -153,18 +156,24 @@ def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read them back.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, is read column by column, and gives
-    the planner a measured size on which to choose between a broadcast and a shuffle.
+    the planner a measured size on which to choose between a broadcast and a shuffle. `options` go to the writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
+    writer = rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).options(**options)
+    writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_dense(rows: DataFrame) -> DataFrame:
+    """Stage a table whose size matters more than the time to compress it, such as all records of a model."""
+    return stage(rows, compression=DENSE_CODEC)
+
+
 def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Stage the rows and, in the same job, count them or those that meet the condition."""
     observation = Observation()
@@ -268,12 +277,13 @@ class TableFolder:
 
     def _store(self, folder: str, table: str, write: Write) -> dict[str, Any]:
         rows, path, subfolders = write.rows, f"{self.path}/{folder}/{table}", [f"{folder}/{table}"]
+        writer = rows.write.option("compression", DENSE_CODEC)
         if PARTITION in rows.columns:
-            rows.write.partitionBy(PARTITION).parquet(path)
+            writer.partitionBy(PARTITION).parquet(path)
             names = SharedPath(self.spark, path).names()
             subfolders = [f"{folder}/{table}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
         else:
-            rows.write.parquet(path)
+            writer.parquet(path)
         if write.supersedes is not None and self.has(table):
             superseded = set(write.supersedes)
             subfolders = [name for name in self.subfolders(table) if name not in superseded] + subfolders

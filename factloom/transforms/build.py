@@ -14,7 +14,7 @@ from factloom.quality.validation import inspect_tables
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
 from factloom.session import concurrently
 from factloom.sources.source import Source
-from factloom.storage import scratch_scope, stage
+from factloom.storage import scratch_scope, stage_dense
 from factloom.transforms.registry import transformation_for
 
 # Errors that lie in the data, and cost only the rows concerned. Any other error shows a faulty transformation.
@@ -58,9 +58,10 @@ def transform(sources: Iterable[Source], *, strict: bool = False) -> Model:
 def build_model(tables: Tables, *, strict: bool = False) -> Model:
     """Validate transformed tables as `transform` does. An unfit record never displaces a good one with its key.
 
-    The records are computed once; the search for repeats then reads only their key columns.
+    The records are computed once; the search for repeats then reads them from scratch space.
     """
-    inspection = inspect_tables(tables, before_repeats=INCOMPLETE if strict else INCOMPLETE_OR_UNFIT, hold=stage)
+    before_repeats = INCOMPLETE if strict else INCOMPLETE_OR_UNFIT
+    inspection = inspect_tables(tables, before_repeats=before_repeats, hold=stage_dense)
     return inspection.model(tolerate=() if strict else DATA_FAULTS)
 
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,30 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(frame: DataFrame, name: str, column: str) -> list:
+    """Run the frame and list the steps of its final plan that have this name and carry the column."""
+
+    def below(step) -> Iterator:
+        yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        for number in range(step.children().size()):
+            yield from below(step.children().apply(number))
+
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    named = (step for step in below(execution.executedPlan()) if step.nodeName() == name)
+    return [step for step in named if column in list(step.schema().fieldNames())]
+
+
+def n_shuffled(frame: DataFrame, column: str) -> int:
+    """Run the frame and count the rows with this column that its shuffles move."""
+    shuffles = executed_steps(frame, "Exchange", column)
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """The plan has no join without keys, no row-at-a-time Python, and no window over a whole table."""
     found = re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition", plan_of(frame))

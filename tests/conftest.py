@@ -52,3 +52,21 @@ def scalable_writes(monkeypatch) -> None:
         write(writer, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
+@pytest.fixture
+def measure_writes(monkeypatch):
+    """Call with a function of a DataFrame to get a list that fills with its result for every table written."""
+    write = DataFrameWriter.parquet
+
+    def start(measure) -> list:
+        figures = []
+
+        def measured(writer, *args, **kwargs):
+            write(writer, *args, **kwargs)
+            figures.append(measure(writer._df))
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+        return figures
+
+    return start

@@ -14,6 +14,8 @@ BYTES_PER_TASK = 16 << 10
 
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 65_536
+# However few rows a table has, its arrays take tens of kilobytes that its buffers' size does not show.
+_BATCH_TABLES = 256
 
 
 def decode_payloads(
@@ -69,7 +71,7 @@ def _rebatch(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     for table in tables:
         pending.append(table)
         n_bytes += table.get_total_buffer_size()
-        if n_bytes >= _BATCH_BYTES:
+        if n_bytes >= _BATCH_BYTES or len(pending) >= _BATCH_TABLES:
             yield from pa.concat_tables(pending).combine_chunks().to_batches(_BATCH_ROWS)
             pending, n_bytes = [], 0
     if pending:

@@ -7,6 +7,7 @@ glob. Here the tasks list and read the files themselves, through Arrow's client
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,9 @@ from factloom.storage import SharedPath, scratch_folder, stage_and_count
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 256 << 10
+# Every batch that goes back to Spark has a fixed cost, which would dwarf that of one small file or folder.
+_BATCH_BYTES = 4 << 20
+_BATCH_ENTRIES = 10_000
 _GLOB_SIGN = re.compile(r"[\\\[\]{}*?]")
 
 
@@ -36,9 +40,15 @@ def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store, prefix = connect(root)
-        for path in (path for batch in batches for path in batch.to_pylist()):
-            with store.open_input_file(prefix + path) as file:
-                yield pa.array([file.read()], pa.binary())
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for number, path in enumerate(batch.to_pylist(), 1):
+                with store.open_input_file(prefix + path) as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BATCH_BYTES or number == len(batch):
+                    yield pa.array(contents, pa.binary())
+                    contents, n_bytes = [], 0
 
     relative = F.substr("path", F.lit(len(base) + 2))
     # A listed file exists. Saying so lets Spark answer `content IS NULL` without opening it.
@@ -85,14 +95,17 @@ def _listing(spark: SparkSession, root: str, top: str) -> DataFrame:
     """The `path` of every file, dealt evenly to tasks. The folders of each level of the tree are listed in parallel."""
     schema = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, int | None]]:
         store, prefix = connect(root)
         for batch in batches:
             for place in store.get_file_info([prefix + path for path in batch["path"].to_pylist()]):
-                entries = [place] if place.is_file else store.get_file_info(fs.FileSelector(place.path))
-                paths = [entry.path.removeprefix(prefix) for entry in entries]
-                are_folders = [entry.type == fs.FileType.Directory for entry in entries]
-                yield pa.record_batch([paths, are_folders, [entry.size for entry in entries]], schema)
+                for entry in [place] if place.is_file else store.get_file_info(fs.FileSelector(place.path)):
+                    yield entry.path.removeprefix(prefix), entry.type == fs.FileType.Directory, entry.size
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = entries_in(batches)
+        while some := list(islice(found, _BATCH_ENTRIES)):
+            yield pa.record_batch(list(zip(*some)), schema)
 
     cores = spark.sparkContext.defaultParallelism
     folders, n_folders, levels = spark.range(1, numPartitions=1).select(F.lit(top).alias("path")), 1, []
@@ -102,5 +115,7 @@ def _listing(spark: SparkSession, root: str, top: str) -> DataFrame:
         folders = entries.where("is_folder").select("path").repartition(min(cores, n_folders + 1))
         levels.append(entries.where("NOT is_folder"))
     files = union_all(levels)
-    work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    return files.select("path").repartition(work // _BYTES_PER_TASK + 1, "path")
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    # Small files are worth enough tasks to keep the cores busy. More would only write as many small files again.
+    for_opening = min((n_bytes + n_files * _OPENING_BYTES) // _BYTES_PER_TASK + 1, 2 * cores)
+    return files.select("path").repartition(max(n_bytes // _BYTES_PER_TASK + 1, for_opening), "path")

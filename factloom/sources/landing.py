@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from factloom.functions.datetimes import EPOCH_UNITS, epoch_text
 from factloom.functions.text import common_kind
 from factloom.functions.values import value_from
+from factloom.operators.frames import as_lookup, union_all
 from factloom.operators.groups import join_summary
 from factloom.schema import KINDS
 from factloom.sources.deliveries import read_cells
@@ -25,32 +26,40 @@ def land_files(files: DataFrame, output: str) -> TableFolder:
     with scratch_scope():
         cells, problems = read_cells(files)
         kind = F.when(F.col("kind").isin(*KINDS), F.col("kind"))
-        value = value_from(F.coalesce(kind, F.lit("invalid")), F.when(kind.isNotNull(), F.col("text")))
-        typed = typed_by_column(cells.where("column_name != ''")).withColumn("record_value", value)
+        checked = {"kind": F.coalesce(kind, F.lit("invalid")), "text": F.when(kind.isNotNull(), F.col("text"))}
+        named = cells.where("column_name != ''")
 
         failures = problems.where(F.isnull("rejected_line")).select("file_id", F.col("problem").alias("outcome"))
         listed = files.select("file_id", "file_path").join(failures, "file_id", "left")
-        landed = listed.join(typed.select("file_id", "row_label", "column_name", "record_value"), "file_id", "left")
+        typed = typed_by_column(named, files=listed).withColumns(checked)
+        typed = typed.withColumn("record_value", value_from(F.col("kind"), F.col("text")))
+        without_cells = listed.join(named.select("file_id").distinct(), "file_id", "left_anti")
+        landed = union_all([typed.select(*listed.columns, "row_label", "column_name", "record_value"), without_cells])
         landed = landed.fillna({"outcome": "loaded", "row_label": "", "column_name": ""})
         return TableFolder(files.sparkSession, output).replace({"cells": landed, "problems": problems})
 
 
-def typed_by_column(cells: DataFrame, unify_csv: bool = True) -> DataFrame:
+def typed_by_column(cells: DataFrame, unify_csv: bool = True, files: DataFrame | None = None) -> DataFrame:
     """Apply to the cells of `read_cells` what only their whole column shows.
 
     A JSON column of epoch counts becomes times, and with `unify_csv` a CSV cell takes the kind that fits its column.
+    The columns of `files` are added by `file_id` in the same join, so the cells are shuffled once and never sorted.
     """
     kind, text = F.col("kind"), F.col("text")
     columns = cells.groupBy("file_id", "column_name").agg(
         common_kind(kind).alias("column_kind"), epoch_rate().alias("per_second")
     )
+    added = []
+    if files is not None:
+        columns, added = columns.join(files, "file_id"), files.drop("file_id").columns
     is_epoch = (F.col("file_format") == "json") & F.isnotnull("per_second")
     is_unified = (F.col("file_format") == "csv") & unify_csv
     changes = {
         "kind": F.when(is_epoch, "str").when(is_unified, F.col("column_kind")).otherwise(kind),
         "text": F.when(is_epoch, epoch_text(text.try_cast("bigint"), F.col("per_second"))).otherwise(text),
     }
-    return join_summary(cells, columns, ["file_id", "column_name"]).withColumns(changes).select(cells.columns)
+    joined = join_summary(cells, as_lookup(columns), ["file_id", "column_name"], "inner")
+    return joined.withColumns(changes).select(*cells.columns, *added)
 
 
 def epoch_rate() -> Column:

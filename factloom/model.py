@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import UUID
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom import layout
@@ -57,22 +57,24 @@ class Model:
             before_date: Keeps times whose text is strictly less.
 
         Names are resolved during the call. An unknown one raises `UnknownNameError` at once, and the ids reach
-        the scan of the records as literals.
+        the scan of the records as literals. The few dimension rows with those ids are broadcast.
         """
         if all is not None:
             if all not in _LISTED_COLUMNS:
                 raise ValueError(f"all must be one of {list(_LISTED_COLUMNS)}, not {all!r}")
             return getattr(self, all).select(*_LISTED_COLUMNS[all])
 
-        records = self.record
+        records, selected = self.record, {}
         if after_date is not None:
             records = records.where(F.col("datetime") > _text_bound(after_date))
         if before_date is not None:
             records = records.where(F.col("datetime") < _text_bound(before_date))
         for dimension, selector in ((ENTITY, entity), (ATTRIBUTE, attribute)):
             if selector is not None:
-                records = records.where(F.col(dimension.uuid).isin(self._selected_ids(dimension, selector)))
-        return self.with_names(records).select(*ANSWER_COLUMNS)
+                is_selected = F.col(dimension.uuid).isin(self._selected_ids(dimension, selector))
+                records = records.where(is_selected)
+                selected[dimension] = is_selected
+        return self.with_names(records, selected).select(*ANSWER_COLUMNS)
 
     def get_entity_id(self, name: Any) -> str:
         """The id of the first entity with this name."""
@@ -103,12 +105,15 @@ class Model:
         holders = self.records_of(attribute).select(ENTITY.uuid).distinct()
         return self.entity.join(holders, ENTITY.uuid, "left_semi").select(self.entity.columns)
 
-    def with_names(self, records: DataFrame) -> DataFrame:
+    def with_names(self, records: DataFrame, selected: Mapping[Dimension, Column] | None = None) -> DataFrame:
         """Add `entity_name` and `attribute_name`. An id listed twice multiplies rows; an unlisted one gives none.
 
-        No join is hinted: Spark broadcasts a dimension that measures small, and otherwise splits busy entities.
+        `selected` has, by dimension, a condition that leaves only a few ids; their names are broadcast.
         """
-        return records.join(self._names(ENTITY), ENTITY.uuid).join(self._names(ATTRIBUTE), ATTRIBUTE.uuid)
+        names = {ENTITY: self._names(ENTITY), ATTRIBUTE: self._names(ATTRIBUTE)}
+        for dimension, is_selected in (selected or {}).items():
+            names[dimension] = F.broadcast(self._names(dimension).where(is_selected))
+        return records.join(names[ENTITY], ENTITY.uuid).join(names[ATTRIBUTE], ATTRIBUTE.uuid)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The entity or the attribute table."""

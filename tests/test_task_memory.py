@@ -3,9 +3,14 @@
 from functools import partial
 
 import pyarrow as pa
+import pytest
 
-from factloom.sources import payloads
-from tests.comparing import executed_steps
+from factloom import Model
+from factloom.session import session_settings
+from factloom.sources import payloads, replies
+from factloom.storage import stage
+from tests.building import a, e, parquet_bytes, tables, value
+from tests.comparing import assert_same_rows, executed_steps, n_shuffled
 
 record_sorts = partial(executed_steps, name="Sort", column="record_value")
 
@@ -14,3 +19,30 @@ def test_small_decoded_tables_do_not_pile_up():
     batches = list(payloads._rebatch(pa.table({"n": [n]}) for n in range(2000)))
     assert max(map(len, batches)) <= 256
     assert pa.Table.from_batches(batches)["n"].to_pylist() == list(range(2000))
+
+
+def test_the_memory_to_decode_replies_does_not_grow_with_their_number():
+    contents = [parquet_bytes(dict.fromkeys(names, ["x"])) for names in replies.REQUIRED_COLUMNS.values()]
+
+    def most_held(n_replies: int) -> int:
+        before = pa.total_allocated_bytes()
+        decoded = (pa.table(rows) for _ in range(n_replies) for rows in replies._decode_reply(["record"], *contents))
+        return max(pa.total_allocated_bytes() - before for _ in payloads._rebatch(decoded))
+
+    assert most_held(1200) < 1.5 * most_held(400)
+
+
+@pytest.fixture
+def busy(spark):
+    """A model whose entities are too many to broadcast, and in which one of them has half of the records."""
+    entities = [(e(n), f"Firm {n}", "") for n in range(2000)]
+    stored = [("2024", e(n if n % 2 else 0), a(1), value(n)) for n in range(2000)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield Model(*(stage(rows.coalesce(1)) for rows in tables(spark, entities, [(a(1), "staff", "")], stored)))
+
+
+def test_the_records_of_a_named_entity_are_not_sent_to_one_task(busy):
+    answer = busy.query(entity="Firm 0")
+    assert n_shuffled(answer, "record_value") == 0
+    assert_same_rows(answer.groupBy("entity_name").count(), [("Firm 0", 1000)])

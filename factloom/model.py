@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factloom import layout
 from factloom.functions.ids import canonical_id
 from factloom.lookup import find_ids
+from factloom.operators.frames import as_lookup
 from factloom.schema import ATTRIBUTE, ENTITY, Dimension, Tables
 from factloom.storage import TableFolder, Write
 
@@ -109,8 +110,9 @@ class Model:
         """Add `entity_name` and `attribute_name`. An id listed twice multiplies rows; an unlisted one gives none.
 
         `selected` has, by dimension, a condition that leaves only a few ids; their names are broadcast.
+        The records are never sorted by entity, so a busy one takes no memory.
         """
-        names = {ENTITY: self._names(ENTITY), ATTRIBUTE: self._names(ATTRIBUTE)}
+        names = {ENTITY: as_lookup(self._names(ENTITY)), ATTRIBUTE: self._names(ATTRIBUTE)}
         for dimension, is_selected in (selected or {}).items():
             names[dimension] = F.broadcast(self._names(dimension).where(is_selected))
         return records.join(names[ENTITY], ENTITY.uuid).join(names[ATTRIBUTE], ATTRIBUTE.uuid)

@@ -46,3 +46,10 @@ def test_the_records_of_a_named_entity_are_not_sent_to_one_task(busy):
     answer = busy.query(entity="Firm 0")
     assert n_shuffled(answer, "record_value") == 0
     assert_same_rows(answer.groupBy("entity_name").count(), [("Firm 0", 1000)])
+
+
+def test_records_get_their_names_without_being_sorted(busy):
+    answer = busy.query()
+    assert not record_sorts(answer)
+    expected = [(f"Firm {n if n % 2 else 0}", n) for n in range(2000)]
+    assert_same_rows(answer.select("entity_name", "record_value.v_int"), expected)

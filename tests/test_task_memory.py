@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 
 from factloom import Model
+from factloom.lookup import with_first_name
+from factloom.schema import ENTITY
 from factloom.session import session_settings
 from factloom.sources import payloads, replies
 from factloom.storage import stage
@@ -53,3 +55,10 @@ def test_records_get_their_names_without_being_sorted(busy):
     assert not record_sorts(answer)
     expected = [(f"Firm {n if n % 2 else 0}", n) for n in range(2000)]
     assert_same_rows(answer.select("entity_name", "record_value.v_int"), expected)
+
+
+def test_reopened_records_get_their_first_names_without_being_sorted(busy, tmp_path):
+    model = busy.save(tmp_path)
+    named = with_first_name(model.record, model.entity, ENTITY)
+    assert not record_sorts(named)
+    assert named.count() == 2000 and named.where("entity_name = 'Firm 0'").count() == 1000

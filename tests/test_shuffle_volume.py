@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from factloom import Model, Source, WideMapping, register_transformation
-from factloom.maintenance.upserts import extend_model
+from factloom.analytics.current import current_records, without_superseded
+from factloom.maintenance.upserts import extend_model, upsert_records
 from factloom.operators.groups import split_repeats
 from factloom.session import session_settings
-from tests.building import a, e, frame, tables, value
+from factloom.storage import stage
+from tests.building import a, e, frame, records, tables, value
 from tests.comparing import assert_same_rows, n_shuffled
 
 N = 2000
@@ -53,3 +55,20 @@ def test_extending_a_model_moves_records_only_to_repoint_and_to_cluster_them(spa
     assert sum(moved) + n_records_shuffled(actions) < 3.1 * N
     expected = [("kept", 1, N - 1), ("updated", 2, 1), ("inserted", 3, N)]
     assert_same_rows(actions.groupBy("action", "record_value.v_int").count(), expected)
+
+
+def test_an_upsert_moves_untouched_records_only_to_cluster_them(spark, folder, measure_writes):
+    delivery = records(spark, [("2024", e(1), a(1), value(2)), ("2024-06", e(1), a(1), value(3))])
+    moved = measure_writes(n_records_shuffled)
+    actions = upsert_records(spark, folder, delivery).actions()
+    assert sum(moved) + n_records_shuffled(actions) < 1.1 * N
+    expected = [("kept", 1, N - 1), ("updated", 2, 1), ("inserted", 3, 1)]
+    assert_same_rows(actions.groupBy("action", "record_value.v_int").count(), expected)
+
+
+def test_only_repeated_keys_are_moved_to_drop_superseded_records(spark, measure_writes):
+    stored = stage(records(spark, [("2024", e(n % N), a(1), value(n)) for n in range(N + 20)]))
+    moved = measure_writes(n_records_shuffled)
+    settled = without_superseded(stored)
+    assert sum(moved) + n_records_shuffled(settled) < 0.1 * N
+    assert_same_rows(settled, current_records(stored))

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from factloom import Model, Source, WideMapping, register_transformation
+from factloom import Model, Source, WideMapping, register_transformation, transform
 from factloom.analytics.current import current_records, without_superseded
 from factloom.maintenance.upserts import extend_model, upsert_records
 from factloom.operators.groups import split_repeats
@@ -72,3 +72,11 @@ def test_only_repeated_keys_are_moved_to_drop_superseded_records(spark, measure_
     settled = without_superseded(stored)
     assert sum(moved) + n_records_shuffled(settled) < 0.1 * N
     assert_same_rows(settled, current_records(stored))
+
+
+def test_a_transformation_moves_only_the_records_that_may_be_repeated(spark, measure_writes):
+    rows = [(f"Firm {n % N}", "2024", n) for n in range(N + 20)]
+    moved = measure_writes(n_records_shuffled)
+    model = transform([staff_source(frame(spark, "name string, period string, staff bigint", rows))])
+    assert sum(moved) < 0.1 * N
+    assert model.record.count() == N - 20 and model.warnings["record_key_repeated"] == 40

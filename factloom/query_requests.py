@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factloom.functions.datetimes import datetime_text, year_of
 from factloom.lookup import resolve_terms
 from factloom.model import ANSWER_COLUMNS, Model
-from factloom.operators.frames import union_all
+from factloom.operators.frames import as_lookup, union_all
 from factloom.schema import DIMENSIONS, RECORD_KEY, Dimension
 from factloom.storage import stage
 
@@ -46,7 +46,7 @@ def answer_requests(model: Model, requests: DataFrame) -> Answers:
     broad = stage(accepted.where("entity_ids IS NULL"))
 
     records = model.record.select(*RECORD_KEY, "record_value")
-    by_entity = records.join(_one_row_per(accepted, "entity_ids", "entity_uuid"), "entity_uuid").where(
+    by_entity = records.join(as_lookup(_one_row_per(accepted, "entity_ids", "entity_uuid")), "entity_uuid").where(
         "attribute_ids IS NULL OR array_contains(attribute_ids, attribute_uuid)"
     )
     by_attribute = records.join(_one_row_per(broad, "attribute_ids", "attribute_uuid"), "attribute_uuid")

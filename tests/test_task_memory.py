@@ -7,11 +7,12 @@ import pytest
 
 from factloom import Model
 from factloom.lookup import with_first_name
+from factloom.query_requests import answer_requests
 from factloom.schema import ENTITY
 from factloom.session import session_settings
 from factloom.sources import payloads, replies
 from factloom.storage import stage
-from tests.building import a, e, parquet_bytes, tables, value
+from tests.building import a, e, frame, parquet_bytes, tables, value
 from tests.comparing import assert_same_rows, executed_steps, n_shuffled
 
 record_sorts = partial(executed_steps, name="Sort", column="record_value")
@@ -62,3 +63,12 @@ def test_reopened_records_get_their_first_names_without_being_sorted(busy, tmp_p
     named = with_first_name(model.record, model.entity, ENTITY)
     assert not record_sorts(named)
     assert named.count() == 2000 and named.where("entity_name = 'Firm 0'").count() == 1000
+
+
+def test_requests_are_answered_without_sorting_the_records(spark, busy):
+    terms = "entity_terms array<string>, attribute_terms array<string>"
+    schema = f"request_id bigint, {terms}, after_date string, before_date string"
+    requests = frame(spark, schema, [(n, [f"Firm {n}"], None, None, None) for n in range(2000)])
+    answers = answer_requests(busy, requests).answers
+    assert not record_sorts(answers)
+    assert_same_rows(answers.select("request_id", "record_value.v_int"), [(n if n % 2 else 0, n) for n in range(2000)])

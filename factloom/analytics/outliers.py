@@ -11,6 +11,9 @@ from factloom.operators.medians import middle_values
 from factloom.schema import SERIES_KEY
 from factloom.storage import stage
 
+# Each number is sorted three times, and takes far more room there than its compressed size in a shuffle suggests.
+_NUMBERS_PER_TASK = 250_000
+
 
 def outliers(records: DataFrame, factor: float = 10, min_values: int = 5, long_above: int = 200_000) -> DataFrame:
     """The numbers further from their series' median than `factor` times its median absolute deviation.
@@ -22,11 +25,12 @@ def outliers(records: DataFrame, factor: float = 10, min_values: int = 5, long_a
     keys = list(SERIES_KEY)
     numbers = records.select("record_pos", *keys, "datetime", value_number().alias("value")).dropna(subset="value")
     long_series = stage(numbers.groupBy(keys).count().where(F.col("count") > max(long_above, min_values)).drop("count"))
+    n_tasks = max(numbers.count() // _NUMBERS_PER_TASK + 1, records.sparkSession.sparkContext.defaultParallelism)
 
     if long_series.isEmpty():
-        measured = _measure_short(numbers, min_values)
+        measured = _measure_short(numbers, min_values, n_tasks)
     else:
-        short = _measure_short(join_summary(numbers, long_series, keys, "left_anti"), min_values)
+        short = _measure_short(join_summary(numbers, long_series, keys, "left_anti"), min_values, n_tasks)
         measured = short.unionByName(_measure_long(stage(join_summary(numbers, long_series, keys, "left_semi"))))
     is_far = (F.col("series_mad") > 0) & (F.col("distance") > F.col("series_mad") * factor)
     return measured.where(is_far).select(*numbers.columns, "series_median", "series_mad")
@@ -36,8 +40,8 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance", F.abs(F.col("value") - F.col("series_median")))
 
 
-def _measure_short(numbers: DataFrame, min_values: int) -> DataFrame:
-    """Both medians after a single shuffle."""
+def _measure_short(numbers: DataFrame, min_values: int, n_tasks: int) -> DataFrame:
+    """Both medians after a single shuffle into `n_tasks` tasks."""
     series = Window.partitionBy(*SERIES_KEY)
 
     def with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -45,7 +49,8 @@ def _measure_short(numbers: DataFrame, min_values: int) -> DataFrame:
         middle = F.when(F.expr("rank = (n_values + 1) DIV 2"), F.col(column))
         return ranked.withColumn(name, F.max(middle).over(series))
 
-    enough = numbers.withColumn("n_values", F.count("*").over(series)).where(F.col("n_values") >= min_values)
+    dealt = numbers.repartition(n_tasks, *SERIES_KEY)
+    enough = dealt.withColumn("n_values", F.count("*").over(series)).where(F.col("n_values") >= min_values)
     centred = _with_distance(with_median(enough, "value", "series_median"))
     return with_median(centred, "distance", "series_mad").drop("rank", "n_values")
 

@@ -6,13 +6,14 @@ import pyarrow as pa
 import pytest
 
 from factloom import Model
+from factloom.analytics.outliers import outliers
 from factloom.lookup import with_first_name
 from factloom.query_requests import answer_requests
 from factloom.schema import ENTITY
 from factloom.session import session_settings
 from factloom.sources import payloads, replies
 from factloom.storage import stage
-from tests.building import a, e, frame, parquet_bytes, tables, value
+from tests.building import a, e, frame, parquet_bytes, records, tables, value
 from tests.comparing import assert_same_rows, executed_steps, n_shuffled
 
 record_sorts = partial(executed_steps, name="Sort", column="record_value")
@@ -72,3 +73,11 @@ def test_requests_are_answered_without_sorting_the_records(spark, busy):
     answers = answer_requests(busy, requests).answers
     assert not record_sorts(answers)
     assert_same_rows(answers.select("request_id", "record_value.v_int"), [(n if n % 2 else 0, n) for n in range(2000)])
+
+
+def test_short_series_are_dealt_to_as_many_tasks_as_their_numbers_need(spark, monkeypatch):
+    monkeypatch.setattr("factloom.analytics.outliers._NUMBERS_PER_TASK", 50, raising=False)
+    rows = [("2024", e(n), a(1), value(number)) for n in range(300) for number in (1, 2, 3, 4, 99)]
+    found = outliers(records(spark, rows))
+    assert found.rdd.getNumPartitions() >= 30
+    assert_same_rows(found.select("value", "series_median", "series_mad"), [(99.0, 3.0, 1.0)] * 300)

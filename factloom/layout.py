@@ -4,15 +4,28 @@ Records are partitioned by period. Within a period the files hold disjoint range
 Parquet's statistics rule out all but a few files for an entity or a span of dates, and a busy entity spans many files.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factloom.functions.datetimes import datetime_text, is_well_formed
+from factloom.operators.frames import column_named
 from factloom.storage import PARTITION
 
 # The period of a partition, by the number of records up to which it is used.
 _PERIODS = {"year": 10**8, "month": 10**11, "day": float("inf")}
 
+# What a record takes while it is sorted, apart from the text or bytes of its value.
+_BYTES_PER_RECORD = 270
+_BYTES_PER_TASK = 128 << 20
+
+# With more receiving tasks than this, Spark by default buffers and spills the rows on the sending side as well.
+# To put that off, a task may sort a few times its usual share.
+_UNBUFFERED_TASKS = 200
+_MOST_SHARES = 3
+
 
 def period_for(n_records: int) -> str:
     """The period that gives a table of this size partitions of a few gigabytes."""
@@ -25,9 +38,30 @@ def partition(period: str) -> Column:
     return F.when(is_well_formed(time), datetime_text(time, period)).otherwise("malformed").alias(PARTITION)
 
 
-def clustered(records: DataFrame, period: str) -> DataFrame:
-    """The records with their partition, dealt to tasks and sorted in the order in which they are to be written."""
+def sort_bytes(records: DataFrame) -> Column:
+    """An aggregate over the records: about how much memory it takes to sort them all."""
+    lengths = (
+        F.zeroifnull(F.octet_length(column_named(column.name)[field.name]))
+        for column in records.schema
+        if isinstance(column.dataType, T.StructType)
+        for field in column.dataType
+        if isinstance(field.dataType, (T.StringType, T.BinaryType))
+    )
+    return F.coalesce(F.sum(sum(lengths, F.lit(_BYTES_PER_RECORD).cast("bigint"))), F.lit(0))
+
+
+def clustered(records: DataFrame, period: str, n_bytes: int) -> DataFrame:
+    """The records with their partition, dealt to tasks and sorted in the order in which they are to be written.
+
+    The number of tasks follows `n_bytes`, the records' `sort_bytes`, so what one task sorts is bounded. Left to itself,
+    Spark would go by their compressed size, and never use more tasks than the session has shuffle partitions.
+    """
     if period not in _PERIODS:
         raise ValueError(f"period must be one of {list(_PERIODS)}, not {period!r}")
     order = [PARTITION, "entity_uuid", "attribute_uuid", "datetime", *({"record_pos"} & set(records.columns))]
-    return records.select("*", partition(period)).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed, n_shares = records.select("*", partition(period)), math.ceil(n_bytes / _BYTES_PER_TASK)
+    if n_shares <= 1:
+        return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, min(n_shares, _UNBUFFERED_TASKS), math.ceil(n_shares / _MOST_SHARES))
+    return placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)

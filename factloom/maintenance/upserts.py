@@ -121,8 +121,12 @@ def _apply(stored: TableFolder, accepted: DataFrame, rejected: DataFrame, also:
     merged = merge_records(stored.read("record", stored.subfolders("record", set(touched))), accepted)
     changed = set(merged.where("action != 'kept' OR n_stored > 1").agg(F.collect_set(partition)).first()[0])
     rewritten = merged.where(partition.isin(*changed)).drop("action", "n_stored")
+    superseded = stored.subfolders("record", changed)
+    # Both sides together bound the rewritten records, and can be measured without merging them again.
+    sides = union_all([stored.read("record", superseded), accepted])
+    n_bytes = sides.agg(layout.sort_bytes(sides)).first()[0]
     writes = {
-        "record": Write(layout.clustered(rewritten, period), stored.subfolders("record", changed)),
+        "record": Write(layout.clustered(rewritten, period, n_bytes), superseded),
         "changes": Write(merged.where("action != 'kept'").select("record_pos", *RECORD_KEY, "action"), None),
         "quarantine": Write(_not_yet_quarantined(stored, rejected)),
     }

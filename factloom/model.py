@@ -127,10 +127,11 @@ class Model:
         Records are partitioned by `period` (`year`, `month` or `day`; by default, what suits their number) and
         clustered by entity; see `layout`.
         """
-        has_positions = "record_pos" in self.record.columns
-        n_records, last_pos = self.record.agg(F.count("*"), F.max("record_pos" if has_positions else F.lit(0))).first()
+        position = "record_pos" if "record_pos" in self.record.columns else F.lit(0)
+        totals = self.record.agg(F.count("*"), layout.sort_bytes(self.record), F.max(position))
+        n_records, n_bytes, last_pos = totals.first()
         period = period or layout.period_for(n_records)
-        tables = Tables(self.entity, self.attribute, layout.clustered(self.record, period))._asdict()
+        tables = Tables(self.entity, self.attribute, layout.clustered(self.record, period, n_bytes))._asdict()
         tables |= {"quarantine": self.quarantine, "changes": None}
         writes = {name: None if rows is None else Write(rows, None) for name, rows in tables.items()}
         stored = TableFolder(self.record.sparkSession, folder)

@@ -4,10 +4,12 @@ from functools import partial
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from factloom import Model
 from factloom.analytics.outliers import outliers
 from factloom.lookup import with_first_name
+from factloom.maintenance.upserts import upsert_records
 from factloom.query_requests import answer_requests
 from factloom.schema import ENTITY
 from factloom.session import session_settings
@@ -66,6 +68,33 @@ def test_reopened_records_get_their_first_names_without_being_sorted(busy, tmp_p
     assert named.count() == 2000 and named.where("entity_name = 'Firm 0'").count() == 1000
 
 
+def most_records_in_a_file(model: Model) -> int:
+    """Within one period, each task writes the records that it has sorted to one file."""
+    return model.record.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize(
+    ("n_records", "cell", "most"),
+    [(3000, 1, 300), (9000, 1, 300), (1000, "x" * 2000, 45)],
+    ids=["some", "more", "long values"],
+)
+def test_a_task_sorts_a_bounded_share_of_a_saved_model(spark, monkeypatch, tmp_path, n_records, cell, most):
+    monkeypatch.setattr("factloom.layout._BYTES_PER_TASK", 60_000, raising=False)
+    stored = [("2024", e(n if n % 2 else 0), a(1), value(cell)) for n in range(n_records)]
+    model = Model(*tables(spark, record=stored))
+    saved = model.save(tmp_path)
+    assert most_records_in_a_file(saved) <= most
+    assert_same_rows(saved.record, model.record)
+
+
+def test_a_task_sorts_a_bounded_share_of_what_an_upsert_rewrites(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("factloom.layout._BYTES_PER_TASK", 60_000, raising=False)
+    Model(*tables(spark, record=[("2024", e(n), a(1), value(n)) for n in range(3000)])).save(tmp_path)
+    model = upsert_records(spark, str(tmp_path), records(spark, [("2024-06", e(1), a(1), value(3))])).model
+    assert most_records_in_a_file(model) <= 300
+    assert model.record.count() == 3001
+
+
 def test_requests_are_answered_without_sorting_the_records(spark, busy):
     terms = "entity_terms array<string>, attribute_terms array<string>"
     schema = f"request_id bigint, {terms}, after_date string, before_date string"

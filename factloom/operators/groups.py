@@ -56,7 +56,7 @@ def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
 
 
-def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeats(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose keys certainly come once, and the rest, which holds every row of every repeated key.
 
     Only short hashes are shuffled, so exact work on repeats need not move the other rows. Null keys count as equal.
@@ -70,11 +70,11 @@ def split_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> t
     return _sift(rows, keys, others.select(_digest(keys).alias("_digest")))
 
 
-def _digest(keys: Sequence[str]) -> Column:
+def _digest(keys: Sequence[Column | str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _DIGEST_BITS)
 
 
-def _sift(rows: DataFrame, keys: Sequence[str], digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sift(rows: DataFrame, keys: Sequence[Column | str], digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the rows by a broadcast Bloom filter of the digests, and stage those that it catches.
 
     A crowded filter catches more rows than it must, never fewer. A small table is not worth the pass: all of it is

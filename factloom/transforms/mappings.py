@@ -16,6 +16,7 @@ from factloom.functions.ids import id_of, mint_id
 from factloom.functions.json_text import json_content, json_kind
 from factloom.functions.values import tag_value, value_from
 from factloom.operators.frames import column_named, spread, with_costly_columns
+from factloom.operators.groups import split_repeats
 from factloom.schema import ATTRIBUTE, ENTITY, RECORD_KEY, Dimension, Tables
 from factloom.storage import stage
 
@@ -155,10 +156,13 @@ class LongMapping:
         return F.lower(column_named(self.attribute).cast("string"))
 
     def _without_copies(self, source: DataFrame) -> DataFrame:
+        """Each row once. Only rows that may agree in position, names and time are shuffled to be compared."""
         if not self.redelivered:
             return source
-        used = dict.fromkeys(filter(None, (self.position, self.entity, self.attribute, self.datetime, self.value)))
-        return source.select([column_named(name) for name in used]).distinct()
+        keys = list(filter(None, (self.position, self.entity, self.attribute, self.datetime)))
+        rows = source.select([column_named(name) for name in dict.fromkeys([*keys, self.value])])
+        single, rest = split_repeats(rows, [column_named(name) for name in keys])
+        return rest.distinct().union(single)
 
 
 def dimension_table(

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from factloom import Model, Source, WideMapping, register_transformation, transform
+from factloom import LongMapping, Model, Source, WideMapping, register_transformation, transform
 from factloom.analytics.current import current_records, without_superseded
 from factloom.maintenance.upserts import extend_model, upsert_records
 from factloom.operators.groups import split_repeats
@@ -80,3 +80,17 @@ def test_a_transformation_moves_only_the_records_that_may_be_repeated(spark, mea
     model = transform([staff_source(frame(spark, "name string, period string, staff bigint", rows))])
     assert sum(moved) < 0.1 * N
     assert model.record.count() == N - 20 and model.warnings["record_key_repeated"] == 40
+
+
+@pytest.mark.parametrize("position", ["no", None])
+def test_only_rows_that_may_be_copies_are_moved_to_drop_redeliveries(spark, measure_writes, position):
+    rows = [(n, f"Firm {n}", "staff", "2024", n) for n in range(N)]
+    rows += [(0, "Firm 0", "staff", "2024", -1), (None, None, "staff", None, -2)]
+    schema = "no bigint, `firm.name` string, measure string, period string, reading bigint"
+    source = stage(frame(spark, schema, rows + rows[:20] + rows[-2:]))
+    mapping = LongMapping("firm.name", "measure", "period", "reading", position=position, redelivered=True)
+    n_readings_shuffled = partial(n_shuffled, column="reading")
+    moved = measure_writes(n_readings_shuffled)
+    made = mapping(source).record
+    assert sum(moved) + n_readings_shuffled(made) < 0.1 * N
+    assert_same_rows(made.select("record_value.v_int"), [(n,) for n in range(-2, N)])

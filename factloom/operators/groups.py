@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factloom.operators.frames import fits_broadcast
-from factloom.storage import stage
+from factloom.storage import stage, stage_and_count, stage_dense
 
-# A sieve has at most 2^19 words of 64 bits, whatever the size of the table. Each key sets three bits of one word.
-_SIEVE_WORD_BITS = 19
+# A sieve has from 2^19 to 2^22 words of 64 bits, as its keys need. Each key sets three bits of one word.
+_LEAST_WORD_BITS = 19
+_SIEVE_WORD_BITS = 22
+# With this many keys to a word, a sieve catches about 2% of the other rows.
+_KEYS_PER_WORD = 6
 _DIGEST_BITS = 40
 
 
@@ -77,15 +80,17 @@ def _digest(keys: Sequence[Column | str]) -> Column:
 def _sift(rows: DataFrame, keys: Sequence[Column | str], digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the rows by a broadcast Bloom filter of the digests, and stage those that it catches.
 
-    A crowded filter catches more rows than it must, never fewer. A small table is not worth the pass: all of it is
-    returned as caught.
+    The filter grows with the digests, up to a size that can still be broadcast. A crowded one catches more rows than
+    it must, never fewer. A small table is not worth the pass: all of it is returned as caught.
     """
     if fits_broadcast(rows):
         return rows.limit(0), rows
-    word = F.shiftright("_digest", _DIGEST_BITS - _SIEVE_WORD_BITS)
+    digests, n_digests = stage_and_count(digests.select("_digest"))
+    word_bits = min(max((n_digests // _KEYS_PER_WORD).bit_length(), _LEAST_WORD_BITS), _SIEVE_WORD_BITS)
+    word = F.shiftright("_digest", _DIGEST_BITS - word_bits)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (0, 6, 12)))
     sieve = stage(digests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.withColumn("_digest", _digest(keys)).join(F.broadcast(sieve), word == F.col("_word"), "left")
     is_caught = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     passed, caught = (probed.where(side).drop("_digest", "_word", "_bits") for side in (~is_caught, is_caught))
-    return passed, stage(caught)
+    return passed, stage_dense(caught)

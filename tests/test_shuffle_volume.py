@@ -47,6 +47,14 @@ def test_splitting_loses_no_row_and_catches_every_repeat(spark, monkeypatch, wor
     assert rest.where("key IS NULL OR key < 30").count() == 62
 
 
+def test_millions_of_repeated_keys_do_not_drag_the_other_rows_along(spark):
+    n_repeated, n_single = 6_000_000, 100_000
+    rows = spark.range(-n_single, 2 * n_repeated).selectExpr("if(id < 0, id, id DIV 2) AS key")
+    _, rest = split_repeats(rows, ["key"])
+    assert rest.where("key >= 0").count() == 2 * n_repeated
+    assert rest.where("key < 0").count() < 0.03 * n_single
+
+
 def test_extending_a_model_moves_records_only_to_repoint_and_to_cluster_them(spark, folder, measure_writes):
     rows = [("Firm 0", "2024", 1), ("Firm 1", "2024", 2), *((f"Firm {n}", "2024-06", 3) for n in range(N))]
     source = staff_source(frame(spark, "name string, period string, staff bigint", rows))
